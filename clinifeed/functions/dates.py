@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 DAYS_PER_YEAR = 365
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(column: str) -> Column:
     """Read ``yyyyMMdd``: exactly eight ASCII digits that form a real date, else null."""
-    parts = text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)
-    return F.when(text.rlike(r"^(?!0000)[0-9]{8}\z"), _calendar_date(*parts))
+    return _from_digits(column, r"^(?!0000)[0-9]{8}\z", year=1, month=5, day=7)
 
 
-def parse_birth_date(text: Column) -> Column:
+def parse_birth_date(column: str) -> Column:
     """Read ``ddMMyyyy`` from the first eight characters, since some senders append a time."""
-    parts = text.substr(5, 4), text.substr(3, 2), text.substr(1, 2)
-    return F.when(text.rlike(r"^[0-9]{4}(?!0000)[0-9]{4}"), _calendar_date(*parts))
+    return _from_digits(column, r"^[0-9]{4}(?!0000)[0-9]{4}", year=5, month=3, day=1)
 
 
-def _calendar_date(year: Column, month: Column, day: Column) -> Column:
-    return F.concat_ws("-", year, month, day).try_cast("date")
+def _from_digits(text: str, pattern: str, year: int, month: int, day: int) -> Column:
+    """The date whose parts start at the given positions. A cast is faster than a date format."""
+    parts = f"substr({text}, {year}, 4), substr({text}, {month}, 2), substr({text}, {day}, 2)"
+    return F.expr(
+        f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast(concat_ws('-', {parts}) AS date) END"
+    )
 
 
 def days_since(day: Column | str, as_of: date | Column) -> Column:

@@ -1,4 +1,4 @@
-"""The layout of a delivered line and of a header.
+"""The layout of a delivered line and of a header. Each function takes the names of its columns.
 
 Spark's CSV reader applies one header to all files and hides how many fields a line had. Both
 decide whether a delivery is accepted, so lines are read as text and split here.
@@ -9,47 +9,52 @@ from pyspark.sql import functions as F
 
 from clinifeed.schema import FEED_HEADER, RECORD_TYPE_HEADER
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_PIPE_AND_FIELD = rf"\|({_QUOTED}(?=\||\z)|[^|]*+)"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+_QUOTED = '"(?:[^"]++|"")*+"'
 
-def split_fields(line: Column) -> Column:
+
+def split_fields(line: str) -> Column:
     """The values of a pipe-delimited line, as an array.
 
     A field that starts with a quote may hold pipes and doubles its inner quotes. If it does not
     close right before a pipe or the end of the line, its quotes are plain characters.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_PIPE_AND_FIELD))
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, r"\|"))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(rf"^{_QUOTED}\z"), inner).otherwise(field)
+    return F.expr(
+        rf"""
+        CASE WHEN NOT contains({line}, '"') THEN split({line}, r'\|')
+        ELSE transform(
+            regexp_extract_all('|' || {line}, r'\|({_QUOTED}(?=\||\z)|[^|]*+)'),
+            field -> CASE WHEN field RLIKE r'^{_QUOTED}\z'
+                THEN replace(substr(field, 2, length(field) - 2), '""', '"') ELSE field END)
+        END
+        """
+    )
 
 
-def header_names(header: Column) -> Column:
-    """The names in a header line, envelope included and byte order mark set aside."""
-    return split_fields(F.regexp_replace(header, "^\ufeff", ""))
+def leading_blanks(names: str) -> Column:
+    """1 if a header opens with the envelope's unnamed column, else 0."""
+    return F.expr(f"int({names}[0] = '')")
 
 
-def leading_blanks(names: Column) -> Column:
-    """1 if the header opens with the envelope's unnamed column, else 0."""
-    return (F.get(names, 0) == "").cast("int")
+def record_type_index(names: str) -> Column:
+    """The index, from 0, of the envelope's record type column, or null without one."""
+    return F.expr(f"int(nullif(array_position({names}, '{RECORD_TYPE_HEADER}'), 0)) - 1")
 
 
-def record_type_index(names: Column) -> Column:
-    """The index, from 0, of the envelope's record type column, or null without one."""
-    return F.nullif(F.array_position(names, RECORD_TYPE_HEADER), F.lit(0)).cast("int") - 1
+def without_envelope(fields: str, blanks: str, type_index: str) -> Column:
+    """All fields but those of the envelope."""
+    return F.expr(f"filter({fields}, (_, i) -> i >= {blanks} AND NOT i <=> {type_index})")
 
 
-def business_field(fields: Column, number: int, blanks: Column, type_index: Column) -> Column:
-    """The field with the given index, from 0, once the envelope columns are stepped over."""
-    index = blanks + number
-    return F.get(fields, F.when(index >= type_index, index + 1).otherwise(index))
+def business_field(fields: str, blanks: str, type_index: str, number: int) -> Column:
+    """One element, from 0, of ``without_envelope``, taken without building that array."""
+    index = f"{blanks} + {number}"
+    return F.expr(f"get({fields}, {index} + if({index} >= {type_index}, 1, 0))")
 
 
-def first_mismatch(business_names: Column) -> Column:
+def first_mismatch(names: str) -> Column:
     """The first position, from 1, at which names depart from the expected header, or null."""
-    agreements = F.zip_with(business_names, F.lit(list(FEED_HEADER)), lambda a, b: a.eqNullSafe(b))
-    return F.nullif(F.array_position(agreements, False), F.lit(0)).cast("int")
+    expected = ", ".join(f"'{name}'" for name in FEED_HEADER)
+    agreements = f"zip_with({names}, array({expected}), (found, wanted) -> found <=> wanted)"
+    return F.expr(f"int(nullif(array_position({agreements}, false), 0))")

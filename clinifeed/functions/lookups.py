@@ -1,12 +1,24 @@
-"""Look-ups in small settings that the application already holds."""
+"""Small values that the application already holds, made part of a query plan.
 
-from collections.abc import Mapping
+They travel as one JSON literal, which needs no Python worker and no call per value.
+"""
 
-from pyspark.sql import Column
+import json
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def look_up(values: Mapping[str, object], key: Column, value_type: str) -> Column:
+def look_up(values: Mapping[str, object], key: Column | str, value_type: str) -> Column:
     """The value that a text key has in ``values``, or null."""
-    entries = [F.lit(part) for entry in values.items() for part in entry]
-    return F.try_element_at(F.create_map(*entries).cast(f"map<string, {value_type}>"), key)
+    entries = F.from_json(F.lit(json.dumps(values)), f"map<string, {value_type}>")
+    return F.try_element_at(entries, key)
+
+
+def literal_rows(
+    spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str
+) -> DataFrame:
+    """A DataFrame of a few rows, given as dictionaries."""
+    structs = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).where(F.lit(bool(rows))).select(F.inline(structs))

@@ -34,6 +34,7 @@ MISSING_MARKERS = (
     "nan",
     "null",
 )
+_MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 
 
 def strip(text: Column | str) -> Column:
@@ -41,14 +42,14 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def is_missing(text: Column) -> Column:
+def is_missing(column: str) -> Column:
     """Whether delivered text is null or exactly a missing marker. Spaces alone are a value."""
-    return text.isNull() | text.isin(*MISSING_MARKERS)
+    return F.expr(f"{column} IS NULL OR {column} IN ({_MARKER_LIST})")
 
 
-def null_if_missing(text: Column) -> Column:
+def null_if_missing(column: str) -> Column:
     """Delivered text with missing markers turned into null."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.expr(f"CASE WHEN {column} NOT IN ({_MARKER_LIST}) THEN {column} END")
 
 
 def stored_length(text: Column | str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clinifeed.identity.records import identities
 from clinifeed.operators.components import components
-from clinifeed.operators.groups import with_least_member
+from clinifeed.operators.groups import in_shared_groups
 from clinifeed.sources.workspace import materialize, new_folder, scratch_folder
 
 
@@ -16,10 +16,10 @@ def people(history: DataFrame) -> DataFrame:
     other, so there are never more links than identities.
     """
     spark = history.sparkSession
-    holders = with_least_member(identities(history), ["name", "dob"], "customer_id")
+    holders = in_shared_groups(identities(history), ["name", "dob"], "customer_id")
     links = holders.select(F.col("least_member").alias("a"), F.col("customer_id").alias("b"))
     with scratch_folder(spark) as scratch:
-        members = with_least_member(components(links, scratch), ["component"], "node")
+        members = in_shared_groups(components(links, scratch), ["component"], "node")
         named = members.select("node", "least_member", "group_size")
         linked = materialize(named.withColumnRenamed("node", "customer_id"), new_folder(spark, "people"))
     return (

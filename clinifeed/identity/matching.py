@@ -5,10 +5,9 @@ id pairs per pattern of agreeing fields. Those numbers follow from group sizes,
 from every pair of ids although no pair is ever formed.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from itertools import product
+from itertools import compress, product
 from math import log2
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clinifeed.functions.text import comparable_name, strip
 from clinifeed.identity.records import master_records
-from clinifeed.operators.groups import with_least_member
+from clinifeed.operators.groups import in_shared_groups
 
 FIELDS = ("name", "dob", "open_date", "state", "doctor")
 Pattern = tuple[bool, ...]
@@ -61,16 +60,13 @@ def profiles(history: DataFrame) -> DataFrame:
 def pattern_counts(customers: DataFrame) -> dict[Pattern, int]:
     """How many pairs of profiles agree in exactly each set of fields. A null agrees with nothing.
 
-    A cube gives the pairs that agree in at least each set; inclusion and exclusion does the rest.
+    Group sizes give the pairs that agree in at least a set; inclusion and exclusion does the rest.
     """
-    size = F.col("size").cast("decimal(18)")
-    groups = customers.cube(*FIELDS).agg(F.count("*").alias("size"), F.grouping_id().alias("left_out"))
-    complete = groups.where(F.col("left_out") == _number(F.col(name).isNull() for name in FIELDS))
-    doubled = dict(complete.groupBy("left_out").agg(F.sum(size * (size - 1))).collect())
-    at_least = {
-        pattern: int(doubled.get(left_out, 0)) // 2
-        for left_out, pattern in enumerate(reversed(PATTERNS))
-    }
+    keys = F.posexplode(F.array(*map(_key, PATTERNS))).alias("pattern", "key")
+    groups = customers.select(keys).where("key IS NOT NULL").groupBy("pattern", "key").count()
+    ordered_pairs = F.expr("sum(CAST(count AS decimal(18)) * (count - 1))")
+    totals = groups.where("count > 1").groupBy("pattern").agg(ordered_pairs).collect()
+    at_least = {PATTERNS[number]: int(pairs) // 2 for number, pairs in totals}
     return {
         pattern: sum(
             (-1) ** (sum(wider) - sum(pattern)) * pairs
@@ -119,37 +115,39 @@ def matches(customers: DataFrame, model: MatchModel, threshold: float = 0.9) ->
     """
     convincing = [p for p in PATTERNS if any(p) and model.probability(p) >= threshold]
     sufficient = [p for p in convincing if not any(q != p and _includes(p, q) for q in convincing)]
-    keys = F.array(*(_key(pattern) for pattern in sufficient)).cast("array<array<string>>")
-    keyed = customers.select(
-        F.explode(keys).alias("key"), F.struct("customer_id", *FIELDS).alias("own")
+    keys = F.array(*map(_key, sufficient)).cast("array<bigint>")
+    keyed = customers.select(F.explode(keys).alias("key"), "customer_id").where("key IS NOT NULL")
+    links = (
+        in_shared_groups(keyed, ["key"], "customer_id")
+        .where("customer_id != least_member")
+        .selectExpr("least_member AS customer_id_a", "customer_id AS customer_id_b")
+        .distinct()
+    )
+    for side in "ab":
+        profile = customers.select("customer_id", F.struct(*FIELDS)).toDF(f"customer_id_{side}", side)
+        links = links.join(profile, f"customer_id_{side}")
+    compared = links.selectExpr(
+        "customer_id_a",
+        "customer_id_b",
+        *(f"coalesce(a.{name} = b.{name}, false) AS same_{name}" for name in FIELDS),
+    )
+    pattern_number = sum(
+        F.col(f"same_{name}").cast("int") * 2**place for place, name in enumerate(reversed(FIELDS))
     )
-    own, other = F.col("own"), F.col("least_member")
-    agreements = {f"same_{name}": F.coalesce(own[name] == other[name], F.lit(False)) for name in FIELDS}
-    weight = F.get(F.lit([model.weight(p) for p in PATTERNS]), _number(map(F.col, agreements)))
+    weight = F.get(F.lit([model.weight(pattern) for pattern in PATTERNS]), pattern_number)
     return (
-        with_least_member(keyed.where(F.col("key").isNotNull()), ["key"], "own")
-        .where(own.customer_id != other.customer_id)
-        .select(
-            other.customer_id.alias("customer_id_a"),
-            own.customer_id.alias("customer_id_b"),
-            *(agrees.alias(name) for name, agrees in agreements.items()),
-        )
-        .distinct()
-        .withColumn("match_weight", weight)
-        .withColumn("match_probability", 1 / (1 + F.pow(F.lit(2.0), -F.col("match_weight"))))
+        compared.withColumn("match_weight", weight)
+        .withColumn("match_probability", F.expr("1 / (1 + pow(2, -match_weight))"))
         .where(F.col("match_probability") >= threshold)
     )
 
 
 def _key(pattern: Pattern) -> Column:
-    """The pattern and a profile's values in its fields, or null if one of them is unknown."""
-    values = [F.col(name).cast("string") for name, agrees in zip(FIELDS, pattern) if agrees]
-    return F.when(F.concat(*values).isNotNull(), F.array(F.lit(str(PATTERNS.index(pattern))), *values))
-
-
-def _number(bits: Iterable[Column]) -> Column:
-    """One flag per field, read as a binary number with the first field highest."""
-    return reduce(lambda number, bit: number * 2 + bit.cast("int"), bits, F.lit(0))
+    """A hash of the pattern and of a profile's values in it, or null if one of them is unknown."""
+    names = list(compress(FIELDS, pattern))
+    known = " AND ".join(["true", *(f"{name} IS NOT NULL" for name in names)])
+    values = ", ".join([str(PATTERNS.index(pattern)), *names])
+    return F.expr(f"CASE WHEN {known} THEN xxhash64({values}) END")
 
 
 def _includes(wider: Pattern, pattern: Pattern) -> bool:

@@ -3,74 +3,67 @@
 Names are never compared within a birth date, where a placeholder date would pair everyone with
 everyone. Two names are one edit apart only if deleting a character from one gives the other, or
 deleting the same position from both gives the same text. So names are joined on their deletions,
-which finds every match and hardly anything else.
+which finds every match and, but for hash collisions, nothing else.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinifeed.identity.records import identities
+from clinifeed.operators.groups import salt_of
 from clinifeed.sources.workspace import materialize, new_folder
 
-SLICES = 64
-
 
 def similar_pairs(history: DataFrame) -> DataFrame:
     """Each pair of such ids once, with ``distance`` 0 if they share an exact name, else 1.
 
-    Distinct spellings are matched first and only then handed out to their holders, who are salted
-    into slices so that a spelling with very many holders spreads over tasks.
+    Distinct spellings are matched first and only then handed out to their holders. These are
+    salted, so the pairs of a spelling with very many holders are formed by many tasks.
     """
-    keyed = identities(history).withColumns(
-        {
-            "spelling": F.xxhash64("dob", "name"),
-            "slice": F.pmod(F.xxhash64("customer_id"), F.lit(SLICES)).cast("int"),
-        }
+    salted = identities(history).withColumn("salt", salt_of("customer_id"))
+    holders = materialize(salted, new_folder(history.sparkSession, "identities"))
+    spellings = holders.groupBy("dob", "name").agg(
+        F.collect_set("salt").alias("salts"), F.count("*").alias("holders")
     )
-    holders = materialize(keyed, new_folder(history.sparkSession, "identities"))
-    slice_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("slice"))
-    spellings = holders.groupBy("spelling", "dob", "name").agg(
-        F.bit_or(slice_bit).alias("slices"), F.count("*").alias("holders")
+    shared = spellings.where("holders > 1").selectExpr(
+        "dob", "name AS name_a", "salts AS salts_a", "name AS name_b", "salts AS salts_b"
     )
-    pairs = _close_spellings(spellings)
+    pairs = shared.unionByName(_one_edit_apart(spellings.drop("holders")))
     for side in "ab":
-        pairs = pairs.withColumn(f"slice_{side}", F.explode(_set_bits(F.col(f"slices_{side}"))))
-        pairs = pairs.join(_suffixed(holders, side), [f"spelling_{side}", f"slice_{side}"])
-    ids = "customer_id_a", "customer_id_b"
+        of_side = _suffixed(holders, side).withColumnRenamed(f"dob_{side}", "dob")
+        pairs = pairs.withColumn(f"salt_{side}", F.explode(f"salts_{side}"))
+        pairs = pairs.join(of_side, ["dob", f"name_{side}", f"salt_{side}"])
+    a, b = "customer_id_a", "customer_id_b"
     return (
-        pairs.where((F.col("dob_a") == F.col("dob_b")) & (F.col(ids[0]) != F.col(ids[1])))
-        .withColumn("distance", F.levenshtein("name_a", "name_b", 1))
-        .where(F.col("distance") >= 0)
-        .groupBy(F.least(*ids).alias(ids[0]), F.greatest(*ids).alias(ids[1]))
-        .agg(F.min("distance").alias("distance"))
+        pairs.where(F.col(a) != F.col(b))
+        .groupBy(F.least(a, b).alias(a), F.greatest(a, b).alias(b))
+        .agg(F.expr("min(int(name_a != name_b)) AS distance"))
     )
 
 
-def _close_spellings(spellings: DataFrame) -> DataFrame:
-    """Pairs of spellings that share a deletion, and each shared spelling paired with itself.
+def _one_edit_apart(spellings: DataFrame) -> DataFrame:
+    """Pairs of spellings that share a deletion, found on hashes and then checked on the names.
 
     Position 0 deletes nothing. The spellings under one deletion are bounded by the name's length
     times the alphabet, whatever the size of the data.
     """
-    name, at = F.col("name"), F.col("position")
-    shortened = F.concat(F.left(name, at - 1), F.substr(name, at + 1))
-    deletions = spellings.withColumn(
-        "position", F.explode(F.sequence(F.lit(0), F.length(name)))
-    ).select(F.xxhash64("dob", shortened).alias("deletion"), "position", "spelling", "slices")
-    same_text = F.col("deletion_a") == F.col("deletion_b")
-    inserted = (F.col("position_a") == 0) & (F.col("position_b") > 0)
-    replaced = (F.col("position_a") == F.col("position_b")) & (
-        F.col("spelling_a") < F.col("spelling_b")
+    hashed = spellings.withColumn("hash", F.xxhash64("dob", "name"))
+    deletions = hashed.withColumn("at", F.expr("explode(sequence(0, length(name)))")).selectExpr(
+        "xxhash64(dob, left(name, at - 1) || substr(name, at + 1)) AS deletion", "at", "hash"
+    )
+    inserted, replaced = "at_a = 0 AND at_b > 0", "at_a = at_b AND hash_a < hash_b"
+    close = F.expr(f"deletion_a = deletion_b AND (({inserted}) OR ({replaced}))")
+    return (
+        _suffixed(deletions, "a")
+        .join(_suffixed(deletions, "b").hint("merge"), close)
+        .select("hash_a", "hash_b")
+        .distinct()
+        .join(_suffixed(hashed, "a"), "hash_a")
+        .join(_suffixed(hashed, "b"), "hash_b")
+        .where("dob_a = dob_b AND levenshtein(name_a, name_b, 1) = 1")
+        .selectExpr("dob_a AS dob", "name_a", "salts_a", "name_b", "salts_b")
     )
-    columns = "spelling_a", "slices_a", "spelling_b", "slices_b"
-    close = _suffixed(deletions, "a").join(_suffixed(deletions, "b"), same_text & (inserted | replaced))
-    shared = spellings.where(F.col("holders") > 1).select("spelling", "slices", "spelling", "slices")
-    return close.select(*columns).union(shared).distinct()
 
 
 def _suffixed(rows: DataFrame, side: str) -> DataFrame:
     return rows.toDF(*(f"{name}_{side}" for name in rows.columns))
-
-
-def _set_bits(bits: Column) -> Column:
-    return F.filter(F.sequence(F.lit(0), F.lit(SLICES - 1)), lambda bit: F.getbit(bits, bit) == 1)

@@ -45,28 +45,37 @@ def suggest(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         return rows.withColumns(
             {"suggested_code": nothing.cast("string"), "confidence": nothing.cast("double")}
         )
-    model = warehouse.read(TABLE)
-    informed = _with_clues(rows)
+    clued = _with_clues(rows)
+    scored = _score(clued.select("_state", "_doctor").distinct(), warehouse.read(TABLE), labels)
+    suggestions = clued.select("*", _practice()).join(scored, "_practice", "left")
+    return suggestions.select(*rows.columns, "suggested_code", "confidence")
+
+
+def _score(practices: DataFrame, model: DataFrame, labels: dict[str, int]) -> DataFrame:
     for name, level, keys in (
-        ("_of_state", _STATE, ["_state"]),
-        ("_of_doctor", _DOCTOR, ["_doctor"]),
-        ("_of_practice", _PRACTICE, ["_state", "_doctor"]),
+        ("of_state", _STATE, ["_state"]),
+        ("of_doctor", _DOCTOR, ["_doctor"]),
+        ("of_practice", _PRACTICE, ["_state", "_doctor"]),
     ):
         counts = model.where(F.col("level") == level).select(*keys, F.col("counts").alias(name))
-        informed = informed.join(counts, keys, "left")
-
+        practices = practices.join(counts, keys, "left")
     prior = F.lit([count / sum(labels.values()) for count in labels.values()])
-    lift = F.zip_with(_updated(prior, "_of_state"), prior, F.try_divide)
-    both = F.zip_with(_updated(prior, "_of_doctor"), lift, lambda a, b: F.zeroifnull(a * b))
-    chances, best = F.col("_chances"), F.array_max("_chances")
-    code = F.element_at(F.lit(list(labels)), F.array_position(chances, best).cast("int"))
+    lift = F.zip_with(_updated(prior, "of_state"), prior, F.try_divide)
+    both = F.zip_with(_updated(prior, "of_doctor"), lift, lambda a, b: F.zeroifnull(a * b))
+    best = F.array_max("chances")
+    code = F.element_at(F.lit(list(labels)), F.array_position("chances", best).cast("int"))
     return (
-        informed.transform(_with_chances, both)
-        .transform(_with_chances, _updated(chances, "_of_practice"))
-        .select(*rows.columns, code.alias("suggested_code"), best.alias("confidence"))
+        practices.transform(_with_chances, both)
+        .transform(_with_chances, _updated(F.col("chances"), "of_practice"))
+        .select(_practice(), code.alias("suggested_code"), best.alias("confidence"))
     )
 
 
+def _practice() -> Column:
+    """Both clues as one join key, in which an unknown state or doctor matches too."""
+    return F.struct("_state", "_doctor").alias("_practice")
+
+
 def _with_clues(rows: DataFrame) -> DataFrame:
     clues = {"_state": "state", "_doctor": "dr_name"}
     return rows.withColumns({clue: F.nullif(strip(name), F.lit("")) for clue, name in clues.items()})
@@ -80,7 +89,7 @@ def _updated(fall_back: Column, counts: str) -> Column:
 
 def _with_chances(rows: DataFrame, weights: Column) -> DataFrame:
     return (
-        rows.withColumn("_weights", weights)
-        .withColumn("_total", F.aggregate("_weights", F.lit(0.0), lambda a, b: a + b))
-        .withColumn("_chances", F.transform("_weights", lambda weight: weight / F.col("_total")))
+        rows.withColumn("weights", weights)
+        .withColumn("total", F.aggregate("weights", F.lit(0.0), lambda a, b: a + b))
+        .withColumn("chances", F.transform("weights", lambda weight: weight / F.col("total")))
     )

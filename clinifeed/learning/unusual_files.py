@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from clinifeed.countries import Countries
 from clinifeed.functions.text import is_missing
-from clinifeed.operators import layout
 from clinifeed.operators.routing import country_code
 from clinifeed.schema import BUSINESS_COLUMNS
 from clinifeed.sources import archive
@@ -36,14 +35,13 @@ def describe(files: DataFrame, lines: DataFrame, countries: Countries) -> DataFr
 
     ``files`` is 1 if it has readable data lines. ``mix`` ends with the lines of no known country.
     """
-    chunked = archive.chunked(lines)
-    records = layout.text_records(chunked, layout.outline(chunked, F.col("part")))
-    missing = sum(is_missing(F.col(name)).cast("int") for name in BUSINESS_COLUMNS)
+    missing = sum(is_missing(name).cast("int") for name in BUSINESS_COLUMNS)
     mix = (F.count_if(F.col("code").eqNullSafe(code)) for code in (*countries.codes, None))
     log_size = F.log(F.count("*"))
     counts = (
-        records.withColumn("code", country_code(countries))
-        .groupBy(F.col("file").alias("file_id"))
+        archive.text_records(lines)
+        .withColumn("code", country_code(countries))
+        .groupBy("file_id")
         .agg(
             F.lit(1).alias("files"),
             log_size.alias("log_size"),

@@ -21,20 +21,19 @@ DATE_PARSERS = {"open_date": parse_date, "last_consulted_date": parse_date, "dob
 
 def rejection_reason() -> Column:
     """The first rule that a row of delivered text breaks, or null for a valid row."""
-    name, customer_id, open_date = F.col("customer_name"), F.col("customer_id"), F.col("open_date")
     return (
-        F.when(is_missing(name), "missing_name")
-        .when(is_missing(customer_id), "missing_id")
-        .when(is_missing(open_date), "missing_open_date")
-        .when(F.length(customer_id) > CUSTOMER_ID_WIDTH, "id_too_long")
-        .when(parse_date(open_date).isNull(), "bad_open_date")
+        F.when(is_missing("customer_name"), "missing_name")
+        .when(is_missing("customer_id"), "missing_id")
+        .when(is_missing("open_date"), "missing_open_date")
+        .when(F.length("customer_id") > CUSTOMER_ID_WIDTH, "id_too_long")
+        .when(parse_date("open_date").isNull(), "bad_open_date")
     )
 
 
 def convert_values(records: DataFrame) -> DataFrame:
     """Type the business columns. Missing markers and unreadable dates become null."""
     return records.withColumns(
-        {name: DATE_PARSERS.get(name, null_if_missing)(F.col(name)) for name in BUSINESS_COLUMNS}
+        {name: DATE_PARSERS.get(name, null_if_missing)(name) for name in BUSINESS_COLUMNS}
     )
 
 

@@ -2,27 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1024
 
 
-def with_least_member(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """Add ``least_member``, the lowest ``member`` of a row's group, and the ``group_size``.
+def salt_of(member: str) -> Column:
+    """One of ``SALTS`` slices, chosen by the value alone so that a retried task agrees."""
+    return F.pmod(F.hash(member), F.lit(SALTS))
 
-    Each group is salted into slices. Only one summary per slice meets in a task, and the totals
-    return to the rows by key and salt. Rows with a null key are left out.
+
+def in_shared_groups(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """The rows that share their key, with the group's ``least_member`` and ``group_size``.
+
+    The totals come from an aggregate, which also notes the salts that occur in the group. They
+    return to the rows by key and salt, so a large group is joined in many slices.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(SALTS)))
-    slices = salted.groupBy(*keys, "_salt").agg(
-        F.min(member).alias("least_member"), F.count("*").alias("group_size")
-    )
-    group = Window.partitionBy(*keys)
-    totals = slices.withColumns(
-        {
-            "least_member": F.min("least_member").over(group),
-            "group_size": F.sum("group_size").over(group),
-        }
+    salted = rows.withColumn("_salt", salt_of(member))
+    totals = salted.groupBy(*keys).agg(
+        F.min(member).alias("least_member"),
+        F.count("*").alias("group_size"),
+        F.collect_set("_salt").alias("_salt"),
     )
-    return salted.join(totals, [*keys, "_salt"]).drop("_salt")
+    slices = totals.where("group_size > 1").withColumn("_salt", F.explode("_salt"))
+    return salted.join(slices, [*keys, "_salt"]).drop("_salt")

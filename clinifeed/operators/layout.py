@@ -6,7 +6,9 @@ know about its file is worked out per chunk and joined on the chunk, so one huge
 the cluster like many small ones.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinifeed.functions import fields
@@ -14,66 +16,66 @@ from clinifeed.schema import TEXT_SCHEMA
 
 CHUNK_KEY = ["part", "chunk"]
 
+# Shorter part names go first, so that part 10 follows part 9.
+CHUNK_ORDER = ["part_name_length", "part", "chunk"]
+
 
-def chunk_order() -> list[Column]:
-    """The order of a file's chunks. Shorter part names go first, so that 10 follows 9."""
-    return [F.length(F.col("part").cast("string")), F.col("part"), F.col("chunk")]
+def summarize_chunks(lines: DataFrame) -> DataFrame:
+    """One row per chunk: how many lines it has, where they start and its first line with text."""
+    return lines.groupBy(*CHUNK_KEY).agg(
+        F.expr("length(string(part)) AS part_name_length"),
+        F.expr("count(*) AS lines"),
+        F.expr("count_if(line_text != '') AS text_lines"),
+        F.expr("min(position) AS first_position"),
+        F.expr("min(struct(position, line_text)) FILTER (WHERE line_text != '') AS opening"),
+    )
 
 
-def outline(lines: DataFrame, file_of_part: Column) -> DataFrame:
-    """One row per chunk, with its place in its ``file`` and that file's header.
+def outline(chunks: DataFrame, file_key: Sequence[str] = ("file",)) -> DataFrame:
+    """Give each summarized chunk its place in its ``file`` and the verdict on that file's header.
 
     ``header_status`` is ``empty``, ``valid`` or ``invalid``; for the last, ``first_mismatch`` and
     ``found_name`` point to the fault. ``header_position`` is set only in the header's own chunk.
     """
-    has_text = F.col("line_text") != ""
-    chunks = lines.groupBy(*CHUNK_KEY).agg(
-        F.count("*").alias("lines"),
-        F.count_if(has_text).alias("text_lines"),
-        F.min("position").alias("first_position"),
-        F.min(F.when(has_text, F.struct("position", "line_text"))).alias("opening"),
-    )
-    in_file = Window.partitionBy("file").orderBy(*chunk_order())
+    in_file = Window.partitionBy(*file_key).orderBy(*CHUNK_ORDER)
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opens_file = F.sum("text_lines").over(in_file) == F.col("text_lines")
-    placed = chunks.withColumn("file", file_of_part).withColumns(
+    first_line = F.first("opening.line_text", ignorenulls=True).over(whole_file)
+    placed = chunks.withColumns(
         {
             "lines_before": F.sum("lines").over(in_file) - F.col("lines"),
-            "header": F.first("opening.line_text", ignorenulls=True).over(whole_file),
+            "data_lines": F.greatest(F.sum("text_lines").over(whole_file) - 1, F.lit(0)),
+            "header": F.regexp_replace(first_line, f"^{fields.BYTE_ORDER_MARK}", ""),
             "header_position": F.when(opens_file, F.col("opening.position")),
         }
     )
-    data_lines = F.col("text_lines") - F.col("header_position").isNotNull().cast("int")
-    return _judge_header(placed.withColumn("data_lines", data_lines).drop("opening", "text_lines"))
+    return _judge_header(placed).drop("opening", "text_lines", "header", "names")
 
 
 def _judge_header(chunks: DataFrame) -> DataFrame:
-    names, mismatch = F.col("names"), F.col("first_mismatch")
-
-    def is_business(_: Column, index: Column) -> Column:
-        return (index >= F.col("blanks")) & ~index.eqNullSafe(F.col("type_index"))
-
-    status = F.when(names.isNull(), "empty").when(mismatch.isNull(), "valid").otherwise("invalid")
+    envelope = {
+        "header_fields": F.size("names"),
+        "blanks": fields.leading_blanks("names"),
+        "type_index": fields.record_type_index("names"),
+    }
     return (
-        chunks.withColumn("names", fields.header_names(F.col("header")))
-        .withColumns(
-            {
-                "header_fields": F.size(names),
-                "blanks": fields.leading_blanks(names),
-                "type_index": fields.record_type_index(names),
-            }
+        chunks.withColumn("names", fields.split_fields("header"))
+        .withColumns(envelope)
+        .withColumn("names", fields.without_envelope("names", "blanks", "type_index"))
+        .withColumn("first_mismatch", fields.first_mismatch("names"))
+        .selectExpr(
+            "*",
+            "get(names, first_mismatch - 1) AS found_name",
+            """CASE WHEN names IS NULL THEN 'empty' WHEN first_mismatch IS NULL THEN 'valid'
+               ELSE 'invalid' END AS header_status""",
         )
-        .withColumn("names", F.filter(names, is_business))
-        .withColumn("first_mismatch", fields.first_mismatch(names))
-        .withColumns({"header_status": status, "found_name": F.get(names, mismatch - 1)})
-        .drop("header", "names")
     )
 
 
 def file_headers(chunks: DataFrame) -> DataFrame:
     """One row per file of an outline: its header verdict and its number of data lines."""
-    verdict = ["file", "header_status", "first_mismatch", "found_name"]
-    return chunks.groupBy(*verdict).agg(F.sum("data_lines").alias("data_lines"))
+    first_chunks = chunks.where("lines_before = 0")
+    return first_chunks.select("file", "header_status", "first_mismatch", "found_name", "data_lines")
 
 
 def text_records(lines: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -82,26 +84,22 @@ def text_records(lines: DataFrame, chunks: DataFrame) -> DataFrame:
     Each keeps the columns of its line and chunk, and gains ``record_type``, ``field_count`` and a
     ``shape`` of ``short``, ``complete`` or ``long``. Fields that a line lacks are null.
     """
-    values, count, expected = F.col("fields"), F.size("fields"), F.col("header_fields")
-    blanks, type_index = F.col("blanks"), F.col("type_index")
-    shape = F.when(count < expected, "short").when(count > expected, "long").otherwise("complete")
-    record = F.struct(
-        *(fields.business_field(values, n, blanks, type_index) for n in range(len(TEXT_SCHEMA)))
+    values = (
+        fields.business_field("fields", "blanks", "type_index", number)
+        for number in range(len(TEXT_SCHEMA))
     )
     return (
-        lines.where(F.col("line_text") != "")
-        .join(chunks.where(F.col("header_status") == "valid"), CHUNK_KEY)
-        .where(~F.col("position").eqNullSafe(F.col("header_position")))
-        # A generator keeps later filters above the split, which they would otherwise repeat.
-        .withColumn("fields", F.explode(F.array(fields.split_fields(F.col("line_text")))))
-        .withColumns(
-            {
-                "field_count": count,
-                "shape": shape,
-                "record_type": F.get(values, type_index),
-                "record": record.cast(TEXT_SCHEMA),
-            }
+        lines.where("line_text != ''")
+        .join(chunks.where("header_status = 'valid'"), CHUNK_KEY)
+        .where("position IS DISTINCT FROM header_position")
+        .withColumn("fields", fields.split_fields("line_text"))
+        .withColumn("record", F.struct(*values).cast(TEXT_SCHEMA))
+        .selectExpr(
+            "* EXCEPT (line_text, fields, record)",
+            "size(fields) AS field_count",
+            """CASE WHEN size(fields) < header_fields THEN 'short'
+               WHEN size(fields) > header_fields THEN 'long' ELSE 'complete' END AS shape""",
+            "get(fields, type_index) AS record_type",
+            "record.*",
         )
-        .select("*", "record.*")
-        .drop("line_text", "fields", "record")
     )

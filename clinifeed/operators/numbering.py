@@ -5,44 +5,55 @@ size, each block is numbered on its own, and the rows of all earlier blocks are
 follow from the values alone, so a task that is run again gives the same numbers.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 20
-SPAN_BITS = 42
+from clinifeed.functions.lookups import literal_rows
+from clinifeed.schema import ddl
 
+BLOCK_BITS = 18
+SPAN_BITS = 41
+FEW_BLOCKS = 5_000
 
-def id_blocks(unique_id: Column, block_bits: int = BLOCK_BITS) -> list[Column]:
+
+def id_blocks(unique_id: Column | str, block_bits: int = BLOCK_BITS) -> list[Column]:
     """Coarse and fine ranges of a unique 64-bit id.
 
-    However the ids are spread, a fine range holds at most 2**20 rows, a coarse one at most 2**22
-    fine ones, and there are at most 2**22 coarse ones.
+    However the ids are spread, a fine range holds at most 2**18 rows, a coarse one at most 2**23
+    fine ones, and there are at most 2**23 coarse ones.
     """
     return [F.shiftright(unique_id, SPAN_BITS), F.shiftright(unique_id, block_bits)]
 
 
 def number_by_id(
-    rows: DataFrame, name: str, unique_id: str, within: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    unique_id: str,
+    within: Sequence[str] = (),
+    few_blocks: int = FEW_BLOCKS,
 ) -> DataFrame:
     """Add column ``name``, counting each group's rows from 1 in the order of a unique id."""
-    key = F.col(unique_id)
-    return number_in_blocks(rows, name, id_blocks(key), [key], within)
+    blocks = id_blocks(unique_id)
+    return number_in_blocks(rows, name, blocks, [unique_id], within, few_blocks=few_blocks)
 
 
 def number_in_blocks(
     rows: DataFrame,
     name: str,
     blocks: Sequence[Column],
-    order: Sequence[Column],
+    order: Sequence[Column | str],
     within: Sequence[str] = (),
     only_split: Column | None = None,
+    few_blocks: int = 0,
 ) -> DataFrame:
     """Add column ``name``, counting each group's rows from 1 by ``blocks`` and then ``order``.
 
     ``blocks`` are whole numbers, coarsest first. Neither they nor the ``within`` columns may be
-    null. If ``only_split`` is given, the groups for which it is false stay in one piece.
+    null. If ``only_split`` is given, the groups for which it is false stay in one piece. Up to
+    ``few_blocks`` block sizes are added up at once and broadcast, which saves several stages.
     """
     split = F.lit(True) if only_split is None else only_split
     levels = [f"_block_{depth}" for depth in range(len(blocks))]
@@ -50,26 +61,37 @@ def number_in_blocks(
     blocked = rows.withColumns(
         {level: F.coalesce(F.when(split, block), F.lit(0)) for level, block in zip(levels, blocks)}
     )
-    sizes = blocked.where(split).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    offsets = _rows_before(sizes, list(within), levels)
+    sizes = blocked.where(split).groupBy(*keys).count()
+    offsets = _offsets_if_few(sizes, within, few_blocks) or _offsets(sizes, within, levels)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (
-        blocked.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        blocked.withColumn("_place", place)
         .join(offsets, keys, "left")
-        .withColumn(name, F.coalesce("_before", F.lit(0)) + F.col("_place"))
-        .drop(*levels, "_before", "_place")
+        .select(*rows.columns, F.expr("coalesce(_before, 0) + _place").alias(name))
     )
 
 
-def _rows_before(sizes: DataFrame, within: list[str], levels: list[str]) -> DataFrame:
+def _offsets_if_few(sizes: DataFrame, within: Sequence[str], limit: int) -> DataFrame | None:
+    if not limit or len(blocks := sizes.take(limit + 1)) > limit:
+        return None
+    offsets, so_far = [], Counter()
+    for block in sorted(blocks):
+        group = block[: len(within)]
+        offsets.append(block.asDict() | {"count": so_far[group]})
+        so_far[group] += block["count"]
+    table = literal_rows(sizes.sparkSession, offsets, ddl(sizes.schema))
+    return F.broadcast(table.withColumnRenamed("count", "_before"))
+
+
+def _offsets(sizes: DataFrame, within: Sequence[str], levels: Sequence[str]) -> DataFrame:
     """Per block, the rows of its group's earlier blocks: one running total per level."""
     *coarser, finest = levels
     parent = [*within, *coarser]
-    running = F.sum("_rows").over(Window.partitionBy(*parent).orderBy(finest))
-    in_parent = sizes.select(*parent, finest, (running - F.col("_rows")).alias("_before"))
+    running = F.sum("count").over(Window.partitionBy(*parent).orderBy(finest))
+    in_parent = sizes.withColumn("_before", running - F.col("count")).drop("count")
     if not coarser:
         return in_parent
-    parent_sizes = sizes.groupBy(*parent).agg(F.sum("_rows").alias("_rows"))
-    parents = _rows_before(parent_sizes, within, coarser).withColumnRenamed("_before", "_outside")
-    return in_parent.join(parents, parent, "left").select(
-        *parent, finest, (F.col("_before") + F.col("_outside")).alias("_before")
-    )
+    parent_sizes = sizes.groupBy(*parent).agg(F.sum("count").alias("count"))
+    parents = _offsets(parent_sizes, within, coarser).withColumnRenamed("_before", "_outside")
+    joined = in_parent.join(parents, parent, "left")
+    return joined.withColumn("_before", F.expr("_before + _outside")).drop("_outside")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinifeed.operators import layout
-from clinifeed.operators.groups import with_least_member
+from clinifeed.operators.groups import in_shared_groups
 from clinifeed.operators.numbering import number_by_id
 from clinifeed.sources import archive
 
@@ -13,8 +12,7 @@ FINGERPRINT_LANES = 3
 
 def header_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per listed file: whether its header is valid and, if not, the first name that is wrong."""
-    headers = layout.file_headers(layout.outline(archive.chunked(lines), F.col("part")))
-    return files.join(headers.withColumnRenamed("file", "file_id"), "file_id", "left").select(
+    return files.join(archive.file_headers(lines), "file_id", "left").select(
         "file_id",
         "file_name",
         F.coalesce("header_status", F.lit("empty")).alias("status"),
@@ -45,7 +43,7 @@ def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The files whose exact content came before, each with the first file that had it."""
     named = fingerprints(lines).join(files.select("file_id", "file_name"), "file_id", "left")
     deliveries = named.withColumn("delivery", F.struct("file_id", "file_name"))
-    copies = with_least_member(deliveries, ["line_count", "fingerprint"], "delivery")
+    copies = in_shared_groups(deliveries, ["line_count", "fingerprint"], "delivery")
     original = F.col("least_member")
     return copies.where(F.col("file_id") != original.file_id).select(
         "file_id",

@@ -84,12 +84,12 @@ def column_profile(records: DataFrame) -> DataFrame:
         records.unpivot("load_date", list(BUSINESS_COLUMNS), "column_name", "value")
         .groupBy("load_date", "column_name", "value")
         .agg(F.count("*").alias("rows"))
-        .withColumn("value", null_if_missing(F.col("value")))
+        .withColumn("value", null_if_missing("value"))
     )
     value, present = F.col("value"), F.col("value").isNotNull()
     unreadable = F.coalesce(
         *(
-            F.when(F.col("column_name") == name, parse(value).isNull())
+            F.when(F.col("column_name") == name, parse("value").isNull())
             for name, parse in cleaning.DATE_PARSERS.items()
         )
     )

@@ -9,13 +9,34 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinifeed.operators.numbering import BLOCK_BITS, number_by_id
+from clinifeed.functions.fields import BYTE_ORDER_MARK
+from clinifeed.operators import layout
+from clinifeed.operators.numbering import BLOCK_BITS, FEW_BLOCKS, id_blocks, number_in_blocks
 from clinifeed.session import shuffle_partitions
 from clinifeed.sources.files import Location
 from clinifeed.sources.landing import PARTS_FOLDER
 
+# With a bare line feed, a line that itself ends in a carriage return would lose it on reading.
+_LINE_END = "\r\n"
 
-def chunked(lines: DataFrame) -> DataFrame:
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Per ``file_id``: the verdict on its header and its number of data lines."""
+    return layout.file_headers(_outline(lines)).withColumnRenamed("file", "file_id")
+
+
+def text_records(lines: DataFrame) -> DataFrame:
+    """The data lines of files with a valid header, split into text columns."""
+    records = layout.text_records(_chunked(lines), _outline(lines))
+    return records.withColumnsRenamed({"file": "file_id", "position": "line_id"})
+
+
+def _outline(lines: DataFrame) -> DataFrame:
+    chunks = layout.summarize_chunks(_chunked(lines))
+    return layout.outline(chunks.withColumn("file", F.col("part")))
+
+
+def _chunked(lines: DataFrame) -> DataFrame:
     """Archived lines in the form that ``operators.layout`` reads; a file is a single part."""
     return lines.select(
         F.col("file_id").alias("part"),
@@ -36,16 +57,26 @@ def restore(lines: DataFrame, folder: str, files: DataFrame | None = None) -> No
         folders.insert(0, "load_date")
     text = F.col("line_text")
     broken = F.raise_error(F.format_string("archived line %d holds a line feed", "line_id"))
+    written = (
+        F.when(text.contains("\n"), broken)
+        .when(_needs_spacer(), F.concat(F.lit(_LINE_END), text))
+        .otherwise(text)
+    )
     (
         lines.repartitionByRange(shuffle_partitions(lines.sparkSession), "file_id", "line_id")
         .withColumn(PARTS_FOLDER, _restored_name(F.col("file_id")))
         .sortWithinPartitions(*folders, "line_id")
-        .select(*folders, F.when(text.contains("\n"), broken).otherwise(text).alias("value"))
+        .select(*folders, written.alias("value"))
         .write.partitionBy(*folders)
-        .text(folder, lineSep="\r\n")
+        .text(folder, lineSep=_LINE_END)
     )
 
 
+def _needs_spacer() -> Column:
+    """Spark drops a byte order mark that opens a file, so an empty line is written before one."""
+    return F.col("line_text").startswith(BYTE_ORDER_MARK)
+
+
 def restored_days(spark: SparkSession, folder: str) -> dict[date, str]:
     """The landing folder of each load date that was restored into ``folder``, oldest first."""
     return {
@@ -67,6 +98,12 @@ def _restored_name(file_id: Column) -> Column:
 
 def with_archive_ids(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Trace rows back from ``file, line_number`` to the archive's ``file_id`` and ``line_id``."""
-    index = number_by_id(lines.select("file_id", "line_id"), "line_number", "line_id", ["file_id"])
+    spacers = F.when(_needs_spacer(), F.lit([True, False])).otherwise(F.lit([False]))
+    written = lines.select("file_id", "line_id", F.explode(spacers).alias("spacer"))
+    order = ["line_id", F.desc("spacer")]
+    numbered = number_in_blocks(
+        written, "line_number", id_blocks("line_id"), order, ["file_id"], few_blocks=FEW_BLOCKS
+    )
+    index = numbered.where(~F.col("spacer")).drop("spacer")
     traced = rows.withColumn("file_id", archived_file_id(F.col("file")))
     return traced.join(index, ["file_id", "line_number"])

@@ -46,12 +46,10 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _placed(text: DataFrame) -> DataFrame:
-    line = F.col("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.select(
-        F.col("_metadata.file_path").alias("part"),
-        F.col("_metadata.file_block_start").alias("chunk"),
-        without_return.alias("line_text"),
+    return text.selectExpr(
+        "_metadata.file_path AS part",
+        "_metadata.file_block_start AS chunk",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
 
 
@@ -64,10 +62,10 @@ def open_deliveries(lines: DataFrame, folder: str) -> Iterator[Deliveries]:
     file_name = _delivery_name(Location(lines.sparkSession, folder))
     with (
         cached(lines.withColumn("position", F.monotonically_increasing_id())) as placed,
-        cached(_in_name_ranges(layout.outline(placed, file_name))) as chunks,
+        cached(_outline_in_name_ranges(placed, file_name)) as chunks,
     ):
         before_range = _lines_before_range(chunks)
-        in_chunk = F.col("position") - F.col("first_position") + 1
+        in_chunk = F.expr("position - first_position + 1")
         records = layout.text_records(placed, chunks).withColumns(
             {
                 "line_number": F.col("lines_before") + in_chunk,
@@ -84,13 +82,17 @@ def _delivery_name(folder: Location) -> Column:
     return F.regexp_replace(decoded, f"((?:^|/){PARTS_FOLDER}=[^/]+)/[^/]+$", "$1")
 
 
-def _in_name_ranges(chunks: DataFrame) -> DataFrame:
-    in_range = Window.partitionBy("name_range").orderBy("file", *layout.chunk_order())
-    return (
-        chunks.repartitionByRange("file")
+def _outline_in_name_ranges(lines: DataFrame, file_name: Column) -> DataFrame:
+    """The outline, with lines counted through each of several ranges of file names."""
+    in_range = Window.partitionBy("name_range").orderBy("file", *layout.CHUNK_ORDER)
+    chunks = (
+        layout.summarize_chunks(lines)
+        .withColumn("file", file_name)
+        .repartitionByRange("file")
         .withColumn("name_range", F.spark_partition_id())
         .withColumn("lines_before_in_range", F.sum("lines").over(in_range) - F.col("lines"))
     )
+    return layout.outline(chunks, file_key=["name_range", "file"])
 
 
 def _lines_before_range(chunks: DataFrame) -> Column:

@@ -1,7 +1,6 @@
 """Named jobs that show deliveries as they were read."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clinifeed.functions.text import null_if_missing
 from clinifeed.schema import BUSINESS_COLUMNS
@@ -17,7 +16,7 @@ def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
         folder = f"{scratch}/landing"
         archive.restore(lines, folder)
         with landing.open_deliveries(landing.read_lines(spark, folder), folder) as deliveries:
-            values = (null_if_missing(F.col(name)).alias(name) for name in text_columns)
+            values = (null_if_missing(name).alias(name) for name in text_columns)
             read = deliveries.records.select("file", "line_number", "field_count", "shape", *values)
             stored = materialize(read, new_folder(spark, "feed-text"))
     traced = archive.with_archive_ids(stored, lines)

@@ -16,11 +16,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinifeed.functions.lookups import literal_rows
 from clinifeed.schema import ddl
 from clinifeed.sources.files import Location
-from clinifeed.sources.workspace import new_folder
-
-MAX_ROWS_PER_FILE = 20_000_000
+from clinifeed.sources.workspace import PARQUET_OPTIONS, new_folder
 
 
 class ConcurrentChange(RuntimeError):
@@ -82,7 +81,7 @@ class Warehouse:
     def read_folders(self, folders: Sequence[str], schema: str) -> DataFrame:
         """Read part of a table, or several tables of one schema, in a single scan."""
         if not folders:
-            return self.spark.range(0).select(F.inline(F.from_json(F.lit("[]"), _rows_of(schema))))
+            return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
     def progress(self, key: str, default: Any = None) -> Any:
@@ -130,19 +129,19 @@ class Warehouse:
         with self.transaction():
             self._state["tables"][table]["folders"] = []
 
-    def append_each(self, rows: DataFrame, table_column: str) -> DataFrame:
-        """Add each row to the table that it names, in one write, and return the rows as stored."""
+    def append_each(self, rows: DataFrame, table_column: str) -> list[str]:
+        """Add each row to the table that it names, in one write, and return those tables."""
         folder, schema = f"data/routed/{uuid4().hex}", ddl(rows.schema)
         self._write(rows.withColumn("destination", F.col(table_column)), folder, "destination")
         parts = Location(self.spark, f"{self.root}/{folder}").names()
+        tables = [unquote(part.removeprefix("destination=")) for part in parts]
         with self.transaction():
-            for part in parts:
-                table = unquote(part.removeprefix("destination="))
+            for table, part in zip(tables, parts):
                 self._add_folder(table, schema, f"{folder}/{part}")
-        return self.read_folders([f"{self.root}/{folder}/{part}" for part in parts], schema)
+        return tables
 
     def _write(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
-        writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        writer = rows.write.options(**PARQUET_OPTIONS)
         writer.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
 
     def _add_folder(self, table: str, schema: str, folder: str) -> None:
@@ -157,7 +156,3 @@ class Warehouse:
             commit.publish_text(json.dumps(self._state, indent=1))
         except FileExistsError as error:
             raise ConcurrentChange(f"{self.root} has changed; open it again and retry") from error
-
-
-def _rows_of(schema: str) -> str:
-    return f"array<struct<{schema}>>"

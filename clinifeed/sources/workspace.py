@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinifeed.sources.files import Location
 
+# A row group is the least that one task reads. Feed rows compress so well that Parquet's default
+# of 128 MB would put many millions of them into one.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": 250_000, "maxRecordsPerFile": 20_000_000}
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a fresh folder below the one that ``spark.checkpoint.dir`` names."""
@@ -29,7 +33,7 @@ def materialize(rows: DataFrame, folder: str) -> DataFrame:
     This cuts the lineage, and tells Spark their true size, by which it decides on a broadcast.
     """
     path = f"{folder}/{uuid4().hex[:12]}"
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

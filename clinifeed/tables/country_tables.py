@@ -1,4 +1,4 @@
-"""One append-only table of consultations per country, each with an id sequence of its own."""
+"""One append-only table of consultations per country."""
 
 from collections.abc import Iterable, Mapping
 from datetime import date
@@ -19,89 +19,108 @@ SCHEMA = (
     "old_age int, old_days int, staging_id bigint, table_name string"
 )
 
+_NAMES = "country_tables.names"
 _DAYS = "country_tables.days"
 _LAST_IDS = "country_tables.last_ids"
 _SERVED_CODES = "country_tables.served_codes"
 
 
 class CountryTables:
-    """The measures are frozen as of ``measured_on``.
+    """A row's ``id`` is its staging id, so routing needs no shuffle; see ``use_own_sequences``.
 
-    ``old_age`` and ``old_days`` are null until a refresh moves the former measures into them.
+    The measures are frozen as of ``measured_on``. ``old_age`` and ``old_days`` are null until a
+    refresh moves the former measures into them.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
 
-    def last_ids(self) -> dict[str, int]:
-        """Every country table with its highest id, which is also its number of rows."""
-        return self._warehouse.progress(_LAST_IDS, {})
+    def names(self) -> list[str]:
+        return self._warehouse.progress(_NAMES, [])
+
+    def served_codes(self) -> list[str]:
+        """The country codes that loads have routed so far."""
+        return self._warehouse.progress(_SERVED_CODES, [])
+
+    def rows(self) -> DataFrame:
+        """The rows of all country tables. For one alone, use ``Warehouse.read``."""
+        folders = [folder for table in self.names() for folder in self._warehouse.folders(table)]
+        return self._warehouse.read_folders(folders, SCHEMA)
+
+    def use_own_sequences(self) -> None:
+        """Number each table's rows from 1 without gaps, at the price of one shuffle per load.
+
+        The choice is stored with the tables and must be made before their first row.
+        """
+        if self._warehouse.progress(_LAST_IDS) is None:
+            if any(self._warehouse.folders(table) for table in self.names()):
+                raise ValueError("the country tables hold rows already")
+            self._warehouse.record(_LAST_IDS, {})
 
     def create(self, tables: Iterable[str]) -> None:
         """Create those of the tables that do not exist yet."""
-        last_ids = self.last_ids()
+        names = sorted({*self.names(), *tables})
         with self._warehouse.transaction():
-            for table in tables:
+            for table in names:
                 self._warehouse.create(table, SCHEMA)
-                last_ids.setdefault(table, 0)
-            self._warehouse.record(_LAST_IDS, last_ids)
+            self._warehouse.record(_NAMES, names)
 
     def create_for(self, rows: DataFrame, countries: Countries) -> None:
         """Create the table of each allow-listed country whose exact code occurs in ``rows``."""
-        existing = self.last_ids()
+        existing = self.names()
         absent = {c.code: c.table for c in countries.allow_listed() if c.table not in existing}
         if absent:
             seen = rows.where(F.col("country").isin(*absent)).select("country").distinct()
             self.create(absent[row.country] for row in seen.collect())
 
-    def rows(self) -> DataFrame:
-        """The rows of all country tables. For one alone, use ``Warehouse.read``."""
-        folders = [folder for table in self.last_ids() for folder in self._warehouse.folders(table)]
-        return self._warehouse.read_folders(folders, SCHEMA)
-
     def append(self, staged: DataFrame, countries: Countries, as_of: date | Column) -> None:
         """Route staging rows to their countries' tables, each created with its first row."""
-        last_ids = self.last_ids()
-        numbered = number_by_id(route(staged, countries, as_of), "id", "staging_id", ["table_name"])
-        continued = F.coalesce(look_up(last_ids, F.col("table_name"), "bigint"), F.lit(0))
-        not_refreshed = F.lit(None).cast("int")
-        rows = numbered.withColumns(
-            {"id": F.col("id") + continued, "old_age": not_refreshed, "old_days": not_refreshed}
-        )
+        not_refreshed = dict.fromkeys(("old_age", "old_days"), F.lit(None).cast("int"))
+        rows = route(staged, countries, as_of).withColumns(not_refreshed)
+        last_ids = self._warehouse.progress(_LAST_IDS)
         with self._warehouse.transaction():
-            stored = self._store(rows)
-            last_ids.update(stored.groupBy("table_name").max("id").collect())
-            self._warehouse.record(_LAST_IDS, last_ids)
-            self._warehouse.record(_SERVED_CODES, sorted({*self._served_codes(), *countries.codes}))
+            if last_ids is None:
+                self._store(rows.withColumn("id", F.col("staging_id")))
+            else:
+                self._store_numbered(rows, last_ids)
+            self._warehouse.record(_SERVED_CODES, sorted({*self.served_codes(), *countries.codes}))
 
     def catch_up(self, batches: Mapping[date, DataFrame], countries: Countries) -> None:
         """Append daily batches, oldest first, each as of its own day; skip finished days."""
         for day in sorted(batches):
             self._warehouse.once(_DAYS, day.isoformat(), self.append, batches[day], countries, day)
 
-    def backfill(self, history: DataFrame, countries: Countries, as_of: date) -> None:
-        """Add the processed history of the countries that no load has served so far.
+    def backfill(self, history: DataFrame, countries: Countries, as_of: date) -> Countries:
+        """Add the processed history of the countries that no load has served, and return these.
 
         Run it when countries are added, before the first load under the wider configuration.
         """
-        served = self._served_codes()
+        served = self.served_codes()
         added = Countries(country for country in countries if country.code not in served)
         if added.codes:
             self.append(history.where("processed"), added, as_of)
+        return added
 
     def refresh(self, as_of: date) -> None:
         """Measure every row again as of a new day. All tables change together or none does."""
         before = {"old_age": F.col("age"), "old_days": F.col("days_since_last_consulted")}
         rows = with_measures(self.rows().withColumns(before), as_of)
         with self._warehouse.transaction():
-            for table in self.last_ids():
+            for table in self.names():
                 self._warehouse.clear(table)
             self._store(rows)
 
-    def _store(self, rows: DataFrame) -> DataFrame:
+    def _store(self, rows: DataFrame) -> list[str]:
         lineage = ("measured_on", "old_age", "old_days", "staging_id", "table_name")
         columns = ("id", *BUSINESS_COLUMNS, *MEASURES, *lineage)
-        return self._warehouse.append_each(rows.select(*columns), "table_name")
-
-    def _served_codes(self) -> set[str]:
-        return set(self._warehouse.progress(_SERVED_CODES, []))
+        tables = self._warehouse.append_each(rows.select(*columns), "table_name")
+        self.create(tables)
+        return tables
+
+    def _store_numbered(self, rows: DataFrame, last_ids: dict[str, int]) -> None:
+        numbered = number_by_id(rows, "id", "staging_id", ["table_name"])
+        continued = F.col("id") + F.zeroifnull(look_up(last_ids, "table_name", "bigint"))
+        tables = self._store(numbered.withColumn("id", continued))
+        newest = [self._warehouse.folders(table)[-1] for table in tables]
+        highest = self._warehouse.read_folders(newest, SCHEMA).groupBy("table_name").max("id")
+        self._warehouse.record(_LAST_IDS, last_ids | dict(highest.collect()))

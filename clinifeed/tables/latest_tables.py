@@ -43,8 +43,8 @@ class LatestTables:
         with self._warehouse.transaction():
             for table in self._tables():
                 self._warehouse.clear(table)
-            self._warehouse.append_each(merged, "table_name")
-            self._warehouse.record(_TABLES, sorted(set(self._warehouse.tables()) - foreign))
+            written = self._warehouse.append_each(merged, "table_name")
+            self._warehouse.record(_TABLES, sorted({*self._tables(), *written}))
 
     def _merged(self, staged: DataFrame, countries: Countries, as_of: date) -> DataFrame:
         former_table = F.nullif("table_name", F.lit(UNPLACED)).alias("previous_table_name")

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinifeed.functions.lookups import look_up
 from clinifeed.operators.batches import daily_batches
 from clinifeed.operators.cleaning import clean, trim_codes
 from clinifeed.operators.latest import MergePolicy
+from clinifeed.operators.routing import country_code
 from clinifeed.schema import BUSINESS_COLUMNS
 from clinifeed.sources import inputs
 from clinifeed.sources.inputs import AS_OF
@@ -48,6 +48,7 @@ def maintain_current_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def maintain_country_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the country tables from the feed, day by day, with measures frozen at each load."""
     tables = CountryTables(Warehouse.fresh(spark))
+    tables.use_own_sequences()
     tables.catch_up(_feed_batches(spark, data_dir), inputs.countries(spark, data_dir))
     return tables.rows().select(
         F.col("staging_id").alias("record_id"),
@@ -87,9 +88,7 @@ def backfill_added_countries(spark: SparkSession, data_dir: str, as_of: date = A
     history = inputs.staging_rows(spark, data_dir)
     tables = CountryTables(Warehouse.fresh(spark))
     tables.append(history.where("processed"), countries.allow_listed(), F.col("load_date"))
-    last_id_before = look_up(tables.last_ids(), F.col("table_name"), "bigint")
-    tables.backfill(history, countries, as_of)
-    backfilled = F.col("id") > F.coalesce(last_id_before, F.lit(0))
+    backfilled = country_code(tables.backfill(history, countries, as_of)).isNotNull()
     return tables.rows().select(
         "staging_id", "table_name", "customer_id", *MEASURES, backfilled.alias("backfilled")
     )
