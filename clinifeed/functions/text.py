@@ -42,6 +42,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def has_text(text: Column | str) -> Column:
+    """Whether a value holds anything but white space; null for null. Cheaper than ``strip``."""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
+
+
 def is_missing(column: str) -> Column:
     """Whether delivered text is null or exactly a missing marker. Spaces alone are a value."""
     return F.expr(f"{column} IS NULL OR {column} IN ({_MARKER_LIST})")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinifeed.functions.text import strip
+from clinifeed.functions.text import has_text, strip
 from clinifeed.history.timeline import daily_values
 from clinifeed.operators.pagerank import pagerank
 from clinifeed.sources.workspace import materialize, new_folder, scratch_folder
@@ -11,7 +11,7 @@ from clinifeed.sources.workspace import materialize, new_folder, scratch_folder
 
 def handovers(history: DataFrame) -> DataFrame:
     """How often, as ``weight``, a customer saw ``target`` on their next day after ``source``."""
-    seen = history.withColumn("doctor", strip("dr_name")).where(F.col("doctor") != "")
+    seen = history.where(has_text("dr_name")).withColumn("doctor", strip("dr_name"))
     return (
         daily_values(seen, "doctor")
         .where(F.col("doctor") != F.col("previous"))
@@ -25,10 +25,9 @@ def doctor_centrality(history: DataFrame) -> DataFrame:
     spark = history.sparkSession
     with scratch_folder(spark) as scratch:
         edges = materialize(handovers(history), scratch)
-        received = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("received"))
-        doctors = pagerank(edges, scratch).join(received, "node", "left").select(
-            F.col("node").alias("dr_name"),
-            F.coalesce("received", F.lit(0)).alias("handovers_in"),
-            "score",
+        received = edges.groupBy("target").agg(F.sum("weight")).toDF("node", "received")
+        scored = pagerank(edges, scratch).join(received, "node", "left")
+        doctors = scored.select(
+            F.col("node").alias("dr_name"), F.zeroifnull("received").alias("handovers_in"), "score"
         )
         return materialize(doctors, new_folder(spark, "doctor-centrality"))

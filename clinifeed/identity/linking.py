@@ -20,8 +20,8 @@ def people(history: DataFrame) -> DataFrame:
     links = holders.select(F.col("least_member").alias("a"), F.col("customer_id").alias("b"))
     with scratch_folder(spark) as scratch:
         members = in_shared_groups(components(links, scratch), ["component"], "node")
-        named = members.select("node", "least_member", "group_size")
-        linked = materialize(named.withColumnRenamed("node", "customer_id"), new_folder(spark, "people"))
+        named = members.select(F.col("node").alias("customer_id"), "least_member", "group_size")
+        linked = materialize(named, new_folder(spark, "people"))
     return (
         history.select("customer_id")
         .distinct()

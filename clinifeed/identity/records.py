@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinifeed.functions.text import comparable_name, strip
+from clinifeed.functions.text import comparable_name, has_text
 from clinifeed.operators.latest import RECENCY
 from clinifeed.schema import BUSINESS_COLUMNS, DATE_COLUMNS
 
@@ -16,8 +16,8 @@ def master_records(history: DataFrame) -> DataFrame:
             return F.min(name)
         if name == "last_consulted_date":
             return F.max(name)
-        usable = F.col(name).isNotNull() if name in DATE_COLUMNS else strip(name) != ""
-        return F.max_by(name, F.when(usable, F.struct(*RECENCY)))
+        usable = F.col(name).isNotNull() if name in DATE_COLUMNS else has_text(name)
+        return F.max(F.when(usable, F.struct(*RECENCY, name)))[name]
 
     fields = (best(name).alias(name) for name in BUSINESS_COLUMNS if name != "customer_id")
     records = history.groupBy("customer_id").agg(*fields, F.count("*").alias("row_count"))
@@ -41,7 +41,7 @@ def conflicts(history: DataFrame) -> DataFrame:
 def identities(history: DataFrame) -> DataFrame:
     """Each distinct ``customer_id, dob, name``, for rows with a birth date and a real name."""
     return (
-        history.select("customer_id", "dob", comparable_name("customer_name").alias("name"))
-        .where(F.col("dob").isNotNull() & (F.col("name") != ""))
+        history.where(F.col("dob").isNotNull() & has_text("customer_name"))
+        .select("customer_id", "dob", comparable_name("customer_name").alias("name"))
         .distinct()
     )

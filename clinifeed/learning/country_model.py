@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinifeed.countries import Countries
-from clinifeed.functions.text import strip
+from clinifeed.functions.text import has_text, strip
 from clinifeed.operators.routing import routable
 from clinifeed.sources.warehouse import Warehouse
 
@@ -25,10 +25,10 @@ _PRACTICE, _STATE, _DOCTOR, _OVERALL = range(4)
 def train(warehouse: Warehouse, history: DataFrame, countries: Countries) -> None:
     """Learn from the routable rows of ``history`` and store the model."""
     codes = countries.codes
-    cells = _with_clues(routable(history, countries)).groupBy("_state", "_doctor", "country_code")
+    cells = routable(history, countries).groupBy("state", "dr_name", "country_code").count()
     counts = (F.sum(F.when(F.col("country_code") == c, F.col("count")).otherwise(0)) for c in codes)
     model = (
-        cells.count()
+        _with_clues(cells)
         .cube("_state", "_doctor")
         .agg(F.grouping_id().alias("level"), F.array(*counts).cast("array<bigint>").alias("counts"))
     )
@@ -77,8 +77,8 @@ def _practice() -> Column:
 
 
 def _with_clues(rows: DataFrame) -> DataFrame:
-    clues = {"_state": "state", "_doctor": "dr_name"}
-    return rows.withColumns({clue: F.nullif(strip(name), F.lit("")) for clue, name in clues.items()})
+    state, doctor = (F.when(has_text(name), strip(name)) for name in ("state", "dr_name"))
+    return rows.withColumns({"_state": state, "_doctor": doctor})
 
 
 def _updated(fall_back: Column, counts: str) -> Column:

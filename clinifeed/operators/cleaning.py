@@ -43,8 +43,14 @@ def clean(records: DataFrame) -> DataFrame:
 
 
 def strip_values(records: DataFrame) -> DataFrame:
-    """Strip white space from every business column, for senders who pad their fields."""
-    return records.withColumns({name: strip(name) for name in BUSINESS_COLUMNS})
+    """Strip white space from every business column, for senders who pad their fields.
+
+    The values come from a generator. Spark would copy a plain projection into every later filter
+    that names the column, and strip it several times over.
+    """
+    stripped = F.struct(*(strip(name).alias(name) for name in BUSINESS_COLUMNS))
+    others = (name for name in records.columns if name not in BUSINESS_COLUMNS)
+    return records.select(*others, F.inline(F.array(stripped)))
 
 
 def is_too_wide() -> Column:

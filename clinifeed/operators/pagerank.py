@@ -3,75 +3,93 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinifeed.session import shuffle_partitions
+from clinifeed.session import overridden, shuffle_partitions
 from clinifeed.sources.workspace import cached, materialize
 
 DAMPING = 0.85
 STEPS_PER_CHECK = 8
 MAX_CHECKS = 100
-EDGES_PER_PARTITION = 250_000
+EDGES_PER_TASK = 100_000
 
 
-def pagerank(edges: DataFrame, folder: str, tolerance: float = 1e-3) -> DataFrame:
+def pagerank(
+    edges: DataFrame, folder: str, tolerance: float = 1e-3, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """The ``score`` of each ``node`` of the edges ``source, target, weight``; scores sum to 1.
 
-    ``edges`` is read several times and should be stored. They are partitioned once by source, so a
-    step costs one shuffle, of sums that were already combined per task.
-
-    If no score moves by more than a fraction of the base score in a step, then none is further
-    than that fraction from its limit, because the limit is the same series applied to the base.
+    ``edges`` is read several times and should be stored. They are partitioned once, so a step
+    moves only scores and sums that were already combined per task. The edges of a node that has
+    more than ``edges_per_task`` are spread over several slices.
     """
     spark = edges.sparkSession
-    partitions = min(edges.count() // EDGES_PER_PARTITION + 1, shuffle_partitions(spark))
-    with cached(_transitions(edges).repartition(partitions, "source")) as transitions:
-        scores = transitions.where("own").select(
-            F.col("source").alias("node"), F.lit(1.0).alias("score")
-        )
-        base = 1 - DAMPING
-        for _ in range(MAX_CHECKS):
-            for _ in range(STEPS_PER_CHECK):
-                scores = _step(transitions, scores, base)
-            scores = materialize(scores, folder)
-            totals = scores.agg(
-                F.count("*").alias("nodes"),
-                F.sum("score").alias("score"),
-                F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0)).alias("in_dead_ends"),
-                F.max(F.abs(F.col("score") - F.col("previous"))).alias("largest_move"),
-            ).first()
-            # Scaling the scores to a sum of 1 can double their relative error.
-            if not totals.nodes or totals.largest_move <= base * tolerance / (2 + tolerance):
-                return scores.select("node", (F.col("score") / totals.score).alias("score"))
-            base = ((1 - DAMPING) * totals.score + DAMPING * totals.in_dead_ends) / totals.nodes
-    raise RuntimeError("the scores did not converge")
+    partitions = min(edges.count() // edges_per_task + 2, shuffle_partitions(spark))
+    # Every step has the same known sizes, so planning it anew at each stage would only cost time.
+    fixed_plan = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}
+    stored = materialize(_transitions(edges, edges_per_task), folder)
+    with (
+        overridden(spark, fixed_plan),
+        cached(stored.repartition(partitions, "source", "slice")) as transitions,
+    ):
+        return _converge(transitions, folder, tolerance)
 
 
-def _transitions(edges: DataFrame) -> DataFrame:
+def _transitions(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """Each edge with its ``share`` of the source's weight, and an ``own`` row for every node."""
-    ends = F.stack(F.lit(2), "source", "weight", "target", F.col("weight") * 0)
-    nodes = edges.select(ends.alias("source", "weight")).groupBy("source").agg(
-        F.sum("weight").alias("given")
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (source, weight)")
+    nodes = ends.groupBy("source").agg(
+        F.sum("weight").alias("given"),
+        (F.floor(F.count("weight") / edges_per_task) + 1).alias("slices"),
     )
-    shares = edges.join(nodes, "source").select(
-        "source", "target", (F.col("weight") / F.col("given")).alias("share")
+    shares = edges.join(nodes, "source").selectExpr(
+        "source", "pmod(xxhash64(target), slices) AS slice", "target", "weight / given AS share"
     )
-    own = nodes.select(
+    own = nodes.selectExpr(
         "source",
-        F.col("source").alias("target"),
-        F.lit(0.0).alias("share"),
-        F.lit(True).alias("own"),
-        (F.col("given") == 0).alias("dead_end"),
+        "0L AS slice",
+        "source AS target",
+        "0D AS share",
+        "true AS own",
+        "given IS NULL AS dead_end",
+        "slices",
     )
     return own.unionByName(shares, allowMissingColumns=True)
 
 
+def _converge(transitions: DataFrame, folder: str, tolerance: float) -> DataFrame:
+    """Take steps until no score moves by more than a fraction of the base score.
+
+    Then none is further than that fraction from its limit, because the limit is the same series
+    applied to the base.
+    """
+    scores = transitions.where("own").selectExpr("source AS node", "1D AS score", "slices")
+    base = 1 - DAMPING
+    for _ in range(MAX_CHECKS):
+        for _ in range(STEPS_PER_CHECK):
+            scores = _step(transitions, scores, base)
+        scores = materialize(scores, folder)
+        totals = scores.selectExpr(
+            "count(*) AS nodes",
+            "sum(score) AS score",
+            "sum(if(dead_end, score, 0)) AS in_dead_ends",
+            "max(abs(score - previous)) AS largest_move",
+        ).first()
+        # Scaling the scores to a sum of 1 can double their relative error.
+        if not totals.nodes or totals.largest_move <= base * tolerance / (2 + tolerance):
+            return scores.select("node", (F.col("score") / totals.score).alias("score"))
+        base = ((1 - DAMPING) * totals.score + DAMPING * totals.in_dead_ends) / totals.nodes
+    raise RuntimeError("the scores did not converge")
+
+
 def _step(transitions: DataFrame, scores: DataFrame, base: float) -> DataFrame:
-    givers = scores.select(F.col("node").alias("source"), "score").hint("shuffle_hash")
+    each_slice = "explode(sequence(0L, slices - 1)) AS slice"
+    givers = scores.selectExpr("node AS source", each_slice, "score").hint("shuffle_hash")
     return (
-        transitions.join(givers, "source")
-        .groupBy(F.col("target").alias("node"))
+        transitions.join(givers, ["source", "slice"])
+        .groupBy(F.expr("target AS node"))
         .agg(
-            (base + DAMPING * F.sum(F.col("score") * F.col("share"))).alias("score"),
-            F.max(F.when(F.col("own"), F.col("score"))).alias("previous"),
-            F.bool_or("dead_end").alias("dead_end"),
+            F.expr(f"{base}D + {DAMPING}D * sum(score * share) AS score"),
+            F.expr("max(score) FILTER (WHERE own) AS previous"),
+            F.expr("bool_or(dead_end) AS dead_end"),
+            F.expr("max(slices) AS slices"),
         )
     )

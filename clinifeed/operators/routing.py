@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from clinifeed.countries import Countries
 from clinifeed.functions.dates import age_in_years, days_since
-from clinifeed.functions.text import strip, upper_ascii
+from clinifeed.functions.text import WHITE_SPACE, strip, upper_ascii
 
 
 def country_code(countries: Countries) -> Column:
     """A row's configured code, or null. White space around it is forgiven; wrong case is not."""
-    code = strip("country")
-    return F.when(code.isin(countries.codes), code)
+    codes = [code for code in countries.codes if code == code.strip(WHITE_SPACE)]
+    # Nearly every value is a bare code, and testing for that costs far less than stripping.
+    given, stripped = F.col("country"), strip("country")
+    return F.when(given.isin(codes), given).when(stripped.isin(codes), stripped)
 
 
 def routable(rows: DataFrame, countries: Countries) -> DataFrame:
     """The rows of configured countries, with their ``country_code``."""
-    coded = rows.withColumn("country_code", strip("country"))
-    return coded.where(F.col("country_code").isin(countries.codes))
+    coded = rows.withColumn("country_code", country_code(countries))
+    return coded.where(F.col("country_code").isNotNull())
 
 
 def unroutable(rows: DataFrame, countries: Countries) -> DataFrame:
@@ -31,8 +33,7 @@ def unroutable(rows: DataFrame, countries: Countries) -> DataFrame:
         .when(upper_ascii(code).isin(countries.codes), "wrong_case")
         .otherwise("unmapped")
     )
-    skipped = F.col("country").isNull() | ~code.isin(countries.codes)
-    return rows.where(skipped).withColumn("reason", reason)
+    return rows.where(country_code(countries).isNull()).withColumn("reason", reason)
 
 
 def with_measures(rows: DataFrame, as_of: date | Column) -> DataFrame:

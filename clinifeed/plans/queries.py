@@ -10,13 +10,12 @@ from clinifeed.operators.batches import daily_batches
 from clinifeed.plans import etl
 from clinifeed.plans.load import load, route_increment
 from clinifeed.plans.recovery import control_totals, run_with_stops
-from clinifeed.plans.validate import bulk_load, cleaned_folder_of, preprocess, validate
+from clinifeed.plans.validate import bulk_load, preprocess, validate
 from clinifeed.schema import BUSINESS_COLUMNS
 from clinifeed.sources import archive, inputs
-from clinifeed.sources.cleaned_files import write_cleaned
+from clinifeed.sources.cleaned_files import cleaned_folder, overwrite_cleaned
 from clinifeed.sources.inputs import AS_OF
 from clinifeed.sources.warehouse import Warehouse
-from clinifeed.sources.workspace import scratch_folder
 from clinifeed.tables.country_tables import MEASURES, CountryTables
 from clinifeed.tables.current_country import CurrentCountry
 from clinifeed.tables.staging import Staging
@@ -27,9 +26,8 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, countries = inputs.feed_lines(spark, data_dir), inputs.countries(spark, data_dir)
     warehouse = Warehouse.fresh(spark)
     CurrentCountry(warehouse).create()
-    with scratch_folder(spark) as scratch:
-        archive.restore(lines, f"{scratch}/landing", inputs.feed_files(spark, data_dir))
-        for day, folder in archive.restored_days(spark, f"{scratch}/landing").items():
+    with archive.restored(lines, inputs.feed_files(spark, data_dir)) as landing:
+        for day, folder in archive.restored_days(spark, landing).items():
             warehouse = etl.run(spark, folder, warehouse.root, day, countries=countries)
     return _with_outcomes(_archived(Staging(warehouse).rows(), lines), warehouse).select(
         "line_id",
@@ -47,9 +45,8 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the archived deliveries into cleaned files and return their typed rows."""
     lines = inputs.feed_lines(spark, data_dir)
-    with scratch_folder(spark) as scratch:
-        archive.restore(lines, f"{scratch}/landing")
-        cleaned = preprocess(Warehouse.fresh(spark), f"{scratch}/landing").rows
+    with archive.restored(lines) as landing:
+        cleaned = preprocess(Warehouse.fresh(spark), landing).rows
     return archive.with_archive_ids(cleaned, lines).select("line_id", "file_id", *BUSINESS_COLUMNS)
 
 
@@ -60,9 +57,8 @@ def validate_and_stage(spark: SparkSession, data_dir: str, run_date: date = AS_O
     staging = Staging(warehouse)
     staging.adopt(inputs.path(data_dir, "staging_rows"))
     last_id_before = staging.last_id
-    with scratch_folder(spark) as scratch:
-        archive.restore(lines, f"{scratch}/landing")
-        validate(warehouse, f"{scratch}/landing", run_date, inputs.countries(spark, data_dir))
+    with archive.restored(lines) as landing:
+        validate(warehouse, landing, run_date, inputs.countries(spark, data_dir))
     appended = _archived(staging.rows().where(F.col("id") > last_id_before), lines)
     return appended.select("line_id", "file_id", "id", *BUSINESS_COLUMNS, "processed")
 
@@ -70,9 +66,8 @@ def validate_and_stage(spark: SparkSession, data_dir: str, run_date: date = AS_O
 def bulk_load_cleaned(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
     """Move the history into a new staging table by way of cleaned files."""
     warehouse = Warehouse.fresh(spark)
-    folder = cleaned_folder_of(warehouse, "history")
-    write_cleaned(inputs.staging_rows(spark, data_dir), folder)
-    bulk_load(warehouse, folder, run_date, "history")
+    overwrite_cleaned(warehouse, inputs.staging_rows(spark, data_dir))
+    bulk_load(warehouse, cleaned_folder(warehouse), run_date, "history")
     return Staging(warehouse).rows().select(*BUSINESS_COLUMNS, "processed")
 
 

@@ -4,7 +4,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +12,9 @@ from clinifeed.countries import DEFAULT_COUNTRIES, Countries
 from clinifeed.operators import cleaning
 from clinifeed.operators.numbering import number_by_id
 from clinifeed.schema import BUSINESS_COLUMNS
+from clinifeed.session import side_by_side
 from clinifeed.sources import landing
-from clinifeed.sources.cleaned_files import read_cleaned, write_cleaned
+from clinifeed.sources.cleaned_files import cleaned_folder, overwrite_cleaned, read_cleaned
 from clinifeed.sources.warehouse import Warehouse
 from clinifeed.sources.workspace import materialize, scratch_folder
 from clinifeed.tables.country_tables import CountryTables
@@ -90,6 +90,8 @@ def _verdicts(headers: DataFrame, rows: DataFrame, check_widths: bool) -> DataFr
 
 @dataclass(frozen=True)
 class Preprocessed:
+    """The typed rows, the folder of the cleaned files and the distinct country values."""
+
     rows: DataFrame
     cleaned_folder: str
     countries: DataFrame
@@ -98,15 +100,18 @@ class Preprocessed:
 def preprocess(warehouse: Warehouse, landing_folder: str) -> Preprocessed:
     """Clean the deliveries without staging them, replacing the outputs of the previous call."""
     lines = landing.read_lines(warehouse.spark, landing_folder)
-    cleaned_folder = cleaned_folder_of(warehouse, "preprocess")
     with (
         warehouse.transaction(),
         screened_rows(warehouse, lines, landing_folder, "preprocess", check_widths=False) as sound,
     ):
-        rows = warehouse.replace(CLEANED_ROWS, sound.drop("arrival"))
-        write_cleaned(rows, cleaned_folder)
-        countries = warehouse.replace(FEED_COUNTRIES, rows.select("country").distinct())
-    return Preprocessed(rows, cleaned_folder, countries)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.replace(CLEANED_ROWS, sound.drop("arrival")),
+            lambda: warehouse.replace(FEED_COUNTRIES, sound.select("country").distinct()),
+            lambda: overwrite_cleaned(warehouse, sound),
+        )
+    rows, countries = warehouse.read(CLEANED_ROWS), warehouse.read(FEED_COUNTRIES)
+    return Preprocessed(rows, cleaned_folder(warehouse), countries)
 
 
 def validate(
@@ -136,17 +141,20 @@ def stage_lines(
     countries: Countries,
 ) -> None:
     """Report on the files of ``lines``, stage their rows and create absent tables, all at once."""
-    staging = Staging(warehouse)
+    lineage = {
+        "load_date": F.lit(load_date),
+        "source_file": F.col("file"),
+        "source_row": F.col("line_number"),
+    }
     with warehouse.transaction(), screened_rows(warehouse, lines, folder, batch) as sound:
-        write_cleaned(sound, cleaned_folder_of(warehouse, batch))
-        lineage = {
-            "load_date": F.lit(load_date),
-            "source_file": F.col("file"),
-            "source_row": F.col("line_number"),
-        }
-        staging.append(batch, cleaning.fit_to_widths(sound).withColumns(lineage))
+        rows = cleaning.fit_to_widths(sound).withColumns(lineage)
         CurrentCountry(warehouse).create()
-        CountryTables(warehouse).create_for(sound, countries)
+        side_by_side(
+            warehouse.spark,
+            lambda: Staging(warehouse).append(batch, rows),
+            lambda: CountryTables(warehouse).create_for(sound, countries),
+            lambda: overwrite_cleaned(warehouse, sound),
+        )
 
 
 def stage_records(warehouse: Warehouse, records: DataFrame, batch: str) -> None:
@@ -158,7 +166,7 @@ def stage_records(warehouse: Warehouse, records: DataFrame, batch: str) -> None:
         staging.append(batch, rows.withColumns(lineage))
 
 
-def bulk_load(warehouse: Warehouse, cleaned_folder: str, run_date: date, batch: str) -> None:
+def bulk_load(warehouse: Warehouse, folder: str, run_date: date, batch: str) -> None:
     """Append cleaned files to staging as they are, without any check. The ids have gaps."""
     lineage = {
         "arrival": F.monotonically_increasing_id() + 1,
@@ -166,10 +174,5 @@ def bulk_load(warehouse: Warehouse, cleaned_folder: str, run_date: date, batch:
         "source_file": F.col("_metadata.file_name"),
         "source_row": F.lit(None),
     }
-    rows = read_cleaned(warehouse.spark, cleaned_folder)
+    rows = read_cleaned(warehouse.spark, folder)
     Staging(warehouse).append(batch, rows.withColumns(lineage))
-
-
-def cleaned_folder_of(warehouse: Warehouse, batch: str) -> str:
-    """Where a batch's cleaned files go. No batch name can lead out of the ``cleaned`` folder."""
-    return f"{warehouse.root}/cleaned/batch-{quote(batch, safe='')}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clinifeed.countries import Countries
 from clinifeed.functions.dates import age_in_years, days_since, month_number
-from clinifeed.functions.text import strip
+from clinifeed.functions.text import has_text, strip
 from clinifeed.operators.latest import RECENCY, greatest_per
 
 
@@ -35,9 +35,8 @@ def vaccination_rollup(rows: DataFrame) -> DataFrame:
 def top_doctors(rows: DataFrame, places: int = 10) -> DataFrame:
     """Each country's doctors with the most customers, then the most consultations."""
     doctors = (
-        rows.withColumn("dr_name", strip("dr_name"))
-        .where(F.col("dr_name") != "")
-        .groupBy("country_code", "dr_name")
+        rows.where(has_text("dr_name"))
+        .groupBy("country_code", strip("dr_name").alias("dr_name"))
         .agg(
             F.count_distinct("customer_id").alias("customers"),
             F.count("*").alias("consultations"),

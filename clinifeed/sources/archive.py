@@ -4,6 +4,8 @@ Checks read it as it is. To replay history through the jobs that take a landing
 restored to the files that it was made from.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +14,11 @@ from pyspark.sql import functions as F
 from clinifeed.functions.fields import BYTE_ORDER_MARK
 from clinifeed.operators import layout
 from clinifeed.operators.numbering import BLOCK_BITS, FEW_BLOCKS, id_blocks, number_in_blocks
-from clinifeed.session import shuffle_partitions
+from clinifeed.session import overridden, shuffle_partitions
 from clinifeed.sources.files import Location
 from clinifeed.sources.landing import PARTS_FOLDER
+from clinifeed.sources.text_folders import write_text_folders
+from clinifeed.sources.workspace import scratch_folder
 
 # With a bare line feed, a line that itself ends in a carriage return would lose it on reading.
 _LINE_END = "\r\n"
@@ -46,6 +50,18 @@ def _chunked(lines: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def restored(lines: DataFrame, files: DataFrame | None = None) -> Iterator[str]:
+    """A landing folder with the archived deliveries, for the length of one block."""
+    spark = lines.sparkSession
+    # Each delivery becomes a folder, and by default Spark would list each in a task of its own.
+    cores = spark.sparkContext.defaultParallelism
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    with scratch_folder(spark) as scratch, overridden(spark, listing):
+        restore(lines, f"{scratch}/landing", files)
+        yield f"{scratch}/landing"
+
+
 def restore(lines: DataFrame, folder: str, files: DataFrame | None = None) -> None:
     """Write the archived deliveries into a new landing folder, large ones in several parts.
 
@@ -62,14 +78,13 @@ def restore(lines: DataFrame, folder: str, files: DataFrame | None = None) -> No
         .when(_needs_spacer(), F.concat(F.lit(_LINE_END), text))
         .otherwise(text)
     )
-    (
+    in_order = (
         lines.repartitionByRange(shuffle_partitions(lines.sparkSession), "file_id", "line_id")
         .withColumn(PARTS_FOLDER, _restored_name(F.col("file_id")))
         .sortWithinPartitions(*folders, "line_id")
         .select(*folders, written.alias("value"))
-        .write.partitionBy(*folders)
-        .text(folder, lineSep=_LINE_END)
     )
+    write_text_folders(in_order, folder, folders, _LINE_END)
 
 
 def _needs_spacer() -> Column:
@@ -87,13 +102,13 @@ def restored_days(spark: SparkSession, folder: str) -> dict[date, str]:
 
 def archived_file_id(file: Column) -> Column:
     """The ``file_id`` of a restored delivery, from its name in the landing folder."""
-    number = F.substring_index(file, f"{PARTS_FOLDER}=", -1).cast("decimal(20)")
-    return (number + F.lit(-(2**63))).cast("bigint")
+    return F.substring_index(file, "_", -1).cast("bigint")
 
 
 def _restored_name(file_id: Column) -> Column:
-    """Twenty digits that sort as the ids do, negative ids included."""
-    return F.lpad((file_id.cast("decimal(20)") - F.lit(-(2**63))).cast("string"), 20, "0")
+    """The id, behind a prefix that makes the names sort as the ids do, negative ids included."""
+    unsigned = F.lpad(F.hex(file_id.bitwiseXOR(F.lit(-(2**63)))), 16, "0")
+    return F.concat_ws("_", unsigned, file_id.cast("string"))
 
 
 def with_archive_ids(rows: DataFrame, lines: DataFrame) -> DataFrame:

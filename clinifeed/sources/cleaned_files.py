@@ -1,9 +1,11 @@
 """Cleaned files: pipe-delimited, with a header, ISO dates and nulls as empty fields."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clinifeed.schema import BUSINESS_COLUMNS, FEED_HEADER, TYPED_SCHEMA
+from clinifeed.sources.warehouse import Warehouse
+
+EXPORT = "cleaned_files"
 
 # A quoted value may span lines, so a file is read by one task and has to stay moderate.
 MAX_ROWS_PER_FILE = 1_000_000
@@ -15,17 +17,21 @@ _FORMAT = {
     "lineSep": "\n",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def write_cleaned(rows: DataFrame, folder: str) -> None:
-    """Replace the cleaned files in ``folder`` with the business columns of ``rows``."""
-    named = rows.select(*(F.col(c).alias(name) for c, name in zip(BUSINESS_COLUMNS, FEED_HEADER)))
+def overwrite_cleaned(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Replace the cleaned files by the business columns of ``rows``; a failure keeps the old."""
+    named = rows.select(*BUSINESS_COLUMNS).toDF(*FEED_HEADER)
     writer = named.write.options(**_FORMAT, emptyValue="", maxRecordsPerFile=MAX_ROWS_PER_FILE)
-    writer.csv(str(folder), mode="overwrite")
+    warehouse.overwrite_export(EXPORT, writer.csv)
+
+
+def cleaned_folder(warehouse: Warehouse) -> str:
+    """The folder of the cleaned files that were written last."""
+    return warehouse.export_folder(EXPORT)
 
 
 def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:

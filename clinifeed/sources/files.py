@@ -37,6 +37,11 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in a folder that fits a glob pattern, without fetching the others."""
+        in_order = self._fs.globStatus(self._path.suffix(f"/{pattern}"))
+        return in_order[len(in_order) - 1].getPath().getName() if in_order else None
+
     def size(self) -> int:
         """The bytes stored at or below this location."""
         return self._fs.getContentSummary(self._path).getLength()

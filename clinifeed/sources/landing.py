@@ -2,7 +2,8 @@
 
 Every file below the folder is one delivery, named by its relative path. A very large delivery may
 instead come as a folder ``delivery=<name>`` whose files, in name order, continue one another.
-Names that start with a dot or an underscore are uploads in progress and are left alone.
+Names that start with a dot or an underscore are uploads in progress and are left alone, as are
+files of no bytes. The path of a single file can stand in for the folder.
 """
 
 from collections.abc import Iterator
@@ -14,11 +15,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinifeed.operators import layout
+from clinifeed.session import overridden
 from clinifeed.sources.files import Location
 from clinifeed.sources.workspace import cached
 
 PARTS_FOLDER = "delivery"
 
+# Most deliveries are a few kilobytes. Spark would count each as 4 MB and spread them far too thin.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "16k"}
+
+# A scan task then reads some 8,000 files at most, and one task can order those of this many.
+SCAN_TASKS_PER_NAME_RANGE = 100
+
 _LINE_SCHEMA = "value string"
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
@@ -54,15 +62,19 @@ def _placed(text: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def open_deliveries(lines: DataFrame, folder: str) -> Iterator[Deliveries]:
+def open_deliveries(
+    lines: DataFrame, folder: str, tasks_per_range: int = SCAN_TASKS_PER_NAME_RANGE
+) -> Iterator[Deliveries]:
     """Split lines that were read from ``folder`` by the header of their own file.
 
     Line numbers rest on the positions of one cached scan, so store the result inside the block.
+    A task that is run again reads the same bytes and so gives the same positions.
     """
     file_name = _delivery_name(Location(lines.sparkSession, folder))
     with (
+        overridden(lines.sparkSession, SMALL_FILES),
         cached(lines.withColumn("position", F.monotonically_increasing_id())) as placed,
-        cached(_outline_in_name_ranges(placed, file_name)) as chunks,
+        cached(_outline_in_name_ranges(placed, file_name, tasks_per_range)) as chunks,
     ):
         before_range = _lines_before_range(chunks)
         in_chunk = F.expr("position - first_position + 1")
@@ -77,18 +89,20 @@ def open_deliveries(lines: DataFrame, folder: str) -> Iterator[Deliveries]:
 
 def _delivery_name(folder: Location) -> Column:
     path = F.regexp_replace("part", "^[^:]+:(//[^/]*)?", "")
-    relative = F.substr(path, F.lit(len(folder.encoded_path().rstrip("/")) + 2))
+    below = F.substr(path, F.lit(len(folder.encoded_path().rstrip("/")) + 2))
+    relative = F.when(below != "", below).otherwise(F.substring_index("part", "/", -1))
     decoded = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(decoded, f"((?:^|/){PARTS_FOLDER}=[^/]+)/[^/]+$", "$1")
 
 
-def _outline_in_name_ranges(lines: DataFrame, file_name: Column) -> DataFrame:
+def _outline_in_name_ranges(lines: DataFrame, file_name: Column, tasks_per_range: int) -> DataFrame:
     """The outline, with lines counted through each of several ranges of file names."""
+    ranges = lines.rdd.getNumPartitions() // tasks_per_range + 1
     in_range = Window.partitionBy("name_range").orderBy("file", *layout.CHUNK_ORDER)
     chunks = (
         layout.summarize_chunks(lines)
         .withColumn("file", file_name)
-        .repartitionByRange("file")
+        .repartitionByRange(ranges, "file")
         .withColumn("name_range", F.spark_partition_id())
         .withColumn("lines_before_in_range", F.sum("lines").over(in_range) - F.col("lines"))
     )
@@ -96,7 +110,7 @@ def _outline_in_name_ranges(lines: DataFrame, file_name: Column) -> DataFrame:
 
 
 def _lines_before_range(chunks: DataFrame) -> Column:
-    """Collects one total per shuffle partition."""
+    """Collects one total per range of names."""
     totals = dict(chunks.groupBy("name_range").sum("lines").collect())
     sizes = (totals.get(name_range, 0) for name_range in range(max(totals, default=0)))
     return F.get(F.lit(list(accumulate(sizes, initial=0))), F.col("name_range"))

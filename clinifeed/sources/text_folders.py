@@ -1,0 +1,51 @@
+"""Writing lines of text into very many small folders."""
+
+import os
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
+from uuid import uuid4
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clinifeed.sources.files import Location
+
+_MOUNTED = "file:"
+
+
+def write_text_folders(lines: DataFrame, folder: str, keys: Sequence[str], line_end: str) -> None:
+    """Write each ``value`` below ``folder/key=.../``. Partitions must be sorted by ``keys``.
+
+    On a mounted file system, Hadoop starts a process to set the permissions of every file and
+    folder, which takes far longer than writing a small file. There the tasks write for themselves.
+    """
+    target = Location(lines.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(folder)
+    if target.qualified().startswith(_MOUNTED):
+        target.make_folder()
+        _write_mounted(lines, target.qualified().removeprefix(_MOUNTED), keys, line_end)
+    else:
+        lines.write.partitionBy(*keys).text(folder, lineSep=line_end)
+
+
+def _write_mounted(lines: DataFrame, root: str, keys: Sequence[str], line_end: str) -> None:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task that is run again puts the same files in place, each in one step."""
+        name = f"part-{TaskContext.get().partitionId():05d}.txt"
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for below, group in groupby(rows, key=itemgetter(0)):
+            draft = Path(root, below, f".{uuid4().hex}")
+            draft.parent.mkdir(parents=True, exist_ok=True)
+            with draft.open("wb") as file:
+                file.writelines(line for _, line in group)
+            os.replace(draft, draft.with_name(name))
+        yield from ()
+
+    path = F.concat_ws("/", *(F.concat(F.lit(f"{key}="), key) for key in keys))
+    encoded = F.concat("value", F.lit(line_end)).cast("binary")
+    lines.select(path.alias("path"), encoded.alias("line")).mapInArrow(write, "none int").collect()

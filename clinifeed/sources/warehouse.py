@@ -3,6 +3,7 @@
 A load changes several tables and its own progress, and plain Parquet cannot do that atomically.
 So data is only ever written to new folders, and a small numbered JSON file then lists the folders
 that make up each table. A job that stops before it publishes that file has changed nothing.
+Nothing is ever deleted here; ``superseded_folders`` tells what an administrator may remove.
 """
 
 import json
@@ -34,9 +35,9 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self._commits = Location(spark, f"{self.root}/commits")
         self._in_transaction = False
-        self._state = {"version": 0, "tables": {}, "progress": {}}
-        if published := self._commits.names():
-            self._state = json.loads((self._commits / published[-1]).read_text())
+        self._state = {"version": 0, "tables": {}, "exports": {}, "progress": {}}
+        if latest := self._commits.last_name("[0-9]*.json"):
+            self._state = json.loads((self._commits / latest).read_text())
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Warehouse":
@@ -113,7 +114,7 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, created if absent, and return these rows as stored."""
-        folder = f"data/{table}/{uuid4().hex}"
+        folder = _new_data_folder(table)
         self._write(rows, folder)
         self._add_folder(table, ddl(rows.schema), folder)
         return self.read_folders([f"{self.root}/{folder}"], ddl(rows.schema))
@@ -131,7 +132,7 @@ class Warehouse:
 
     def append_each(self, rows: DataFrame, table_column: str) -> list[str]:
         """Add each row to the table that it names, in one write, and return those tables."""
-        folder, schema = f"data/routed/{uuid4().hex}", ddl(rows.schema)
+        folder, schema = _new_data_folder("routed"), ddl(rows.schema)
         self._write(rows.withColumn("destination", F.col(table_column)), folder, "destination")
         parts = Location(self.spark, f"{self.root}/{folder}").names()
         tables = [unquote(part.removeprefix("destination=")) for part in parts]
@@ -140,6 +141,29 @@ class Warehouse:
                 self._add_folder(table, schema, f"{folder}/{part}")
         return tables
 
+    def overwrite_export(self, name: str, write: Callable[[str], None]) -> None:
+        """Replace a set of files that is no table by those that ``write`` puts into a folder."""
+        folder = _new_data_folder(name)
+        write(f"{self.root}/{folder}")
+        with self.transaction():
+            self._state["exports"][name] = folder
+
+    def export_folder(self, name: str) -> str:
+        """Where the files of an export are now."""
+        return f"{self.root}/{self._state['exports'][name]}"
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that nothing lists any more. Remove them only while no job runs."""
+        listed = [folder for table in self._state["tables"].values() for folder in table["folders"]]
+        in_use = {tuple(f.split("/")[1:3]) for f in (*listed, *self._state["exports"].values())}
+        data = Location(self.spark, f"{self.root}/data")
+        return [
+            f"{data.path}/{table}/{write}"
+            for table in data.names()
+            for write in (data / table).names()
+            if (table, write) not in in_use
+        ]
+
     def _write(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
         writer = rows.write.options(**PARQUET_OPTIONS)
         writer.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
@@ -156,3 +180,7 @@ class Warehouse:
             commit.publish_text(json.dumps(self._state, indent=1))
         except FileExistsError as error:
             raise ConcurrentChange(f"{self.root} has changed; open it again and retry") from error
+
+
+def _new_data_folder(name: str) -> str:
+    return f"data/{name}/{uuid4().hex}"

@@ -15,6 +15,7 @@ from clinifeed.operators.routing import routable
 from clinifeed.plans.load import place_customers, route_increment
 from clinifeed.plans.validate import stage_lines
 from clinifeed.schema import BUSINESS_COLUMNS
+from clinifeed.session import overridden
 from clinifeed.sources import landing
 from clinifeed.sources.warehouse import Warehouse
 from clinifeed.sources.workspace import materialize, scratch_folder
@@ -24,6 +25,13 @@ from clinifeed.tables.keyed import KeyedTable
 
 CONSULTATIONS = "distinct_consultations"
 ALERTS = "country_alerts"
+ALERT_COLUMNS = (
+    "record_id",
+    "customer_id",
+    "stored_country",
+    "seen_country",
+    "last_consulted_date",
+)
 
 
 def latest_countries(warehouse: Warehouse) -> KeyedTable:
@@ -58,7 +66,8 @@ def watch_landing(
         place_customers(warehouse, policy)
         route_increment(warehouse, F.col("load_date"), countries)
 
-    return sink.start("landing", landing.stream_lines(spark, folder), handle)
+    with overridden(spark, landing.SMALL_FILES):
+        return sink.start("landing", landing.stream_lines(spark, folder), handle)
 
 
 def route_staged(staged: DataFrame, sink: WarehouseSink, countries: Countries) -> StreamingQuery:
@@ -114,7 +123,8 @@ def alert_on_new_country(
     ).where(F.col("stored_country") != "")
     seen = (
         clean(records)
-        .select("record_id", "customer_id", "last_consulted_date", strip("country").alias("seen_country"))
+        .withColumn("seen_country", strip("country"))
+        .select("record_id", "customer_id", "last_consulted_date", "seen_country")
         .where(F.col("seen_country") != "")
     )
     later = F.col("last_consulted_date") > F.col("stored_date")
@@ -123,8 +133,7 @@ def alert_on_new_country(
     def handle(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
         # Joined per batch, where adaptive execution splits the partition of a shared account.
         alerts = batch.join(known, "customer_id").where(later & elsewhere)
-        columns = "record_id", "customer_id", "stored_country", "seen_country", "last_consulted_date"
-        warehouse.append(ALERTS, alerts.select(*columns))
+        warehouse.append(ALERTS, alerts.select(*ALERT_COLUMNS))
 
     return sink.start(ALERTS, seen, handle)
 

@@ -20,13 +20,13 @@ def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the archived deliveries arrive in a watched folder and account for each file."""
     warehouse = Warehouse.fresh(spark)
     sink, countries = WarehouseSink(warehouse.root), inputs.countries(spark, data_dir)
-    with scratch_folder(spark) as scratch:
-        held, landing = f"{scratch}/held", f"{scratch}/landing"
-        archive.restore(inputs.feed_lines(spark, data_dir), held, inputs.feed_files(spark, data_dir))
+    lines, files = inputs.feed_lines(spark, data_dir), inputs.feed_files(spark, data_dir)
+    with archive.restored(lines, files) as held, scratch_folder(spark) as landing:
         watch = partial(jobs.watch_landing, spark, landing, sink, countries)
         deliver_with_restart(spark, held, landing, watch)
     file_id = archive.archived_file_id(F.col("file")).alias("file_id")
-    return file_outcomes(warehouse.reopened()).select(file_id, "status", "staged_rows", "routed_rows")
+    outcomes = file_outcomes(warehouse.reopened())
+    return outcomes.select(file_id, "status", "staged_rows", "routed_rows")
 
 
 def stream_country_tables(spark: SparkSession, data_dir: str) -> DataFrame:

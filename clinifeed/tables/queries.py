@@ -61,8 +61,8 @@ def maintain_country_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_batches(spark: SparkSession, data_dir: str) -> dict[date, DataFrame]:
-    records = inputs.feed_records(spark, data_dir)
-    return daily_batches(trim_codes(clean(records)).withColumnRenamed("record_id", "id"))
+    records = inputs.feed_records(spark, data_dir).withColumnRenamed("record_id", "id")
+    return {day: trim_codes(clean(batch)) for day, batch in daily_batches(records).items()}
 
 
 def create_country_tables(spark: SparkSession, data_dir: str) -> DataFrame:
