@@ -1 +1 @@
-"""Staging and current countries in a relational database, for teams that serve them from one."""
+"""The same tables in a relational database, for teams that serve them from one."""

@@ -1,13 +1,17 @@
 """Named jobs that keep tables in a database: the given one, or one that lives in this process."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinifeed.database.connection import Database, in_process_database
-from clinifeed.database.tables import DatabaseCurrentCountry, DatabaseStaging
+from clinifeed.database.load import load_database
+from clinifeed.database.tables import DatabaseCountryTables, DatabaseCurrentCountry, DatabaseStaging
+from clinifeed.plans.accounting import ROW_OUTCOME, row_outcomes
 from clinifeed.sources import inputs
+from clinifeed.sources.inputs import AS_OF
 from clinifeed.sources.workspace import materialize, new_folder
 
 
@@ -38,6 +42,25 @@ def database_upsert(
     return _run(spark, job, database)
 
 
+def database_load_increment(
+    spark: SparkSession, data_dir: str, database: Database | None = None, run_date: date = AS_OF
+) -> DataFrame:
+    """Run the load stage on database tables and show what became of each unprocessed row."""
+    countries = inputs.countries(spark, data_dir)
+
+    def job(database: Database) -> DataFrame:
+        staging, current = DatabaseStaging(database), DatabaseCurrentCountry(database)
+        staging.append(inputs.staging_rows(spark, data_dir))
+        current.seed(inputs.stored_current_country(spark, data_dir))
+        was_unprocessed = (F.col("id") > staging.high_water_mark()) | ~F.col("processed")
+        load_database(database, run_date, countries)
+        routed = DatabaseCountryTables(database, countries).rows()
+        outcomes = row_outcomes(staging.rows().where(was_unprocessed), routed, current.rows())
+        return outcomes.select(*ROW_OUTCOME)
+
+    return _run(spark, job, database)
+
+
 def _run(
     spark: SparkSession, job: Callable[[Database], DataFrame], database: Database | None
 ) -> DataFrame:

@@ -4,15 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinifeed.history import handovers, timeline, upserts
-from clinifeed.operators.latest import rank_by_recency
+from clinifeed.operators import latest
 from clinifeed.sources import inputs
 from clinifeed.sources.warehouse import Warehouse
 
 
+def latest_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell in which country each customer was most recently seen, over the whole history."""
+    winners = latest.latest_per_customer(inputs.staging_rows(spark, data_dir))
+    return winners.select("customer_id", *latest.CURRENT_VALUES)
+
+
 def rank_consultations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number every customer's consultations from the newest."""
     history = inputs.staging_rows(spark, data_dir)
-    return rank_by_recency(history.select("id", "customer_id", "country", "last_consulted_date"))
+    consultations = history.select("id", "customer_id", "country", "last_consulted_date")
+    return latest.rank_by_recency(consultations)
 
 
 def current_country_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from clinifeed.operators.latest import (
     latest_per_customer,
 )
 from clinifeed.sources.warehouse import Warehouse
+from clinifeed.sources.workspace import materialize, new_folder
 
 CHANGE_TABLE = "current_country_changes"
 
@@ -40,7 +41,7 @@ def changes(stored: DataFrame, increment: DataFrame) -> DataFrame:
 
 def publish_changes(warehouse: Warehouse, stored: DataFrame, increment: DataFrame) -> DataFrame:
     """Append an increment's inserts and updates to the change table, and return all ``changes``."""
-    preview = changes(stored, increment)
+    preview = materialize(changes(stored, increment), new_folder(warehouse.spark, "changes"))
     warehouse.append(CHANGE_TABLE, preview.where(F.col("change_type") != "unchanged"))
     return preview
 

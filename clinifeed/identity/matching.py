@@ -24,7 +24,7 @@ PATTERNS: list[Pattern] = list(product((False, True), repeat=len(FIELDS)))
 
 # A doctor practises in one state, so the two form one comparison with four outcomes.
 COMPARISONS = ("name", "dob", "open_date", "practice")
-_OUTCOMES = np.array([(name, dob, opened, state + 2 * doctor) for name, dob, opened, state, doctor in PATTERNS])
+_OUTCOMES = np.array([(*personal, state + 2 * doctor) for *personal, state, doctor in PATTERNS])
 _START = ((0.1, 0.9), (0.1, 0.9), (0.5, 0.5), (0.4, 0.1, 0.1, 0.4))
 _FIT_STEPS = 200
 
@@ -123,9 +123,9 @@ def matches(customers: DataFrame, model: MatchModel, threshold: float = 0.9) ->
         .selectExpr("least_member AS customer_id_a", "customer_id AS customer_id_b")
         .distinct()
     )
+    packed = customers.select("customer_id", F.struct(*FIELDS))
     for side in "ab":
-        profile = customers.select("customer_id", F.struct(*FIELDS)).toDF(f"customer_id_{side}", side)
-        links = links.join(profile, f"customer_id_{side}")
+        links = links.join(packed.toDF(f"customer_id_{side}", side), f"customer_id_{side}")
     compared = links.selectExpr(
         "customer_id_a",
         "customer_id_b",

@@ -51,7 +51,9 @@ def monthly_forecast(rows: DataFrame, first_month: date, months: int = 6) -> Dat
         .where(F.col("earliest") < 0)
     )
     everywhere = Window.partitionBy("month_start")
-    common = F.try_divide(F.sum("in_month").over(everywhere), F.sum("in_all_months").over(everywhere))
+    common = F.try_divide(
+        F.sum("in_month").over(everywhere), F.sum("in_all_months").over(everywhere)
+    )
     share = (F.col("in_month") + COMMON_SEASON_ROWS * F.zeroifnull(common)) / (
         F.col("in_all_months") + COMMON_SEASON_ROWS
     )

@@ -52,8 +52,8 @@ def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
     """Start again, searching harder for first centres, while a segment stays empty."""
     best = []
     for start in range(MAX_STARTS):
-        search = KMeans(k=segments, seed=seed + start, initSteps=2 + 2 * start, tol=0.01, maxIter=100)
-        model = search.fit(points)
+        search = KMeans(k=segments, tol=0.01, maxIter=100)
+        model = search.setSeed(seed + start).setInitSteps(2 + 2 * start).fit(points)
         sized = zip(model.clusterCenters(), model.summary.clusterSizes)
         best = max(best, [centre.tolist() for centre, size in sized if size], key=len)
         if len(best) == segments or model.summary.trainingCost < 1e-9:

@@ -51,8 +51,8 @@ def describe(files: DataFrame, lines: DataFrame, countries: Countries) -> DataFr
             F.array(*mix).alias("mix"),
         )
     )
-    sender = F.regexp_extract("file_name", "^(.*)/", 1)
-    return files.withColumn("sender", sender).join(counts, "file_id", "left").fillna(0, list(_SUMS))
+    listed = files.select("*", archive.sender())
+    return listed.join(counts, "file_id", "left").fillna(0, list(_SUMS))
 
 
 def train(warehouse: Warehouse, described: DataFrame, countries: Countries) -> None:

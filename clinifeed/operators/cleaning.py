@@ -37,9 +37,15 @@ def convert_values(records: DataFrame) -> DataFrame:
     )
 
 
+def is_valid() -> Column:
+    """Whether a typed row may be stored: the opposite of having had a ``rejection_reason``."""
+    mandatory = "customer_name IS NOT NULL AND customer_id IS NOT NULL AND open_date IS NOT NULL"
+    return F.expr(f"{mandatory} AND length(customer_id) <= {CUSTOMER_ID_WIDTH}")
+
+
 def clean(records: DataFrame) -> DataFrame:
     """The valid rows of delivered text, typed. Nothing is trimmed and repeats stay."""
-    return convert_values(records.where(rejection_reason().isNull()))
+    return convert_values(records).where(is_valid())
 
 
 def strip_values(records: DataFrame) -> DataFrame:

@@ -74,8 +74,8 @@ def _judge_header(chunks: DataFrame) -> DataFrame:
 
 def file_headers(chunks: DataFrame) -> DataFrame:
     """One row per file of an outline: its header verdict and its number of data lines."""
-    first_chunks = chunks.where("lines_before = 0")
-    return first_chunks.select("file", "header_status", "first_mismatch", "found_name", "data_lines")
+    verdict = ("header_status", "first_mismatch", "found_name")
+    return chunks.where("lines_before = 0").select("file", *verdict, "data_lines")
 
 
 def text_records(lines: DataFrame, chunks: DataFrame) -> DataFrame:

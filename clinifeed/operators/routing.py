@@ -47,6 +47,19 @@ def with_measures(rows: DataFrame, as_of: date | Column) -> DataFrame:
     )
 
 
+def destinations(rows: DataFrame, countries: Countries, as_of: date) -> DataFrame:
+    """All rows, routable or not, with their measures and what is configured for their country."""
+    code = F.col("country_code")
+    coded = with_measures(rows, as_of).withColumn("country_code", country_code(countries))
+    return coded.withColumns(
+        {
+            "country_name": countries.name_of(code),
+            "allow_listed": countries.allow_listed().table_of(code).isNotNull(),
+            "table_name": countries.table_of(code),
+        }
+    )
+
+
 def route(rows: DataFrame, countries: Countries, as_of: date | Column) -> DataFrame:
     """The routable staging rows with their ``table_name``, measures and ``staging_id``."""
     return (

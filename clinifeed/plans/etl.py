@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinifeed.countries import DEFAULT_COUNTRIES, Countries
 from clinifeed.operators.latest import MergePolicy
+from clinifeed.operators.screening import DEFAULT_RULES, Rules
 from clinifeed.plans.load import Step, StepListener, load, log_step
 from clinifeed.plans.validate import stage_records, validate
 from clinifeed.sources.warehouse import Warehouse
@@ -20,12 +21,13 @@ def run(
     countries: Countries = DEFAULT_COUNTRIES,
     policy: MergePolicy = MergePolicy.LAST_BATCH,
     batch: str | None = None,
+    rules: Rules = DEFAULT_RULES,
     on_step: StepListener = log_step,
 ) -> Warehouse:
     """Take the files of a landing folder into the warehouse. The run date defaults to today."""
     run_date = run_date or date.today()
     warehouse = Warehouse(spark, warehouse_root)
-    validate(warehouse, landing_folder, run_date, countries, batch)
+    validate(warehouse, landing_folder, run_date, countries, batch, rules)
     on_step(Step.STAGED)
     load(warehouse, run_date, countries, policy, on_step)
     return warehouse

@@ -75,3 +75,19 @@ def route_increment(
         CountryTables(warehouse).append(staging.increment(), countries, as_of)
         on_step(Step.COUNTRY_ROWS_WRITTEN)
         staging.flag_increment()
+
+
+def route_stranded(
+    warehouse: Warehouse,
+    as_of: date,
+    countries: Countries = DEFAULT_COUNTRIES,
+    policy: MergePolicy = MergePolicy.LAST_BATCH,
+) -> None:
+    """Route and flag the rows that earlier loads missed, once the current countries know them."""
+    staging = Staging(warehouse)
+    if not staging.has_stranded():
+        return
+    place_customers(warehouse, policy)
+    with warehouse.transaction():
+        CountryTables(warehouse).append(staging.stranded(), countries, as_of)
+        staging.flag_stranded()

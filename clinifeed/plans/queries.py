@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinifeed.operators.batches import daily_batches
+from clinifeed.operators.cleaning import clean
+from clinifeed.operators.routing import destinations
 from clinifeed.plans import etl
-from clinifeed.plans.load import load, route_increment
+from clinifeed.plans.accounting import ROW_OUTCOME, row_outcomes
+from clinifeed.plans.load import load, route_increment, route_stranded
 from clinifeed.plans.recovery import control_totals, run_with_stops
 from clinifeed.plans.validate import bulk_load, preprocess, validate
 from clinifeed.schema import BUSINESS_COLUMNS
@@ -53,9 +56,8 @@ def preprocess_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_and_stage(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
     """Append the sound archived deliveries to the staging history and return the new rows."""
     lines = inputs.feed_lines(spark, data_dir)
-    warehouse = Warehouse.fresh(spark)
+    warehouse = _warehouse_with_history(spark, data_dir)
     staging = Staging(warehouse)
-    staging.adopt(inputs.path(data_dir, "staging_rows"))
     last_id_before = staging.last_id
     with archive.restored(lines) as landing:
         validate(warehouse, landing, run_date, inputs.countries(spark, data_dir))
@@ -63,6 +65,12 @@ def validate_and_stage(spark: SparkSession, data_dir: str, run_date: date = AS_O
     return appended.select("line_id", "file_id", "id", *BUSINESS_COLUMNS, "processed")
 
 
+def clean_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean a feed that is split already: drop the invalid rows and type the others."""
+    cleaned = clean(inputs.feed_records(spark, data_dir))
+    return cleaned.select("record_id", "load_date", *BUSINESS_COLUMNS)
+
+
 def bulk_load_cleaned(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
     """Move the history into a new staging table by way of cleaned files."""
     warehouse = Warehouse.fresh(spark)
@@ -71,33 +79,46 @@ def bulk_load_cleaned(spark: SparkSession, data_dir: str, run_date: date = AS_OF
     return Staging(warehouse).rows().select(*BUSINESS_COLUMNS, "processed")
 
 
+def scan_unprocessed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the increment that the next load takes: the rows above the high-water mark."""
+    increment = Staging(_warehouse_with_history(spark, data_dir)).increment()
+    return increment.select("id", *BUSINESS_COLUMNS, "load_date")
+
+
+def preview_routing(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
+    """Show, without writing, where the next load would put each row and with which measures."""
+    increment, countries = scan_unprocessed(spark, data_dir), inputs.countries(spark, data_dir)
+    return destinations(increment, countries, run_date).select(
+        "id", "customer_id", "country", "country_name", "allow_listed", "table_name", *MEASURES
+    )
+
+
 def load_increment(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
     """Run the load stage and show what became of each row that was unprocessed before it."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = _warehouse_with_history(spark, data_dir)
     staging = Staging(warehouse)
-    staging.adopt(inputs.path(data_dir, "staging_rows"))
     CurrentCountry(warehouse).adopt(inputs.path(data_dir, "stored_current_country"))
     load(warehouse, run_date, inputs.countries(spark, data_dir))
-    return _with_outcomes(staging.received_unprocessed(), warehouse).select(
-        "id",
-        "customer_id",
-        "processed",
-        "table_name",
-        *MEASURES,
-        "current_country",
-        "current_consulted_date",
-    )
+    return _with_outcomes(staging.received_unprocessed(), warehouse).select(*ROW_OUTCOME)
 
 
 def fill_country_tables(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
     """Route the staging increment into the country tables and flag it."""
-    warehouse = Warehouse.fresh(spark)
-    Staging(warehouse).adopt(inputs.path(data_dir, "staging_rows"))
+    warehouse = _warehouse_with_history(spark, data_dir)
     route_increment(warehouse, run_date, inputs.countries(spark, data_dir))
     rows = CountryTables(warehouse).rows()
     return rows.select("staging_id", "table_name", *BUSINESS_COLUMNS, *MEASURES)
 
 
+def route_stranded_rows(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
+    """Recover the unprocessed rows below the high-water mark, which no ordinary load routes."""
+    warehouse = _warehouse_with_history(spark, data_dir)
+    CurrentCountry(warehouse).adopt(inputs.path(data_dir, "stored_current_country"))
+    route_stranded(warehouse, run_date, inputs.countries(spark, data_dir))
+    rows = CountryTables(warehouse).rows()
+    return rows.select("staging_id", "table_name", *BUSINESS_COLUMNS, *MEASURES)
+
+
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed day by day, stop and restart the last run at each write, total the tables."""
     countries = inputs.countries(spark, data_dir)
@@ -112,22 +133,16 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(warehouse.reopened())
 
 
+def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.fresh(spark)
+    Staging(warehouse).adopt(inputs.path(data_dir, "staging_rows"))
+    return warehouse
+
+
 def _archived(staged: DataFrame, lines: DataFrame) -> DataFrame:
     sources = {"source_file": "file", "source_row": "line_number"}
     return archive.with_archive_ids(staged.withColumnsRenamed(sources), lines)
 
 
 def _with_outcomes(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add each staging row's country row and its customer's current row.
-
-    The join on the customer comes last, where adaptive execution is free to split a shared account.
-    """
-    country_rows = CountryTables(warehouse).rows()
-    routed = country_rows.select(F.col("staging_id").alias("id"), "table_name", *MEASURES)
-    current = CurrentCountry(warehouse).rows().select(
-        "customer_id",
-        F.col("customer_name").alias("current_name"),
-        F.col("country").alias("current_country"),
-        F.col("last_consulted_date").alias("current_consulted_date"),
-    )
-    return staged.join(routed, "id", "left").join(current, "customer_id", "left")
+    return row_outcomes(staged, CountryTables(warehouse).rows(), CurrentCountry(warehouse).rows())

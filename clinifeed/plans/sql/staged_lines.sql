@@ -5,8 +5,4 @@ SELECT * REPLACE (
     rtrim(country, ' ') AS country, rtrim(is_active, ' ') AS is_active
 )
 FROM ({{plans/preprocess_feed}})
-QUALIFY count(*) FILTER (
-    length(rtrim(customer_name, ' ')) > 255 OR length(rtrim(dr_name, ' ')) > 255
-    OR length(rtrim(vaccination_id, ' ')) > 5 OR length(rtrim(state, ' ')) > 5
-    OR length(rtrim(country, ' ')) > 5 OR length(rtrim(is_active, ' ')) > 1
-) OVER (PARTITION BY file_id) = 0
+QUALIFY count(*) FILTER ({{operators/is_too_wide}}) OVER (PARTITION BY file_id) = 0

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinifeed.countries import DEFAULT_COUNTRIES, Countries
-from clinifeed.operators import cleaning
+from clinifeed.operators import cleaning, screening
 from clinifeed.operators.numbering import number_by_id
+from clinifeed.operators.screening import DEFAULT_RULES, Rules
 from clinifeed.schema import BUSINESS_COLUMNS
 from clinifeed.session import side_by_side
 from clinifeed.sources import landing
@@ -24,13 +25,17 @@ from clinifeed.tables.staging import Staging
 DELIVERY_REPORT = "delivery_report"
 CLEANED_ROWS = "cleaned_rows"
 FEED_COUNTRIES = "feed_countries"
-LOADED = "loaded"
 
 _REPORT_SCHEMA = (
     "batch string, file string, status string, data_lines bigint, valid_rows bigint, "
     "header_status string, first_mismatch int, found_name string, "
     "first_long_line bigint, first_too_wide_line bigint"
 )
+_ROW_COLUMNS = ("file", "line_number", "arrival", *BUSINESS_COLUMNS)
+
+
+class RefusedDelivery(ValueError):
+    """A file was refused, and the rules say that this fails its batch."""
 
 
 def delivery_report(warehouse: Warehouse) -> DataFrame:
@@ -38,88 +43,13 @@ def delivery_report(warehouse: Warehouse) -> DataFrame:
     return warehouse.read_folders(warehouse.folders(DELIVERY_REPORT), _REPORT_SCHEMA)
 
 
-@contextmanager
-def screened_rows(
-    warehouse: Warehouse, lines: DataFrame, folder: str, batch: str, check_widths: bool = True
-) -> Iterator[DataFrame]:
-    """The cleaned rows of all sound files, for the length of the block.
-
-    Every file gets a row in ``delivery_report``. Its ``status`` is the first that fits of
-    ``bad_header``, ``long_line``, ``too_wide`` and ``loaded``. A refused file gives no rows and
-    holds up no other file.
-    """
-    with scratch_folder(warehouse.spark) as scratch:
-        with landing.open_deliveries(lines, folder) as deliveries:
-            rows = materialize(_checked(deliveries.records), scratch)
-            verdicts = _verdicts(deliveries.headers, rows, check_widths)
-            report = warehouse.append(DELIVERY_REPORT, verdicts.withColumn("batch", F.lit(batch)))
-        refused = report.where(F.col("status") != LOADED)
-        sound = rows.where("valid").join(refused, "file", "left_anti")
-        yield sound.select("file", "line_number", "arrival", *BUSINESS_COLUMNS)
-
-
-def _checked(records: DataFrame) -> DataFrame:
-    flagged = records.select(
-        "file",
-        "line_number",
-        "arrival",
-        *BUSINESS_COLUMNS,
-        (F.col("shape") == "long").alias("long"),
-        cleaning.rejection_reason().isNull().alias("valid"),
-    )
-    too_wide = F.col("valid") & cleaning.is_too_wide()
-    return cleaning.convert_values(flagged).withColumn("too_wide", too_wide)
-
-
-def _verdicts(headers: DataFrame, rows: DataFrame, check_widths: bool) -> DataFrame:
-    line = F.col("line_number")
-    faults = rows.groupBy("file").agg(
-        F.count_if("valid").alias("valid_rows"),
-        F.min(F.when(F.col("long"), line)).alias("first_long_line"),
-        F.min(F.when(F.col("too_wide"), line)).alias("first_too_wide_line"),
-    )
-    status = (
-        F.when(F.col("header_status") != "valid", "bad_header")
-        .when(F.col("first_long_line").isNotNull(), "long_line")
-        .when(F.col("first_too_wide_line").isNotNull() & F.lit(check_widths), "too_wide")
-        .otherwise(LOADED)
-    )
-    report = headers.join(faults, "file", "left").fillna({"valid_rows": 0})
-    return report.withColumn("status", status)
-
-
-@dataclass(frozen=True)
-class Preprocessed:
-    """The typed rows, the folder of the cleaned files and the distinct country values."""
-
-    rows: DataFrame
-    cleaned_folder: str
-    countries: DataFrame
-
-
-def preprocess(warehouse: Warehouse, landing_folder: str) -> Preprocessed:
-    """Clean the deliveries without staging them, replacing the outputs of the previous call."""
-    lines = landing.read_lines(warehouse.spark, landing_folder)
-    with (
-        warehouse.transaction(),
-        screened_rows(warehouse, lines, landing_folder, "preprocess", check_widths=False) as sound,
-    ):
-        side_by_side(
-            warehouse.spark,
-            lambda: warehouse.replace(CLEANED_ROWS, sound.drop("arrival")),
-            lambda: warehouse.replace(FEED_COUNTRIES, sound.select("country").distinct()),
-            lambda: overwrite_cleaned(warehouse, sound),
-        )
-    rows, countries = warehouse.read(CLEANED_ROWS), warehouse.read(FEED_COUNTRIES)
-    return Preprocessed(rows, cleaned_folder(warehouse), countries)
-
-
 def validate(
     warehouse: Warehouse,
     landing_folder: str,
     run_date: date,
     countries: Countries = DEFAULT_COUNTRIES,
     batch: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> None:
     """Clean the files of a landing folder and append the sound ones to staging.
 
@@ -129,7 +59,7 @@ def validate(
     batch = batch or run_date.isoformat()
     if not Staging(warehouse).holds_batch(batch):
         lines = landing.read_lines(warehouse.spark, landing_folder)
-        stage_lines(warehouse, lines, landing_folder, batch, run_date, countries)
+        stage_lines(warehouse, lines, landing_folder, batch, run_date, countries, rules)
 
 
 def stage_lines(
@@ -139,6 +69,7 @@ def stage_lines(
     batch: str,
     load_date: date | Column,
     countries: Countries,
+    rules: Rules = DEFAULT_RULES,
 ) -> None:
     """Report on the files of ``lines``, stage their rows and create absent tables, all at once."""
     lineage = {
@@ -146,7 +77,7 @@ def stage_lines(
         "source_file": F.col("file"),
         "source_row": F.col("line_number"),
     }
-    with warehouse.transaction(), screened_rows(warehouse, lines, folder, batch) as sound:
+    with warehouse.transaction(), _sound_rows(warehouse, lines, folder, batch, rules) as sound:
         rows = cleaning.fit_to_widths(sound).withColumns(lineage)
         CurrentCountry(warehouse).create()
         side_by_side(
@@ -157,6 +88,52 @@ def stage_lines(
         )
 
 
+@dataclass(frozen=True)
+class Preprocessed:
+    """The typed rows, the folder of the cleaned files and the distinct country values."""
+
+    rows: DataFrame
+    cleaned_folder: str
+    countries: DataFrame
+
+
+def preprocess(warehouse: Warehouse, landing_folder: str) -> Preprocessed:
+    """Clean the deliveries without staging them, replacing the outputs of the previous call."""
+    lines, rules = landing.read_lines(warehouse.spark, landing_folder), Rules(check_widths=False)
+    with (
+        warehouse.transaction(),
+        _sound_rows(warehouse, lines, landing_folder, "preprocess", rules) as sound,
+    ):
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.replace(CLEANED_ROWS, sound.drop("arrival")),
+            lambda: warehouse.replace(FEED_COUNTRIES, sound.select("country").distinct()),
+            lambda: overwrite_cleaned(warehouse, sound),
+        )
+    rows, countries = warehouse.read(CLEANED_ROWS), warehouse.read(FEED_COUNTRIES)
+    return Preprocessed(rows, cleaned_folder(warehouse), countries)
+
+
+@contextmanager
+def _sound_rows(
+    warehouse: Warehouse, lines: DataFrame, folder: str, batch: str, rules: Rules
+) -> Iterator[DataFrame]:
+    """The cleaned rows of all sound files, for the length of the block.
+
+    Every file gets a row in ``delivery_report``. A refused file gives no rows.
+    """
+    with scratch_folder(warehouse.spark) as scratch:
+        with landing.open_deliveries(lines, folder) as deliveries:
+            checked = screening.check_rows(deliveries.records.select(*_ROW_COLUMNS, "shape"), rules)
+            rows = materialize(checked, scratch)
+            verdicts = screening.verdicts(deliveries.headers, rows)
+            report = warehouse.append(DELIVERY_REPORT, verdicts.withColumn("batch", F.lit(batch)))
+        refused = report.where(F.col("status") != screening.LOADED)
+        if rules.fail_on_refusal and (first := refused.orderBy("file").first()):
+            raise RefusedDelivery(f"{first.file} was refused: {first.status}")
+        yield rows.where("valid").join(refused, "file", "left_anti").select(*_ROW_COLUMNS)
+
+
 def stage_records(warehouse: Warehouse, records: DataFrame, batch: str) -> None:
     """Stage the valid rows of a feed that is split already, with gapless ids by ``record_id``."""
     staging = Staging(warehouse)

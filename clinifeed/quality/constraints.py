@@ -1,0 +1,52 @@
+"""The keys, mandatory columns and widths that a database would enforce and Parquet does not."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clinifeed.functions.text import stored_length
+from clinifeed.schema import COLUMN_WIDTHS, CUSTOMER_ID_WIDTH
+
+
+@dataclass(frozen=True)
+class Constraints:
+    table: str
+    key: str
+    mandatory: Sequence[str]
+    widths: Mapping[str, int]
+
+
+STAGING = Constraints(
+    table="staging",
+    key="id",
+    mandatory=("id", "customer_name", "customer_id", "open_date"),
+    widths={"customer_id": CUSTOMER_ID_WIDTH, **COLUMN_WIDTHS},
+)
+CURRENT_COUNTRY = Constraints(
+    table="current_country",
+    key="customer_id",
+    mandatory=("customer_id",),
+    widths={name: STAGING.widths[name] for name in ("customer_id", "customer_name", "country")},
+)
+
+
+def violations(rows: DataFrame, constraints: Constraints) -> DataFrame:
+    """Per column and rule, the rows that break it. Of rows with one key, all but one count."""
+    key = constraints.key
+    counts = {(key, "unique"): F.count(key) - F.count_distinct(key)}
+    for name in constraints.mandatory:
+        counts[name, "not_null"] = F.count_if(F.isnull(name))
+    for name, width in constraints.widths.items():
+        counts[name, "width"] = F.count_if(stored_length(name) > width)
+    checks = (
+        F.struct(
+            F.lit(constraints.table).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.lit(rule).alias("rule"),
+            count.alias("violations"),
+        )
+        for (name, rule), count in counts.items()
+    )
+    return rows.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinifeed.operators import screening
 from clinifeed.operators.groups import in_shared_groups
 from clinifeed.operators.numbering import number_by_id
+from clinifeed.schema import BUSINESS_COLUMNS
 from clinifeed.sources import archive
 
 FINGERPRINT_LANES = 3
@@ -22,6 +24,36 @@ def header_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def dry_run(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per listed file: what validation would decide, the line to blame and the rows to stage."""
+    headers = header_verdicts(files, lines).selectExpr(
+        "file_id AS file", "file_name", "status AS header_status", "data_lines"
+    )
+    records = archive.text_records(lines).selectExpr(
+        "file_id AS file", "line_id AS line_number", "shape", *BUSINESS_COLUMNS
+    )
+    return screening.verdicts(headers, screening.check_rows(records)).selectExpr(
+        "file AS file_id",
+        "file_name",
+        "if(header_status = 'empty', 'empty', status) AS status",
+        "coalesce(first_long_line, first_too_wide_line) AS faulty_line_id",
+        "data_lines",
+        f"if(status = '{screening.LOADED}', valid_rows, 0) AS staged_rows",
+    )
+
+
+def losses_by_sender(screened: DataFrame) -> DataFrame:
+    """From a ``dry_run``: each sender's refused files and the share of its lines that are lost."""
+    lines, staged = F.sum("data_lines"), F.sum("staged_rows")
+    return screened.groupBy(archive.sender()).agg(
+        F.count("*").alias("files"),
+        F.count_if(F.col("status") != screening.LOADED).alias("refused_files"),
+        lines.alias("data_lines"),
+        staged.alias("staged_rows"),
+        F.try_divide(lines - staged, lines).alias("lost_share"),
+    )
+
+
 def fingerprints(lines: DataFrame) -> DataFrame:
     """Per file, its ``line_count`` and a 192-bit ``fingerprint`` of its lines in order.
 

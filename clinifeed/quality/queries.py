@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clinifeed.operators.routing import unroutable
-from clinifeed.quality import deliveries, records, staged
+from clinifeed.quality import constraints, deliveries, records, staged
 from clinifeed.schema import BUSINESS_COLUMNS
 from clinifeed.sources import inputs
 from clinifeed.sources.warehouse import Warehouse
@@ -15,6 +15,17 @@ def check_feed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.header_verdicts(files, lines)
 
 
+def screen_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell, without loading anything, which files would be refused and which line is to blame."""
+    files, lines = inputs.feed_files(spark, data_dir), inputs.feed_lines(spark, data_dir)
+    return deliveries.dry_run(files, lines)
+
+
+def sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each sender's data is lost to refused files and rejected rows."""
+    return deliveries.losses_by_sender(screen_deliveries(spark, data_dir))
+
+
 def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find deliveries that repeat an earlier one, since loading them would double the history."""
     files, lines = inputs.feed_files(spark, data_dir), inputs.feed_lines(spark, data_dir)
@@ -57,6 +68,13 @@ def staging_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.backlog(inputs.staging_rows(spark, data_dir))
 
 
+def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that break a key, a mandatory column or a width, as hand edits do."""
+    history = constraints.violations(inputs.staging_rows(spark, data_dir), constraints.STAGING)
+    current = inputs.stored_current_country(spark, data_dir)
+    return history.union(constraints.violations(current, constraints.CURRENT_COUNTRY))
+
+
 def quarantine_unrouted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the staged rows that reach no country table, with the reason why."""
     rows = unroutable(inputs.staging_rows(spark, data_dir), inputs.countries(spark, data_dir))

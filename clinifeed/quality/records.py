@@ -10,6 +10,7 @@ from clinifeed.functions.text import null_if_missing, stored_length, strip
 from clinifeed.operators import cleaning
 from clinifeed.operators.routing import country_code
 from clinifeed.schema import BUSINESS_COLUMNS, COLUMN_WIDTHS
+from clinifeed.session import side_by_side
 from clinifeed.sources.warehouse import Warehouse
 
 REJECTED_ROWS = "rejected_rows"
@@ -17,11 +18,14 @@ VALID_ROWS = "valid_rows"
 
 
 def quarantine(warehouse: Warehouse, records: DataFrame) -> None:
-    """Append each record to ``valid_rows``, or as delivered and with a reason to ``rejected_rows``."""
+    """Append each record to ``valid_rows``, or raw and with its reason to ``rejected_rows``."""
     judged = records.withColumn("reason", cleaning.rejection_reason())
     with warehouse.transaction():
-        warehouse.append(REJECTED_ROWS, judged.where(F.col("reason").isNotNull()))
-        warehouse.append(VALID_ROWS, cleaning.clean(records))
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.append(REJECTED_ROWS, judged.where(F.col("reason").isNotNull())),
+            lambda: warehouse.append(VALID_ROWS, cleaning.clean(records)),
+        )
 
 
 def clean_stripped(records: DataFrame) -> DataFrame:

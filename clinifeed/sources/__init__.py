@@ -1 +1 @@
-"""Reading and writing: landing folders, cleaned files, Parquet tables and databases."""
+"""Reading and writing: landing folders, the delivery archive, cleaned files and tables."""

@@ -35,6 +35,11 @@ def text_records(lines: DataFrame) -> DataFrame:
     return records.withColumnsRenamed({"file": "file_id", "position": "line_id"})
 
 
+def sender() -> Column:
+    """Who sent a listed file: the folder in its ``file_name``."""
+    return F.regexp_extract("file_name", "(?s)^(.*)/", 1).alias("sender")
+
+
 def _outline(lines: DataFrame) -> DataFrame:
     chunks = layout.summarize_chunks(_chunked(lines))
     return layout.outline(chunks.withColumn("file", F.col("part")))

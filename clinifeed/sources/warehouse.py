@@ -50,7 +50,10 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish all changes of the block at once. An inner block joins the outer one."""
+        """Publish all changes of the block at once. An inner block joins the outer one.
+
+        Inside a block, several threads may write, each to tables of its own.
+        """
         if self._in_transaction:
             yield
             return

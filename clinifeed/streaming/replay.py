@@ -17,7 +17,7 @@ BATCHES = 3
 def deliver_with_restart(
     spark: SparkSession, held: str, inbox: str, start: Callable[[], StreamingQuery]
 ) -> None:
-    """Move the first half of ``held`` into ``inbox`` and run the stream; then again for the rest."""
+    """Move the first half of ``held`` into ``inbox`` and run the stream; then the rest."""
     waiting, arrived = Location(spark, held), Location(spark, inbox)
     arrived.make_folder()
     names = waiting.names()

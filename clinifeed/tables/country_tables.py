@@ -104,7 +104,13 @@ class CountryTables:
     def refresh(self, as_of: date) -> None:
         """Measure every row again as of a new day. All tables change together or none does."""
         before = {"old_age": F.col("age"), "old_days": F.col("days_since_last_consulted")}
-        rows = with_measures(self.rows().withColumns(before), as_of)
+        self._rewrite(with_measures(self.rows().withColumns(before), as_of))
+
+    def compact(self) -> None:
+        """Merge the small files that many loads leave. A large table is split over many tasks."""
+        self._rewrite(self.rows().hint("rebalance", "table_name"))
+
+    def _rewrite(self, rows: DataFrame) -> None:
         with self._warehouse.transaction():
             for table in self.names():
                 self._warehouse.clear(table)

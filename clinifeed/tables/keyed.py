@@ -10,6 +10,8 @@ from clinifeed.sources.warehouse import Warehouse
 FOLD_AT_SHARE = 0.25
 FOLD_AT_CHANGES = 32
 
+_KEYS = "keyed_tables.keys"
+
 
 class KeyedTable:
     """An upsert replaces all rows of the keys that it names; a key may have several rows.
@@ -20,6 +22,7 @@ class KeyedTable:
 
     def __init__(self, warehouse: Warehouse, name: str, keys: list[str]):
         self._warehouse = warehouse
+        self._name = name
         self._keys = keys
         self._base = f"{name}_base"
         self._changes = f"{name}_changes"
@@ -29,6 +32,8 @@ class KeyedTable:
         with self._warehouse.transaction():
             self._warehouse.create(self._base, schema)
             self._warehouse.create(self._changes, f"{schema}, change_number int")
+            known = self._warehouse.progress(_KEYS, {})
+            self._warehouse.record(_KEYS, known | {self._name: self._keys})
 
     def rows(self) -> DataFrame:
         if not self._warehouse.folders(self._changes):
@@ -58,3 +63,9 @@ class KeyedTable:
     def _size(self, table: str) -> int:
         spark = self._warehouse.spark
         return sum(Location(spark, folder).size() for folder in self._warehouse.folders(table))
+
+
+def keyed_tables(warehouse: Warehouse) -> dict[str, KeyedTable]:
+    """All keyed tables of a warehouse, by name."""
+    known = warehouse.progress(_KEYS, {})
+    return {name: KeyedTable(warehouse, name, keys) for name, keys in known.items()}

@@ -4,7 +4,7 @@ Rows are never rewritten. Loads take them in id order, so flagging an increment
 moves a high-water mark, and the flag is derived from that mark on reading.
 """
 
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from clinifeed.schema import BUSINESS_COLUMNS, TYPED_SCHEMA, ddl
 from clinifeed.sources.warehouse import Warehouse
 
 TABLE = "staging"
+STORED_TABLE = "staging_as_received"
 SCHEMA = (
     f"id bigint, {ddl(TYPED_SCHEMA)}, processed boolean, load_date date, "
     "batch string, source_file string, source_row bigint"
@@ -26,7 +27,7 @@ def high_water_mark() -> Column:
 
 @dataclass
 class _Progress:
-    """Ids in ``(first_mark, mark]`` were flagged by a load; older ones keep their stored flag."""
+    """Rows up to ``mark`` are processed, but for stranded ones, which lie below ``first_mark``."""
 
     last_id: int = 0
     first_mark: int = 0
@@ -37,6 +38,8 @@ class _Progress:
 
 
 class Staging:
+    """Read staging through this class; the stored table has the flags that rows came with."""
+
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
 
@@ -46,15 +49,15 @@ class Staging:
 
     def create(self) -> None:
         """Create the table, unless it exists."""
-        self._warehouse.create(TABLE, SCHEMA)
+        self._warehouse.create(STORED_TABLE, SCHEMA)
 
     def adopt(self, path: str) -> None:
         """Continue an existing Parquet history, with its ids and flags, without copying it."""
         with self._warehouse.transaction():
-            self._warehouse.adopt(TABLE, SCHEMA, path)
+            self._warehouse.adopt(STORED_TABLE, SCHEMA, path)
             unprocessed_id = F.when(~F.col("processed"), F.col("id"))
             mark, first_open, last_open = (
-                self._warehouse.read(TABLE)
+                self._warehouse.read(STORED_TABLE)
                 .agg(high_water_mark(), F.min(unprocessed_id), F.max(unprocessed_id))
                 .first()
             )
@@ -86,7 +89,7 @@ class Staging:
             F.col("source_row").cast("bigint"),
         )
         with self._warehouse.transaction():
-            stored = self._warehouse.append(TABLE, staged)
+            stored = self._warehouse.append(STORED_TABLE, staged)
             highest = stored.select("id").orderBy(F.desc("id")).first()
             if highest:
                 progress.last_id = highest.id
@@ -98,7 +101,7 @@ class Staging:
         return self._read(self._folders())
 
     def received_unprocessed(self) -> DataFrame:
-        """The rows that were unprocessed when this warehouse got them, with their flag as of now."""
+        """The rows that were unprocessed when this warehouse got them, with their present flag."""
         stored = self._warehouse.read_folders(self._folders(), SCHEMA)
         return self._with_current_flag(stored.where(~F.col("processed")))
 
@@ -107,7 +110,10 @@ class Staging:
         return progress.last_id > progress.mark
 
     def has_unprocessed(self) -> bool:
-        return self.has_increment() or self._progress().has_stranded_rows
+        return self.has_increment() or self.has_stranded()
+
+    def has_stranded(self) -> bool:
+        return self._progress().has_stranded_rows
 
     def increment(self) -> DataFrame:
         """The rows above the mark. Folders that earlier loads have finished are not opened."""
@@ -115,15 +121,23 @@ class Staging:
         pending = self._read(self._folders()[progress.loaded_folders :])
         return pending.where(F.col("id") > progress.mark)
 
+    def stranded(self) -> DataFrame:
+        """The unprocessed rows that an adopted history had below its mark. No load routes them."""
+        adopted = self._read(self._folders()[:1] if self.has_stranded() else [])
+        return adopted.where(~F.col("processed") & (F.col("id") <= self._progress().first_mark))
+
     def unprocessed(self) -> DataFrame:
-        """The increment, plus rows of an adopted history that were left behind below its mark."""
-        progress = self._progress()
-        if not progress.has_stranded_rows:
+        """The increment and the stranded rows, in one scan."""
+        if not self.has_stranded():
             return self.increment()
         adopted, *appended = self._folders()
-        folders = [adopted, *appended[max(progress.loaded_folders - 1, 0) :]]
+        folders = [adopted, *appended[max(self._progress().loaded_folders - 1, 0) :]]
         return self._read(folders).where(~F.col("processed"))
 
+    def flag_stranded(self) -> None:
+        """Mark every row below the mark as processed."""
+        self._save(replace(self._progress(), has_stranded_rows=False))
+
     def flag_increment(self) -> None:
         """Mark every row above the mark as processed."""
         progress = self._progress()
@@ -132,14 +146,16 @@ class Staging:
         self._save(progress)
 
     def _folders(self) -> list[str]:
-        return self._warehouse.folders(TABLE)
+        return self._warehouse.folders(STORED_TABLE)
 
     def _read(self, folders: list[str]) -> DataFrame:
         return self._with_current_flag(self._warehouse.read_folders(folders, SCHEMA))
 
     def _with_current_flag(self, rows: DataFrame) -> DataFrame:
         progress = self._progress()
-        flagged = (F.col("id") > progress.first_mark) & (F.col("id") <= progress.mark)
+        flagged = F.col("id") <= progress.mark
+        if progress.has_stranded_rows:
+            flagged &= F.col("id") > progress.first_mark
         return rows.withColumn("processed", F.col("processed") | flagged)
 
     def _progress(self) -> _Progress:
