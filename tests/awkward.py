@@ -69,7 +69,10 @@ def awkward_tables(seed):
         "feed_records": random.sample(records, len(records)),
         "staging_rows": _history(random),
         "stored_current_country": [*stored, {"customer_id": "all null"}],
-        "country_map": [dict(zip(("code", "country_name", "allow_listed"), c)) for c in COUNTRY_MAP],
+        "country_map": [
+            {"code": code, "country_name": name, "allow_listed": allowed}
+            for code, name, allowed in COUNTRY_MAP
+        ],
     }
 
 

@@ -1,13 +1,16 @@
 """Builders for test rows and files. All people and values in them are made up."""
 
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import date
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from clinifeed import DEFAULT_COUNTRIES
 from clinifeed.catalog import expand_sql
@@ -17,7 +20,7 @@ from clinifeed.sources import inputs
 HEADER = "|H|" + "|".join(FEED_HEADER)
 RUN_DATE = date(2024, 1, 1)
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "date": pa.date32(), "boolean": pa.bool_()}
+_ARROW_TYPES = {"string": "string", "bigint": "int64", "date": "date32", "boolean": "bool"}
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -71,10 +74,29 @@ def deliver(folder, name, *lines, header=HEADER, end="\n"):
     return str(folder)
 
 
+def files_below(folder):
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def _arrow_schema(ddl):
+    columns = (column.replace("`", "").split() for column in ddl.split(","))
+    return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
+
+
 def arrow_table(table, rows):
-    columns = (column.replace("`", "").split() for column in inputs.SCHEMAS[table].split(","))
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
-    return pa.Table.from_pylist(list(rows), schema)
+    return pa.Table.from_pylist(list(rows), _arrow_schema(inputs.SCHEMAS[table]))
+
+
+def frame(spark, tuples, ddl):
+    schema = _arrow_schema(ddl)
+    rows = [dict(zip(schema.names, row)) for row in tuples]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
+def failing(rows):
+    """The same columns, but any task that computes a row fails."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "made to fail").isNull())
 
 
 def staged_frame(spark, rows):
@@ -117,17 +139,23 @@ def bag(rows):
     )
 
 
-def values(frame, *columns):
+def values(result, *columns):
     """The rows of some columns, sorted by them; bare values if there is only one column."""
-    rows = frame.select(*columns).orderBy(*columns).collect()
+    rows = result.select(*columns).orderBy(*columns).collect()
     return [row[0] if len(columns) == 1 else tuple(row) for row in rows]
 
 
-def assert_matches_sql(frame, sql, data_dir):
+def physical_plan(rows):
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_matches_sql(result, sql, data_dir):
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
         kinds = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert frame.dtypes == list(zip(expected.columns, kinds)), (frame.dtypes, kinds)
-        actual, wanted = bag(frame.collect()), bag(expected.fetchall())
+        assert result.dtypes == list(zip(expected.columns, kinds)), (result.dtypes, kinds)
+        actual, wanted = bag(result.collect()), bag(expected.fetchall())
     surplus, lacking = list(actual - wanted)[:3], list(wanted - actual)[:3]
     assert actual == wanted, f"surplus rows {surplus}, lacking rows {lacking}"

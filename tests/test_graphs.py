@@ -6,7 +6,7 @@ import pytest
 from clinifeed.history.queries import doctor_handover_rank
 from clinifeed.operators.components import components
 from clinifeed.operators.pagerank import pagerank
-from tests.support import exact, on_data
+from tests.support import exact, frame, on_data
 
 
 def solve_pagerank(edges):
@@ -34,8 +34,9 @@ def test_doctor_scores_are_within_a_thousandth_of_the_exact_solution(spark, data
         WHERE previous <> doctor GROUP BY ALL""",
     )
     rows = doctor_handover_rank(spark, data_dir).collect()
-    assert {row.dr_name: row.score for row in rows} == pytest.approx(solve_pagerank(edges), rel=1e-3)
-    assert sum(row.score for row in rows) == pytest.approx(1)
+    scores = {row.dr_name: row.score for row in rows}
+    assert scores == pytest.approx(solve_pagerank(edges), rel=1e-3)
+    assert sum(scores.values()) == pytest.approx(1)
     for row in rows:
         assert row.handovers_in == sum(count for _, doctor, count in edges if doctor == row.dr_name)
 
@@ -50,8 +51,8 @@ def test_doctor_scores_are_within_a_thousandth_of_the_exact_solution(spark, data
     ],
 )
 def test_pagerank_converges_on_graphs_that_mix_badly(spark, tmp_path, edges):
-    graph = spark.createDataFrame(edges, "source int, target int, weight bigint")
-    scores = dict(pagerank(graph, str(tmp_path)).collect())
+    graph = frame(spark, edges, "source bigint, target bigint, weight bigint")
+    scores = dict(pagerank(graph, str(tmp_path), edges_per_task=8).collect())
     assert scores == pytest.approx(solve_pagerank(edges), rel=1e-3)
 
 

@@ -8,7 +8,7 @@ from random import Random
 from clinifeed.catalog import expected_sql
 from clinifeed.identity import matching, queries
 from clinifeed.sources import inputs
-from tests.support import assert_matches_sql, on_data, staged, values, write_tables
+from tests.support import assert_matches_sql, exact, on_data, staged, values, write_tables
 
 
 def agreement(one, other):
@@ -56,8 +56,9 @@ def test_learned_weights_recover_planted_second_accounts(spark, tmp_path):
 
     people = [person() for _ in range(3_000)]
     rows = [staged(n, customer_id=f"{n}a", **details) for n, details in enumerate(people)]
+    differences = [["open_date"], ["state", "dr_name"], ["customer_name"], ["dob"], []]
     for n, original in enumerate(people[:300]):
-        changed = random.choice([["open_date"], ["state", "dr_name"], ["customer_name"], ["dob"], []])
+        changed = random.choice(differences)
         second = original | {name: value for name, value in person().items() if name in changed}
         rows.append(staged(-n - 1, customer_id=f"{n}b", **second))
     links = queries.match_customers_learned(spark, write_tables(tmp_path, staging_rows=rows))
@@ -70,7 +71,7 @@ def test_learned_weights_recover_planted_second_accounts(spark, tmp_path):
 def test_ids_that_differ_only_in_padding_are_mostly_matched(spark, data_dir):
     """The model never sees the ids, so mistyped copies of an id are held-out true matches."""
     by_number = {}
-    for customer in values(inputs.staging_rows(spark, data_dir).select("customer_id").distinct(), "customer_id"):
+    for (customer,) in exact(data_dir, "SELECT DISTINCT customer_id FROM staging_rows ORDER BY 1"):
         by_number.setdefault(customer.strip().lstrip("0"), []).append(customer)
     mistyped = [pair for ids in by_number.values() for pair in combinations(ids, 2)]
     partners = {customer: {customer} for ids in by_number.values() for customer in ids}

@@ -65,7 +65,8 @@ def test_suggestions_fall_back_step_by_step_and_ignore_the_rows_own_country(spar
 
 def test_nothing_is_suggested_without_training_rows(spark, tmp_path):
     data_dir = write_tables(tmp_path, staging_rows=[staged()])
-    assert bag(queries.infer_missing_country(spark, data_dir).collect()) == bag([(1, "AU", None, None)])
+    suggestions = queries.infer_missing_country(spark, data_dir).collect()
+    assert bag(suggestions) == bag([(1, "AU", None, None)])
 
 
 @on_data(*ALL_SIZES)
@@ -154,7 +155,8 @@ def _monthly_truth(data_dir):
 
 @on_data(*ALL_SIZES, "awkward")
 def test_forecast_is_about_as_good_as_repeating_last_year_or_better(spark, data_dir):
-    rows, truth = queries.forecast_country_volume(spark, data_dir).collect(), _monthly_truth(data_dir)
+    rows = queries.forecast_country_volume(spark, data_dir).collect()
+    truth = _monthly_truth(data_dir)
     assert bag(row[:3] for row in rows) == bag(row[:3] for row in truth)
     assert all(np.isfinite(row.forecast) and row.forecast >= 0 for row in rows)
     naive_error = sum(abs(actual - last_year) for *_, actual, last_year in truth)

@@ -44,8 +44,8 @@ def test_frequent_values_are_all_found_and_rare_ones_never(spark, data_dir):
 
 
 def test_frequent_values_survive_a_flood_of_unique_ones(spark):
-    value = F.expr("CASE WHEN id % 500 = 0 THEN 'in' WHEN id % 1001 = 1 THEN 'out' ELSE hex(id) END")
-    rows = spark.range(400_000, numPartitions=16).select(value.alias("name"))
+    value = "CASE WHEN id % 500 = 0 THEN 'in' WHEN id % 1001 = 1 THEN 'out' ELSE hex(id) END"
+    rows = spark.range(400_000, numPartitions=16).select(F.expr(value).alias("name"))
     [found] = frequent_values(rows, ["name"]).collect()
     assert found.frequent_value == "in"
     assert abs(found.rows_estimate - 800) <= 400
