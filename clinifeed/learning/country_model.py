@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from clinifeed.countries import Countries
 from clinifeed.functions.text import has_text, strip
+from clinifeed.operators.joins import skew_safe_join
 from clinifeed.operators.routing import routable
 from clinifeed.sources.warehouse import Warehouse
+from clinifeed.sources.workspace import materialize, new_folder
 
 TABLE = "country_model"
 
@@ -47,7 +49,9 @@ def suggest(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         )
     clued = _with_clues(rows)
     scored = _score(clued.select("_state", "_doctor").distinct(), warehouse.read(TABLE), labels)
-    suggestions = clued.select("*", _practice()).join(scored, "_practice", "left")
+    scored = materialize(scored, new_folder(warehouse.spark, "practice-scores"))
+    keyed = clued.select("*", _practice())
+    suggestions = skew_safe_join(keyed, scored, "_practice", "left", spread_by="id")
     return suggestions.select(*rows.columns, "suggested_code", "confidence")
 
 

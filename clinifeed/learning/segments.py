@@ -1,6 +1,7 @@
 """Customer segments by age, recency and frequency of consultation, found with k-means."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -8,10 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinifeed.functions.dates import age_in_years, days_since
+from clinifeed.session import side_by_side
 from clinifeed.sources.warehouse import Warehouse
+from clinifeed.sources.workspace import cached
 
-MAX_STARTS = 4
+STARTS = 4
 
+_CONSTANT = 1e-9
+_EFFORT = {"tol": 0.01, "maxIter": 100}
+_TRAITS = ("age", "days_since_last_consulted", "consultation_days")
 _MODEL = "models.segments"
 
 
@@ -31,34 +37,37 @@ def _axes() -> list[Column]:
 
 def _point(means: list[float], spreads: list[float]) -> list[Column]:
     return [
-        (axis - mean) / spread if spread > 1e-9 else F.lit(0.0)
+        (axis - mean) / spread if spread > _CONSTANT else F.lit(0.0)
         for axis, mean, spread in zip(_axes(), means, spreads)
     ]
 
 
 def train(warehouse: Warehouse, customers: DataFrame, segments: int = 5, seed: int = 1) -> None:
     """Store the scaling and the centres. ``customers`` is read repeatedly and should be stored."""
-    count, means, spreads = customers.agg(
-        F.count("*"),
+    means, spreads = customers.agg(
         F.array(*(F.zeroifnull(F.avg(axis)) for axis in _axes())),
         F.array(*(F.zeroifnull(F.stddev_pop(axis)) for axis in _axes())),
     ).first()
-    points = customers.select(array_to_vector(F.array(*_point(means, spreads))).alias("features"))
-    centres = _centres(points, segments, seed) if count else [[0.0] * len(means)]
+    centres = [[0.0] * len(means)]
+    if max(spreads) > _CONSTANT:
+        features = array_to_vector(F.array(*_point(means, spreads))).alias("features")
+        with cached(customers.groupBy(*_TRAITS).count().select(features, "count")) as points:
+            centres = _centres(points, segments, seed)
     warehouse.record(_MODEL, {"means": means, "spreads": spreads, "centres": sorted(centres)})
 
 
 def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
-    """Start again, searching harder for first centres, while a segment stays empty."""
-    best = []
-    for start in range(MAX_STARTS):
-        search = KMeans(k=segments, tol=0.01, maxIter=100)
-        model = search.setSeed(seed + start).setInitSteps(2 + 2 * start).fit(points)
-        sized = zip(model.clusterCenters(), model.summary.clusterSizes)
-        best = max(best, [centre.tolist() for centre, size in sized if size], key=len)
-        if len(best) == segments or model.summary.trainingCost < 1e-9:
-            break
-    return best
+    """The best of several starts, since one alone may end in a poor local optimum.
+
+    Customers who are alike come as one weighted point, so the search hardly grows with them.
+    """
+    searches = (
+        KMeans(k=segments, weightCol="count", seed=seed + start, initSteps=2 + start, **_EFFORT)
+        for start in range(STARTS)
+    )
+    models = side_by_side(points.sparkSession, *(partial(each.fit, points) for each in searches))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def assign(warehouse: Warehouse, customers: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A file is described by counts that add up, so a sender's habits are just the sums over its files,
 and a file can be taken out of them again before it is judged. A sender with little history is
-mostly held to the habits of all senders.
+mostly held to the habits of all senders, and with more tolerance.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,22 +10,32 @@ from pyspark.sql import functions as F
 
 from clinifeed.countries import Countries
 from clinifeed.functions.text import is_missing
+from clinifeed.operators.joins import skew_safe_join
 from clinifeed.operators.routing import country_code
 from clinifeed.schema import BUSINESS_COLUMNS
 from clinifeed.sources import archive
 from clinifeed.sources.warehouse import Warehouse
 
-TABLE = "sender_habits"
+HABITS = "sender_habits"
+LEARNED_FILES = "sender_habit_files"
 
-# How much of a sender's own history weighs as much as the habits of all senders.
+# How many standard deviations from the habit make a file unusual.
+THRESHOLD = 4.0
+
+# How much of a sender's own history weighs as much as the habits of all senders. Senders differ
+# far more in the countries that they serve than in the values that they leave out.
 COMMON_FILES = 3.0
-COMMON_LINES = 200.0
+COMMON_MISSING_LINES = 200.0
+COMMON_MIX_LINES = 20.0
 
 # Ordinary drift between deliveries, which keeps large files from being flagged for trifles.
 SIZE_DRIFT = 0.25
 MISSING_DRIFT = 0.01
 MIX_DRIFT = 0.03
 
+# Values tend to go missing together, so the ten of a line count as only this many observations.
+TRIALS_PER_LINE = 3
+
 _OVERALL = "models.deliveries.overall"
 _SUMS = ("files", "log_size", "log_size_squared", "data_lines", "missing_values")
 
@@ -56,63 +66,50 @@ def describe(files: DataFrame, lines: DataFrame, countries: Countries) -> DataFr
 
 
 def train(warehouse: Warehouse, described: DataFrame, countries: Countries) -> None:
-    """Store the habits of each sender and of all senders together."""
-    mix = (F.zeroifnull(F.sum(F.get("mix", index))) for index in range(len(countries.codes) + 1))
-    sums = [*(F.zeroifnull(F.sum(name)).alias(name) for name in _SUMS), F.array(*mix).alias("mix")]
+    """Store the habits of each sender and of all senders together.
+
+    One odd file would distort them and make its sender's other files look odd. So they are learned
+    twice, the second time without the files that stood out the first time.
+    """
     with warehouse.transaction():
-        senders = warehouse.replace(TABLE, described.groupBy("sender").agg(*sums))
-        warehouse.record(_OVERALL, senders.agg(*sums).first().asDict())
+        _learn(warehouse, described, countries)
+        odd = judge(warehouse, described).where("unusual")
+        _learn(warehouse, described.join(odd, "file_id", "left_anti"), countries)
 
 
-def judge(
-    warehouse: Warehouse, described: DataFrame, learned_from: bool, threshold: float = 4.0
-) -> DataFrame:
-    """Score files by the stored habits, in standard deviations, and name what is ``unusual``.
+def _learn(warehouse: Warehouse, described: DataFrame, countries: Countries) -> None:
+    mix = ", ".join(f"coalesce(sum(mix[{n}]), 0)" for n in range(len(countries.codes) + 1))
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _SUMS]
+    sums.append(F.expr(f"array({mix}) AS mix"))
+    learned = warehouse.replace(LEARNED_FILES, described)
+    senders = warehouse.replace(HABITS, learned.groupBy("sender").agg(*sums))
+    warehouse.record(_OVERALL, senders.agg(*sums).first().asDict())
 
-    ``learned_from`` says that these very files went into the habits and must be taken out first.
-    """
-    overall = warehouse.progress(_OVERALL)
-    habits = warehouse.read(TABLE).select("sender", F.struct(*_SUMS, "mix").alias("habits"))
-    own_weight = int(learned_from)
 
-    def usual(name: str, per: str, common_weight: float, index: int | None = None) -> Column:
-        """The sender's mean of a count per file or line, drawn towards that of all senders."""
-        of_sender, own, of_all = F.col("habits")[name], F.col(name), overall[name]
-        if index is not None:
-            of_sender, own, of_all = F.get(of_sender, index), F.get(own, index), of_all[index]
-        total = F.zeroifnull(of_sender) - own * own_weight
-        units = F.zeroifnull(F.col("habits")[per]) - F.col(per) * own_weight
-        return (total + common_weight * of_all / max(overall[per], 1)) / (units + common_weight)
-
-    lines = F.nullif("data_lines", F.lit(0))
-    log_size = usual("log_size", "files", COMMON_FILES)
-    size_variance = usual("log_size_squared", "files", COMMON_FILES) - log_size**2
-    size_score = (F.log(lines) - log_size) / F.sqrt(size_variance + SIZE_DRIFT**2)
-
-    values = lines * len(BUSINESS_COLUMNS)
-    missing = F.col("missing_values") / values
-    usual_missing = usual("missing_values", "data_lines", COMMON_LINES) / len(BUSINESS_COLUMNS)
-    mix_scores = (
-        _share_score(
-            F.get("mix", index) / lines,
-            usual("mix", "data_lines", COMMON_LINES, index),
-            lines,
-            MIX_DRIFT,
-        )
-        for index in range(len(overall["mix"]))
-    )
-    scored = described.join(habits, "sender", "left").select(
+def judge(warehouse: Warehouse, described: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Score files by the stored habits, in standard deviations, and name what is ``unusual``."""
+    lines, history = F.nullif("data_lines", F.lit(0)), F.col("others.data_lines")
+    missing = F.col("missing_values") / lines / len(BUSINESS_COLUMNS)
+    missing_noise = (1 / lines + 1 / (history + COMMON_MISSING_LINES)) / TRIALS_PER_LINE
+    mix_noise = 1 / lines + 1 / (history + COMMON_MIX_LINES)
+
+    def mix_score(count: Column, usual: Column) -> Column:
+        return F.abs(_share_score(count / lines, usual, mix_noise, MIX_DRIFT))
+
+    size_score = (F.log(lines) - F.col("usual_size")) / F.col("size_spread")
+    missing_score = _share_score(missing, F.col("usual_missing"), missing_noise, MISSING_DRIFT)
+    scored = _with_habits(warehouse, described).select(
         "file_id",
         "file_name",
         "sender",
         "load_date",
         "data_lines",
-        F.exp(log_size).alias("usual_lines"),
+        F.exp("usual_size").alias("usual_lines"),
         missing.alias("missing_share"),
-        usual_missing.alias("usual_missing_share"),
+        F.col("usual_missing").alias("usual_missing_share"),
         size_score.alias("size_score"),
-        _share_score(missing, usual_missing, values, MISSING_DRIFT).alias("missing_score"),
-        F.array_max(F.array(*map(F.abs, mix_scores))).alias("country_mix_score"),
+        missing_score.alias("missing_score"),
+        F.array_max(F.zip_with("mix", "usual_mix", mix_score)).alias("country_mix_score"),
     )
     reasons = F.concat_ws(
         ",",
@@ -124,7 +121,50 @@ def judge(
     return scored.withColumns({"unusual": reasons != "", "reasons": F.nullif(reasons, F.lit(""))})
 
 
-def _share_score(share: Column, usual: Column, trials: Column, drift: float) -> Column:
+def _with_habits(warehouse: Warehouse, described: DataFrame) -> DataFrame:
+    """Add what the sender's other files lead one to expect of each file."""
+    overall = warehouse.progress(_OVERALL)
+
+    def usual(of_sender: Column, of_all: Column | float, per: str, weight: float) -> Column:
+        """The sender's mean of a count per file or line, drawn towards that of all senders."""
+        common = weight * of_all / max(overall[per], 1)
+        return (of_sender + common) / (F.col("others")[per] + weight)
+
+    size, squared_size, missing = (
+        usual(F.col("others")[name], overall[name], per, weight)
+        for name, per, weight in [
+            ("log_size", "files", COMMON_FILES),
+            ("log_size_squared", "files", COMMON_FILES),
+            ("missing_values", "data_lines", COMMON_MISSING_LINES),
+        ]
+    )
+    mix = F.zip_with(
+        "others.mix",
+        F.lit(overall["mix"]),
+        lambda of_sender, of_all: usual(of_sender, of_all, "data_lines", COMMON_MIX_LINES),
+    )
+    return _with_others(warehouse, described).withColumns(
+        {
+            "usual_size": size,
+            "size_spread": F.sqrt(squared_size - size**2 + SIZE_DRIFT**2),
+            "usual_missing": missing / len(BUSINESS_COLUMNS),
+            "usual_mix": mix,
+        }
+    )
+
+
+def _with_others(warehouse: Warehouse, described: DataFrame) -> DataFrame:
+    """Add the sums over the sender's learned files, less the file itself if it is one of them."""
+    learned = warehouse.read(LEARNED_FILES).selectExpr("file_id", "true AS learned")
+    habits = warehouse.read(HABITS).select("sender", F.struct(*_SUMS, "mix").alias("habits"))
+    marked = described.join(learned, "file_id", "left")
+    sums = (f"coalesce(habits.{name}, 0) - if(learned, {name}, 0) AS {name}" for name in _SUMS)
+    mix = "transform(mix, (own, n) -> coalesce(habits.mix[n], 0) - if(learned, own, 0)) AS mix"
+    files = skew_safe_join(marked, habits, "sender", "left", spread_by="file_id")
+    return files.withColumn("others", F.expr(f"struct({', '.join(sums)}, {mix})"))
+
+
+def _share_score(share: Column, usual: Column, noise: Column, drift: float) -> Column:
     """How far a share is from the usual one, on the arcsine scale where its variance is even."""
     angles = [F.asin(F.sqrt(F.when(value > 1, 1.0).otherwise(value))) for value in (share, usual)]
-    return (angles[0] - angles[1]) / F.sqrt(0.25 / trials + drift**2)
+    return (angles[0] - angles[1]) / F.sqrt(noise / 4 + drift**2)

@@ -6,14 +6,13 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinifeed.operators.joins import HOT_KEY_ROWS, is_hot
 from clinifeed.operators.numbering import BLOCK_BITS, id_blocks, number_in_blocks
+from clinifeed.session import fits_broadcast
 
 RECENCY = ("last_consulted_date", "id")
 CURRENT_VALUES = ("customer_name", "country", "last_consulted_date")
 
-LARGE_ACCOUNT_ROWS = 10_000
-MAX_LARGE_ACCOUNTS = 100_000
-
 
 class MergePolicy(StrEnum):
     """What happens when a late row is older than the stored one."""
@@ -50,9 +49,19 @@ def merge_latest(
 ) -> DataFrame:
     """Upsert each customer's latest candidate of ``increment`` into a table keyed by customer.
 
-    The result has the columns of ``stored``. Old and new rows compete in one aggregate, so choosing
-    the winners and merging them share a single shuffle.
+    The result has the columns of ``stored``. If the increment is small and the table is not, the
+    customers that it does not name pass through without being shuffled.
     """
+    named = increment.select("customer_id")
+    if fits_broadcast(stored) or not fits_broadcast(named):
+        return _compete(stored, increment, policy)
+    touched = stored.join(F.broadcast(named), "customer_id", "left_semi")
+    untouched = stored.join(F.broadcast(named), "customer_id", "left_anti")
+    return untouched.unionByName(_compete(touched, increment, policy)).select(*stored.columns)
+
+
+def _compete(stored: DataFrame, increment: DataFrame, policy: MergePolicy) -> DataFrame:
+    """Old and new rows meet in one aggregate, so choosing winners and merging share a shuffle."""
     old = stored.withColumns({"_new": F.lit(False), "id": F.lit(None).cast("bigint")})
     new = candidates(increment).withColumn("_new", F.lit(True)).select(*old.columns)
     order = {
@@ -64,29 +73,18 @@ def merge_latest(
 
 
 def rank_by_recency(
-    rows: DataFrame, large_account_rows: int = LARGE_ACCOUNT_ROWS, block_bits: int = BLOCK_BITS
+    rows: DataFrame, large_account_rows: int = HOT_KEY_ROWS, block_bits: int = BLOCK_BITS
 ) -> DataFrame:
     """Add ``recency_rank``: 1 for a customer's newest row, undated rows last, ties by highest id.
 
-    The largest accounts are ranked in blocks of one day and id range. Their list is capped so that
-    it can be broadcast; an account beyond the cap gets the same ranks from an ordinary window.
+    Large accounts are ranked in blocks of one day and id range, all others in one piece.
     """
-    account = F.xxhash64("customer_id").alias("_account")
-    large_accounts = (
-        rows.groupBy(account)
-        .count()
-        .where(F.col("count") > large_account_rows)
-        .orderBy(F.desc("count"), "_account")
-        .limit(MAX_LARGE_ACCOUNTS)
-        .select("_account", F.lit(True).alias("_large"))
-    )
     newest_day_first = F.coalesce(-F.unix_date("last_consulted_date"), F.lit(2**31))
-    ranked = number_in_blocks(
-        rows.select("*", account).join(F.broadcast(large_accounts), "_account", "left"),
+    return number_in_blocks(
+        rows,
         "recency_rank",
         blocks=[newest_day_first, *id_blocks(F.bitwise_not("id"), block_bits)],
         order=[F.desc_nulls_last("last_consulted_date"), F.desc("id")],
         within=["customer_id"],
-        only_split=F.col("_large").isNotNull(),
+        only_split=is_hot(rows, "customer_id", large_account_rows),
     )
-    return ranked.select(*rows.columns, "recency_rank")

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 from clinifeed.functions.lookups import literal_rows
 from clinifeed.schema import ddl
 
-BLOCK_BITS = 18
-SPAN_BITS = 41
-FEW_BLOCKS = 5_000
+BLOCK_BITS = 14
+SPAN_BITS = 39
+FEW_BLOCKS = 10_000
 
 
 def id_blocks(unique_id: Column | str, block_bits: int = BLOCK_BITS) -> list[Column]:
     """Coarse and fine ranges of a unique 64-bit id.
 
-    However the ids are spread, a fine range holds at most 2**18 rows, a coarse one at most 2**23
-    fine ones, and there are at most 2**23 coarse ones.
+    However the ids are spread, a fine range holds at most 2**14 rows, a coarse one at most 2**25
+    fine ones, and there are at most 2**25 coarse ones.
     """
     return [F.shiftright(unique_id, SPAN_BITS), F.shiftright(unique_id, block_bits)]
 

@@ -32,7 +32,7 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     with archive.restored(lines, inputs.feed_files(spark, data_dir)) as landing:
         for day, folder in archive.restored_days(spark, landing).items():
             warehouse = etl.run(spark, folder, warehouse.root, day, countries=countries)
-    return _with_outcomes(_archived(Staging(warehouse).rows(), lines), warehouse).select(
+    return _archived(_with_outcomes(Staging(warehouse).rows(), warehouse), lines).select(
         "line_id",
         "load_date",
         "customer_id",

@@ -1,15 +1,17 @@
 """The validation stage: from delivered files, or split records, to the staging history."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinifeed.countries import DEFAULT_COUNTRIES, Countries
 from clinifeed.operators import cleaning, screening
+from clinifeed.operators.joins import skew_safe_join
 from clinifeed.operators.numbering import number_by_id
 from clinifeed.operators.screening import DEFAULT_RULES, Rules
 from clinifeed.schema import BUSINESS_COLUMNS
@@ -17,13 +19,14 @@ from clinifeed.session import side_by_side
 from clinifeed.sources import landing
 from clinifeed.sources.cleaned_files import cleaned_folder, overwrite_cleaned, read_cleaned
 from clinifeed.sources.warehouse import Warehouse
-from clinifeed.sources.workspace import materialize, scratch_folder
+from clinifeed.sources.workspace import materialize, scratch_folder, with_known_size
 from clinifeed.tables.country_tables import CountryTables
 from clinifeed.tables.current_country import CurrentCountry
 from clinifeed.tables.staging import Staging
 
 DELIVERY_REPORT = "delivery_report"
 CLEANED_ROWS = "cleaned_rows"
+CLEANING_REPORT = "cleaning_report"
 FEED_COUNTRIES = "feed_countries"
 
 _REPORT_SCHEMA = (
@@ -77,7 +80,11 @@ def stage_lines(
         "source_file": F.col("file"),
         "source_row": F.col("line_number"),
     }
-    with warehouse.transaction(), _sound_rows(warehouse, lines, folder, batch, rules) as sound:
+
+    def store_report(verdicts: DataFrame) -> DataFrame:
+        return warehouse.append(DELIVERY_REPORT, verdicts.withColumn("batch", F.lit(batch)))
+
+    with warehouse.transaction(), _sound_rows(lines, folder, rules, store_report) as sound:
         rows = cleaning.fit_to_widths(sound).withColumns(lineage)
         CurrentCountry(warehouse).create()
         side_by_side(
@@ -90,20 +97,19 @@ def stage_lines(
 
 @dataclass(frozen=True)
 class Preprocessed:
-    """The typed rows, the folder of the cleaned files and the distinct country values."""
+    """The typed rows, their cleaned files, their distinct countries and each file's verdict."""
 
     rows: DataFrame
     cleaned_folder: str
     countries: DataFrame
+    report: DataFrame
 
 
 def preprocess(warehouse: Warehouse, landing_folder: str) -> Preprocessed:
     """Clean the deliveries without staging them, replacing the outputs of the previous call."""
     lines, rules = landing.read_lines(warehouse.spark, landing_folder), Rules(check_widths=False)
-    with (
-        warehouse.transaction(),
-        _sound_rows(warehouse, lines, landing_folder, "preprocess", rules) as sound,
-    ):
+    store_report = partial(warehouse.replace, CLEANING_REPORT)
+    with warehouse.transaction(), _sound_rows(lines, landing_folder, rules, store_report) as sound:
         side_by_side(
             warehouse.spark,
             lambda: warehouse.replace(CLEANED_ROWS, sound.drop("arrival")),
@@ -111,27 +117,29 @@ def preprocess(warehouse: Warehouse, landing_folder: str) -> Preprocessed:
             lambda: overwrite_cleaned(warehouse, sound),
         )
     rows, countries = warehouse.read(CLEANED_ROWS), warehouse.read(FEED_COUNTRIES)
-    return Preprocessed(rows, cleaned_folder(warehouse), countries)
+    return Preprocessed(rows, cleaned_folder(warehouse), countries, warehouse.read(CLEANING_REPORT))
 
 
 @contextmanager
 def _sound_rows(
-    warehouse: Warehouse, lines: DataFrame, folder: str, batch: str, rules: Rules
+    lines: DataFrame, folder: str, rules: Rules, store_report: Callable[[DataFrame], DataFrame]
 ) -> Iterator[DataFrame]:
     """The cleaned rows of all sound files, for the length of the block.
 
-    Every file gets a row in ``delivery_report``. A refused file gives no rows.
+    A fault in its last line refuses a whole file. So each line is parsed once into a scratch table,
+    the verdicts are taken from that and stored, and the rows of refused files are then left out.
     """
-    with scratch_folder(warehouse.spark) as scratch:
+    with scratch_folder(lines.sparkSession) as scratch:
         with landing.open_deliveries(lines, folder) as deliveries:
             checked = screening.check_rows(deliveries.records.select(*_ROW_COLUMNS, "shape"), rules)
             rows = materialize(checked, scratch)
-            verdicts = screening.verdicts(deliveries.headers, rows)
-            report = warehouse.append(DELIVERY_REPORT, verdicts.withColumn("batch", F.lit(batch)))
+            report = store_report(screening.verdicts(deliveries.headers, rows))
         refused = report.where(F.col("status") != screening.LOADED)
         if rules.fail_on_refusal and (first := refused.orderBy("file").first()):
             raise RefusedDelivery(f"{first.file} was refused: {first.status}")
-        yield rows.where("valid").join(refused, "file", "left_anti").select(*_ROW_COLUMNS)
+        valid = rows.where("valid").select(*_ROW_COLUMNS)
+        names = with_known_size(refused.select("file"), scratch)
+        yield skew_safe_join(valid, names, "file", "left_anti", spread_by="arrival")
 
 
 def stage_records(warehouse: Warehouse, records: DataFrame, batch: str) -> None:

@@ -18,7 +18,7 @@ from clinifeed.session import overridden, shuffle_partitions
 from clinifeed.sources.files import Location
 from clinifeed.sources.landing import PARTS_FOLDER
 from clinifeed.sources.text_folders import write_text_folders
-from clinifeed.sources.workspace import scratch_folder
+from clinifeed.sources.workspace import new_folder, scratch_folder, with_known_size
 
 # With a bare line feed, a line that itself ends in a carriage return would lose it on reading.
 _LINE_END = "\r\n"
@@ -31,7 +31,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def text_records(lines: DataFrame) -> DataFrame:
     """The data lines of files with a valid header, split into text columns."""
-    records = layout.text_records(_chunked(lines), _outline(lines))
+    chunks = with_known_size(_outline(lines), new_folder(lines.sparkSession, "outline"))
+    records = layout.text_records(_chunked(lines), chunks)
     return records.withColumnsRenamed({"file": "file_id", "position": "line_id"})
 
 

@@ -27,6 +27,9 @@ SMALL_FILES = {"spark.sql.files.openCostInBytes": "16k"}
 # A scan task then reads some 8,000 files at most, and one task can order those of this many.
 SCAN_TASKS_PER_NAME_RANGE = 100
 
+# About 50 MB of paths and counts. With more chunks, the lines are shuffled to meet theirs.
+MAX_BROADCAST_CHUNKS = 150_000
+
 _LINE_SCHEMA = "value string"
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
@@ -50,7 +53,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files as they arrive. A delivery must be moved into the folder whole."""
-    return _placed(spark.readStream.schema(_LINE_SCHEMA).options(**_READ_OPTIONS).text(str(folder)))
+    # A moved file keeps its time stamp, and by default Spark passes over one that is a week old.
+    reader = spark.readStream.schema(_LINE_SCHEMA).options(**_READ_OPTIONS, maxFileAge="36500d")
+    return _placed(reader.text(str(folder)))
 
 
 def _placed(text: DataFrame) -> DataFrame:
@@ -76,9 +81,11 @@ def open_deliveries(
         cached(lines.withColumn("position", F.monotonically_increasing_id())) as placed,
         cached(_outline_in_name_ranges(placed, file_name, tasks_per_range)) as chunks,
     ):
-        before_range = _lines_before_range(chunks)
+        ranges = chunks.groupBy("name_range").agg(F.sum("lines"), F.count("*")).collect()
+        before_range = _lines_before_range({number: size for number, size, _ in ranges})
+        few = sum(count for _, _, count in ranges) <= MAX_BROADCAST_CHUNKS
         in_chunk = F.expr("position - first_position + 1")
-        records = layout.text_records(placed, chunks).withColumns(
+        records = layout.text_records(placed, F.broadcast(chunks) if few else chunks).withColumns(
             {
                 "line_number": F.col("lines_before") + in_chunk,
                 "arrival": before_range + F.col("lines_before_in_range") + in_chunk,
@@ -109,8 +116,6 @@ def _outline_in_name_ranges(lines: DataFrame, file_name: Column, tasks_per_range
     return layout.outline(chunks, file_key=["name_range", "file"])
 
 
-def _lines_before_range(chunks: DataFrame) -> Column:
-    """Collects one total per range of names."""
-    totals = dict(chunks.groupBy("name_range").sum("lines").collect())
+def _lines_before_range(totals: dict[int, int]) -> Column:
     sizes = (totals.get(name_range, 0) for name_range in range(max(totals, default=0)))
     return F.get(F.lit(list(accumulate(sizes, initial=0))), F.col("name_range"))

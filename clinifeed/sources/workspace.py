@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinifeed.session import fits_broadcast
 from clinifeed.sources.files import Location
 
 # A row group is the least that one task reads. Feed rows compress so well that Parquet's default
@@ -37,6 +38,14 @@ def materialize(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def with_known_size(summary: DataFrame, folder: str) -> DataFrame:
+    """Materialize a summary of large data, which Spark would take to be large itself.
+
+    Joining it back then shuffles that data only if the summary really is too large to broadcast.
+    """
+    return summary if fits_broadcast(summary) else materialize(summary, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for one block. Partitions of a lost executor are computed again."""

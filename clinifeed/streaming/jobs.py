@@ -10,6 +10,7 @@ from clinifeed.countries import DEFAULT_COUNTRIES, Countries
 from clinifeed.functions.text import strip
 from clinifeed.operators import episodes
 from clinifeed.operators.cleaning import clean, trim_codes
+from clinifeed.operators.joins import skew_safe_join
 from clinifeed.operators.latest import CURRENT_VALUES, MergePolicy, latest_per_customer
 from clinifeed.operators.routing import routable
 from clinifeed.plans.load import place_customers, route_increment
@@ -131,9 +132,8 @@ def alert_on_new_country(
     elsewhere = F.col("seen_country") != F.col("stored_country")
 
     def handle(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
-        # Joined per batch, where adaptive execution splits the partition of a shared account.
-        alerts = batch.join(known, "customer_id").where(later & elsewhere)
-        warehouse.append(ALERTS, alerts.select(*ALERT_COLUMNS))
+        compared = skew_safe_join(batch, known, "customer_id", "inner", spread_by="record_id")
+        warehouse.append(ALERTS, compared.where(later & elsewhere).select(*ALERT_COLUMNS))
 
     return sink.start(ALERTS, seen, handle)
 

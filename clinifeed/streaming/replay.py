@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clinifeed.session import overridden, shuffle_partitions
 from clinifeed.sources.files import Location
 from clinifeed.sources.warehouse import Warehouse
 from clinifeed.sources.workspace import scratch_folder
 from clinifeed.streaming.sink import WarehouseSink
 
 BATCHES = 3
+BYTES_PER_PARTITION = 2**20
 
 
 def deliver_with_restart(
@@ -49,5 +51,8 @@ def replay(
             recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
         )
         sink = WarehouseSink(warehouse.root)
-        deliver_with_restart(spark, held.path, inbox, lambda: job(reader.parquet(inbox), sink))
+        # Spark never merges a stream's partitions, and each stores its state after every batch.
+        partitions = min(held.size() // BYTES_PER_PARTITION + 1, shuffle_partitions(spark))
+        with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
+            deliver_with_restart(spark, held.path, inbox, lambda: job(reader.parquet(inbox), sink))
     return warehouse.reopened()

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clinifeed.catalog import named_jobs
+from clinifeed.catalog import expected_sql, named_jobs
 from clinifeed.operators.groups import in_shared_groups
-from clinifeed.operators.latest import rank_by_recency
+from clinifeed.operators.joins import skew_safe_join
+from clinifeed.operators.latest import MergePolicy, merge_latest, rank_by_recency
 from clinifeed.operators.numbering import number_by_id
 from clinifeed.session import overridden
-from tests.support import bag, frame, physical_plan, staged, staged_frame
+from clinifeed.sources import inputs
+from tests.support import assert_matches_sql, bag, frame, physical_plan, staged, staged_frame
 
 # Without these, Spark would merge the small partitions of a test and hide how rows are spread.
 AS_ON_A_CLUSTER = {
@@ -71,6 +73,47 @@ def test_a_huge_group_gets_its_totals_in_many_tasks(spark):
         assert largest_task_share(shared, "group_size") < 0.15
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_hot_keys_are_looked_up_in_many_tasks_and_as_by_a_plain_join(spark, how):
+    key = "CASE WHEN id % 10 = 0 THEN id WHEN id % 10 > 1 THEN id % 2 END AS key"
+    rows = spark.range(30_000).selectExpr("id", key)
+    table = spark.range(0, 30_000, 20).selectExpr("id AS key", "-id AS found")
+    with overridden(spark, AS_ON_A_CLUSTER):
+        joined = skew_safe_join(rows, table, "key", how, spread_by="id")
+        assert bag(joined.collect()) == bag(rows.join(table, "key", how).collect())
+        assert largest_task_share(joined, joined.columns[-1]) < 0.15
+
+
+@pytest.mark.parametrize("policy", MergePolicy)
+def test_a_small_increment_is_merged_without_shuffling_the_stored_table(spark, large_data, policy):
+    stored = inputs.stored_current_country(spark, large_data)
+    late, recent = (row.customer_id for row in stored.dropna().take(2))
+    days = {late: date.min, recent: date.max, "new": date.min}
+    rows = [staged(1, customer_id=name, last_consulted_date=day) for name, day in days.items()]
+    expected = merge_latest(stored, staged_frame(spark, rows), policy)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        merged = merge_latest(stored, staged_frame(spark, rows), policy)
+        assert "BroadcastHashJoin LeftAnti" in physical_plan(merged)
+        assert bag(merged.collect()) == bag(expected.collect())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "run_etl",
+        "load_increment",
+        "screen_deliveries",
+        "similar_customers",
+        "link_customer_ids",
+        "stream_country_alerts",
+    ],
+)
+def test_results_stay_the_same_when_nothing_can_be_broadcast(spark, awkward_data, name):
+    job = named_jobs()[name]
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_matches_sql(job(spark, awkward_data), expected_sql(job), awkward_data)
+
+
 @pytest.mark.parametrize(
     ("name", "pushed", "not_read"),
     [

@@ -1,5 +1,6 @@
 """Streams keep their tables current after every batch, and exactly once across restarts."""
 
+import os
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -85,7 +86,10 @@ def test_a_watched_folder_takes_only_new_files_and_passes_over_bad_ones(spark, w
     deliver(landing, "bad.txt", line(), header="no header")
     watch(deliver(landing, "load_date=2023-06-11/a.txt", line(), line(country="")))
     late = line(country="IND", last_consulted_date="20230101")
-    stored = watch(deliver(landing, "load_date=2023-01-04/b.txt", late))
+    deliver(landing, "load_date=2023-01-04/b.txt", late)
+    long_ago = (86_400, 86_400)
+    os.utime(landing / "load_date=2023-01-04/b.txt", long_ago)
+    stored = watch(landing)
     assert values(file_outcomes(stored), "file", "status", "staged_rows", "routed_rows") == [
         ("bad.txt", "bad_header", 0, 0),
         ("load_date=2023-01-04/b.txt", "loaded", 1, 1),

@@ -150,6 +150,7 @@ def test_preprocessing_replaces_the_cleaned_files_and_lists_the_countries(wareho
         "Short|2|2020-01-01|||||||",
     }
     assert values(cleaned.countries, "country") == [None, "AU"]
+    assert values(cleaned.report, "file", "status", "valid_rows") == [("feed.txt", "loaded", 2)]
 
 
 def test_a_damaged_cleaned_file_fails_the_whole_bulk_load(warehouse, folder):
