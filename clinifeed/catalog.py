@@ -7,12 +7,14 @@ SQL, in DuckDB's dialect, lies in that package's ``sql`` folder and serves as it
 import inspect
 import re
 from collections.abc import Callable
+from datetime import date
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+PARSERS = {date: date.fromisoformat, int: int, float: float}
 PACKAGES = (
     "plans",
     "tables",
@@ -29,6 +31,7 @@ PACKAGES = (
 
 
 def named_jobs() -> dict[str, Job]:
+    """All named jobs, package by package."""
     modules = [import_module(f"clinifeed.{package}.queries") for package in PACKAGES]
     return {
         name: member
@@ -39,6 +42,12 @@ def named_jobs() -> dict[str, Job]:
     }
 
 
+def job_parameters(job: Job) -> dict[str, date | int | float]:
+    """The parameters of a job that can be given as text, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if type(each.default) in PARSERS}
+
+
 def expected_sql(job: Job) -> str | None:
     """The SQL for a job's result, or None where SQL cannot state it."""
     file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"

@@ -1,6 +1,5 @@
 """The command line. Each command is one function; a failure ends with a non-zero exit status."""
 
-import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -8,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinifeed.catalog import named_jobs
+from clinifeed.catalog import PARSERS, job_parameters, named_jobs
 from clinifeed.countries import DEFAULT_COUNTRIES, Countries
 from clinifeed.operators.latest import MergePolicy
 from clinifeed.operators.screening import Rules
@@ -20,6 +19,7 @@ from clinifeed.sources.warehouse import Warehouse
 from clinifeed.streaming.jobs import watch_landing
 from clinifeed.streaming.sink import WarehouseSink
 from clinifeed.tables.country_tables import CountryTables
+from clinifeed.tables.staging import Staging
 from clinifeed.tables.views import register_views
 
 ARGUMENTS = {
@@ -27,7 +27,8 @@ ARGUMENTS = {
     "warehouse": {"help": "the folder that holds the tables"},
     "query": {"help": "Spark SQL"},
     "name": {"help": "a name that 'clinifeed jobs' lists"},
-    "data": {"help": "the folder of Parquet input tables"},
+    "data": {"help": "a folder of Parquet input tables, or a warehouse"},
+    "parameters": {"nargs": "*", "help": "such as as_of=2025-01-01; 'clinifeed jobs' lists them"},
     "--run-date": {"type": date.fromisoformat, "help": "yyyy-mm-dd; by default today"},
     "--batch": {"help": "a name under which this delivery is stored once; by default the run date"},
     "--countries": {"help": "a Parquet table of code, country_name and allow_listed"},
@@ -78,6 +79,17 @@ def watch_command(given: Namespace) -> None:
     watch_landing(build_session(), given.landing, sink, _countries(given)).awaitTermination()
 
 
+def refresh_command(given: Namespace) -> None:
+    """Measure age and days since consultation anew in all country tables."""
+    CountryTables(_warehouse(given)).refresh(given.run_date)
+
+
+def backfill_command(given: Namespace) -> None:
+    """Fill the tables of newly configured countries from the processed history."""
+    warehouse = _warehouse(given)
+    CountryTables(warehouse).backfill(Staging(warehouse).rows(), _countries(given), given.run_date)
+
+
 def compact_command(given: Namespace) -> None:
     """Merge the country tables' small files, and list the folders that are no longer needed."""
     warehouse = _warehouse(given)
@@ -92,16 +104,22 @@ def sql_command(given: Namespace) -> None:
 
 
 def job_command(given: Namespace) -> None:
-    """Run one of the named jobs on a data folder."""
+    """Run one of the named jobs."""
     if not (job := named_jobs().get(given.name)):
         raise SystemExit(f"there is no job named {given.name}; 'clinifeed jobs' lists them")
-    _deliver(job(build_session(), given.data), given)
+    accepted, chosen = job_parameters(job), {}
+    for name, _, text in (setting.partition("=") for setting in given.parameters):
+        if name not in accepted:
+            raise SystemExit(f"{given.name} has no parameter {name}")
+        chosen[name] = PARSERS[type(accepted[name])](text)
+    _deliver(job(build_session(), given.data, **chosen), given)
 
 
 def jobs_command(_: Namespace) -> None:
-    """List the named jobs."""
+    """List the named jobs with their parameters."""
     for name, job in named_jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        defaults = (f"[{parameter}={value}]" for parameter, value in job_parameters(job).items())
+        print(f"{name:31}", job.__doc__.splitlines()[0], *defaults)
 
 
 COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
@@ -109,9 +127,11 @@ COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
     "validate": (validate_command, ("landing", "warehouse", *_DELIVERY)),
     "load": (load_command, ("warehouse", "--run-date", "--countries", "--policy")),
     "watch": (watch_command, ("landing", "warehouse", "--countries", "--interval")),
+    "refresh": (refresh_command, ("warehouse", "--run-date")),
+    "backfill": (backfill_command, ("warehouse", "--run-date", "--countries")),
     "compact": (compact_command, ("warehouse",)),
     "sql": (sql_command, ("warehouse", "query", "--output")),
-    "job": (job_command, ("name", "data", "--output")),
+    "job": (job_command, ("name", "data", "parameters", "--output")),
     "jobs": (jobs_command, ()),
 }
 

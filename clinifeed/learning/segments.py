@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clinifeed.functions.dates import age_in_years, days_since
 from clinifeed.session import side_by_side
 from clinifeed.sources.warehouse import Warehouse
-from clinifeed.sources.workspace import cached
+from clinifeed.sources.workspace import materialize, scratch_folder
 
 STARTS = 4
 
@@ -51,8 +51,9 @@ def train(warehouse: Warehouse, customers: DataFrame, segments: int = 5, seed: i
     centres = [[0.0] * len(means)]
     if max(spreads) > _CONSTANT:
         features = array_to_vector(F.array(*_point(means, spreads))).alias("features")
-        with cached(customers.groupBy(*_TRAITS).count().select(features, "count")) as points:
-            centres = _centres(points, segments, seed)
+        with scratch_folder(warehouse.spark) as scratch:
+            alike = materialize(customers.groupBy(*_TRAITS).count(), scratch)
+            centres = _centres(alike.select(features, "count"), segments, seed)
     warehouse.record(_MODEL, {"means": means, "spreads": spreads, "centres": sorted(centres)})
 
 

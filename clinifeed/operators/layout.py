@@ -1,70 +1,47 @@
 """Reading the lines of many files at once, each by its own header.
 
-The lines come as ``part, chunk, position, line_text``. A file is one or more parts, a chunk is a
-stretch of a part that fits one task, and ``position`` orders a chunk's lines. What a line must
-know about its file is worked out per chunk and joined on the chunk, so one huge file spreads over
-the cluster like many small ones.
+Lines come as ``position, line_text``. A file's header is its first line that is not empty.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinifeed.functions import fields
 from clinifeed.schema import TEXT_SCHEMA
 
-CHUNK_KEY = ["part", "chunk"]
+HEADER_VERDICT = ("header_status", "first_mismatch", "found_name")
+HEADER_LAYOUT = ("header_position", "header_fields", "blanks", "type_index")
 
-# Shorter part names go first, so that part 10 follows part 9.
-CHUNK_ORDER = ["part_name_length", "part", "chunk"]
 
+def text_lines() -> Column:
+    """Aggregate: how many lines are not empty."""
+    return F.expr("count_if(line_text != '')")
 
-def summarize_chunks(lines: DataFrame) -> DataFrame:
-    """One row per chunk: how many lines it has, where they start and its first line with text."""
-    return lines.groupBy(*CHUNK_KEY).agg(
-        F.expr("length(string(part)) AS part_name_length"),
-        F.expr("count(*) AS lines"),
-        F.expr("count_if(line_text != '') AS text_lines"),
-        F.expr("min(position) AS first_position"),
-        F.expr("min(struct(position, line_text)) FILTER (WHERE line_text != '') AS opening"),
-    )
 
+def opening() -> Column:
+    """Aggregate: the ``position`` and ``line_text`` of the first line that is not empty."""
+    return F.expr("min(struct(position, line_text)) FILTER (WHERE line_text != '')")
 
-def outline(chunks: DataFrame, file_key: Sequence[str] = ("file",)) -> DataFrame:
-    """Give each summarized chunk its place in its ``file`` and the verdict on that file's header.
+
+def judge_headers(files: DataFrame) -> DataFrame:
+    """Replace the text of each ``header`` by its ``HEADER_VERDICT`` and the layout of its fields.
 
     ``header_status`` is ``empty``, ``valid`` or ``invalid``; for the last, ``first_mismatch`` and
-    ``found_name`` point to the fault. ``header_position`` is set only in the header's own chunk.
+    ``found_name`` point to the fault.
     """
-    in_file = Window.partitionBy(*file_key).orderBy(*CHUNK_ORDER)
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opens_file = F.sum("text_lines").over(in_file) == F.col("text_lines")
-    first_line = F.first("opening.line_text", ignorenulls=True).over(whole_file)
-    placed = chunks.withColumns(
-        {
-            "lines_before": F.sum("lines").over(in_file) - F.col("lines"),
-            "data_lines": F.greatest(F.sum("text_lines").over(whole_file) - 1, F.lit(0)),
-            "header": F.regexp_replace(first_line, f"^{fields.BYTE_ORDER_MARK}", ""),
-            "header_position": F.when(opens_file, F.col("opening.position")),
-        }
-    )
-    return _judge_header(placed).drop("opening", "text_lines", "header", "names")
-
-
-def _judge_header(chunks: DataFrame) -> DataFrame:
     envelope = {
         "header_fields": F.size("names"),
         "blanks": fields.leading_blanks("names"),
         "type_index": fields.record_type_index("names"),
     }
     return (
-        chunks.withColumn("names", fields.split_fields("header"))
+        files.withColumn("header", F.regexp_replace("header", f"^{fields.BYTE_ORDER_MARK}", ""))
+        .withColumn("names", fields.split_fields("header"))
         .withColumns(envelope)
         .withColumn("names", fields.without_envelope("names", "blanks", "type_index"))
         .withColumn("first_mismatch", fields.first_mismatch("names"))
         .selectExpr(
-            "*",
+            "* EXCEPT (header, names)",
             "get(names, first_mismatch - 1) AS found_name",
             """CASE WHEN names IS NULL THEN 'empty' WHEN first_mismatch IS NULL THEN 'valid'
                ELSE 'invalid' END AS header_status""",
@@ -72,26 +49,18 @@ def _judge_header(chunks: DataFrame) -> DataFrame:
     )
 
 
-def file_headers(chunks: DataFrame) -> DataFrame:
-    """One row per file of an outline: its header verdict and its number of data lines."""
-    verdict = ("header_status", "first_mismatch", "found_name")
-    return chunks.where("lines_before = 0").select("file", *verdict, "data_lines")
-
-
-def text_records(lines: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The data lines of files with a valid header, under the declared all-text schema.
+def text_records(lines: DataFrame) -> DataFrame:
+    """Split lines that carry a valid header's ``HEADER_LAYOUT`` into the declared text columns.
 
-    Each keeps the columns of its line and chunk, and gains ``record_type``, ``field_count`` and a
-    ``shape`` of ``short``, ``complete`` or ``long``. Fields that a line lacks are null.
+    Each data line also gains ``record_type``, ``field_count`` and a ``shape`` of ``short``,
+    ``complete`` or ``long``. Fields that a line lacks are null.
     """
     values = (
         fields.business_field("fields", "blanks", "type_index", number)
         for number in range(len(TEXT_SCHEMA))
     )
     return (
-        lines.where("line_text != ''")
-        .join(chunks.where("header_status = 'valid'"), CHUNK_KEY)
-        .where("position IS DISTINCT FROM header_position")
+        lines.where("line_text != '' AND position IS DISTINCT FROM header_position")
         .withColumn("fields", fields.split_fields("line_text"))
         .withColumn("record", F.struct(*values).cast(TEXT_SCHEMA))
         .selectExpr(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clinifeed.functions.lookups import literal_rows
 from clinifeed.schema import ddl
+from clinifeed.sources.workspace import new_folder, with_known_size
 
 BLOCK_BITS = 14
 SPAN_BITS = 39
@@ -47,7 +48,7 @@ def number_in_blocks(
     order: Sequence[Column | str],
     within: Sequence[str] = (),
     only_split: Column | None = None,
-    few_blocks: int = 0,
+    few_blocks: int = FEW_BLOCKS,
 ) -> DataFrame:
     """Add column ``name``, counting each group's rows from 1 by ``blocks`` and then ``order``.
 
@@ -61,7 +62,8 @@ def number_in_blocks(
     blocked = rows.withColumns(
         {level: F.coalesce(F.when(split, block), F.lit(0)) for level, block in zip(levels, blocks)}
     )
-    sizes = blocked.where(split).groupBy(*keys).count()
+    folder = new_folder(rows.sparkSession, "block-sizes")
+    sizes = with_known_size(blocked.where(split).groupBy(*keys).count(), folder)
     offsets = _offsets_if_few(sizes, within, few_blocks) or _offsets(sizes, within, levels)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (
@@ -72,7 +74,7 @@ def number_in_blocks(
 
 
 def _offsets_if_few(sizes: DataFrame, within: Sequence[str], limit: int) -> DataFrame | None:
-    if not limit or len(blocks := sizes.take(limit + 1)) > limit:
+    if len(blocks := sizes.take(limit + 1)) > limit:
         return None
     offsets, so_far = [], Counter()
     for block in sorted(blocks):

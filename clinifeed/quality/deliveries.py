@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from clinifeed.operators import screening
 from clinifeed.operators.groups import in_shared_groups
+from clinifeed.operators.joins import skew_safe_join
 from clinifeed.operators.numbering import number_by_id
 from clinifeed.schema import BUSINESS_COLUMNS
 from clinifeed.sources import archive
+from clinifeed.sources.workspace import materialize, new_folder
 
 FINGERPRINT_LANES = 3
 
@@ -73,7 +75,8 @@ def fingerprints(lines: DataFrame) -> DataFrame:
 
 def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The files whose exact content came before, each with the first file that had it."""
-    named = fingerprints(lines).join(files.select("file_id", "file_name"), "file_id", "left")
+    names = files.select("file_id", "file_name")
+    named = fingerprints(_lines_of_lookalikes(lines)).join(names, "file_id", "left")
     deliveries = named.withColumn("delivery", F.struct("file_id", "file_name"))
     copies = in_shared_groups(deliveries, ["line_count", "fingerprint"], "delivery")
     original = F.col("least_member")
@@ -83,3 +86,13 @@ def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         "line_count",
         F.coalesce(F.col("file_name") == original.file_name, F.lit(False)).alias("same_name"),
     )
+
+
+def _lines_of_lookalikes(lines: DataFrame) -> DataFrame:
+    """Copies agree in a checksum that ignores order, so only such files need to be numbered."""
+    checksums = lines.groupBy("file_id").agg(
+        F.count("*").alias("lines"), F.sum(F.hash("line_text")).alias("checksum")
+    )
+    alike = in_shared_groups(checksums, ["lines", "checksum"], "file_id").select("file_id")
+    stored = materialize(alike, new_folder(lines.sparkSession, "lookalike-files"))
+    return skew_safe_join(lines, stored, "file_id", "inner", spread_by="line_id")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from clinifeed.functions.fields import BYTE_ORDER_MARK
 from clinifeed.operators import layout
-from clinifeed.operators.numbering import BLOCK_BITS, FEW_BLOCKS, id_blocks, number_in_blocks
-from clinifeed.session import overridden, shuffle_partitions
+from clinifeed.operators.joins import skew_safe_join
+from clinifeed.operators.numbering import id_blocks, number_in_blocks
+from clinifeed.session import overridden
 from clinifeed.sources.files import Location
 from clinifeed.sources.landing import PARTS_FOLDER
 from clinifeed.sources.text_folders import write_text_folders
@@ -25,15 +26,26 @@ _LINE_END = "\r\n"
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per ``file_id``: the verdict on its header and its number of data lines."""
-    return layout.file_headers(_outline(lines)).withColumnRenamed("file", "file_id")
+    """Per ``file_id``: the verdict on its header, its layout and its number of data lines."""
+    files = (
+        lines.withColumnRenamed("line_id", "position")
+        .groupBy("file_id")
+        .agg(
+            layout.opening()["line_text"].alias("header"),
+            layout.opening()["position"].alias("header_position"),
+            F.greatest(layout.text_lines() - 1, F.lit(0)).alias("data_lines"),
+        )
+    )
+    return layout.judge_headers(files)
 
 
 def text_records(lines: DataFrame) -> DataFrame:
     """The data lines of files with a valid header, split into text columns."""
-    chunks = with_known_size(_outline(lines), new_folder(lines.sparkSession, "outline"))
-    records = layout.text_records(_chunked(lines), chunks)
-    return records.withColumnsRenamed({"file": "file_id", "position": "line_id"})
+    valid = file_headers(lines).where("header_status = 'valid'")
+    folder = new_folder(lines.sparkSession, "headers")
+    layouts = with_known_size(valid.select("file_id", *layout.HEADER_LAYOUT), folder)
+    readable = skew_safe_join(lines, layouts, "file_id", "inner", spread_by="line_id")
+    return layout.text_records(readable.withColumn("position", F.col("line_id")))
 
 
 def sender() -> Column:
@@ -41,21 +53,6 @@ def sender() -> Column:
     return F.regexp_extract("file_name", "(?s)^(.*)/", 1).alias("sender")
 
 
-def _outline(lines: DataFrame) -> DataFrame:
-    chunks = layout.summarize_chunks(_chunked(lines))
-    return layout.outline(chunks.withColumn("file", F.col("part")))
-
-
-def _chunked(lines: DataFrame) -> DataFrame:
-    """Archived lines in the form that ``operators.layout`` reads; a file is a single part."""
-    return lines.select(
-        F.col("file_id").alias("part"),
-        F.shiftright("line_id", BLOCK_BITS).alias("chunk"),
-        F.col("line_id").alias("position"),
-        "line_text",
-    )
-
-
 @contextmanager
 def restored(lines: DataFrame, files: DataFrame | None = None) -> Iterator[str]:
     """A landing folder with the archived deliveries, for the length of one block."""
@@ -75,7 +72,8 @@ def restore(lines: DataFrame, folder: str, files: DataFrame | None = None) -> No
     """
     folders = [PARTS_FOLDER]
     if files is not None:
-        lines = lines.join(files.select("file_id", "load_date"), "file_id")
+        days = files.select("file_id", "load_date")
+        lines = skew_safe_join(lines, days, "file_id", "inner", spread_by="line_id")
         folders.insert(0, "load_date")
     text = F.col("line_text")
     broken = F.raise_error(F.format_string("archived line %d holds a line feed", "line_id"))
@@ -85,7 +83,7 @@ def restore(lines: DataFrame, folder: str, files: DataFrame | None = None) -> No
         .otherwise(text)
     )
     in_order = (
-        lines.repartitionByRange(shuffle_partitions(lines.sparkSession), "file_id", "line_id")
+        lines.repartitionByRange("file_id", "line_id")
         .withColumn(PARTS_FOLDER, _restored_name(F.col("file_id")))
         .sortWithinPartitions(*folders, "line_id")
         .select(*folders, written.alias("value"))
@@ -122,9 +120,7 @@ def with_archive_ids(rows: DataFrame, lines: DataFrame) -> DataFrame:
     spacers = F.when(_needs_spacer(), F.lit([True, False])).otherwise(F.lit([False]))
     written = lines.select("file_id", "line_id", F.explode(spacers).alias("spacer"))
     order = ["line_id", F.desc("spacer")]
-    numbered = number_in_blocks(
-        written, "line_number", id_blocks("line_id"), order, ["file_id"], few_blocks=FEW_BLOCKS
-    )
+    numbered = number_in_blocks(written, "line_number", id_blocks("line_id"), order, ["file_id"])
     index = numbered.where(~F.col("spacer")).drop("spacer")
     traced = rows.withColumn("file_id", archived_file_id(F.col("file")))
     return traced.join(index, ["file_id", "line_number"])

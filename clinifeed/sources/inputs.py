@@ -1,12 +1,19 @@
-"""The Parquet tables that the named jobs read from a data folder, with their declared schemas."""
+"""The Parquet tables that the named jobs read from a data folder, with their declared schemas.
+
+A warehouse can stand in for the folder where a job only reads the history or current countries.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinifeed.countries import Countries
+from clinifeed.countries import DEFAULT_COUNTRIES, Countries
 from clinifeed.operators.routing import routable
 from clinifeed.schema import TEXT_SCHEMA, TYPED_SCHEMA, ddl
+from clinifeed.sources.files import Location
+from clinifeed.sources.warehouse import Warehouse
+from clinifeed.tables.current_country import CurrentCountry
+from clinifeed.tables.staging import Staging
 
 # The day as of which the named jobs measure ages and recency, unless they are given another.
 AS_OF = date(2024, 1, 1)
@@ -48,16 +55,23 @@ def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging history. ``id`` is unique and ascends with arrival."""
+    if Warehouse.exists(spark, data_dir):
+        return Staging(Warehouse(spark, data_dir)).rows().drop("batch", "source_file", "source_row")
     return _read(spark, data_dir, "staging_rows")
 
 
 def stored_current_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-country table as earlier runs left it, one row per customer."""
+    if Warehouse.exists(spark, data_dir):
+        return CurrentCountry(Warehouse(spark, data_dir)).rows().drop("written_on")
     return _read(spark, data_dir, "stored_current_country")
 
 
 def countries(spark: SparkSession, data_dir: str) -> Countries:
-    """The configured countries."""
+    """The configured countries. A warehouse without a country map in it has the default ones."""
+    configured = Location(spark, path(data_dir, "country_map")).exists()
+    if not configured and Warehouse.exists(spark, data_dir):
+        return DEFAULT_COUNTRIES
     return Countries.from_table(_read(spark, data_dir, "country_map"))
 
 

@@ -1,9 +1,12 @@
 """Delivered pipe-delimited files in a landing folder.
 
 Every file below the folder is one delivery, named by its relative path. A very large delivery may
-instead come as a folder ``delivery=<name>`` whose files, in name order, continue one another.
-Names that start with a dot or an underscore are uploads in progress and are left alone, as are
-files of no bytes. The path of a single file can stand in for the folder.
+instead come as a folder ``delivery=<name>`` whose files, its parts, continue one another in name
+order. Names that start with a dot or an underscore are uploads in progress and are left alone, as
+are files of no bytes. The path of a single file can stand in for the folder.
+
+Spark reads a part in chunks. What a line must know about its delivery is worked out per chunk and
+joined on the chunk, so one huge delivery spreads over the cluster like many small ones.
 """
 
 from collections.abc import Iterator
@@ -32,6 +35,7 @@ MAX_BROADCAST_CHUNKS = 150_000
 
 _LINE_SCHEMA = "value string"
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+_CHUNK = ["part", "chunk"]
 
 
 @dataclass(frozen=True)
@@ -48,17 +52,17 @@ class Deliveries:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files that are in a landing folder now."""
-    return _placed(spark.read.schema(_LINE_SCHEMA).options(**_READ_OPTIONS).text(str(folder)))
+    return _chunked(spark.read.schema(_LINE_SCHEMA).options(**_READ_OPTIONS).text(str(folder)))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files as they arrive. A delivery must be moved into the folder whole."""
     # A moved file keeps its time stamp, and by default Spark passes over one that is a week old.
     reader = spark.readStream.schema(_LINE_SCHEMA).options(**_READ_OPTIONS, maxFileAge="36500d")
-    return _placed(reader.text(str(folder)))
+    return _chunked(reader.text(str(folder)))
 
 
-def _placed(text: DataFrame) -> DataFrame:
+def _chunked(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS part",
         "_metadata.file_block_start AS chunk",
@@ -67,9 +71,7 @@ def _placed(text: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def open_deliveries(
-    lines: DataFrame, folder: str, tasks_per_range: int = SCAN_TASKS_PER_NAME_RANGE
-) -> Iterator[Deliveries]:
+def open_deliveries(lines: DataFrame, folder: str) -> Iterator[Deliveries]:
     """Split lines that were read from ``folder`` by the header of their own file.
 
     Line numbers rest on the positions of one cached scan, so store the result inside the block.
@@ -79,19 +81,13 @@ def open_deliveries(
     with (
         overridden(lines.sparkSession, SMALL_FILES),
         cached(lines.withColumn("position", F.monotonically_increasing_id())) as placed,
-        cached(_outline_in_name_ranges(placed, file_name, tasks_per_range)) as chunks,
+        cached(_outline(placed, file_name)) as chunks,
     ):
-        ranges = chunks.groupBy("name_range").agg(F.sum("lines"), F.count("*")).collect()
-        before_range = _lines_before_range({number: size for number, size, _ in ranges})
-        few = sum(count for _, _, count in ranges) <= MAX_BROADCAST_CHUNKS
-        in_chunk = F.expr("position - first_position + 1")
-        records = layout.text_records(placed, F.broadcast(chunks) if few else chunks).withColumns(
-            {
-                "line_number": F.col("lines_before") + in_chunk,
-                "arrival": before_range + F.col("lines_before_in_range") + in_chunk,
-            }
+        headers = chunks.where("lines_before = 0")
+        records = layout.text_records(placed.join(_chunk_layouts(chunks), _CHUNK)).selectExpr(
+            "*", "position + line_shift AS line_number", "position + arrival_shift AS arrival"
         )
-        yield Deliveries(layout.file_headers(chunks), records)
+        yield Deliveries(headers.select("file", *layout.HEADER_VERDICT, "data_lines"), records)
 
 
 def _delivery_name(folder: Location) -> Column:
@@ -102,20 +98,49 @@ def _delivery_name(folder: Location) -> Column:
     return F.regexp_replace(decoded, f"((?:^|/){PARTS_FOLDER}=[^/]+)/[^/]+$", "$1")
 
 
-def _outline_in_name_ranges(lines: DataFrame, file_name: Column, tasks_per_range: int) -> DataFrame:
-    """The outline, with lines counted through each of several ranges of file names."""
-    ranges = lines.rdd.getNumPartitions() // tasks_per_range + 1
-    in_range = Window.partitionBy("name_range").orderBy("file", *layout.CHUNK_ORDER)
-    chunks = (
-        layout.summarize_chunks(lines)
-        .withColumn("file", file_name)
-        .repartitionByRange(ranges, "file")
-        .withColumn("name_range", F.spark_partition_id())
-        .withColumn("lines_before_in_range", F.sum("lines").over(in_range) - F.col("lines"))
+def _outline(lines: DataFrame, file_name: Column) -> DataFrame:
+    """Per chunk: its file's header, and the lines before it in that file and its range of names."""
+    chunks = lines.groupBy(*_CHUNK).agg(
+        file_name.alias("file"),
+        F.count("*").alias("lines"),
+        F.min("position").alias("first_position"),
+        layout.text_lines().alias("text_lines"),
+        layout.opening().alias("opening"),
+        F.length("part").alias("name_length"),
     )
-    return layout.outline(chunks, file_key=["name_range", "file"])
-
-
-def _lines_before_range(totals: dict[int, int]) -> Column:
-    sizes = (totals.get(name_range, 0) for name_range in range(max(totals, default=0)))
-    return F.get(F.lit(list(accumulate(sizes, initial=0))), F.col("name_range"))
+    ranges = lines.rdd.getNumPartitions() // SCAN_TASKS_PER_NAME_RANGE + 1
+    by_name = chunks.repartitionByRange(ranges, "file")
+    # Shorter names go first, so that part 10 follows part 9.
+    order = ("name_length", *_CHUNK)
+    in_range = Window.partitionBy("name_range").orderBy("file", *order)
+    in_file = Window.partitionBy("name_range", "file").orderBy(*order)
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opens_file = F.sum("text_lines").over(in_file) == F.col("text_lines")
+    placed = by_name.withColumn("name_range", F.spark_partition_id()).withColumns(
+        {
+            "lines_before": F.sum("lines").over(in_file) - F.col("lines"),
+            "lines_before_in_range": F.sum("lines").over(in_range) - F.col("lines"),
+            "data_lines": F.greatest(F.sum("text_lines").over(whole_file) - 1, F.lit(0)),
+            "header": F.first("opening.line_text", ignorenulls=True).over(whole_file),
+            "header_position": F.when(opens_file, F.col("opening.position")),
+        }
+    )
+    return layout.judge_headers(placed.drop("opening"))
+
+
+def _chunk_layouts(chunks: DataFrame) -> DataFrame:
+    """What the lines of each readable chunk need. One total per range of names is collected."""
+    ranges = chunks.groupBy("name_range").agg(F.sum("lines"), F.count("*")).collect()
+    lines_in = {name_range: lines for name_range, lines, _ in ranges}
+    sizes = (lines_in.get(name_range, 0) for name_range in range(max(lines_in, default=0)))
+    before_range = F.get(F.lit(list(accumulate(sizes, initial=0))), F.col("name_range"))
+    shift = 1 - F.col("first_position")
+    layouts = chunks.where("header_status = 'valid'").select(
+        *_CHUNK,
+        "file",
+        *layout.HEADER_LAYOUT,
+        (shift + F.col("lines_before")).alias("line_shift"),
+        (shift + F.col("lines_before_in_range") + before_range).alias("arrival_shift"),
+    )
+    few = sum(count for _, _, count in ranges) <= MAX_BROADCAST_CHUNKS
+    return F.broadcast(layouts) if few else layouts

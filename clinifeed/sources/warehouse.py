@@ -44,6 +44,11 @@ class Warehouse:
         """An empty warehouse in the session's shared working space."""
         return cls(spark, new_folder(spark, "warehouse"))
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether anything has been published below ``root``."""
+        return Location(spark, f"{root}/commits").exists()
+
     def reopened(self) -> "Warehouse":
         """What another job would see now: only what has been published."""
         return Warehouse(self.spark, self.root)

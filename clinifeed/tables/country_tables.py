@@ -22,7 +22,7 @@ SCHEMA = (
 _NAMES = "country_tables.names"
 _DAYS = "country_tables.days"
 _LAST_IDS = "country_tables.last_ids"
-_SERVED_CODES = "country_tables.served_codes"
+_COMPLETE_CODES = "country_tables.complete_codes"
 
 
 class CountryTables:
@@ -38,14 +38,9 @@ class CountryTables:
     def names(self) -> list[str]:
         return self._warehouse.progress(_NAMES, [])
 
-    def served_codes(self) -> list[str]:
-        """The country codes that loads have routed so far."""
-        return self._warehouse.progress(_SERVED_CODES, [])
-
     def rows(self) -> DataFrame:
         """The rows of all country tables. For one alone, use ``Warehouse.read``."""
-        folders = [folder for table in self.names() for folder in self._warehouse.folders(table)]
-        return self._warehouse.read_folders(folders, SCHEMA)
+        return self._read(self.names())
 
     def use_own_sequences(self) -> None:
         """Number each table's rows from 1 without gaps, at the price of one shuffle per load.
@@ -75,15 +70,10 @@ class CountryTables:
 
     def append(self, staged: DataFrame, countries: Countries, as_of: date | Column) -> None:
         """Route staging rows to their countries' tables, each created with its first row."""
-        not_refreshed = dict.fromkeys(("old_age", "old_days"), F.lit(None).cast("int"))
-        rows = route(staged, countries, as_of).withColumns(not_refreshed)
-        last_ids = self._warehouse.progress(_LAST_IDS)
+        complete = self._warehouse.progress(_COMPLETE_CODES, countries.codes)
         with self._warehouse.transaction():
-            if last_ids is None:
-                self._store(rows.withColumn("id", F.col("staging_id")))
-            else:
-                self._store_numbered(rows, last_ids)
-            self._warehouse.record(_SERVED_CODES, sorted({*self.served_codes(), *countries.codes}))
+            self._route(staged, countries, as_of)
+            self._warehouse.record(_COMPLETE_CODES, sorted({*complete} & {*countries.codes}))
 
     def catch_up(self, batches: Mapping[date, DataFrame], countries: Countries) -> None:
         """Append daily batches, oldest first, each as of its own day; skip finished days."""
@@ -91,14 +81,18 @@ class CountryTables:
             self._warehouse.once(_DAYS, day.isoformat(), self.append, batches[day], countries, day)
 
     def backfill(self, history: DataFrame, countries: Countries, as_of: date) -> Countries:
-        """Add the processed history of the countries that no load has served, and return these.
+        """Add the processed history of the countries that some load left out, and return these.
 
-        Run it when countries are added, before the first load under the wider configuration.
+        Rows that a load has routed since a country was added are recognised by their staging id.
         """
-        served = self.served_codes()
-        added = Countries(country for country in countries if country.code not in served)
+        complete = self._warehouse.progress(_COMPLETE_CODES, [])
+        added = Countries(country for country in countries if country.code not in complete)
         if added.codes:
-            self.append(history.where("processed"), added, as_of)
+            routed = self._read({country.table for country in added}).selectExpr("staging_id AS id")
+            missing = history.where("processed").join(routed, "id", "left_anti")
+            with self._warehouse.transaction():
+                self._route(missing, added, as_of)
+                self._warehouse.record(_COMPLETE_CODES, sorted([*complete, *added.codes]))
         return added
 
     def refresh(self, as_of: date) -> None:
@@ -110,6 +104,18 @@ class CountryTables:
         """Merge the small files that many loads leave. A large table is split over many tasks."""
         self._rewrite(self.rows().hint("rebalance", "table_name"))
 
+    def _read(self, tables: Iterable[str]) -> DataFrame:
+        folders = [folder for table in tables for folder in self._warehouse.folders(table)]
+        return self._warehouse.read_folders(folders, SCHEMA)
+
+    def _route(self, staged: DataFrame, countries: Countries, as_of: date | Column) -> None:
+        not_refreshed = dict.fromkeys(("old_age", "old_days"), F.lit(None).cast("int"))
+        rows = route(staged, countries, as_of).withColumns(not_refreshed)
+        if (last_ids := self._warehouse.progress(_LAST_IDS)) is None:
+            self._store(rows.withColumn("id", F.col("staging_id")))
+        else:
+            self._store_numbered(rows, last_ids)
+
     def _rewrite(self, rows: DataFrame) -> None:
         with self._warehouse.transaction():
             for table in self.names():

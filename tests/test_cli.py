@@ -15,6 +15,12 @@ def landing(tmp_path):
     return deliver(tmp_path / "landing", "feed.txt", line(), line(country="NZ"))
 
 
+@pytest.fixture
+def countries(tmp_path):
+    entry = {"code": "NZ", "country_name": "New_Zealand", "allow_listed": True}
+    return inputs.path(write_tables(tmp_path / "data", country_map=[entry]), "country_map")
+
+
 def test_a_run_reports_its_files_and_its_tables_can_be_queried(warehouse, landing, capsys):
     main(["run", landing, warehouse.root, "--run-date", "2024-01-01"])
     assert "|bad_header|1|1|0|\n|loaded|1|2|2|" in capsys.readouterr().out.replace(" ", "")
@@ -22,11 +28,23 @@ def test_a_run_reports_its_files_and_its_tables_can_be_queried(warehouse, landin
     assert "/data/routed/" in capsys.readouterr().out
     main(["sql", warehouse.root, "SELECT customer_id, age FROM table_australia"])
     assert "|0001|34|" in capsys.readouterr().out.replace(" ", "")
+    main(["job", "overdue_customers", warehouse.root, "as_of=2023-06-11", "after_days=9"])
+    assert "|UnknownCountry|BoReed|A|2023-06-01|10|" in capsys.readouterr().out.replace(" ", "")
+    main(["job", "top_doctors_by_country", warehouse.root])
+    assert "|AU|1|BoReed|1|1|" in capsys.readouterr().out.replace(" ", "")
+    main(["job", "audit_current_country", warehouse.root])
+    assert "|0001|same|NZ|" in capsys.readouterr().out.replace(" ", "")
 
 
-def test_the_two_stages_run_on_their_own_with_other_countries(warehouse, landing, tmp_path):
-    entry = {"code": "NZ", "country_name": "New_Zealand", "allow_listed": True}
-    countries = inputs.path(write_tables(tmp_path / "data", country_map=[entry]), "country_map")
+def test_stored_tables_are_backfilled_and_refreshed(warehouse, landing, countries):
+    main(["run", landing, warehouse.root])
+    main(["backfill", warehouse.root, "--countries", countries])
+    main(["refresh", warehouse.root, "--run-date", "2030-06-01"])
+    rows = CountryTables(warehouse.reopened()).rows()
+    assert values(rows, "table_name", "age") == [("table_australia", 40), ("table_new_zealand", 40)]
+
+
+def test_the_two_stages_run_on_their_own_with_other_countries(warehouse, landing, countries):
     main(["validate", landing, warehouse.root, "--countries", countries])
     assert values(Staging(warehouse.reopened()).rows(), "processed") == [False, False]
     main(["load", warehouse.root, "--countries", countries, "--policy", "latest_date"])
@@ -45,3 +63,5 @@ def test_named_jobs_are_listed_and_run(spark, small_data, tmp_path, capsys):
     assert "pending_rows" in spark.read.parquet(str(tmp_path / "backlog")).columns
     with pytest.raises(SystemExit, match="no job named"):
         main(["job", "nothing", small_data])
+    with pytest.raises(SystemExit, match="no parameter as_of"):
+        main(["job", "staging_backlog", small_data, "as_of=2024-01-01"])

@@ -82,6 +82,15 @@ def test_a_backfill_adds_only_new_countries_and_only_once(spark, warehouse):
     assert warehouse.folders("table_australia") == existing
 
 
+def test_a_backfill_may_come_after_the_first_load_of_the_added_country(spark, warehouse):
+    history = staged_frame(spark, [staged(n, processed=True, country="UK") for n in (1, 2)])
+    tables = CountryTables(warehouse)
+    tables.append(history.where("id = 1"), DEFAULT_COUNTRIES.allow_listed(), RUN_DATE)
+    tables.append(history.where("id = 2"), DEFAULT_COUNTRIES, RUN_DATE)
+    tables.backfill(history, DEFAULT_COUNTRIES, NEXT_RUN)
+    assert values(tables.rows(), "staging_id", "measured_on") == [(1, NEXT_RUN), (2, RUN_DATE)]
+
+
 def test_a_refresh_changes_only_the_measures_or_nothing(spark, warehouse, monkeypatch):
     tables = CountryTables(warehouse)
     tables.append(staged_frame(spark, [staged(1)]), DEFAULT_COUNTRIES, RUN_DATE)

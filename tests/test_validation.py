@@ -92,12 +92,15 @@ def test_a_single_file_can_stand_in_for_the_folder(warehouse, folder):
     assert values(Staging(warehouse).rows(), "source_file") == ["feed.txt"]
 
 
-def test_lines_keep_their_order_across_splits_and_lost_partitions(spark, folder):
+@pytest.mark.parametrize("broadcast", [0, 1_000])
+def test_lines_keep_their_order_across_splits_and_losses(spark, folder, monkeypatch, broadcast):
+    monkeypatch.setattr(landing, "SCAN_TASKS_PER_NAME_RANGE", 4)
+    monkeypatch.setattr(landing, "MAX_BROADCAST_CHUNKS", broadcast)
     sizes = {"a": 3, "b": 300, "c": 1, "d": 40, "e": 2}
     for name, size in sizes.items():
         deliver(folder, name, *(line(customer_id=str(n + 2)) for n in range(size)))
     lines = landing.read_lines(spark, folder)
-    with overridden(spark, TINY_SPLITS), landing.open_deliveries(lines, folder, 4) as deliveries:
+    with overridden(spark, TINY_SPLITS), landing.open_deliveries(lines, folder) as deliveries:
         for cache in spark.sparkContext._jsc.getPersistentRDDs().values():
             cache.unpersist(True)
         read = values(deliveries.records, "arrival", "file", "line_number", "customer_id")
