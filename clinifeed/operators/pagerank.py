@@ -11,6 +11,12 @@ STEPS_PER_CHECK = 8
 MAX_CHECKS = 100
 EDGES_PER_TASK = 100_000
 
+# All steps have the same known sizes, so planning and compiling each anew would only cost time.
+_SAME_PLAN_EACH_STEP = {
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.codegen.useIdInClassName": False,
+}
+
 
 def pagerank(
     edges: DataFrame, folder: str, tolerance: float = 1e-3, edges_per_task: int = EDGES_PER_TASK
@@ -23,11 +29,9 @@ def pagerank(
     """
     spark = edges.sparkSession
     partitions = min(edges.count() // edges_per_task + 2, shuffle_partitions(spark))
-    # Every step has the same known sizes, so planning it anew at each stage would only cost time.
-    fixed_plan = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}
     stored = materialize(_transitions(edges, edges_per_task), folder)
     with (
-        overridden(spark, fixed_plan),
+        overridden(spark, {**_SAME_PLAN_EACH_STEP, "spark.sql.shuffle.partitions": partitions}),
         cached(stored.repartition(partitions, "source", "slice")) as transitions,
     ):
         return _converge(transitions, folder, tolerance)

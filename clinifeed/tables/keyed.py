@@ -14,7 +14,7 @@ _KEYS = "keyed_tables.keys"
 
 
 class KeyedTable:
-    """An upsert replaces all rows of the keys that it names; a key may have several rows.
+    """An upsert replaces all rows of the keys that it names; a key may have several, but no null.
 
     Upserts are appended to ``<name>_changes`` and laid over ``<name>_base`` on reading. They are
     folded into the base once they reach a quarter of its size, or become too many to list cheaply.
@@ -36,9 +36,10 @@ class KeyedTable:
             self._warehouse.record(_KEYS, known | {self._name: self._keys})
 
     def rows(self) -> DataFrame:
-        if not self._warehouse.folders(self._changes):
-            return self._warehouse.read(self._base)
-        return self._overlaid(self._warehouse.read(self._changes))
+        """The present rows. While the changed keys can be broadcast, the base is not shuffled."""
+        base, changes = self._warehouse.read(self._base), self._warehouse.read(self._changes)
+        untouched = base.join(changes, self._keys, "left_anti")
+        return untouched.unionByName(self._newest(changes))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the new rows of some keys. ``rows`` is computed only once."""
@@ -48,17 +49,20 @@ class KeyedTable:
             change = rows.withColumn("change_number", F.lit(number))
             outgrown = self._size(self._changes) >= FOLD_AT_SHARE * self._size(self._base)
             if outgrown or number > FOLD_AT_CHANGES:
-                changes = self._warehouse.read(self._changes).unionByName(change)
-                self._warehouse.replace(self._base, self._overlaid(changes))
-                self._warehouse.clear(self._changes)
+                self._fold(change)
             else:
                 self._warehouse.append(self._changes, change)
 
-    def _overlaid(self, changes: DataFrame) -> DataFrame:
+    def _fold(self, change: DataFrame) -> None:
         base = self._warehouse.read(self._base).withColumn("change_number", F.lit(0))
+        versions = base.unionByName(self._warehouse.read(self._changes)).unionByName(change)
+        self._warehouse.replace(self._base, self._newest(versions))
+        self._warehouse.clear(self._changes)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max("change_number").over(Window.partitionBy(*self._keys))
-        versions = base.unionByName(changes).withColumn("current", F.col("change_number") == newest)
-        return versions.where("current").drop("change_number", "current")
+        marked = versions.withColumn("current", F.col("change_number") == newest)
+        return marked.where("current").drop("change_number", "current")
 
     def _size(self, table: str) -> int:
         spark = self._warehouse.spark
