@@ -24,7 +24,7 @@ def opening() -> Column:
 
 
 def judge_headers(files: DataFrame) -> DataFrame:
-    """Replace the text of each ``header`` by its ``HEADER_VERDICT`` and the layout of its fields.
+    """Add to the text of each ``header`` its ``HEADER_VERDICT`` and the layout of its fields.
 
     ``header_status`` is ``empty``, ``valid`` or ``invalid``; for the last, ``first_mismatch`` and
     ``found_name`` point to the fault.
@@ -41,7 +41,7 @@ def judge_headers(files: DataFrame) -> DataFrame:
         .withColumn("names", fields.without_envelope("names", "blanks", "type_index"))
         .withColumn("first_mismatch", fields.first_mismatch("names"))
         .selectExpr(
-            "* EXCEPT (header, names)",
+            "* EXCEPT (names)",
             "get(names, first_mismatch - 1) AS found_name",
             """CASE WHEN names IS NULL THEN 'empty' WHEN first_mismatch IS NULL THEN 'valid'
                ELSE 'invalid' END AS header_status""",

@@ -12,6 +12,7 @@ from clinifeed.sources import archive
 from clinifeed.sources.workspace import materialize, new_folder
 
 FINGERPRINT_LANES = 3
+TRAILER = r"^\|?T\|([0-9]{1,18})\z"
 
 
 def header_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -26,6 +27,30 @@ def header_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def trailer_verdicts(lines: DataFrame) -> DataFrame:
+    """Per file with any text: whether it has as many detail lines as its last trailer declares."""
+    count = F.regexp_extract("line_text", TRAILER, 1).try_cast("bigint")
+    declared, details = F.col("declared_lines"), F.col("detail_lines")
+    status = (
+        F.when(declared.isNull(), "no_trailer")
+        .when(~F.col("ends_with_trailer"), "lines_after_trailer")
+        .when(details < declared, "lines_missing")
+        .when(details > declared, "lines_surplus")
+        .otherwise("complete")
+    )
+    return (
+        lines.where("line_text != ''")
+        .withColumn("declared", F.when(F.col("line_text").contains("T|"), count))
+        .groupBy("file_id")
+        .agg(
+            F.expr("max_by(declared, line_id) FILTER (WHERE declared >= 0) AS declared_lines"),
+            F.expr("greatest(count_if(declared IS NULL) - 1, 0) AS detail_lines"),
+            F.expr("max_by(declared IS NOT NULL, line_id) AS ends_with_trailer"),
+        )
+        .select("file_id", declared, details, status.alias("status"))
+    )
+
+
 def dry_run(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per listed file: what validation would decide, the line to blame and the rows to stage."""
     headers = header_verdicts(files, lines).selectExpr(

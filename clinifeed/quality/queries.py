@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clinifeed.operators.routing import unroutable
-from clinifeed.quality import constraints, deliveries, records, staged
+from clinifeed.quality import constraints, deliveries, records, repairs, staged
 from clinifeed.schema import BUSINESS_COLUMNS
 from clinifeed.sources import inputs
 from clinifeed.sources.warehouse import Warehouse
@@ -15,6 +15,16 @@ def check_feed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.header_verdicts(files, lines)
 
 
+def check_trailer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find deliveries that lost or gained lines on the way, by the count in their trailer."""
+    return deliveries.trailer_verdicts(inputs.feed_lines(spark, data_dir))
+
+
+def rescue_bad_header_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the refused files whose header is merely reordered, padded or in another case."""
+    return repairs.rows_by_column_name(inputs.feed_lines(spark, data_dir))
+
+
 def screen_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, without loading anything, which files would be refused and which line is to blame."""
     files, lines = inputs.feed_files(spark, data_dir), inputs.feed_lines(spark, data_dir)
@@ -43,6 +53,11 @@ def clean_with_stripping(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("record_id", *BUSINESS_COLUMNS, "rescued")
 
 
+def repair_unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the dates that loading would turn to null, each with its repair where that is plain."""
+    return repairs.date_repairs(inputs.feed_records(spark, data_dir))
+
+
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rows that cleaning drops, with their reason, so that senders can repair them."""
     warehouse = Warehouse.fresh(spark)
