@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from clinifeed.functions.text import comparable_name, strip
 from clinifeed.identity.records import master_records
 from clinifeed.operators.groups import in_shared_groups
+from clinifeed.operators.joins import skew_safe_join
+from clinifeed.sources.workspace import materialize, new_folder
 
 FIELDS = ("name", "dob", "open_date", "state", "doctor")
 Pattern = tuple[bool, ...]
@@ -123,9 +125,16 @@ def matches(customers: DataFrame, model: MatchModel, threshold: float = 0.9) ->
         .selectExpr("least_member AS customer_id_a", "customer_id AS customer_id_b")
         .distinct()
     )
+    stored = materialize(links, new_folder(customers.sparkSession, "match-candidates"))
+    return _scored(stored, customers, model).where(F.col("match_probability") >= threshold)
+
+
+def _scored(links: DataFrame, customers: DataFrame, model: MatchModel) -> DataFrame:
+    """Compare the real values of each link's two profiles, which also weeds out hash collisions."""
     packed = customers.select("customer_id", F.struct(*FIELDS))
-    for side in "ab":
-        links = links.join(packed.toDF(f"customer_id_{side}", side), f"customer_id_{side}")
+    a, b = links.columns
+    links = skew_safe_join(links, packed.toDF(a, "a"), a, "inner", spread_by=b)
+    links = links.join(packed.toDF(b, "b"), b)
     compared = links.selectExpr(
         "customer_id_a",
         "customer_id_b",
@@ -135,11 +144,7 @@ def matches(customers: DataFrame, model: MatchModel, threshold: float = 0.9) ->
         F.col(f"same_{name}").cast("int") * 2**place for place, name in enumerate(reversed(FIELDS))
     )
     weight = F.get(F.lit([model.weight(pattern) for pattern in PATTERNS]), pattern_number)
-    return (
-        compared.withColumn("match_weight", weight)
-        .withColumn("match_probability", F.expr("1 / (1 + pow(2, -match_weight))"))
-        .where(F.col("match_probability") >= threshold)
-    )
+    return compared.withColumns({"match_weight": weight, "match_probability": 1 / (1 + 2**-weight)})
 
 
 def _key(pattern: Pattern) -> Column:

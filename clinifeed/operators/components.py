@@ -5,7 +5,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinifeed.sources.workspace import materialize
+from clinifeed.operators.joins import skew_safe_join
+from clinifeed.sources.workspace import materialize, with_known_size
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -13,8 +14,7 @@ def components(links: DataFrame, folder: str) -> DataFrame:
 
     In each pass, every node merges into its neighbour of lowest priority and links within a merged
     node vanish. Priorities are hashed anew each time, so the graph shrinks by a constant factor
-    even along a chain. All passes are written below ``folder``; being joins of plain tables, they
-    let adaptive execution split a node with very many links.
+    even along a chain. All passes are written below ``folder``.
     """
     links = materialize(links.where(F.col("a") != F.col("b")), folder)
     merges = []
@@ -25,10 +25,9 @@ def components(links: DataFrame, folder: str) -> DataFrame:
             break
     labels = merges.pop()
     for earlier in reversed(merges):
-        later = labels.toDF("component", "final")
-        labels = earlier.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        later = with_known_size(labels, folder).toDF("component", "final")
+        merged = skew_safe_join(earlier, later, "component", "left", spread_by="node")
+        labels = merged.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
@@ -46,7 +45,8 @@ def _merge_targets(links: DataFrame, number: int) -> DataFrame:
 
 
 def _contracted(links: DataFrame, targets: DataFrame) -> DataFrame:
-    moved = links.join(targets.toDF("a", "new_a"), "a").join(targets.toDF("b", "new_b"), "b")
+    half_moved = skew_safe_join(links, targets.toDF("a", "new_a"), "a", "inner", spread_by="b")
+    moved = skew_safe_join(half_moved, targets.toDF("b", "new_b"), "b", "inner", spread_by="a")
     return (
         moved.where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))

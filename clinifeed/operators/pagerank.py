@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinifeed.operators.joins import skew_safe_join
 from clinifeed.session import overridden, shuffle_partitions
-from clinifeed.sources.workspace import cached, materialize
+from clinifeed.sources.workspace import cached, materialize, with_known_size
 
 DAMPING = 0.85
 STEPS_PER_CHECK = 8
@@ -29,7 +30,7 @@ def pagerank(
     """
     spark = edges.sparkSession
     partitions = min(edges.count() // edges_per_task + 2, shuffle_partitions(spark))
-    stored = materialize(_transitions(edges, edges_per_task), folder)
+    stored = materialize(_transitions(edges, folder, edges_per_task), folder)
     with (
         overridden(spark, {**_SAME_PLAN_EACH_STEP, "spark.sql.shuffle.partitions": partitions}),
         cached(stored.repartition(partitions, "source", "slice")) as transitions,
@@ -37,14 +38,15 @@ def pagerank(
         return _converge(transitions, folder, tolerance)
 
 
-def _transitions(edges: DataFrame, edges_per_task: int) -> DataFrame:
+def _transitions(edges: DataFrame, folder: str, edges_per_task: int) -> DataFrame:
     """Each edge with its ``share`` of the source's weight, and an ``own`` row for every node."""
     ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (source, weight)")
-    nodes = ends.groupBy("source").agg(
+    totals = ends.groupBy("source").agg(
         F.sum("weight").alias("given"),
         (F.floor(F.count("weight") / edges_per_task) + 1).alias("slices"),
     )
-    shares = edges.join(nodes, "source").selectExpr(
+    nodes = with_known_size(totals, folder)
+    shares = skew_safe_join(edges, nodes, "source", "inner", spread_by="target").selectExpr(
         "source", "pmod(xxhash64(target), slices) AS slice", "target", "weight / given AS share"
     )
     own = nodes.selectExpr(

@@ -1,5 +1,6 @@
 """The validation stage: from delivered files, or split records, to the staging history."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -36,6 +37,8 @@ _REPORT_SCHEMA = (
 )
 _ROW_COLUMNS = ("file", "line_number", "arrival", *BUSINESS_COLUMNS)
 
+logger = logging.getLogger(__name__)
+
 
 class RefusedDelivery(ValueError):
     """A file was refused, and the rules say that this fails its batch."""
@@ -60,9 +63,11 @@ def validate(
     skipped; the same files under another name are stored again.
     """
     batch = batch or run_date.isoformat()
-    if not Staging(warehouse).holds_batch(batch):
-        lines = landing.read_lines(warehouse.spark, landing_folder)
-        stage_lines(warehouse, lines, landing_folder, batch, run_date, countries, rules)
+    if Staging(warehouse).holds_batch(batch):
+        logger.warning("batch %s is stored already, so %s is not read", batch, landing_folder)
+        return
+    lines = landing.read_lines(warehouse.spark, landing_folder)
+    stage_lines(warehouse, lines, landing_folder, batch, run_date, countries, rules)
 
 
 def stage_lines(

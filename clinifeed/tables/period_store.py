@@ -11,9 +11,9 @@ SCHEMA = f"id bigint, {ddl(TYPED_SCHEMA)}, load_date date, consulted_year int"
 
 
 class PeriodStore:
-    """One folder per year, with files that each cover few months and are sorted by date.
+    """One folder per year, with files that each cover a short range of days in order.
 
-    A look-up opens only its years and skips the other months by Parquet's min/max statistics.
+    A look-up opens only its years and skips the other days by Parquet's min/max statistics.
     Folders per month would turn every mistyped date into a tiny folder of its own.
     """
 
@@ -22,12 +22,11 @@ class PeriodStore:
         self._folder = str(folder)
 
     def build(self, history: DataFrame) -> None:
-        """Write the store into its folder, which must be new. Busy months are split over tasks."""
+        """Write the store into its folder, which must be new. A busy day is split over tasks."""
         rows = history.select("id", *BUSINESS_COLUMNS, "load_date")
         (
-            rows.withColumn("month", F.trunc("last_consulted_date", "month"))
-            .hint("rebalance", "month")
-            .select(*rows.columns, F.year("last_consulted_date").alias("consulted_year"))
+            rows.repartitionByRange("last_consulted_date", "id")
+            .withColumn("consulted_year", F.year("last_consulted_date"))
             .sortWithinPartitions("consulted_year", "last_consulted_date")
             .write.parquet(self._folder, partitionBy="consulted_year")
         )

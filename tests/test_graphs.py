@@ -6,6 +6,7 @@ import pytest
 from clinifeed.history.queries import doctor_handover_rank
 from clinifeed.operators.components import components
 from clinifeed.operators.pagerank import pagerank
+from clinifeed.session import overridden
 from tests.support import exact, frame, on_data
 
 
@@ -56,6 +57,13 @@ def test_pagerank_converges_on_graphs_that_mix_badly(spark, tmp_path, edges):
     assert scores == pytest.approx(solve_pagerank(edges), rel=1e-3)
 
 
+def test_a_huge_star_is_one_component_when_nothing_can_be_broadcast(spark, tmp_path):
+    star = spark.range(12_000).selectExpr("id AS a", "12000L AS b")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        sizes = components(star, str(tmp_path)).groupBy("component").count().collect()
+    assert [size for _, size in sizes] == [12_001]
+
+
 def test_long_chains_and_large_stars_become_single_components(spark, tmp_path):
     chain = spark.range(600).selectExpr("id AS a", "id + 1 AS b")
     star = spark.range(1_000, 3_000).selectExpr("id AS a", "3000L AS b")
