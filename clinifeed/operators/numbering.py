@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from clinifeed.functions.lookups import literal_rows
 from clinifeed.schema import ddl
-from clinifeed.sources.workspace import new_folder, with_known_size
+from clinifeed.session import estimated_bytes
+from clinifeed.sources.workspace import materialize, new_folder
 
 BLOCK_BITS = 14
 SPAN_BITS = 39
 FEW_BLOCKS = 10_000
 
+# The block sizes are used more than once. Above this, they are stored rather than counted again.
+COSTLY_SCAN_BYTES = 2**30
+
 
 def id_blocks(unique_id: Column | str, block_bits: int = BLOCK_BITS) -> list[Column]:
     """Coarse and fine ranges of a unique 64-bit id.
@@ -62,8 +66,9 @@ def number_in_blocks(
     blocked = rows.withColumns(
         {level: F.coalesce(F.when(split, block), F.lit(0)) for level, block in zip(levels, blocks)}
     )
-    folder = new_folder(rows.sparkSession, "block-sizes")
-    sizes = with_known_size(blocked.where(split).groupBy(*keys).count(), folder)
+    sizes = blocked.where(split).groupBy(*keys).count()
+    if estimated_bytes(sizes) > COSTLY_SCAN_BYTES:
+        sizes = materialize(sizes, new_folder(rows.sparkSession, "block-sizes"))
     offsets = _offsets_if_few(sizes, within, few_blocks) or _offsets(sizes, within, levels)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (

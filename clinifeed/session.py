@@ -42,10 +42,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects from the files behind these rows. No filter is counted on."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the files behind these rows show them to be within the session's broadcast limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether rows are known to be within the session's limit for a broadcast."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 @contextmanager
