@@ -137,6 +137,7 @@ COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. The arguments default to those of the process."""
     parser = ArgumentParser(prog="clinifeed", description="Load clinics' consultation feeds.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (action, accepted) in COMMANDS.items():

@@ -15,6 +15,8 @@ MAX_COUNTRIES = 10_000
 
 
 class Country(NamedTuple):
+    """A code as feeds write it, and the name that its table is called after."""
+
     code: str
     name: str
     allow_listed: bool

@@ -15,6 +15,7 @@ DAY = "last_consulted_date"
 
 
 def by_day() -> WindowSpec:
+    """A customer's days, oldest first."""
     return Window.partitionBy("customer_id").orderBy(DAY)
 
 

@@ -60,4 +60,4 @@ def flag_unusual_files(
     warehouse = Warehouse.fresh(spark)
     described = warehouse.replace("file_profiles", unusual_files.describe(files, lines, countries))
     unusual_files.train(warehouse, described, countries)
-    return unusual_files.judge(warehouse.reopened(), described)
+    return unusual_files.score(warehouse.reopened(), described)

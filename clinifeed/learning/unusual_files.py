@@ -1,7 +1,7 @@
 """Flagging deliveries that do not look like their sender's usual ones.
 
 A file is described by counts that add up, so a sender's habits are just the sums over its files,
-and a file can be taken out of them again before it is judged. A sender with little history is
+and a file can be taken out of them again before it is scored. A sender with little history is
 mostly held to the habits of all senders, and with more tolerance.
 """
 
@@ -73,7 +73,7 @@ def train(warehouse: Warehouse, described: DataFrame, countries: Countries) -> N
     """
     with warehouse.transaction():
         _learn(warehouse, described, countries)
-        odd = judge(warehouse, described).where("unusual")
+        odd = score(warehouse, described).where("unusual")
         _learn(warehouse, described.join(odd, "file_id", "left_anti"), countries)
 
 
@@ -86,7 +86,7 @@ def _learn(warehouse: Warehouse, described: DataFrame, countries: Countries) ->
     warehouse.record(_OVERALL, senders.agg(*sums).first().asDict())
 
 
-def judge(warehouse: Warehouse, described: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def score(warehouse: Warehouse, described: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Score files by the stored habits, in standard deviations, and name what is ``unusual``."""
     lines, history = F.nullif("data_lines", F.lit(0)), F.col("others.data_lines")
     missing = F.col("missing_values") / lines / len(BUSINESS_COLUMNS)

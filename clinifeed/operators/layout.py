@@ -23,7 +23,7 @@ def opening() -> Column:
     return F.expr("min(struct(position, line_text)) FILTER (WHERE line_text != '')")
 
 
-def judge_headers(files: DataFrame) -> DataFrame:
+def check_headers(files: DataFrame) -> DataFrame:
     """Add to the text of each ``header`` its ``HEADER_VERDICT`` and the layout of its fields.
 
     ``header_status`` is ``empty``, ``valid`` or ``invalid``; for the last, ``first_mismatch`` and

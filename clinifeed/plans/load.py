@@ -31,6 +31,7 @@ StepListener = Callable[[Step], None]
 
 
 def log_step(step: Step) -> None:
+    """The default listener."""
     logger.info("finished step %s", step)
 
 

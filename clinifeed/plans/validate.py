@@ -91,6 +91,7 @@ def stage_lines(
 
     with warehouse.transaction(), _sound_rows(lines, folder, rules, store_report) as sound:
         rows = cleaning.fit_to_widths(sound).withColumns(lineage)
+        Staging(warehouse).create()
         CurrentCountry(warehouse).create()
         side_by_side(
             warehouse.spark,

@@ -12,6 +12,8 @@ from clinifeed.schema import COLUMN_WIDTHS, CUSTOMER_ID_WIDTH
 
 @dataclass(frozen=True)
 class Constraints:
+    """What the rows of one table must meet."""
+
     table: str
     key: str
     mandatory: Sequence[str]

@@ -36,7 +36,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
             F.greatest(layout.text_lines() - 1, F.lit(0)).alias("data_lines"),
         )
     )
-    return layout.judge_headers(files)
+    return layout.check_headers(files)
 
 
 def text_records(lines: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ SCHEMAS = {
 
 
 def path(data_dir: str, table: str) -> str:
+    """Where a table lies in a data folder, as one file or as a folder of files."""
     return f"{data_dir}/{table}.parquet"
 
 

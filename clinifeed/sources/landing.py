@@ -125,7 +125,7 @@ def _outline(lines: DataFrame, file_name: Column) -> DataFrame:
             "header_position": F.when(opens_file, F.col("opening.position")),
         }
     )
-    return layout.judge_headers(placed).drop("opening", "header")
+    return layout.check_headers(placed).drop("opening", "header")
 
 
 def _chunk_layouts(chunks: DataFrame) -> DataFrame:

@@ -98,6 +98,7 @@ class Warehouse:
         return deepcopy(self._state["progress"].get(key, default))
 
     def record(self, key: str, value: Any) -> None:
+        """Store a small JSON value, to be published with the other changes of the transaction."""
         with self.transaction():
             self._state["progress"][key] = value
 

@@ -36,14 +36,17 @@ ALERT_COLUMNS = (
 
 
 def latest_countries(warehouse: Warehouse) -> KeyedTable:
+    """The table that ``track_latest_country`` keeps."""
     return KeyedTable(warehouse, "latest_country", ["customer_id"])
 
 
 def weekly_counts(warehouse: Warehouse) -> KeyedTable:
+    """The table that ``count_weekly`` keeps."""
     return KeyedTable(warehouse, "weekly_consultations", ["country_code", "week_start"])
 
 
 def care_episodes(warehouse: Warehouse) -> KeyedTable:
+    """The table that ``track_episodes`` keeps."""
     return KeyedTable(warehouse, "care_episodes", ["customer_id"])
 
 
