@@ -1,20 +1,25 @@
 """The command line. Each command is one function; a failure ends with a non-zero exit status."""
 
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinifeed.catalog import PARSERS, job_parameters, named_jobs
 from clinifeed.countries import DEFAULT_COUNTRIES, Countries
+from clinifeed.database.connection import Database
+from clinifeed.database.load import publish
 from clinifeed.operators.latest import MergePolicy
 from clinifeed.operators.screening import Rules
 from clinifeed.plans import etl
 from clinifeed.plans.load import load
 from clinifeed.plans.validate import delivery_report, validate
-from clinifeed.session import build_session
+from clinifeed.session import build_session, overridden
+from clinifeed.sources.landing import SMALL_FILES
 from clinifeed.sources.warehouse import Warehouse
 from clinifeed.streaming.jobs import watch_landing
 from clinifeed.streaming.sink import WarehouseSink
@@ -25,6 +30,7 @@ from clinifeed.tables.views import register_views
 ARGUMENTS = {
     "landing": {"help": "a folder of delivered files, or one file"},
     "warehouse": {"help": "the folder that holds the tables"},
+    "connection": {"type": Path, "help": "a JSON file with the JDBC 'url' and its 'properties'"},
     "query": {"help": "Spark SQL"},
     "name": {"help": "a name that 'clinifeed jobs' lists"},
     "data": {"help": "a folder of Parquet input tables, or a warehouse"},
@@ -75,8 +81,15 @@ def load_command(given: Namespace) -> None:
 
 def watch_command(given: Namespace) -> None:
     """Validate and load each file that arrives in a landing folder, exactly once."""
-    sink = WarehouseSink(given.warehouse, given.interval)
-    watch_landing(build_session(), given.landing, sink, _countries(given)).awaitTermination()
+    spark, sink = build_session(), WarehouseSink(given.warehouse, given.interval)
+    with overridden(spark, SMALL_FILES):
+        watch_landing(spark, given.landing, sink, _countries(given)).awaitTermination()
+
+
+def publish_command(given: Namespace) -> None:
+    """Send new staging rows to a relational database and run the load stage there."""
+    database = Database(build_session(), **json.loads(given.connection.read_text()))
+    publish(_warehouse(given), database, given.run_date, _countries(given))
 
 
 def refresh_command(given: Namespace) -> None:
@@ -127,6 +140,7 @@ COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
     "validate": (validate_command, ("landing", "warehouse", *_DELIVERY)),
     "load": (load_command, ("warehouse", "--run-date", "--countries", "--policy")),
     "watch": (watch_command, ("landing", "warehouse", "--countries", "--interval")),
+    "publish": (publish_command, ("warehouse", "connection", "--run-date", "--countries")),
     "refresh": (refresh_command, ("warehouse", "--run-date")),
     "backfill": (backfill_command, ("warehouse", "--run-date", "--countries")),
     "compact": (compact_command, ("warehouse",)),

@@ -16,7 +16,6 @@ from clinifeed.operators.routing import routable
 from clinifeed.plans.load import place_customers, route_increment
 from clinifeed.plans.validate import stage_lines
 from clinifeed.schema import BUSINESS_COLUMNS
-from clinifeed.session import overridden
 from clinifeed.sources import landing
 from clinifeed.sources.warehouse import Warehouse
 from clinifeed.sources.workspace import materialize, scratch_folder
@@ -61,6 +60,7 @@ def watch_landing(
 
     A file below a folder ``load_date=yyyy-MM-dd`` has that run date, any other the day on which it
     is taken. Batches fall by chance here, so by default the latest date places a customer.
+    For many small files, keep ``landing.SMALL_FILES`` set in the session while the stream runs.
     """
     named_day = F.regexp_extract("file", r"(?:^|/)load_date=([^/]+)/", 1).try_cast("date")
 
@@ -70,8 +70,7 @@ def watch_landing(
         place_customers(warehouse, policy)
         route_increment(warehouse, F.col("load_date"), countries)
 
-    with overridden(spark, landing.SMALL_FILES):
-        return sink.start("landing", landing.stream_lines(spark, folder), handle)
+    return sink.start("landing", landing.stream_lines(spark, folder), handle)
 
 
 def route_staged(staged: DataFrame, sink: WarehouseSink, countries: Countries) -> StreamingQuery:

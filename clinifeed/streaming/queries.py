@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from clinifeed.plans.accounting import file_outcomes
 from clinifeed.schema import BUSINESS_COLUMNS
+from clinifeed.session import overridden
 from clinifeed.sources import archive, inputs
+from clinifeed.sources.landing import SMALL_FILES
 from clinifeed.sources.warehouse import Warehouse
 from clinifeed.sources.workspace import scratch_folder
 from clinifeed.streaming import jobs
@@ -21,7 +23,11 @@ def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     sink, countries = WarehouseSink(warehouse.root), inputs.countries(spark, data_dir)
     lines, files = inputs.feed_lines(spark, data_dir), inputs.feed_files(spark, data_dir)
-    with archive.restored(lines, files) as held, scratch_folder(spark) as landing:
+    with (
+        archive.restored(lines, files) as held,
+        scratch_folder(spark) as landing,
+        overridden(spark, SMALL_FILES),
+    ):
         watch = partial(jobs.watch_landing, spark, landing, sink, countries)
         deliver_with_restart(spark, held, landing, watch)
     file_id = archive.archived_file_id(F.col("file")).alias("file_id")

@@ -1,10 +1,13 @@
 """The command line, from files to a query."""
 
+import json
+
 import pytest
 
 from clinifeed import CountryTables, Staging
 from clinifeed.catalog import named_jobs
 from clinifeed.cli import main
+from clinifeed.database.connection import in_process_database
 from clinifeed.sources import inputs
 from tests.support import deliver, line, values, write_tables
 
@@ -56,6 +59,18 @@ def test_watching_without_an_interval_takes_what_has_arrived(warehouse, landing)
     assert values(Staging(warehouse.reopened()).rows(), "processed") == [True, True]
 
 
+def test_each_batch_reaches_a_database_once(spark, warehouse, landing, tmp_path):
+    connection = tmp_path / "database.json"
+    with in_process_database(spark) as database:
+        connection.write_text(json.dumps({"url": database.url, "text_type": database.text_type}))
+        for batch in ("first", "first", "second"):
+            main(["validate", landing, warehouse.root, "--batch", batch])
+            main(["publish", warehouse.root, str(connection), "--run-date", "2024-01-01"])
+        assert values(database.read("staging"), "processed") == [True] * 4
+        assert values(database.read("table_australia"), "age") == [34, 34]
+        assert values(database.read("current_country"), "country") == ["NZ"]
+
+
 def test_named_jobs_are_listed_and_run(spark, small_data, tmp_path, capsys):
     main(["jobs"])
     assert [text.split()[0] for text in capsys.readouterr().out.splitlines()] == list(named_jobs())
