@@ -6,7 +6,7 @@ from every pair of ids although no pair is ever formed.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import compress, product
 from math import log2
 
@@ -18,6 +18,7 @@ from clinifeed.functions.text import comparable_name, strip
 from clinifeed.identity.records import master_records
 from clinifeed.operators.groups import in_shared_groups
 from clinifeed.operators.joins import skew_safe_join
+from clinifeed.sources.warehouse import Warehouse
 from clinifeed.sources.workspace import materialize, new_folder
 
 FIELDS = ("name", "dob", "open_date", "state", "doctor")
@@ -29,6 +30,7 @@ COMPARISONS = ("name", "dob", "open_date", "practice")
 _OUTCOMES = np.array([(*personal, state + 2 * doctor) for *personal, state, doctor in PATTERNS])
 _START = ((0.1, 0.9), (0.1, 0.9), (0.5, 0.5), (0.4, 0.1, 0.1, 0.4))
 _FIT_STEPS = 200
+_MODEL = "models.customer_match"
 
 
 @dataclass(frozen=True)
@@ -109,6 +111,16 @@ def _outcome_shares(pairs: np.ndarray) -> list[np.ndarray]:
     return [count / count.sum() for count in counts]
 
 
+def train(warehouse: Warehouse, customers: DataFrame) -> None:
+    """Fit the model on the output of ``profiles`` and store it."""
+    warehouse.record(_MODEL, asdict(fit(pattern_counts(customers))))
+
+
+def stored_model(warehouse: Warehouse) -> MatchModel:
+    """The model that ``train`` stored last."""
+    return MatchModel(**warehouse.progress(_MODEL))
+
+
 def matches(customers: DataFrame, model: MatchModel, threshold: float = 0.9) -> DataFrame:
     """Links between ids that are one person with at least the given probability.
 

@@ -1,7 +1,5 @@
 """Named jobs on customer identity."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clinifeed.identity import linking, matching, records, similar
@@ -37,6 +35,5 @@ def match_customers_learned(
     warehouse = Warehouse.fresh(spark)
     profiles = matching.profiles(inputs.staging_rows(spark, data_dir))
     customers = warehouse.replace("customer_profiles", profiles)
-    model = matching.fit(matching.pattern_counts(customers))
-    warehouse.record("models.customer_match", asdict(model))
-    return matching.matches(customers, model, threshold)
+    matching.train(warehouse, customers)
+    return matching.matches(customers, matching.stored_model(warehouse.reopened()), threshold)

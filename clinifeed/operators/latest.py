@@ -52,11 +52,11 @@ def merge_latest(
     The result has the columns of ``stored``. If the increment is small and the table is not, the
     customers that it does not name pass through without being shuffled.
     """
-    named = increment.select("customer_id")
-    if fits_broadcast(stored) or not fits_broadcast(named):
+    if fits_broadcast(stored) or not fits_broadcast(increment):
         return _compete(stored, increment, policy)
-    touched = stored.join(F.broadcast(named), "customer_id", "left_semi")
-    untouched = stored.join(F.broadcast(named), "customer_id", "left_anti")
+    named = F.broadcast(increment.select("customer_id").distinct())
+    touched = stored.join(named, "customer_id", "left_semi")
+    untouched = stored.join(named, "customer_id", "left_anti")
     return untouched.unionByName(_compete(touched, increment, policy)).select(*stored.columns)
 
 
