@@ -60,6 +60,13 @@ def neighbours(values: Column, combine: Callable[[Column, Column], Column], gap:
     return let(values, paired)
 
 
+def stretch(values: Column, first: Column, end: Column) -> Column:
+    """The elements from index ``first`` up to ``end``. In a lambda, ``slice`` would copy them all."""
+    last = F.least(end, F.size(values)) - 1
+    taken = F.transform(F.sequence(first, last), lambda i: values[i])
+    return F.when(first <= last, taken).otherwise(F.array())
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column] = add) -> Column:
     """The running sum, or maximum, of an array of non-negative integers.
 
@@ -76,15 +83,14 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = add) -
         totals = F.transform(
             blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: combine(a, b))
         )
-        return let(
+        scanned = let(
             scan(totals, F.lit(0)),
-            lambda starts: F.flatten(
-                F.transform(blocks, lambda block, i: F.slice(scan(block, starts[i]), 2, _SCAN_BLOCK))
-            ),
+            lambda starts: F.transform(blocks, lambda block, i: scan(block, starts[i])),
         )
+        return F.flatten(F.transform(scanned, lambda block: F.slice(block, 2, _SCAN_BLOCK)))
 
     def in_blocks(items: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(_SCAN_BLOCK))
-        return F.transform(firsts, lambda first: F.slice(items, first, _SCAN_BLOCK))
+        firsts = F.sequence(F.lit(0), F.size(items), F.lit(_SCAN_BLOCK))
+        return F.transform(firsts, lambda first: stretch(items, first, first + _SCAN_BLOCK))
 
     return let(let(values, in_blocks), scan_blocks)

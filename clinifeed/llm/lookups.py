@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinifeed.llm.columns import unused_name
+from clinifeed.operators.joins import skew_safe_join
 
-# Keys are ids or digests of at most 40 bytes, so a broadcast holds at most 20 MB of them.
+# A row of keys is a few ids or digests, under 50 bytes, so a broadcast holds at most 25 MB of them.
 MAX_BROADCAST_KEYS = 500_000
 
 
@@ -14,6 +15,17 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
+    """Join a table of unique keys. If it is too large to broadcast, ``spread_by`` salts hot keys."""
+    if table.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(table), key, how)
+    if spread_by:
+        return skew_safe_join(rows, table, key, how, spread_by)
+    return rows.join(table, key, how)
+
+
 def having_key(rows: DataFrame, key: Column, keys: DataFrame, wanted: bool = True) -> DataFrame:
     """The rows whose ``key`` is in the one column of ``keys``, or is not if not ``wanted``."""
     name = unused_name(rows, "listed_key")

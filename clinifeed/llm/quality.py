@@ -6,6 +6,7 @@ by its mean log ratio. Only bucket counts are shuffled.
 """
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from clinifeed.llm.columns import WORD, find_all, let, neighbours, total, whole_
 from clinifeed.llm.lookups import flag_listed
 
 BUCKETS = 2**14
-TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
+SIGNS = r"\p{Punct}+"
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 8
 
@@ -36,8 +37,8 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
 
     The trusted multinomial has the raw one as its prior. With nothing trusted, all ratios are 0.
     """
-    flagged = flag_listed(docs, trusted, "trusted")
-    grams = flagged.select("trusted", F.explode(_ngram_buckets(whole_text(), buckets)).alias("bucket"))
+    each_bucket = F.explode(_ngram_buckets(whole_text(), buckets)).alias("bucket")
+    grams = flag_listed(docs, trusted, "trusted").select("trusted", each_bucket)
     counts = grams.groupBy("bucket").agg(F.count("*"), F.count_if("trusted")).collect()
     raw_total, trusted_total = (sum(row[place] for row in counts) for place in (1, 2))
     ratios = [0] * buckets
@@ -60,7 +61,7 @@ def assess_quality(
     """
     text, words = F.col("text"), F.col("words")
     texts = docs.select("doc_id", whole_text().alias("text"))
-    measured = texts.withColumn("words", find_all(text, WORD)).select(
+    measured = texts.withColumn("words", _words(text)).select(
         "doc_id",
         F.size(words).cast("bigint").alias("n_words"),
         total(words, F.length).alias("word_chars"),
@@ -79,10 +80,11 @@ def keep_good_documents(
     docs: DataFrame, log_ratios: list[int], thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns. Repeats are judged alike."""
-    failed = let(
-        find_all(whole_text(), WORD),
-        lambda words: _breaks_rules(F.size(words).cast("bigint"), _repeated_words(words), thresholds),
-    )
+
+    def breaks_rules(words: Column) -> Column:
+        return _breaks_rules(F.size(words).cast("bigint"), _repeated_words(words), thresholds)
+
+    failed = let(_words(whole_text()), breaks_rules)
     return docs.where(~failed & (_score(whole_text(), log_ratios) >= thresholds.min_score))
 
 
@@ -91,13 +93,19 @@ def _breaks_rules(n_words: Column, n_repeated: Column, thresholds: Thresholds) -
     return (n_words < thresholds.min_words) | too_repetitive
 
 
+def _words(text: Column) -> Column:
+    """Splitting at one plain character spares Java a pattern search for every word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
 def _ngram_buckets(text: Column, buckets: int) -> Column:
     def with_pairs(hashes: Column) -> Column:
         singles = F.transform(hashes, lambda each: F.pmod(each, F.lit(buckets)))
         pairs = neighbours(hashes, lambda a, b: F.pmod(_chained(a, b, 21), F.lit(buckets)))
         return F.concat(singles, pairs)
 
-    return let(F.transform(find_all(text, TOKEN), lambda token: F.xxhash64(token)), with_pairs)
+    tokens = _words(F.regexp_replace(text, SIGNS, " $0 "))
+    return let(F.transform(tokens, lambda token: F.xxhash64(token)), with_pairs)
 
 
 def _chained(first: Column, second: Column, shift: int) -> Column:
@@ -121,31 +129,40 @@ def _repeated_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Most texts have no two windows with one hash. Only the others compare the words."""
+    """Hashes of the windows find the suspects, and only their words are compared."""
 
     def doubled(hashes: Column, width: int) -> Column:
         return neighbours(hashes, lambda a, b: _chained(a, b, width), width)
 
-    def repeated(windows: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            before, after = (F.get(windows, i + step)["words"] for step in (-1, 1))
-            return (window["words"] == before) | (window["words"] == after)
-
-        return F.sort_array(F.filter(windows, has_twin)["start"])
-
-    def window_at(_: Column, start: Column) -> Column:
-        joined = F.concat_ws(" ", F.slice(words, start + 1, WINDOW_WORDS))
+    def window_at(start: Column) -> Column:
+        joined = F.concat_ws(" ", *(words[start + step] for step in range(WINDOW_WORDS)))
         return F.struct(joined.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         steps = neighbours(starts, lambda a, b: F.least(b - a, F.lit(WINDOW_WORDS)))
-        return F.when(F.size(starts) > 0, total(steps, lambda step: step) + WINDOW_WORDS)
+        return total(steps, lambda step: step) + F.when(F.size(starts) > 0, WINDOW_WORDS)
 
     def count(hashes: Column) -> Column:
-        starts = let(F.sort_array(F.transform(hashes, window_at)), repeated)
+        # Numbers sort much faster than structs, so each holds a hash above a position.
+        placed = F.transform(hashes, lambda each, start: F.shiftleft(each, 32) + start)
+        suspects = _twins(placed, lambda each: F.shiftright(each, 32))
+        windows = F.transform(suspects, lambda each: window_at(each.bitwiseAND(2**32 - 1)))
+        starts = F.sort_array(_twins(windows, lambda window: window["words"])["start"])
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(starts, covered))
 
     window_hashes = F.transform(words, lambda word: F.xxhash64(word))
     for width in (1, 2, 4):
         window_hashes = doubled(window_hashes, width)
     return F.coalesce(let(window_hashes, count), F.lit(0))
+
+
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements that share their key, by which they must sort first, with another."""
+
+    def matched(ordered: Column) -> Column:
+        def has_twin(each: Column, i: Column) -> Column:
+            return key(each).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), matched)

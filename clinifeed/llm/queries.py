@@ -5,13 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinifeed.llm import bpe
+from clinifeed.llm.columns import in_fold
 from clinifeed.llm.exact_dedup import exact_groups
+from clinifeed.llm.lm_scoring import attention_scores
+from clinifeed.llm.near_dedup import near_duplicate_groups
+from clinifeed.llm.packing import pack
 from clinifeed.llm.pii import BASE_RECOGNIZERS, find_personal_data
 from clinifeed.llm.quality import assess_quality, fit_log_ratios
 from clinifeed.llm.quotations import format_conversations, link_quotations
 from clinifeed.llm.secret_scan import FORMAT_KINDS, find_secrets
 from clinifeed.llm.spans import listing
-from clinifeed.llm.tables import conversations, documents, trusted_ids
+from clinifeed.llm.subwords import tokenizer_path
+from clinifeed.llm.tables import conversations, documents, labels, trusted_ids
+from clinifeed.llm.toxicity import fit_toxicity, score_toxicity
+from clinifeed.llm.unigram import unigram_scores
+
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+ROUND_TRIP_TOKENIZER = "word_bpe_49k.json"
+SCORING_TOKENIZER = "byte_bpe_50k.tiktoken"
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +36,23 @@ def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_conversations(link_quotations(conversations(spark, data_dir)))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a unigram and an attention model, with a seventh held out of both."""
+    docs, held_out = documents(spark, data_dir), in_fold(7, 2)
+    base = unigram_scores(docs, ~held_out)
+    learned = attention_scores(docs, ~held_out, tokenizer_path(SCORING_TOKENIZER))
+    once = learned.groupBy("key").agg(*(F.max(name).alias(name) for name in ("score", "n_subwords")))
+    both = base.join(once, "key")
+    return both.select("doc_id", held_out.alias("held_out"), *both.drop("doc_id", "key").columns)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences, and list each piece with a checksum of its ids."""
+    pieces = pack(documents(spark, data_dir), tokenizer_path(PACKING_TOKENIZER))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets of every document, and count those of a known format."""
     return _span_report(find_secrets(documents(spark, data_dir)), FORMAT_KINDS)
@@ -35,12 +64,42 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(docs, fit_log_ratios(docs, trusted_ids(spark, data_dir)))
 
 
+def near_dedup(spark: SparkSession, data_dir: str, percent: int = 85) -> DataFrame:
+    """Tell for every document which of its near copies stays."""
+    return near_duplicate_groups(documents(spark, data_dir), percent)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, and give digests of its ids and of the decoded text."""
+    tokenizer = tokenizer_path(ROUND_TRIP_TOKENIZER)
+    return bpe.encode(documents(spark, data_dir), tokenizer, decoded=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data of every document, and count the kinds that need no context."""
     kinds = [recognizer.kind for recognizer in BASE_RECOGNIZERS]
     return _span_report(find_personal_data(documents(spark, data_dir)), kinds)
 
 
+def toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Score every document for toxicity, with a third held out of training.
+
+    The class prior is the toxic share of the training labels. No other use is made of a label 0.
+    """
+    docs, held_out = documents(spark, data_dir), in_fold(3, 1)
+    known = labels(spark, data_dir).where(~held_out)
+    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    classifier = fit_toxicity(docs.where(~held_out), known.where("toxic = 1"), prior)
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    scored = score_toxicity(docs, classifier)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -8,7 +8,7 @@ turn are ordered by a hash of their content, and all null ``conv_id`` form one c
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinifeed.llm.columns import let, neighbours, whole_text
+from clinifeed.llm.columns import let, neighbours, stretch, whole_text
 from clinifeed.operators.joins import is_hot, skew_safe_join
 from clinifeed.operators.numbering import id_blocks, number_in_blocks
 from clinifeed.sources.workspace import materialize, new_folder
@@ -119,7 +119,7 @@ def quote_blocks(text: Column) -> Column:
             return F.when(~line["level"].eqNullSafe(F.get(lines, i - 1)["level"]), i)
 
         def block(first: Column, end: Column) -> Column:
-            joined = F.array_join(F.slice(lines, first + 1, end - first)["text"], "\n")
+            joined = F.array_join(stretch(lines, first, end)["text"], "\n")
             return F.struct(lines[first]["level"].alias("level"), joined.alias("text"))
 
         starts = F.filter(F.transform(lines, start), lambda i: i.isNotNull())

@@ -1,9 +1,11 @@
 """Spans of a text as arrays of ``kind, start, end``, in code points with the end excluded."""
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clinifeed.llm.columns import find_all, let, running
+from clinifeed.llm.columns import find_all, let, running, stretch
 
 _PAGE = 512
 
@@ -39,7 +41,7 @@ def excerpt(pages: Column, start: Column, end: Column) -> Column:
     """The part of a paged text between two positions, which may lie outside it."""
     start = F.greatest(start, F.lit(0))
     first, last = ((position / _PAGE).cast("int") for position in (start, end))
-    nearby = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+    nearby = F.array_join(stretch(pages, first, last + 1), "")
     return F.substring(nearby, start % _PAGE + 1, end - start)
 
 
@@ -57,7 +59,7 @@ def redacted(text: Column, spans: Column) -> Column:
 
     def replace(ordered: Column) -> Column:
         reach = F.array_prepend(running(ordered["end"], F.greatest), 0)
-        changed = let(reach, lambda ends: let(paged(text), lambda pages: rewrite(ordered, ends, pages)))
+        changed = let(reach, lambda ends: let(paged(text), partial(rewrite, ordered, ends)))
         return F.when(F.size(ordered) > 0, changed).otherwise(text)
 
     def by_start(each: Column) -> Column:
