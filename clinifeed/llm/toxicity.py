@@ -26,11 +26,14 @@ MAX_POSITIVES = 20_000
 SHARD_DOCUMENTS = 20_000
 CANDIDATE_FEATURES = 100_000
 MODEL_FEATURES = 1024
-STEM_CHARS = (4, 6)
+# Before seeing any counts, about this many candidates are taken to be truly telling.
+EXPECTED_FEATURES = 8
+STEM_CHARS = (3, 4, 5, 6, 7)
 
 STEPS = 300
 LEARNING_RATE = 0.1
 SPARSITY = 0.002
+DROPOUT = 0.35
 
 _TRIMMED = punctuation + "«»“”‘’„¿¡…"
 
@@ -54,12 +57,13 @@ def fit_toxicity(
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     texts = docs.select("doc_id", whole_text().alias("text"))
-    chosen = toxic_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_positives)
+    ids = toxic_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_positives)
     with scratch_folder(docs.sparkSession) as folder:
-        confirmed = having_key(texts, F.col("doc_id"), materialize(chosen, folder))
+        confirmed = having_key(texts, F.col("doc_id"), materialize(ids, folder))
         examples = confirmed.groupBy("doc_id").agg(F.min("text").alias("text"))
-        positives = materialize(examples.groupBy("text").agg(F.min("doc_id").alias("doc_id")), folder)
-        features, evidence = _telling_features(positives, texts, prior)
+        different = examples.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
+        positives = materialize(different, folder)
+        features, doubts = _telling_features(positives, texts, prior)
         if not len(features):
             return Classifier(features, np.zeros(0), math.log(prior / (1 - prior)))
         known = _reduced(positives, features).toArrow().sort_by("draw")["present"].combine_chunks()
@@ -68,7 +72,7 @@ def fit_toxicity(
     def fit(shard: pa.Table) -> pa.Table:
         counts = shard["count"].to_numpy()
         unlabelled = shard["present"].combine_chunks()
-        fitted = fit_weights(shared.value, unlabelled, counts, prior, SPARSITY / np.sqrt(evidence))
+        fitted = fit_weights(shared.value, unlabelled, counts, prior, SPARSITY * doubts + 1e-6)
         sizes = np.full(len(fitted), counts.sum())
         return pa.table({"place": np.arange(len(fitted)), "weight": fitted, "size": sizes})
 
@@ -109,7 +113,7 @@ def fit_weights(
     The risk on harmless text is that on the unlabelled rows, which occur ``counts`` times, less
     ``prior`` times that on the positives. Where this falls below zero the classifier has begun to
     memorise, and it is counted as zero. Weights are not negative, so that no amount of harmless
-    text hides an insult.
+    text hides an insult. Each step mutes some features, so that each learns to stand alone.
     """
     rows = pa.concat_arrays([positives, unlabelled.cast(positives.type)])
     owners, places = pc.list_parent_indices(rows).to_numpy(), rows.flatten().to_numpy()
@@ -117,15 +121,19 @@ def fit_weights(
     harmless_share = np.append(np.zeros(len(positives)), counts / counts.sum()) - toxic_share
     fitted = np.append(np.zeros(len(penalties)), math.log(prior / (1 - prior)))
     mean, square = np.zeros((2, len(fitted)))
+    random = np.random.default_rng(0)
     for step in range(1, STEPS + 1):
-        scores = _sigmoid(np.bincount(owners, fitted[places], len(rows)) + fitted[-1])
+        heard = random.random(len(penalties)) >= DROPOUT
+        sums = np.bincount(owners, (fitted[:-1] * heard)[places], len(rows))
+        scores = _sigmoid(sums + fitted[-1])
         pull = harmless_share * (harmless_share @ scores > 0) - toxic_share
         slopes = pull * scores * (1 - scores)
-        gradient = np.bincount(places, slopes[owners], len(penalties)) + penalties
+        gradient = np.bincount(places, slopes[owners], len(penalties)) * heard + penalties
         gradient = np.append(gradient, slopes.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
-        fitted -= LEARNING_RATE * mean / (1 - 0.9**step) / np.sqrt(square / (1 - 0.99**step) + 1e-18)
+        spread = np.sqrt(square / (1 - 0.99**step) + 1e-18)
+        fitted -= LEARNING_RATE * mean / (1 - 0.9**step) / spread
         fitted[:-1] = np.maximum(fitted[:-1], 0)
     return fitted
 
@@ -152,8 +160,8 @@ def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.
     words = lower_words(texts)
     places = _places(_feature_hashes(words.vocabulary), features)
     telling = np.flatnonzero((places >= 0).any(axis=0)[words.codes])
-    owners, held = np.searchsorted(words.bounds, telling, "right") - 1, places[:, words.codes[telling]]
-    width = len(features) + 1
+    owners = np.searchsorted(words.bounds, telling, "right") - 1
+    held, width = places[:, words.codes[telling]], len(features) + 1
     return np.divmod(np.unique((owners * width + held)[held >= 0]), width)
 
 
@@ -193,7 +201,7 @@ def _uses(texts: DataFrame, among: np.ndarray | None = None) -> DataFrame:
 def _telling_features(
     positives: DataFrame, texts: DataFrame, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features whose surplus in the positives is least likely chance, and its log-likelihood.
+    """The features whose surplus in the positives is least likely chance, and how likely it is.
 
     A feature that only toxic texts hold is ``1 / prior`` times as common among the positives as
     overall, and a neutral one equally common. The line is drawn at the geometric mean of the two.
@@ -206,7 +214,9 @@ def _telling_features(
     observed = candidates["uses"].to_numpy()
     overall = _uses(texts, features).toArrow().sort_by("feature")["uses"].to_numpy()
     expected = overall * (observed.sum() / overall.sum())
-    evidence = observed * np.log(observed / expected) - observed + expected
+    elsewhere = np.maximum(overall - observed, 1e-9)
+    evidence = observed * np.log(observed / expected)
+    evidence += elsewhere * np.log(elsewhere / np.maximum(overall - expected, 1e-9))
     enriched = np.flatnonzero(observed * math.sqrt(prior) > expected)
     best = enriched[np.argsort(-evidence[enriched], kind="stable")[:MODEL_FEATURES]]
-    return features[best], evidence[best]
+    return features[best], _sigmoid(math.log(len(features) / EXPECTED_FEATURES) - evidence[best])
