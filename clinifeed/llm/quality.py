@@ -67,7 +67,7 @@ def assess_quality(
         total(words, F.length).alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
         _repeated_lines(text).cast("bigint").alias("n_dup_lines"),
-        _repeated_words(words).alias("n_repeat_words"),
+        let(words, _repeated_words).alias("n_repeat_words"),
         _score(text, log_ratios).alias("score"),
     )
     failed = _breaks_rules(F.col("n_words"), F.col("n_repeat_words"), thresholds)
