@@ -4,9 +4,12 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folde
 that the stage before it kept. All but the last return the columns that they are given.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinifeed import build_session
 from clinifeed.llm.exact_dedup import drop_exact_copies
 from clinifeed.llm.near_dedup import drop_near_copies
 from clinifeed.llm.packing import pack
@@ -34,12 +37,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and keep ``n_chars`` true to the new text."""
-    redacted = redact_personal_data(docs)
+    """Replace personal data by marks, and move ``n_chars`` by as much as that changes a text."""
     if "n_chars" not in docs.columns:
-        return redacted
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return redacted.withColumn("n_chars", F.coalesce(length, "n_chars"))
+        return redact_personal_data(docs)
+    n_chars, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
+    redacted = redact_personal_data(docs.withColumn("n_chars", n_chars - length))
+    return redacted.withColumn("n_chars", n_chars + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    given = parser.parse_args()
+    run(build_session(), given.corpus).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
