@@ -129,7 +129,8 @@ class Network:
         d_context += d_scores.transpose(0, 2, 1) @ queries
         d_context[:, -stride:] += (d_hidden + d_queries @ self._query.T).reshape(queries.shape)
         d_bias = np.bincount(self._distances.ravel(), d_scores.sum(0).ravel(), window)
-        dense = (own.T @ d_queries, mixed.T @ d_hidden, hidden.T @ d_logits, d_bias, 0 * self._spare)
+        matrices = (own.T @ d_queries, mixed.T @ d_hidden, hidden.T @ d_logits)
+        dense = (*matrices, d_bias, np.zeros_like(self._spare))
         tokens, d_tokens = self._by_token(batch.inputs.ravel(), d_context.reshape(-1, width))
         gradient = np.concatenate([d_tokens, *dense], axis=None, dtype=odds.dtype)
         return np.concatenate([tokens, self._dense_rows]), gradient.reshape(-1, width)

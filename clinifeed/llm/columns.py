@@ -61,7 +61,7 @@ def neighbours(values: Column, combine: Callable[[Column, Column], Column], gap:
 
 
 def stretch(values: Column, first: Column, end: Column) -> Column:
-    """The elements from index ``first`` up to ``end``. In a lambda, ``slice`` would copy them all."""
+    """The elements from index ``first`` up to ``end``. In a lambda, ``slice`` copies them all."""
     last = F.least(end, F.size(values)) - 1
     taken = F.transform(F.sequence(first, last), lambda i: values[i])
     return F.when(first <= last, taken).otherwise(F.array())

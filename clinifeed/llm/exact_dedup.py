@@ -31,7 +31,7 @@ def exact_groups(docs: DataFrame, hash_bits: int = HASH_BITS) -> DataFrame:
     rows = materialize(fingerprints.withColumn("row", F.monotonically_increasing_id()), folder)
     groups = rows.groupBy("group_key").agg(
         F.count("*").alias("size"),
-        F.min(F.struct("shortness", F.isnull("doc_id").alias("nameless"), "doc_id", "row")).alias("best"),
+        F.expr("min(struct(shortness, doc_id IS NULL AS nameless, doc_id, row)) AS best"),
     )
     shared = materialize(groups.where("size > 1"), folder)
     return skew_safe_join(rows, shared, "group_key", "left", spread_by="row").select(

@@ -18,7 +18,7 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", spread_by: str | None = None
 ) -> DataFrame:
-    """Join a table of unique keys. If it is too large to broadcast, ``spread_by`` salts hot keys."""
+    """Join a table of unique keys. If that cannot be broadcast, ``spread_by`` salts hot keys."""
     if table.count() <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(table), key, how)
     if spread_by:

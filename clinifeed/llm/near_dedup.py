@@ -205,7 +205,8 @@ def _confirmed(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for _, members in groupby(rows, itemgetter(0)):
             _, labels, packed = zip(*members)
             if len(labels) > 1:
-                firsts = similar_groups([np.frombuffer(each, np.uint64) for each in packed], percent)
+                unpacked = [np.frombuffer(each, np.uint64) for each in packed]
+                firsts = similar_groups(unpacked, percent)
                 links.update((labels[i], own) for i, own in zip(firsts, labels) if labels[i] != own)
             if len(links) >= _LINKS_PER_BATCH:
                 yield as_batch(links)

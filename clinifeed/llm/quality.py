@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinifeed.llm.columns import WORD, find_all, let, neighbours, total, whole_text
+from clinifeed.llm.columns import WORD, let, neighbours, total, whole_text
 from clinifeed.llm.lookups import flag_listed
 
 BUCKETS = 2**14

@@ -41,7 +41,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = documents(spark, data_dir), in_fold(7, 2)
     base = unigram_scores(docs, ~held_out)
     learned = attention_scores(docs, ~held_out, tokenizer_path(SCORING_TOKENIZER))
-    once = learned.groupBy("key").agg(*(F.max(name).alias(name) for name in ("score", "n_subwords")))
+    once = learned.select("key", "score", "n_subwords").dropDuplicates(["key"])
     both = base.join(once, "key")
     return both.select("doc_id", held_out.alias("held_out"), *both.drop("doc_id", "key").columns)
 
@@ -50,7 +50,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences, and list each piece with a checksum of its ids."""
     pieces = pack(documents(spark, data_dir), tokenizer_path(PACKING_TOKENIZER))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    source = ("doc_id", "start", "length", checksum, "doc_tokens")
+    return pieces.select(*source, "sequence_id", "offset")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

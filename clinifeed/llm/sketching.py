@@ -51,7 +51,8 @@ def sketches(sets: Sequence[np.ndarray], bins: int) -> np.ndarray:
     pass_bits = (2 * bins).bit_length()
     for number in range(2 * bins):
         hashed = _mixed(elements + np.uint64(number * _STEP % 2**64))
-        cells = (hashed & 0xFFFFFFFF).view(np.int64) * bins >> 32 if number < bins else number - bins
+        drawn = (hashed & 0xFFFFFFFF).view(np.int64) * bins >> 32
+        cells = drawn if number < bins else number - bins
         values = hashed >> pass_bits | np.uint64(number << 64 - pass_bits)
         np.minimum.at(minima.ravel(), owners * bins + cells, values)
         # Further passes leave a full sketch as it is, so it is enough to look now and then.

@@ -27,7 +27,9 @@ _END = ""
 _CHUNK_BYTES = 3 * CHUNK_BYTES
 
 
-def unigram_scores(docs: DataFrame, training: Column, common_words: int = COMMON_WORDS) -> DataFrame:
+def unigram_scores(
+    docs: DataFrame, training: Column, common_words: int = COMMON_WORDS
+) -> DataFrame:
     """Score every row by the token counts of the rows for which ``training`` is true.
 
     Tokens are a text's words, with A to Z in lower case, and one end; a null text has only that.
@@ -37,7 +39,8 @@ def unigram_scores(docs: DataFrame, training: Column, common_words: int = COMMON
     """
     folder = new_folder(docs.sparkSession, "unigrams")
     text = whole_text().alias("text")
-    counts = materialize(_counts(docs.select(text, training.eqNullSafe(True).alias("learn"))), folder)
+    marked = docs.select(text, training.eqNullSafe(True).alias("learn"))
+    counts = materialize(_counts(marked), folder)
     totals = (F.count("*"), F.sum("count"), F.count_if(F.col("count") > 0))
     levels = sorted(counts.groupBy("level").agg(*totals).collect(), reverse=True)
     n_training, n_distinct = (sum(level[place] for level in levels) for place in (2, 3))
@@ -72,7 +75,8 @@ def _counts(texts: DataFrame) -> DataFrame:
         for chunk in chunks(batches, size=_CHUNK_BYTES):
             vocabulary, codes, bounds = lower_words(chunk["text"])
             learn = chunk["learn"].to_numpy(zero_copy_only=False)
-            learned = np.bincount(codes[np.repeat(learn, np.diff(bounds))], minlength=len(vocabulary))
+            in_training = np.repeat(learn, np.diff(bounds))
+            learned = np.bincount(codes[in_training], minlength=len(vocabulary))
             columns = {
                 "word": pa.concat_arrays([vocabulary.cast(pa.string()), pa.array([_END])]),
                 "count": np.append(learned, learn.sum()),

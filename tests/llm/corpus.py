@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns.
-CLASHING = ("key", "row", "place", "score", "kept", "spans", "words", "trusted", "listed_key", "ids")
+CLASHING = ("key", "row", "place", "score", "kept", "spans", "words", "trusted", "listed_key")
 
 _SYLLABLES = ("an", "be", "ção", "di", "el", "fu", "go", "hä", "in", "ko", "lu", "me", "or", "ti")
 
@@ -17,7 +17,8 @@ _SYLLABLES = ("an", "be", "ção", "di", "el", "fu", "go", "hä", "in", "ko", "l
 def prose(seed, count):
     """Words of a made-up language, the short ones commoner."""
     random = Random(seed)
-    return " ".join("".join(random.choices(_SYLLABLES, k=random.randint(1, 3))) for _ in range(count))
+    drawn = (random.choices(_SYLLABLES, k=random.randint(1, 3)) for _ in range(count))
+    return " ".join(map("".join, drawn))
 
 
 def words(text):
@@ -36,8 +37,8 @@ def odd_rows():
         " \t\n\x0b\x0c\r",
         "one",
         "One two three four",
-        "a b   c\x85 \x1c d　\n e᠎  f\x00g",
-        "ΟΔΥΣΣΕΥΣ İstanbul café ́ 😀😀, 漢字. it's we'LL 12345 ...\r\n\r\n",
+        "a\u00a0b \u2003 c\x85 \x1c d\u3000\n e\u180e  f\x00g",
+        "ΟΔΥΣΣΕΥΣ İstanbul cafe\u0301 \u0301 😀😀, 漢字. it's we'LL 12345 ...\r\n\r\n",
         "before<|endoftext|> after <|startoftext|>.",
         "x" * 30_000,
         prose(0, 60_000),

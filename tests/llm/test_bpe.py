@@ -11,28 +11,36 @@ from tokenizers import Tokenizer
 
 from clinifeed.llm import bpe
 from clinifeed.llm.queries import PACKING_TOKENIZER, ROUND_TRIP_TOKENIZER, bpe_round_trip
-from clinifeed.llm.subwords import PieceEncoder, id_bytes, read_definition, tokenizer_path
+from clinifeed.llm.subwords import (
+    PieceEncoder,
+    id_bytes,
+    library_encoder,
+    read_definition,
+    tokenizer_path,
+)
 from tests.llm.corpus import docs_frame, odd_rows, read_rows
 from tests.support import bag, on_data
 
-FRAGMENTS = [*"  \n\t\x0b,.'sSaé1<|Σ́ \u0085   　", "<|endoftext|>", "ing"]
+SPACES = "  \n\t\x0b\x85\xa0\u1680\u2003\u205f\u3000"
+FRAGMENTS = [*SPACES, *",.'sSaé1<|Σ\u0301", "<|endoftext|>", "\uffff", "ing"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=20).map("".join)
 
 
 @cache
-def codec_and_library(name):
-    path = tokenizer_path(name)
-    return bpe.Codec(read_definition(path)), Tokenizer.from_file(path)
+def tokenizers_of(name):
+    definition = read_definition(tokenizer_path(name))
+    return bpe.Codec(definition), library_encoder(definition), Tokenizer.from_str(definition)
 
 
 @on_data("typical", "awkward", "empty")
 def test_ids_and_decoded_texts_equal_the_librarys(spark, data_dir):
-    _, library = codec_and_library(ROUND_TRIP_TOKENIZER)
+    *_, library = tokenizers_of(ROUND_TRIP_TOKENIZER)
     expected = []
     for doc_id, text in read_rows(data_dir):
         ids = library.encode(text or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False).encode()
-        expected.append((doc_id, len(ids), *(sha256(b).hexdigest() for b in (id_bytes(ids), decoded))))
+        digests = (sha256(data).hexdigest() for data in (id_bytes(ids), decoded))
+        expected.append((doc_id, len(ids), *digests))
     assert bag(bpe_round_trip(spark, data_dir).collect()) == bag(expected)
 
 
@@ -40,9 +48,10 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, data_dir):
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_any_text_is_encoded_piece_by_piece_as_the_library_does_it_whole(name, texts):
-    codec, library = codec_and_library(name)
+    codec, in_pieces, library = tokenizers_of(name)
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     encoded = PieceEncoder(lambda pieces: map(codec.encode, pieces)).encode(pa.array(texts))
+    assert in_pieces.encode(pa.array(texts)) == encoded
     assert encoded.to_pylist() == list(map(id_bytes, expected))
     assert codec.decode(encoded).to_pylist() == [library.decode(ids, False) for ids in expected]
 

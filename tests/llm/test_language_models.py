@@ -46,7 +46,8 @@ def batches_of(*texts):
 
 
 def log_probabilities(network, *texts):
-    return np.concatenate([network.class_log_probabilities(b)[b.counted] for b in batches_of(*texts)])
+    scored = (network.class_log_probabilities(batch)[batch.counted] for batch in batches_of(*texts))
+    return np.concatenate(list(scored))
 
 
 @on_data("typical", "awkward", "empty")
@@ -74,9 +75,12 @@ def test_averaged_copies_learn_and_held_out_texts_teach_nothing(spark, typical_d
 
     rows, training = read_rows(typical_data), F.col("doc_id") < 900
     trained, untrained = held_out_scores(rows, training), held_out_scores(rows, F.lit(False))
-    assert sum(row.score for row in trained.values()) > sum(r.score for r in untrained.values()) / 1.5
-    mirrored = held_out_scores([(n, text[::-1] if n >= 950 else text) for n, text in rows], training)
-    assert all(mirrored[n].score == pytest.approx(trained[n].score, rel=1e-4) for n in range(900, 950))
+    after, before = (sum(row.score for row in each.values()) for each in (trained, untrained))
+    assert after > before / 1.5
+    altered = [(doc_id, text[::-1] if doc_id >= 950 else text) for doc_id, text in rows]
+    mirrored = held_out_scores(altered, training)
+    for doc_id in range(900, 950):
+        assert mirrored[doc_id].score == pytest.approx(trained[doc_id].score, rel=1e-4)
     assert sum(mirrored[n].score < trained[n].score for n in range(950, 1000)) >= 48
 
 

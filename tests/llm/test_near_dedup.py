@@ -26,7 +26,7 @@ def by_all_pairs(rows, percent):
                 if 100 * shared >= percent * (len(one) + len(other) - shared):
                     low, high = sorted((groups[i], groups[j]))
                     groups = [low if group == high else group for group in groups]
-    return [(row[0], len(sets[i]), rows[groups[i]][0], groups[i] == i) for i, row in enumerate(rows)]
+    return [(rows[i][0], len(sets[i]), rows[to][0], to == i) for i, to in enumerate(groups)]
 
 
 def family_tree(size):

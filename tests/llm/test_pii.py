@@ -44,8 +44,8 @@ def test_base_kinds_are_found_as_by_plain_patterns(spark, data_dir):
     expected = []
     for doc_id, text in read_rows(data_dir):
         spans = [
-            [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if valid(m[0])]
-            for kind, (pattern, valid) in PLAIN_RULES.items()
+            [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(rule, text or "") if valid(m[0])]
+            for kind, (rule, valid) in PLAIN_RULES.items()
         ]
         digest = sha256(",".join(sum(spans, [])).encode()).hexdigest()
         expected.append((doc_id, *map(len, spans), digest))

@@ -24,7 +24,8 @@ def measured_by_hand(text):
     found = words(text)
     windows = [tuple(found[start : start + 8]) for start in range(len(found) - 7)]
     uses = Counter(windows)
-    repeated = len({i + n for i, window in enumerate(windows) if uses[window] > 1 for n in range(8)})
+    starts = [start for start, window in enumerate(windows) if uses[window] > 1]
+    repeated = len({start + step for start in starts for step in range(8)})
     lines = [line for line in text.split("\n") if words(line)]
     symbols = len(re.findall("[#*$%&|<>]", text))
     failed = len(found) < 20 or 100 * repeated > 30 * len(found)

@@ -18,7 +18,8 @@ def is_held_out(doc_id):
 def test_held_out_documents_are_told_apart(spark, large_data):
     truth = dict(read_rows(large_data, "labels", "toxic"))
     rows = queries.toxicity(spark, large_data).where("held_out").collect()
-    toxic, predicted = np.array([(truth[r.doc_id], r.predicted) for r in rows if r.doc_id in truth]).T
+    labelled = [(truth[row.doc_id], row.predicted) for row in rows if row.doc_id in truth]
+    toxic, predicted = np.array(labelled).T
     assert toxic @ predicted >= 0.85 * max(toxic.sum(), predicted.sum())
 
 
