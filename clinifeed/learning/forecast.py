@@ -2,61 +2,78 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinifeed.functions.dates import month_number
 
-SEASON_YEARS = 3
+# A country's own season counts as much as the common one once a month rests on this many rows.
+COMMON_SEASON_ROWS = 170
 
-# A country's own season counts as much as the common one once it rests on this many rows.
-COMMON_SEASON_ROWS = 2_000
+# Early months with less than this share of the usual volume are stray dates and not history.
+STRAY_SHARE = 0.3
 
 
 def monthly_forecast(rows: DataFrame, first_month: date, months: int = 6) -> DataFrame:
     """The ``forecast`` and ``actual`` consultations per country for up to twelve coming months.
 
-    The forecast is the volume of the last twelve months times the calendar month's usual share of
-    a year. A small country's shares are mostly noise, so they lean on those of all countries.
-    Only rows consulted before ``first_month`` are learned from.
+    The forecast is the mean month of the latest year, or of as much of it as was observed, times
+    the calendar month's ratio to the mean month over all years in which it was observed. A small
+    country's ratios are mostly noise, so they lean on those of all countries. Only rows consulted
+    before ``first_month`` are learned from.
     """
     if not 1 <= months <= 12:
         raise ValueError("a forecast covers 1 to 12 months")
     start = F.trunc(F.lit(first_month), "month")
-    ahead = F.col("ahead")
-    in_season_years = ahead.between(-12 * SEASON_YEARS, -1)
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    coming = (
-        F.struct(
-            F.add_months(start, month).alias("month_start"),
-            rows_where(ahead == month).alias("actual"),
-            rows_where(in_season_years & (F.pmod(ahead, 12) == month)).alias("in_month"),
+    months_ahead = (month_number("last_consulted_date") - month_number(start)).alias("ahead")
+    ahead, count = F.col("ahead"), F.col("count")
+    year = Window.partitionBy("country_code", F.floor(ahead / 12))
+    calendar_months = (
+        _observed_months(rows.groupBy("country_code", months_ahead).count(), months)
+        .withColumn("year_mean", F.avg(count).over(year))
+        .groupBy("country_code", F.pmod(ahead, 12).alias("month"))
+        .agg(
+            F.sum(F.when(ahead >= 0, count)).alias("actual"),
+            F.sum(F.when(ahead < 0, count).otherwise(0)).alias("seen"),
+            F.sum(F.when(ahead < 0, F.col("year_mean")).otherwise(0)).alias("expected"),
+            F.max(F.when(ahead == -1, F.col("year_mean"))).alias("level"),
         )
-        for month in range(months)
+        .withColumn("level", F.max("level").over(Window.partitionBy("country_code")))
     )
-    months_ahead = (month_number("last_consulted_date") - month_number(start)).alias("ahead")
+    everywhere = Window.partitionBy("month")
+    common = F.try_divide(F.sum("seen").over(everywhere), F.sum("expected").over(everywhere))
+    prior = COMMON_SEASON_ROWS * F.coalesce(common, F.lit(1))
+    ratio = (F.col("seen") + prior) / (F.col("expected") + COMMON_SEASON_ROWS)
+    return calendar_months.where(F.col("month") < months).select(
+        "country_code",
+        F.add_months(start, F.col("month")).alias("month_start"),
+        "actual",
+        F.round(F.col("level") * ratio, 6).alias("forecast"),
+    )
+
+
+def _observed_months(monthly: DataFrame, coming: int) -> DataFrame:
+    """Each country's months from the start of its history to the last coming one, empty ones as 0.
+
+    The history starts at the month from which the rows most exceed a trickle of stray dates.
+    """
+    past = F.when(F.col("ahead") < 0, F.col("count"))
+    country = Window.partitionBy("country_code")
+    backwards = country.orderBy(F.desc("ahead"))
+    latest = F.max(F.when(past.isNotNull(), F.col("ahead"))).over(country)
+    totals = {"latest": latest, "rows_since": F.sum(past).over(backwards)}
+    usual = F.median(F.when(F.col("latest") - F.col("ahead") < 12, past)).over(country)
+    surplus = F.col("rows_since") + F.col("ahead") * STRAY_SHARE * usual
     countries = (
-        rows.groupBy("country_code", months_ahead)
-        .count()
+        monthly.where("ahead IS NOT NULL")
+        .withColumns(totals)
+        .withColumn("surplus", F.when(past.isNotNull(), surplus))
         .groupBy("country_code")
         .agg(
-            F.min(ahead).alias("earliest"),
-            rows_where(ahead.between(-12, -1)).alias("last_year"),
-            rows_where(in_season_years).alias("in_all_months"),
-            F.array(*coming).alias("coming"),
+            F.max_by("ahead", F.struct("surplus", "ahead")).alias("first"),
+            F.map_from_entries(F.collect_list(F.struct("ahead", "count"))).alias("counts"),
         )
-        .where(F.col("earliest") < 0)
-    )
-    everywhere = Window.partitionBy("month_start")
-    common = F.try_divide(
-        F.sum("in_month").over(everywhere), F.sum("in_all_months").over(everywhere)
-    )
-    share = (F.col("in_month") + COMMON_SEASON_ROWS * F.zeroifnull(common)) / (
-        F.col("in_all_months") + COMMON_SEASON_ROWS
-    )
-    return countries.select("*", F.inline("coming")).select(
-        "country_code", "month_start", "actual", (F.col("last_year") * share).alias("forecast")
     )
+    each_month = F.explode(F.sequence("first", F.lit(coming - 1)))
+    filled = countries.where("first < 0").withColumn("ahead", each_month)
+    return filled.selectExpr("country_code", "ahead", "coalesce(counts[ahead], 0) AS count")

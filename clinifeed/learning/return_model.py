@@ -1,11 +1,12 @@
 """Predicting which customers are seen again within a year.
 
-Training steps one year back: it describes customers as they were known then, and learns from who
+Training steps back in time: it describes customers as they were known then, and learns from who
 has come since. So nothing that was unknown on the day of the prediction can influence it.
 """
 
+import logging
 from datetime import date, timedelta
-from math import log
+from math import ceil, log
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -16,13 +17,15 @@ from clinifeed.functions.dates import DAYS_PER_YEAR, days_since
 from clinifeed.sources.warehouse import Warehouse
 from clinifeed.sources.workspace import materialize, scratch_folder
 
-HORIZON = timedelta(days=DAYS_PER_YEAR)
+# Every visit counts, but less with age, so that habits mean the same in a history of any length.
+HALF_LIFE_DAYS = DAYS_PER_YEAR
 
-# Habits are read from two years, so that they mean the same in training as a year later.
-HABIT_DAYS = 2 * DAYS_PER_YEAR
+# For a history that shows no difference to learn from: frequent and recent visitors come back.
+RULE_OF_THUMB = {"intercept": 0.0, "absence": -3.0, "frequency": 1.0, "inactive": -1.0}
 
 _WEIGHTS = "models.return_visit.weights"
-_INTERCEPT = "intercept"
+
+logger = logging.getLogger(__name__)
 
 
 def known_on(day: date) -> Column:
@@ -33,55 +36,65 @@ def known_on(day: date) -> Column:
 def customers_on(history: DataFrame, day: date) -> DataFrame:
     """Each customer as known on ``day``, and whether they ``returned`` in the year from then."""
     consulted = F.col("last_consulted_date")
-    seen = F.when(known_on(day), consulted)
-    days_ago = days_since(seen, day)
-    recent = days_ago <= HABIT_DAYS
-    customers = history.groupBy("customer_id").agg(
-        F.max(seen).alias("last_seen"),
-        F.min(days_ago).alias("days_away"),
-        F.max(F.when(recent, days_ago)).alias("days_observed"),
-        F.count_if(recent).alias("visits"),
-        F.count_if(days_ago <= DAYS_PER_YEAR).alias("visits_last_year"),
-        F.max(F.when(F.col("is_active") == "I", seen)).alias("last_inactive"),
-        (F.count_if((consulted >= day) & (consulted < day + HORIZON)) > 0).alias("returned"),
+    known = F.when(known_on(day), consulted)
+    visits = history.groupBy("customer_id", consulted).agg(
+        F.max(known).alias("seen"),
+        F.max(F.when(F.col("is_active") == "I", known)).alias("inactive"),
+    )
+    in_coming_year = (consulted >= day) & (consulted < day + timedelta(DAYS_PER_YEAR))
+    # Decimals add up to the same sum in any order.
+    weight = _faded(days_since("seen", day)).cast("decimal(10, 9)")
+    customers = visits.groupBy("customer_id").agg(
+        F.max("seen").alias("last_seen"),
+        days_since(F.max("seen"), day).alias("days_away"),
+        F.sum(weight).alias("visits"),
+        F.max("inactive").alias("last_inactive"),
+        (F.count_if(in_coming_year) > 0).alias("returned"),
     )
     return customers.where(F.col("last_seen").isNotNull())
 
 
+def _faded(days: Column) -> Column:
+    return F.pow(0.5, days / HALF_LIFE_DAYS)
+
+
 def _features() -> dict[str, Column]:
-    days_away = F.least("days_away", F.lit(HABIT_DAYS))
-    visits_per_day = F.col("visits") / F.coalesce("days_observed", F.lit(HABIT_DAYS))
     return {
-        "log_days_away": F.log1p(days_away),
-        "years_away": days_away / DAYS_PER_YEAR,
-        "log_visits": F.log1p("visits"),
-        "log_visits_last_year": F.log1p("visits_last_year"),
-        "log_visits_missed": F.log1p(days_away * visits_per_day),
+        "absence": 1 - _faded(F.col("days_away")),
+        "frequency": F.log1p("visits"),
         "inactive": F.col("last_inactive").eqNullSafe(F.col("last_seen")).cast("double"),
     }
 
 
 def train(warehouse: Warehouse, history: DataFrame, day: date) -> None:
-    """Fit a logistic regression on what was known on ``day`` and store its weights."""
-    features = _features()
-    examples = customers_on(history.where(known_on(day)), day - HORIZON).select(
+    """Fit a logistic regression on what was known on ``day`` and store its weights.
+
+    It steps back a year, or only to the median consultation if the history is short; the odds are
+    then scaled up to a year. If all customers or none returned, ``RULE_OF_THUMB`` is stored.
+    """
+    features, known = _features(), history.where(known_on(day))
+    median_age = known.agg(F.median(days_since("last_consulted_date", day))).first()[0]
+    step_back = min(ceil(median_age or 1), DAYS_PER_YEAR)
+    examples = customers_on(known, day - timedelta(step_back)).select(
         F.col("returned").cast("double").alias("label"),
         *(value.alias(name) for name, value in features.items()),
     )
     with scratch_folder(warehouse.spark) as scratch:
         examples = materialize(examples, scratch)
-        total, returned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        weights = {_INTERCEPT: log((returned + 1) / (total - returned + 1))}
-        if 0 < returned < total:
+        if examples.select("label").distinct().count() == 2:
             vectors = VectorAssembler(inputCols=list(features), outputCol="features")
             model = LogisticRegression(regParam=0.01, tol=1e-5).fit(vectors.transform(examples))
-            weights = {_INTERCEPT: model.intercept, **dict(zip(features, model.coefficients))}
+            intercept = model.intercept + log(DAYS_PER_YEAR / step_back)
+            weights = {"intercept": intercept, **dict(zip(features, model.coefficients))}
+        else:
+            logger.warning("the history before %s is too short to learn from; using a rule", day)
+            weights = RULE_OF_THUMB
     # Sums over partitions differ in their last digits from run to run; the model should not.
     warehouse.record(_WEIGHTS, {name: round(float(weight), 6) for name, weight in weights.items()})
 
 
 def predict(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """Add ``return_probability`` to the output of ``customers_on``, by the stored model."""
-    terms = {_INTERCEPT: F.lit(1.0), **_features()}
+    terms = {"intercept": F.lit(1.0), **_features()}
     log_odds = sum(terms[name] * weight for name, weight in warehouse.progress(_WEIGHTS).items())
     return customers.withColumn("return_probability", 1 / (1 + F.exp(-log_odds)))

@@ -1,5 +1,6 @@
 """Customer segments by age, recency and frequency of consultation, found with k-means."""
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -20,6 +21,8 @@ _EFFORT = {"tol": 0.01, "maxIter": 100}
 _TRAITS = ("age", "days_since_last_consulted", "consultation_days")
 _MODEL = "models.segments"
 
+logger = logging.getLogger(__name__)
+
 
 def describe(history: DataFrame, as_of: date) -> DataFrame:
     """Each customer's age, recency and number of consultation days, from their plausible rows."""
@@ -68,6 +71,8 @@ def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
     )
     models = side_by_side(points.sparkSession, *(partial(each.fit, points) for each in searches))
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _EFFORT["maxIter"]:
+        logger.warning("the segments were still moving after %d steps", best.summary.numIter)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 

@@ -15,6 +15,7 @@ from tests.support import (
     HEADER,
     RUN_DATE,
     bag,
+    duck,
     exact,
     line,
     on_data,
@@ -25,6 +26,24 @@ from tests.support import (
 )
 
 ALL_SIZES = ("small", "typical", "large")
+SHORT_HISTORIES = ("since_2021", "since_2022")
+
+
+def history_since(year, data_dir, folder):
+    with duck(data_dir) as connection:
+        recent = connection.sql(f"FROM staging_rows WHERE year(last_consulted_date) >= {year}")
+        recent.write_parquet(inputs.path(write_tables(folder), "staging_rows"))
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def since_2021_data(large_data, tmp_path_factory):
+    return history_since(2021, large_data, tmp_path_factory.mktemp("history"))
+
+
+@pytest.fixture(scope="module")
+def since_2022_data(large_data, tmp_path_factory):
+    return history_since(2022, large_data, tmp_path_factory.mktemp("history"))
 
 
 @on_data(*ALL_SIZES)
@@ -69,7 +88,7 @@ def test_nothing_is_suggested_without_training_rows(spark, tmp_path):
     assert bag(suggestions) == bag([(1, "AU", None, None)])
 
 
-@on_data(*ALL_SIZES)
+@on_data(*ALL_SIZES, *SHORT_HISTORIES)
 def test_returning_customers_score_higher_and_the_mean_is_right(spark, data_dir):
     rows = queries.predict_return_visit(spark, data_dir).collect()
     chance = np.array([row.return_probability for row in rows])
@@ -153,7 +172,7 @@ def _monthly_truth(data_dir):
     )
 
 
-@on_data(*ALL_SIZES, "awkward")
+@on_data(*ALL_SIZES, *SHORT_HISTORIES, "awkward")
 def test_forecast_is_about_as_good_as_repeating_last_year_or_better(spark, data_dir):
     rows = queries.forecast_country_volume(spark, data_dir).collect()
     truth = _monthly_truth(data_dir)
@@ -164,6 +183,14 @@ def test_forecast_is_about_as_good_as_repeating_last_year_or_better(spark, data_
     assert sum(abs(row.actual - row.forecast) for row in rows) <= allowed
 
 
+@pytest.mark.parametrize("months", [2, 5, 18, 30, 70])
+def test_a_flat_history_of_any_length_is_forecast_flat_despite_stray_dates(spark, months):
+    flat = spark.range(50 * months).selectExpr("add_months(DATE '2023-06-15', -int(id div 50))")
+    stray = spark.range(9).selectExpr("make_date(1960 + 5 * int(id), 3, 1)")
+    rows = flat.union(stray).toDF("last_consulted_date").withColumn("country_code", F.lit("AU"))
+    assert values(monthly_forecast(rows, date(2023, 7, 1)), "forecast") == [50.0] * 6
+
+
 def test_later_rows_do_not_change_a_forecast(spark, typical_data):
     start, rows = date(2023, 7, 1), inputs.routable_rows(spark, typical_data)
     earlier = rows.where(F.col("last_consulted_date") < start)
