@@ -15,20 +15,20 @@ def people(history: DataFrame) -> DataFrame:
     The holders of one name and birth date are each linked to the lowest of them, not to each
     other, so there are never more links than identities.
     """
-    spark = history.sparkSession
     holders = in_shared_groups(identities(history), ["name", "dob"], "customer_id")
     links = holders.select(F.col("least_member").alias("a"), F.col("customer_id").alias("b"))
+    return linked_people(history.select("customer_id").distinct(), links)
+
+
+def linked_people(customers: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the lowest id that the links ``a, b`` lead to, as ``person_id``, and its ``id_count``."""
+    spark = customers.sparkSession
     with scratch_folder(spark) as scratch:
         members = in_shared_groups(components(links, scratch), ["component"], "node")
         named = members.select(F.col("node").alias("customer_id"), "least_member", "group_size")
         linked = materialize(named, new_folder(spark, "people"))
-    return (
-        history.select("customer_id")
-        .distinct()
-        .join(linked, "customer_id", "left")
-        .select(
-            "customer_id",
-            F.coalesce("least_member", "customer_id").alias("person_id"),
-            F.coalesce("group_size", F.lit(1)).alias("id_count"),
-        )
+    return customers.join(linked, "customer_id", "left").select(
+        *customers.columns,
+        F.coalesce("least_member", "customer_id").alias("person_id"),
+        F.coalesce("group_size", F.lit(1)).alias("id_count"),
     )

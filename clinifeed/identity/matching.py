@@ -3,8 +3,12 @@
 The model is Fellegi and Sunter's, fitted by expectation-maximisation. It needs only the number of
 id pairs per pattern of agreeing fields. Those numbers follow from group sizes, so the model learns
 from every pair of ids although no pair is ever formed.
+
+Names that differ may still be variants: ids with one birth date are grouped if any name that one
+has ever had equals, or is one edit from, any name of another.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from itertools import compress, product
@@ -15,23 +19,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinifeed.functions.text import comparable_name, strip
+from clinifeed.identity.linking import linked_people
 from clinifeed.identity.records import master_records
+from clinifeed.identity.similar import similar_links
 from clinifeed.operators.groups import in_shared_groups
 from clinifeed.operators.joins import skew_safe_join
 from clinifeed.sources.warehouse import Warehouse
-from clinifeed.sources.workspace import materialize, new_folder
+from clinifeed.sources.workspace import materialize, new_folder, scratch_folder
 
-FIELDS = ("name", "dob", "open_date", "state", "doctor")
+FIELDS = ("name", "dob", "open_date", "state", "doctor", "variant")
 Pattern = tuple[bool, ...]
 PATTERNS: list[Pattern] = list(product((False, True), repeat=len(FIELDS)))
 
-# A doctor practises in one state, so the two form one comparison with four outcomes.
-COMPARISONS = ("name", "dob", "open_date", "practice")
-_OUTCOMES = np.array([(*personal, state + 2 * doctor) for *personal, state, doctor in PATTERNS])
-_START = ((0.1, 0.9), (0.1, 0.9), (0.5, 0.5), (0.4, 0.1, 0.1, 0.4))
-_FIT_STEPS = 200
+# A doctor practises in one state, so the two form one comparison with four outcomes. The spelling
+# is compared only where birth dates agree and names do not: 1 is unrelated and 2 a variant.
+COMPARISONS = ("name", "dob", "open_date", "practice", "spelling")
+_OUTCOMES = np.array(
+    [
+        (name, dob, opened, state + 2 * doctor, (dob and not name) * (1 + variant))
+        for name, dob, opened, state, doctor, variant in PATTERNS
+    ]
+)
+_START = ((0.1, 0.9), (0.1, 0.9), (0.5, 0.5), (0.4, 0.1, 0.1, 0.4), (1, 0.5, 0.5))
+VARIANTS_PER_NAME = 30
+_FIT_STEPS = 5_000
 _MODEL = "models.customer_match"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MatchModel:
@@ -50,8 +65,8 @@ class MatchModel:
 
 
 def profiles(history: DataFrame) -> DataFrame:
-    """Per customer id, the most recent known value of each compared field."""
-    return master_records(history).select(
+    """Per customer id, the most recent known value of each field, and its ``variant`` group."""
+    latest = master_records(history).select(
         "customer_id",
         comparable_name("customer_name").alias("name"),
         "dob",
@@ -59,6 +74,13 @@ def profiles(history: DataFrame) -> DataFrame:
         strip("state").alias("state"),
         comparable_name("dr_name").alias("doctor"),
     )
+    latest = materialize(latest, new_folder(history.sparkSession, "profiles"))
+    names = history.select("customer_id", comparable_name("customer_name").alias("name")).distinct()
+    holders = names.join(latest.select("customer_id", "dob"), "customer_id")
+    with scratch_folder(history.sparkSession) as scratch:
+        holders = materialize(holders.where("name != '' AND dob IS NOT NULL"), scratch)
+        grouped = linked_people(latest, similar_links(holders))
+    return grouped.selectExpr(*latest.columns, "if(id_count > 1, person_id, NULL) AS variant")
 
 
 def pattern_counts(customers: DataFrame) -> dict[Pattern, int]:
@@ -84,31 +106,39 @@ def pattern_counts(customers: DataFrame) -> dict[Pattern, int]:
 def fit(counts: Mapping[Pattern, int]) -> MatchModel:
     """Split the pairs into matches and others, and weigh each outcome by its odds between them.
 
-    Two assumptions keep the rare class on people, and off other things that ids have in common:
-    a person's name and birth date mostly agree, and matches do not outnumber ids.
+    Three assumptions keep the rare class on people, and off other things that ids have in common:
+    a person's name and birth date mostly agree, matches do not outnumber ids, and strangers' names
+    are variants at most ``VARIANTS_PER_NAME`` times as often as they are equal.
     """
     pairs = np.array([counts[pattern] for pattern in PATTERNS], dtype=float)
     total = pairs.sum() + 2
     most_matches = min((2 * total) ** 0.5, total / 2)
     matches = most_matches / 10
     in_matches = [np.array(start) for start in _START]
-    by_chance = _outcome_shares(pairs)
+    by_chance, previous = _outcome_shares(pairs), -1
     for _ in range(_FIT_STEPS):
         ratios = [(m / u)[_OUTCOMES[:, i]] for i, (m, u) in enumerate(zip(in_matches, by_chance))]
         odds = matches / (total - matches) * np.prod(ratios, axis=0)
         matching = pairs * odds / (1 + odds)
-        matches = float(np.clip(matching.sum(), 0.01, most_matches))
+        if np.allclose(matching, previous, rtol=1e-7):
+            break
+        previous, matches = matching, float(np.clip(matching.sum(), 0.01, most_matches))
         in_matches, by_chance = _outcome_shares(matching), _outcome_shares(pairs - matching)
         for personal in (0, 1):
             agree = max(in_matches[personal][1], 0.5)
             in_matches[personal] = np.array([1 - agree, agree])
+        variants = min(by_chance[-1][2], VARIANTS_PER_NAME * by_chance[0][1])
+        by_chance[-1][1:] = 1 - variants, variants
+    else:
+        logger.warning("the match weights were still moving after %d steps", _FIT_STEPS)
     weights = (np.log2(m / u).tolist() for m, u in zip(in_matches, by_chance))
     return MatchModel(log2(matches / (total - matches)), dict(zip(COMPARISONS, weights)))
 
 
 def _outcome_shares(pairs: np.ndarray) -> list[np.ndarray]:
-    counts = (np.bincount(outcomes, pairs) + 0.5 for outcomes in _OUTCOMES.T)
-    return [count / count.sum() for count in counts]
+    *counts, spelling = (np.bincount(outcomes, pairs) + 0.5 for outcomes in _OUTCOMES.T)
+    where_compared = np.append(1, spelling[1:] / spelling[1:].sum())
+    return [*(count / count.sum() for count in counts), where_compared]
 
 
 def train(warehouse: Warehouse, customers: DataFrame) -> None:
@@ -141,6 +171,16 @@ def matches(customers: DataFrame, model: MatchModel, threshold: float = 0.9) ->
     return _scored(stored, customers, model).where(F.col("match_probability") >= threshold)
 
 
+def people(customers: DataFrame, links: DataFrame) -> DataFrame:
+    """Per id, the ``person_id`` that the ``matches`` lead to, and its best link to a lower id."""
+    a, b = "customer_id_a", "customer_id_b"
+    evidence = links.drop(a, b, "match_weight").columns
+    best = F.max(F.struct("match_weight", F.col(a).alias("matched_id"), *evidence)).alias("best")
+    strongest = links.groupBy(b).agg(best).select(F.col(b).alias("customer_id"), "best.*")
+    grouped = linked_people(customers.select("customer_id"), links.select(a, b).toDF("a", "b"))
+    return grouped.join(strongest, "customer_id", "left")
+
+
 def _scored(links: DataFrame, customers: DataFrame, model: MatchModel) -> DataFrame:
     """Compare the real values of each link's two profiles, which also weeds out hash collisions."""
     packed = customers.select("customer_id", F.struct(*FIELDS))

@@ -31,9 +31,10 @@ def link_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_customers_learned(
     spark: SparkSession, data_dir: str, threshold: float = 0.9
 ) -> DataFrame:
-    """Learn and store what each agreement between two ids is worth, and list the likely matches."""
+    """Learn and store what each agreement between two ids is worth, and give each id its person."""
     warehouse = Warehouse.fresh(spark)
     profiles = matching.profiles(inputs.staging_rows(spark, data_dir))
     customers = warehouse.replace("customer_profiles", profiles)
     matching.train(warehouse, customers)
-    return matching.matches(customers, matching.stored_model(warehouse.reopened()), threshold)
+    links = matching.matches(customers, matching.stored_model(warehouse.reopened()), threshold)
+    return matching.people(customers, warehouse.replace("customer_matches", links))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinifeed.identity.records import identities
-from clinifeed.operators.groups import salt_of
+from clinifeed.operators.groups import in_shared_groups, salt_of
 from clinifeed.sources.workspace import materialize, new_folder
 
 
@@ -28,7 +28,7 @@ def similar_pairs(history: DataFrame) -> DataFrame:
     shared = spellings.where("holders > 1").selectExpr(
         "dob", "name AS name_a", "salts AS salts_a", "name AS name_b", "salts AS salts_b"
     )
-    pairs = shared.unionByName(_one_edit_apart(spellings.drop("holders")))
+    pairs = shared.unionByName(_one_edit_apart(spellings.drop("holders"), "salts"))
     for side in "ab":
         of_side = _suffixed(holders, side).withColumnRenamed(f"dob_{side}", "dob")
         pairs = pairs.withColumn(f"salt_{side}", F.explode(f"salts_{side}"))
@@ -41,7 +41,19 @@ def similar_pairs(history: DataFrame) -> DataFrame:
     )
 
 
-def _one_edit_apart(spellings: DataFrame) -> DataFrame:
+def similar_links(holders: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join the same ids as all such pairs would, but only grow with the rows.
+
+    Of rows ``customer_id, dob, name``, each is linked to the lowest holder of its spelling, and
+    only these are linked across spellings.
+    """
+    equal = in_shared_groups(holders, ["dob", "name"], "customer_id")
+    spellings = holders.groupBy("dob", "name").agg(F.min("customer_id").alias("holder"))
+    close = _one_edit_apart(spellings, "holder").selectExpr("holder_a AS a", "holder_b AS b")
+    return close.union(equal.select("least_member", "customer_id"))
+
+
+def _one_edit_apart(spellings: DataFrame, carried: str) -> DataFrame:
     """Pairs of spellings that share a deletion, found on hashes and then checked on the names.
 
     Position 0 deletes nothing. The spellings under one deletion are bounded by the name's length
@@ -61,7 +73,7 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
         .join(_suffixed(hashed, "a"), "hash_a")
         .join(_suffixed(hashed, "b"), "hash_b")
         .where("dob_a = dob_b AND levenshtein(name_a, name_b, 1) = 1")
-        .selectExpr("dob_a AS dob", "name_a", "salts_a", "name_b", "salts_b")
+        .selectExpr("dob_a AS dob", "name_a", f"{carried}_a", "name_b", f"{carried}_b")
     )
 
 

@@ -57,14 +57,24 @@ def test_learned_weights_recover_planted_second_accounts(spark, tmp_path):
     people = [person() for _ in range(3_000)]
     rows = [staged(n, customer_id=f"{n}a", **details) for n, details in enumerate(people)]
     differences = [["open_date"], ["state", "dr_name"], ["customer_name"], ["dob"], []]
-    for n, original in enumerate(people[:300]):
-        changed = random.choice(differences)
-        second = original | {name: value for name, value in person().items() if name in changed}
+    for n, original in enumerate(people[:450]):
+        name = original["customer_name"]
+        changed = random.choice(differences) if n < 300 else ["open_date", "state", "dr_name"]
+        second = original | {field: value for field, value in person().items() if field in changed}
+        if n >= 400:
+            rows.append(staged(-n - 5_000, customer_id=f"{n}b", **second))
+            second["customer_name"] = person()["customer_name"]
+        elif n >= 300:
+            second["customer_name"] = name[:3] + random.choice(["", "x", "sx"]) + name[4:]
         rows.append(staged(-n - 1, customer_id=f"{n}b", **second))
-    links = queries.match_customers_learned(spark, write_tables(tmp_path, staging_rows=rows))
-    found = set(values(links, "customer_id_a", "customer_id_b"))
-    planted = {(f"{n}a", f"{n}b") for n in range(300)}
-    assert len(found & planted) >= 0.97 * max(len(found), len(planted))
+    matched = queries.match_customers_learned(spark, write_tables(tmp_path, staging_rows=rows))
+    assert matched.count() == 3_450
+    found = set(values(matched.where("person_id != customer_id"), "person_id", "customer_id"))
+    planted = [(f"{n}a", f"{n}b") for n in range(450)]
+    assert len(found & set(planted)) >= 0.97 * len(found)
+    other_details, typos, former_names = planted[:300], planted[300:400], planted[400:]
+    for kind in (other_details, typos, former_names):
+        assert len(found & set(kind)) >= 0.97 * len(kind)
 
 
 @on_data("typical", "large")
@@ -74,7 +84,6 @@ def test_ids_that_differ_only_in_padding_are_mostly_matched(spark, data_dir):
     for (customer,) in exact(data_dir, "SELECT DISTINCT customer_id FROM staging_rows ORDER BY 1"):
         by_number.setdefault(customer.strip().lstrip("0"), []).append(customer)
     mistyped = [pair for ids in by_number.values() for pair in combinations(ids, 2)]
-    partners = {customer: {customer} for ids in by_number.values() for customer in ids}
-    for row in queries.match_customers_learned(spark, data_dir).collect():
-        partners[row.customer_id_b].add(row.customer_id_a)
-    assert sum(bool(partners[a] & partners[b]) for a, b in mistyped) >= 0.75 * len(mistyped)
+    matched = queries.match_customers_learned(spark, data_dir)
+    person = dict(values(matched, "customer_id", "person_id"))
+    assert sum(person[a] == person[b] for a, b in mistyped) >= 0.75 * len(mistyped)
