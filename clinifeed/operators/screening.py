@@ -2,12 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinifeed.operators import cleaning
 
 LOADED = "loaded"
+SKIPPED = "skipped"
+NO_FAULT = (LOADED, SKIPPED)
 
 
 @dataclass(frozen=True)
@@ -35,21 +37,27 @@ def check_rows(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return typed.withColumn("too_wide", too_wide)
 
 
-def verdicts(headers: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add to each ``file`` of ``headers`` its ``status`` and the ``line_number`` of each fault.
-
-    The status is the first that fits of ``bad_header``, ``long_line``, ``too_wide``, ``loaded``.
-    """
-    faults = rows.groupBy("file").agg(
+def faults() -> list[Column]:
+    """Aggregates over a file's checked rows: the valid ones, and the first line of each fault."""
+    return [
         F.expr("count_if(valid) AS valid_rows"),
         F.expr("min(line_number) FILTER (WHERE shape = 'long') AS first_long_line"),
         F.expr("min(line_number) FILTER (WHERE too_wide) AS first_too_wide_line"),
-    )
-    status = (
-        F.when(F.col("header_status") != "valid", "bad_header")
+    ]
+
+
+def status() -> Column:
+    """The first that fits of ``empty``, ``bad_header``, ``long_line``, ``too_wide``, ``loaded``."""
+    return (
+        F.when(F.col("header_status") == "empty", "empty")
+        .when(F.col("header_status") != "valid", "bad_header")
         .when(F.col("first_long_line").isNotNull(), "long_line")
         .when(F.col("first_too_wide_line").isNotNull(), "too_wide")
         .otherwise(LOADED)
     )
-    report = headers.join(faults, "file", "left")
-    return report.withColumns({"valid_rows": F.zeroifnull("valid_rows"), "status": status})
+
+
+def verdicts(headers: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add to each ``file`` of ``headers`` its ``status`` and the ``faults`` of its checked rows."""
+    report = headers.join(rows.groupBy("file").agg(*faults()), "file", "left")
+    return report.withColumns({"valid_rows": F.zeroifnull("valid_rows"), "status": status()})

@@ -28,7 +28,11 @@ def header_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def trailer_verdicts(lines: DataFrame) -> DataFrame:
-    """Per file with any text: whether it has as many detail lines as its last trailer declares."""
+    """Per file with any text: whether it has as many detail lines as its last trailer declares.
+
+    A first line with a digit in it is data and no header. If the count is then right, the status is
+    ``header_missing`` instead of ``complete``.
+    """
     count = F.regexp_extract("line_text", TRAILER, 1).try_cast("bigint")
     declared, details = F.col("declared_lines"), F.col("detail_lines")
     status = (
@@ -36,6 +40,7 @@ def trailer_verdicts(lines: DataFrame) -> DataFrame:
         .when(~F.col("ends_with_trailer"), "lines_after_trailer")
         .when(details < declared, "lines_missing")
         .when(details > declared, "lines_surplus")
+        .when(~F.col("has_header"), "header_missing")
         .otherwise("complete")
     )
     return (
@@ -44,9 +49,11 @@ def trailer_verdicts(lines: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(
             F.expr("max_by(declared, line_id) FILTER (WHERE declared >= 0) AS declared_lines"),
-            F.expr("greatest(count_if(declared IS NULL) - 1, 0) AS detail_lines"),
+            F.expr("count_if(declared IS NULL) AS detail_lines"),
+            F.expr("min_by(line_text NOT RLIKE '[0-9]', line_id) AS has_header"),
             F.expr("max_by(declared IS NOT NULL, line_id) AS ends_with_trailer"),
         )
+        .withColumn("detail_lines", details - F.col("has_header").cast("int"))
         .select("file_id", declared, details, status.alias("status"))
     )
 
@@ -62,7 +69,7 @@ def dry_run(files: DataFrame, lines: DataFrame) -> DataFrame:
     return screening.verdicts(headers, screening.check_rows(records)).selectExpr(
         "file AS file_id",
         "file_name",
-        "if(header_status = 'empty', 'empty', status) AS status",
+        "status",
         "coalesce(first_long_line, first_too_wide_line) AS faulty_line_id",
         "data_lines",
         f"if(status = '{screening.LOADED}', valid_rows, 0) AS staged_rows",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clinifeed.functions.fields import split_fields
 from clinifeed.functions.text import comparable_name, is_missing, strip
-from clinifeed.operators.cleaning import DATE_PARSERS, clean
+from clinifeed.operators.cleaning import DATE_PARSERS, convert_values, is_too_wide, is_valid
 from clinifeed.operators.joins import skew_safe_join
 from clinifeed.schema import BUSINESS_COLUMNS
 from clinifeed.sources import archive
@@ -39,22 +39,30 @@ def date_repairs(records: DataFrame) -> DataFrame:
 
 
 def rows_by_column_name(lines: DataFrame) -> DataFrame:
-    """The valid rows of the files whose header is refused but names each business column once.
+    """Every data line of the files whose header is refused but names each business column once.
 
-    Case, white space, order and further columns are forgiven. A line with more fields than its
-    header is left out, since its values may have shifted.
+    Case, white space, order and further columns are forgiven. A line's ``status`` is the first that
+    fits of ``long_line`` (its values may have shifted), ``invalid``, ``too_wide`` and ``rescued``.
+    Only the last would be accepted by staging.
     """
     readable = skew_safe_join(lines, _column_places(lines), "file_id", "inner", spread_by="line_id")
     values = (
         F.try_element_at("fields", F.col("places")[number]).alias(name)
         for number, name in enumerate(BUSINESS_COLUMNS)
     )
-    return clean(
-        readable.where("line_id > header_position")
+    typed = convert_values(
+        readable.where("line_id > header_position AND line_text != ''")
         .withColumn("fields", split_fields("line_text"))
-        .where("size(fields) <= header_fields")
-        .select("line_id", "file_id", F.inline(F.array(F.struct(*values))))
+        .withColumn("is_long", F.size("fields") > F.col("header_fields"))
+        .select("line_id", "file_id", "is_long", F.inline(F.array(F.struct(*values))))
     )
+    status = (
+        F.when(F.col("is_long"), "long_line")
+        .when(~is_valid(), "invalid")
+        .when(is_too_wide(), "too_wide")
+        .otherwise("rescued")
+    )
+    return typed.withColumn("status", status).drop("is_long")
 
 
 def _column_places(lines: DataFrame) -> DataFrame:

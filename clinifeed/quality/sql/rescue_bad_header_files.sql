@@ -4,7 +4,7 @@ WITH headers AS (
         [lower(name) FOR name IN expected] AS wanted
     FROM ({{operators/file_headers}}) WHERE business_names <> expected
 ), feed_records AS (
-    SELECT line_id, file_id,
+    SELECT line_id, file_id, len(fields) > len(names) AS is_long,
         fields[list_position(names, 'customer_name')] AS customer_name,
         fields[list_position(names, 'customer_id')] AS customer_id,
         fields[list_position(names, 'open_date')] AS open_date,
@@ -16,7 +16,11 @@ WITH headers AS (
         fields[list_position(names, 'dob')] AS dob,
         fields[list_position(names, 'is_active')] AS is_active
     FROM ({{operators/split_lines}}) JOIN headers USING (file_id)
-    WHERE place > 1 AND len(fields) <= len(names) AND list_has_all(names, wanted)
+    WHERE place > 1 AND list_has_all(names, wanted)
         AND len([name FOR name IN names IF list_contains(wanted, name)]) = 10
 )
-SELECT * FROM ({{operators/valid_records}})
+SELECT * EXCLUDE (is_long, markers),
+    CASE WHEN is_long THEN 'long_line'
+        WHEN line_id NOT IN (SELECT line_id FROM ({{operators/valid_records}})) THEN 'invalid'
+        WHEN {{operators/is_too_wide}} THEN 'too_wide' ELSE 'rescued' END AS status
+FROM ({{operators/typed_records}})

@@ -9,16 +9,13 @@ from clinifeed.functions.lookups import look_up
 def sample_per_country(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Each country's ``size`` rows with the lowest seeded hash of their id, and ``country_rows``.
 
-    Only rows in the lowest part of the hash range are shuffled. That part is chosen to hold twice
-    the sample plus 200 rows; the chance that it holds fewer than the sample is below 1e-40.
+    Up to a size of 1,000, Spark keeps only that many per country in each task before the shuffle.
     """
     counts = dict(rows.groupBy("country_code").count().collect())
     ticket = F.xxhash64(F.lit(seed), "id")
-    in_lowest_part = (ticket / 2.0**64 + 0.5) * F.col("country_rows") <= 2 * size + 200
     draw = F.row_number().over(Window.partitionBy("country_code").orderBy(ticket, "id"))
     return (
         rows.withColumn("country_rows", look_up(counts, F.col("country_code"), "bigint"))
-        .where(in_lowest_part)
         .withColumn("_draw", draw)
         .where(F.col("_draw") <= size)
         .drop("_draw")

@@ -18,6 +18,7 @@ def test_a_trailer_shows_lost_and_surplus_lines(spark):
         "lines_missing": [HEADER, line(), "T|2"],
         "lines_surplus": [HEADER, line(), "|T|0"],
         "lines_after_trailer": [HEADER, "|T|1", line()],
+        "header_missing": [line(), line(), "|T|2"],
         "no_trailer": [HEADER, line()],
     }
     verdicts = deliveries.trailer_verdicts(archived(spark, *files.values()))
@@ -36,12 +37,18 @@ def test_a_file_is_rescued_only_if_its_header_names_each_column_once(spark):
     lines = archived(
         spark,
         [swapped, line(customer_name="0007", customer_id="Cy Moss"), line() + "|ward|too long"],
+        [HEADER.lower(), line(state="SIXSIX"), "", line(open_date="")],
         [HEADER, line()],
         [HEADER + "|dob", line()],
         [HEADER.replace("DOB", "Birth_Day"), line()],
     )
-    rescued = values(repairs.rows_by_column_name(lines), "file_id", "customer_id", "customer_name")
-    assert rescued == [(0, "0007", "Cy Moss")]
+    read = repairs.rows_by_column_name(lines)
+    assert values(read, "line_id", "file_id", "customer_id", "status") == [
+        (1, 0, "0007", "rescued"),
+        (2, 0, "Ada Quill", "long_line"),
+        (4, 1, "0001", "too_wide"),
+        (6, 1, "0001", "invalid"),
+    ]
 
 
 def test_a_date_is_repaired_only_where_its_meaning_is_plain(spark):
