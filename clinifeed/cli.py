@@ -17,13 +17,15 @@ from clinifeed.operators.latest import MergePolicy
 from clinifeed.operators.screening import Rules
 from clinifeed.plans import etl
 from clinifeed.plans.load import load
-from clinifeed.plans.validate import delivery_report, validate
+from clinifeed.plans.maintenance import compact, retract
+from clinifeed.plans.validate import validate
 from clinifeed.session import build_session, overridden
 from clinifeed.sources.landing import SMALL_FILES
 from clinifeed.sources.warehouse import Warehouse
 from clinifeed.streaming.jobs import watch_landing
 from clinifeed.streaming.sink import WarehouseSink
 from clinifeed.tables.country_tables import CountryTables
+from clinifeed.tables.delivery_log import DeliveryLog
 from clinifeed.tables.staging import Staging
 from clinifeed.tables.views import register_views
 
@@ -31,12 +33,14 @@ ARGUMENTS = {
     "landing": {"help": "a folder of delivered files, or one file"},
     "warehouse": {"help": "the folder that holds the tables"},
     "connection": {"type": Path, "help": "a JSON file with the JDBC 'url' and its 'properties'"},
+    "load_date": {"type": date.fromisoformat, "help": "the run date of the load, as yyyy-mm-dd"},
     "query": {"help": "Spark SQL"},
     "name": {"help": "a name that 'clinifeed jobs' lists"},
     "data": {"help": "a folder of Parquet input tables, or a warehouse"},
     "parameters": {"nargs": "*", "help": "such as as_of=2025-01-01; 'clinifeed jobs' lists them"},
     "--run-date": {"type": date.fromisoformat, "help": "yyyy-mm-dd; by default today"},
-    "--batch": {"help": "a name under which this delivery is stored once; by default the run date"},
+    "--batch": {"help": "take all files, even those taken before, once under this name"},
+    "--own-ids": {"action": "store_true", "help": "number each country table's rows from 1"},
     "--countries": {"help": "a Parquet table of code, country_name and allow_listed"},
     "--policy": {
         "type": MergePolicy,
@@ -53,7 +57,8 @@ _DELIVERY = ("--run-date", "--batch", "--countries", "--strip-fields", "--fail-o
 
 
 def run_command(given: Namespace) -> None:
-    """Validate the delivered files, then bring all tables up to date."""
+    """Validate the new files of a landing folder, then bring all tables up to date."""
+    earlier_batches = DeliveryLog(_warehouse(given)).last_number
     warehouse = etl.run(
         build_session(),
         given.landing,
@@ -63,20 +68,25 @@ def run_command(given: Namespace) -> None:
         policy=given.policy,
         batch=given.batch,
         rules=_rules(given),
+        own_ids=given.own_ids,
     )
-    _show_outcome(warehouse, given)
+    _show_outcome(warehouse, earlier_batches)
 
 
 def validate_command(given: Namespace) -> None:
-    """Validate the delivered files and append the sound ones to staging."""
+    """Validate the new files of a landing folder and append the sound ones to staging."""
     warehouse, countries = _warehouse(given), _countries(given)
+    earlier_batches = DeliveryLog(warehouse).last_number
     validate(warehouse, given.landing, given.run_date, countries, given.batch, _rules(given))
-    _show_outcome(warehouse, given)
+    _show_outcome(warehouse, earlier_batches)
 
 
 def load_command(given: Namespace) -> None:
     """Bring the current countries and the country tables up to date from staging."""
-    load(_warehouse(given), given.run_date, _countries(given), given.policy)
+    warehouse = _warehouse(given)
+    if given.own_ids:
+        CountryTables(warehouse).use_own_sequences()
+    load(warehouse, given.run_date, _countries(given), given.policy)
 
 
 def watch_command(given: Namespace) -> None:
@@ -103,10 +113,15 @@ def backfill_command(given: Namespace) -> None:
     CountryTables(warehouse).backfill(Staging(warehouse).rows(), _countries(given), given.run_date)
 
 
+def retract_command(given: Namespace) -> None:
+    """Take back one load, and restore the current countries that it overwrote."""
+    retract(_warehouse(given), given.load_date, given.policy)
+
+
 def compact_command(given: Namespace) -> None:
-    """Merge the country tables' small files, and list the folders that are no longer needed."""
+    """Merge the tables' small files, and list the folders that are no longer needed."""
     warehouse = _warehouse(given)
-    CountryTables(warehouse).compact()
+    compact(warehouse)
     print(*warehouse.superseded_folders(), sep="\n")
 
 
@@ -136,13 +151,14 @@ def jobs_command(_: Namespace) -> None:
 
 
 COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
-    "run": (run_command, ("landing", "warehouse", *_DELIVERY, "--policy")),
+    "run": (run_command, ("landing", "warehouse", *_DELIVERY, "--policy", "--own-ids")),
     "validate": (validate_command, ("landing", "warehouse", *_DELIVERY)),
-    "load": (load_command, ("warehouse", "--run-date", "--countries", "--policy")),
+    "load": (load_command, ("warehouse", "--run-date", "--countries", "--policy", "--own-ids")),
     "watch": (watch_command, ("landing", "warehouse", "--countries", "--interval")),
     "publish": (publish_command, ("warehouse", "connection", "--run-date", "--countries")),
     "refresh": (refresh_command, ("warehouse", "--run-date")),
     "backfill": (backfill_command, ("warehouse", "--run-date", "--countries")),
+    "retract": (retract_command, ("warehouse", "load_date", "--policy")),
     "compact": (compact_command, ("warehouse",)),
     "sql": (sql_command, ("warehouse", "query", "--output")),
     "job": (job_command, ("name", "data", "parameters", "--output")),
@@ -177,9 +193,12 @@ def _rules(given: Namespace) -> Rules:
     return Rules(strip_fields=given.strip_fields, fail_on_refusal=given.fail_on_refusal)
 
 
-def _show_outcome(warehouse: Warehouse, given: Namespace) -> None:
-    batch = given.batch or given.run_date.isoformat()
-    files = delivery_report(warehouse).where(F.col("batch") == batch)
+def _show_outcome(warehouse: Warehouse, earlier_batches: int) -> None:
+    log = DeliveryLog(warehouse)
+    if log.last_number == earlier_batches:
+        print("No new files.")
+        return
+    files = log.rows().where(F.col("batch_number") > earlier_batches)
     sums = (F.sum(name).alias(name) for name in ("data_lines", "valid_rows"))
     files.groupBy("status").agg(F.count("*").alias("files"), *sums).orderBy("status").show()
 

@@ -18,10 +18,10 @@ from clinifeed.sources.workspace import materialize, new_folder
 def database_round_trip(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Append the staging history to a database and fetch its unprocessed increment from there."""
+    """Copy the history, unchecked, to a database and fetch its unprocessed increment from there."""
 
     def job(database: Database) -> DataFrame:
-        staging = DatabaseStaging(database)
+        staging = DatabaseStaging(database, enforce=False)
         staging.append(inputs.staging_rows(spark, data_dir))
         return staging.increment().drop("processed")
 
@@ -49,7 +49,8 @@ def database_load_increment(
     countries = inputs.countries(spark, data_dir)
 
     def job(database: Database) -> DataFrame:
-        staging, current = DatabaseStaging(database), DatabaseCurrentCountry(database)
+        staging = DatabaseStaging(database, enforce=False)
+        current = DatabaseCurrentCountry(database)
         staging.append(inputs.staging_rows(spark, data_dir))
         current.seed(inputs.stored_current_country(spark, data_dir))
         was_unprocessed = (F.col("id") > staging.high_water_mark()) | ~F.col("processed")

@@ -1,13 +1,16 @@
 """Small values that the application already holds, made part of a query plan.
 
-They travel as one JSON literal, which needs no Python worker and no call per value.
+They travel as one JSON literal or Arrow table, which needs no Python worker and no call per value.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def look_up(values: Mapping[str, object], key: Column | str, value_type: str) -> Column:
@@ -22,3 +25,9 @@ def literal_rows(
     """A DataFrame of a few rows, given as dictionaries."""
     structs = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).where(F.lit(bool(rows))).select(F.inline(structs))
+
+
+def local_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
+    """Like ``literal_rows`` for any number of rows. Spark knows their true size."""
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(columns)), columns)

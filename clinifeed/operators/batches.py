@@ -5,6 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinifeed.session import estimated_bytes
+from clinifeed.sources.workspace import COSTLY_SCAN_BYTES, PARQUET_OPTIONS, new_folder
+
 
 def load_dates(rows: DataFrame) -> list[date]:
     """The distinct load dates, oldest first. The calendar bounds how many there are."""
@@ -12,5 +15,12 @@ def load_dates(rows: DataFrame) -> list[date]:
 
 
 def daily_batches(rows: DataFrame) -> dict[date, DataFrame]:
-    """The rows of each load date, oldest first."""
+    """The rows of each load date, oldest first.
+
+    A large table is first written by date, so that each batch reads only its own files.
+    """
+    if estimated_bytes(rows) > COSTLY_SCAN_BYTES:
+        folder = new_folder(rows.sparkSession, "daily-batches")
+        rows.write.options(**PARQUET_OPTIONS).parquet(folder, partitionBy="load_date")
+        rows = rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
     return {day: rows.where(F.col("load_date") == day) for day in load_dates(rows)}

@@ -22,6 +22,14 @@ def is_hot(rows: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS) -> Colum
     return F.expr(f"xxhash64({key}) IN ({hashes})" if hot else "false")
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """The rows with and without these keys, unshuffled; None if the keys cannot be broadcast."""
+    if not fits_broadcast(keys):
+        return None
+    named = F.broadcast(keys)
+    return rows.join(named, keys.columns, "left_semi"), rows.join(named, keys.columns, "left_anti")
+
+
 def skew_safe_join(
     rows: DataFrame, table: DataFrame, key: str, how: str, spread_by: str
 ) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from clinifeed.operators.joins import HOT_KEY_ROWS, is_hot
 from clinifeed.operators.numbering import BLOCK_BITS, id_blocks, number_in_blocks
-from clinifeed.session import fits_broadcast
 
 RECENCY = ("last_consulted_date", "id")
 CURRENT_VALUES = ("customer_name", "country", "last_consulted_date")
@@ -44,32 +43,16 @@ def latest_per_customer(rows: DataFrame, carry: Sequence[str] = CURRENT_VALUES)
     return greatest_per(candidates(rows), ["customer_id"], RECENCY, carry)
 
 
-def merge_latest(
-    stored: DataFrame, increment: DataFrame, policy: MergePolicy = MergePolicy.LAST_BATCH
-) -> DataFrame:
-    """Upsert each customer's latest candidate of ``increment`` into a table keyed by customer.
-
-    The result has the columns of ``stored``. If the increment is small and the table is not, the
-    customers that it does not name pass through without being shuffled.
-    """
-    if fits_broadcast(stored) or not fits_broadcast(increment):
-        return _compete(stored, increment, policy)
-    named = F.broadcast(increment.select("customer_id").distinct())
-    touched = stored.join(named, "customer_id", "left_semi")
-    untouched = stored.join(named, "customer_id", "left_anti")
-    return untouched.unionByName(_compete(touched, increment, policy)).select(*stored.columns)
-
-
-def _compete(stored: DataFrame, increment: DataFrame, policy: MergePolicy) -> DataFrame:
-    """Old and new rows meet in one aggregate, so choosing winners and merging share a shuffle."""
-    old = stored.withColumns({"_new": F.lit(False), "id": F.lit(None).cast("bigint")})
-    new = candidates(increment).withColumn("_new", F.lit(True)).select(*old.columns)
-    order = {
-        MergePolicy.LAST_BATCH: ("_new", "last_consulted_date", "id"),
-        MergePolicy.LATEST_DATE: ("last_consulted_date", "_new", "id"),
-    }[policy]
-    values = [name for name in stored.columns if name != "customer_id"]
-    return greatest_per(old.union(new), ["customer_id"], order, values).select(*stored.columns)
+def merge_winners(stored: DataFrame, winners: DataFrame, policy: MergePolicy) -> DataFrame:
+    """Insert or replace rows of a table keyed by customer. Both sides have the same columns."""
+    values = F.struct(*stored.drop("customer_id").columns)
+    old = stored.select("customer_id", values.alias("old"))
+    new = winners.select("customer_id", values.alias("new"))
+    newer_stored = F.col("old.last_consulted_date") > F.col("new.last_consulted_date")
+    stays = newer_stored & (policy == MergePolicy.LATEST_DATE)
+    chosen = F.when(stays, F.col("old")).otherwise(F.coalesce("new", "old")).alias("chosen")
+    merged = old.join(new, "customer_id", "full").select("customer_id", chosen)
+    return merged.select("customer_id", "chosen.*")
 
 
 def rank_by_recency(

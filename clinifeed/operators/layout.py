@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from clinifeed.functions import fields
 from clinifeed.schema import TEXT_SCHEMA
 
-HEADER_VERDICT = ("header_status", "first_mismatch", "found_name")
 HEADER_LAYOUT = ("header_position", "header_fields", "blanks", "type_index")
 
 
@@ -19,12 +18,12 @@ def text_lines() -> Column:
 
 
 def opening() -> Column:
-    """Aggregate: the ``position`` and ``line_text`` of the first line that is not empty."""
-    return F.expr("min(struct(position, line_text)) FILTER (WHERE line_text != '')")
+    """Aggregate: the ``position`` of the first line that is not empty."""
+    return F.expr("min(position) FILTER (WHERE line_text != '')")
 
 
 def check_headers(files: DataFrame) -> DataFrame:
-    """Add to the text of each ``header`` its ``HEADER_VERDICT`` and the layout of its fields.
+    """Add to the text of each ``header`` a verdict and the layout of its fields.
 
     ``header_status`` is ``empty``, ``valid`` or ``invalid``; for the last, ``first_mismatch`` and
     ``found_name`` point to the fault.

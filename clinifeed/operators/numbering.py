@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 from clinifeed.functions.lookups import literal_rows
 from clinifeed.schema import ddl
 from clinifeed.session import estimated_bytes
-from clinifeed.sources.workspace import materialize, new_folder
+from clinifeed.sources.workspace import COSTLY_SCAN_BYTES, materialize, new_folder
 
 BLOCK_BITS = 14
 SPAN_BITS = 39
 FEW_BLOCKS = 10_000
 
-# The block sizes are used more than once. Above this, they are stored rather than counted again.
-COSTLY_SCAN_BYTES = 2**30
-
 
 def id_blocks(unique_id: Column | str, block_bits: int = BLOCK_BITS) -> list[Column]:
     """Coarse and fine ranges of a unique 64-bit id.

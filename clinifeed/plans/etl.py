@@ -10,6 +10,7 @@ from clinifeed.operators.screening import DEFAULT_RULES, Rules
 from clinifeed.plans.load import Step, StepListener, load, log_step
 from clinifeed.plans.validate import stage_records, validate
 from clinifeed.sources.warehouse import Warehouse
+from clinifeed.tables.country_tables import CountryTables
 
 
 def run(
@@ -22,11 +23,17 @@ def run(
     policy: MergePolicy = MergePolicy.LAST_BATCH,
     batch: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    own_ids: bool = False,
     on_step: StepListener = log_step,
 ) -> Warehouse:
-    """Take the files of a landing folder into the warehouse. The run date defaults to today."""
+    """Take the new files of a landing folder into the warehouse. The run date defaults to today.
+
+    With ``own_ids``, from the first run on, each country table numbers its rows from 1.
+    """
     run_date = run_date or date.today()
     warehouse = Warehouse(spark, warehouse_root)
+    if own_ids:
+        CountryTables(warehouse).use_own_sequences()
     validate(warehouse, landing_folder, run_date, countries, batch, rules)
     on_step(Step.STAGED)
     load(warehouse, run_date, countries, policy, on_step)
@@ -40,11 +47,17 @@ def run_records(
     *,
     countries: Countries = DEFAULT_COUNTRIES,
     policy: MergePolicy = MergePolicy.LAST_BATCH,
+    batch: str | None = None,
+    enforce: bool = True,
     on_step: StepListener = log_step,
 ) -> Warehouse:
-    """Like ``run``, for one day's feed that arrives as a table of text fields."""
+    """Like ``run``, for one day's feed that arrives as a table of text fields.
+
+    The batch is named by the run date unless ``batch`` is given, and other rows under a used name
+    fail. Unless ``enforce`` is off, so does one value that is too wide for its column.
+    """
     warehouse = Warehouse(records.sparkSession, warehouse_root)
-    stage_records(warehouse, records, run_date.isoformat())
+    stage_records(warehouse, records, batch or run_date.isoformat(), enforce)
     on_step(Step.STAGED)
     load(warehouse, run_date, countries, policy, on_step)
     return warehouse

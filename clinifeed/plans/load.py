@@ -6,9 +6,11 @@ from datetime import date
 from enum import StrEnum
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from clinifeed.countries import DEFAULT_COUNTRIES, Countries
 from clinifeed.operators.latest import MergePolicy
+from clinifeed.session import side_by_side
 from clinifeed.sources.warehouse import Warehouse
 from clinifeed.tables.country_tables import CountryTables
 from clinifeed.tables.current_country import CurrentCountry
@@ -47,6 +49,11 @@ def load(
     route_increment(warehouse, run_date, countries, on_step)
 
 
+def placed_through(warehouse: Warehouse) -> int | None:
+    """The last staging id that an upsert has seen, if there has been one."""
+    return warehouse.progress(_MERGED_THROUGH)
+
+
 def place_customers(
     warehouse: Warehouse,
     policy: MergePolicy = MergePolicy.LAST_BATCH,
@@ -54,7 +61,7 @@ def place_customers(
 ) -> None:
     """Upsert the unprocessed rows into the current countries, unless these hold them already."""
     staging = Staging(warehouse)
-    if not staging.has_unprocessed() or warehouse.progress(_MERGED_THROUGH) == staging.last_id:
+    if not staging.has_unprocessed() or placed_through(warehouse) == staging.last_id:
         return
     with warehouse.transaction():
         CurrentCountry(warehouse).upsert(staging.unprocessed(), policy)
@@ -92,3 +99,16 @@ def route_stranded(
     with warehouse.transaction():
         CountryTables(warehouse).append(staging.stranded(), countries, as_of)
         staging.flag_stranded()
+
+
+def load_history(warehouse: Warehouse, countries: Countries = DEFAULT_COUNTRIES) -> None:
+    """Fill empty tables from all of staging, as one load on each of its load dates would have."""
+    staging = Staging(warehouse)
+    with warehouse.transaction():
+        side_by_side(
+            warehouse.spark,
+            lambda: CurrentCountry(warehouse).rebuild(staging.rows()),
+            lambda: CountryTables(warehouse).append(staging.rows(), countries, F.col("load_date")),
+        )
+        staging.flag_increment()
+        staging.flag_stranded()

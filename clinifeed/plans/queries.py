@@ -6,15 +6,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinifeed.functions.lookups import local_rows
 from clinifeed.operators.batches import daily_batches
-from clinifeed.operators.cleaning import clean
+from clinifeed.operators.cleaning import clean, convert_values
 from clinifeed.operators.routing import destinations
 from clinifeed.plans import etl
-from clinifeed.plans.accounting import ROW_OUTCOME, row_outcomes
-from clinifeed.plans.load import load, route_increment, route_stranded
+from clinifeed.plans.accounting import ROW_OUTCOME, retraction_outcomes, row_outcomes
+from clinifeed.plans.load import load, load_history, route_increment, route_stranded
+from clinifeed.plans.maintenance import retract
 from clinifeed.plans.recovery import control_totals, run_with_stops
+from clinifeed.plans.submissions import ATTEMPT_SCHEMA, WRITE_PATHS, submit_batches
 from clinifeed.plans.validate import bulk_load, preprocess, validate
 from clinifeed.schema import BUSINESS_COLUMNS
+from clinifeed.session import side_by_side
 from clinifeed.sources import archive, inputs
 from clinifeed.sources.cleaned_files import cleaned_folder, overwrite_cleaned
 from clinifeed.sources.inputs import AS_OF
@@ -28,11 +32,11 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archived deliveries, one whole run per load date, and trace every staged line."""
     lines, countries = inputs.feed_lines(spark, data_dir), inputs.countries(spark, data_dir)
     warehouse = Warehouse.fresh(spark)
-    CurrentCountry(warehouse).create()
-    with archive.restored(lines, inputs.feed_files(spark, data_dir)) as landing:
-        for day, folder in archive.restored_days(spark, landing).items():
+    days = inputs.feed_files(spark, data_dir).select("file_id", "load_date")
+    with archive.restored(lines, days) as files:
+        for day, folder in files.days().items():
             warehouse = etl.run(spark, folder, warehouse.root, day, countries=countries)
-    return _archived(_with_outcomes(Staging(warehouse).rows(), warehouse), lines).select(
+    return _archived(_with_outcomes(Staging(warehouse).rows(), warehouse), files).select(
         "line_id",
         "load_date",
         "customer_id",
@@ -47,10 +51,9 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the archived deliveries into cleaned files and return their typed rows."""
-    lines = inputs.feed_lines(spark, data_dir)
-    with archive.restored(lines) as landing:
-        cleaned = preprocess(Warehouse.fresh(spark), landing).rows
-    return archive.with_archive_ids(cleaned, lines).select("line_id", "file_id", *BUSINESS_COLUMNS)
+    with archive.restored(inputs.feed_lines(spark, data_dir)) as files:
+        cleaned = preprocess(Warehouse.fresh(spark), files.folder).rows
+    return files.with_archive_ids(cleaned).select("line_id", "file_id", *BUSINESS_COLUMNS)
 
 
 def validate_and_stage(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
@@ -59,9 +62,9 @@ def validate_and_stage(spark: SparkSession, data_dir: str, run_date: date = AS_O
     warehouse = _warehouse_with_history(spark, data_dir)
     staging = Staging(warehouse)
     last_id_before = staging.last_id
-    with archive.restored(lines) as landing:
-        validate(warehouse, landing, run_date, inputs.countries(spark, data_dir))
-    appended = _archived(staging.rows().where(F.col("id") > last_id_before), lines)
+    with archive.restored(lines) as files:
+        validate(warehouse, files.folder, run_date, inputs.countries(spark, data_dir))
+    appended = _archived(staging.rows().where(F.col("id") > last_id_before), files)
     return appended.select("line_id", "file_id", "id", *BUSINESS_COLUMNS, "processed")
 
 
@@ -72,17 +75,18 @@ def clean_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_load_cleaned(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
-    """Move the history into a new staging table by way of cleaned files."""
+    """Move the history into a new staging table by way of cleaned files, unchecked."""
     warehouse = Warehouse.fresh(spark)
     overwrite_cleaned(warehouse, inputs.staging_rows(spark, data_dir))
-    bulk_load(warehouse, cleaned_folder(warehouse), run_date, "history")
+    bulk_load(warehouse, cleaned_folder(warehouse), run_date, "history", enforce=False)
     return Staging(warehouse).rows().select(*BUSINESS_COLUMNS, "processed")
 
 
 def scan_unprocessed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the increment that the next load takes: the rows above the high-water mark."""
-    increment = Staging(_warehouse_with_history(spark, data_dir)).increment()
-    return increment.select("id", *BUSINESS_COLUMNS, "load_date")
+    is_warehouse = Warehouse.exists(spark, data_dir)
+    warehouse = (Warehouse if is_warehouse else _warehouse_with_history)(spark, data_dir)
+    return Staging(warehouse).increment().select("id", *BUSINESS_COLUMNS, "load_date")
 
 
 def preview_routing(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
@@ -121,27 +125,46 @@ def route_stranded_rows(spark: SparkSession, data_dir: str, run_date: date = AS_
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed day by day, stop and restart the last run at each write, total the tables."""
-    countries = inputs.countries(spark, data_dir)
+    settings = {"countries": inputs.countries(spark, data_dir), "enforce": False}
     warehouse = Warehouse.fresh(spark)
     CurrentCountry(warehouse).create()
     batches = daily_batches(inputs.feed_records(spark, data_dir))
     for day, records in batches.items():
-        run = partial(etl.run_records, records, warehouse.root, day, countries=countries)
+        run = partial(etl.run_records, records, warehouse.root, day, **settings)
         if day == max(batches):
-            run_with_stops(run)
+            run_with_stops(run, warehouse)
         run()
     return control_totals(warehouse.reopened())
 
 
+def enforce_staging_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submit each day's feed by both write paths and show which submissions staging refuses."""
+    batches = daily_batches(inputs.feed_records(spark, data_dir))
+    typed = {day: convert_values(records) for day, records in batches.items()}
+    runs = (submit_batches(Warehouse.fresh(spark), typed, path) for path in WRITE_PATHS)
+    attempts = side_by_side(spark, *(partial(list, run) for run in runs))
+    return local_rows(spark, [row for rows in attempts for row in rows], ATTEMPT_SCHEMA)
+
+
+def retract_load(
+    spark: SparkSession, data_dir: str, load_date: date = date(2023, 10, 1)
+) -> DataFrame:
+    """Build all tables from the history, take one load back and show the effect per customer."""
+    warehouse = _warehouse_with_history(spark, data_dir)
+    load_history(warehouse, inputs.countries(spark, data_dir))
+    retract(warehouse.reopened(), load_date)
+    return retraction_outcomes(before=warehouse, after=warehouse.reopened())
+
+
 def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.fresh(spark)
     Staging(warehouse).adopt(inputs.path(data_dir, "staging_rows"))
     return warehouse
 
 
-def _archived(staged: DataFrame, lines: DataFrame) -> DataFrame:
+def _archived(staged: DataFrame, files: archive.Restored) -> DataFrame:
     sources = {"source_file": "file", "source_row": "line_number"}
-    return archive.with_archive_ids(staged.withColumnsRenamed(sources), lines)
+    return files.with_archive_ids(staged.withColumnsRenamed(sources))
 
 
 def _with_outcomes(staged: DataFrame, warehouse: Warehouse) -> DataFrame:

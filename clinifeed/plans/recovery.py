@@ -1,7 +1,6 @@
 """A recovery drill, to show on a given store that stopped runs lose nothing and double nothing."""
 
 from collections.abc import Callable
-from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +25,21 @@ def stop_after(last_step: Step) -> StepListener:
     return listener
 
 
-def run_with_stops(run: Callable[..., object]) -> None:
-    """Stop a run after each of its writes in turn, starting it anew each time, then finish it."""
+def run_with_stops(run: Callable[..., object], warehouse: Warehouse) -> list[Step]:
+    """Stop a run after each of its writes in turn, starting it anew each time, then finish it.
+
+    Returns the stops made. The drill fails if the run staged rows and yet missed a stop.
+    """
+    last_id_before, stops = staging.Staging(warehouse.reopened()).last_id, []
     for step in Step:
-        with suppress(RunStopped):
+        try:
             run(on_step=stop_after(step))
+        except RunStopped:
+            stops.append(step)
     run()
+    if staging.Staging(warehouse.reopened()).last_id > last_id_before and stops != list(Step):
+        raise RuntimeError(f"the run was stopped only after {[step.value for step in stops]}")
+    return stops
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

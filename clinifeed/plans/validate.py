@@ -1,17 +1,18 @@
 """The validation stage: from delivered files, or split records, to the staging history."""
 
-import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinifeed.countries import DEFAULT_COUNTRIES, Countries
-from clinifeed.operators import cleaning, screening
+from clinifeed.functions.lookups import local_rows
+from clinifeed.operators import cleaning, layout, screening
+from clinifeed.operators.constraints import Tally
 from clinifeed.operators.joins import skew_safe_join
 from clinifeed.operators.numbering import number_by_id
 from clinifeed.operators.screening import DEFAULT_RULES, Rules
@@ -19,26 +20,29 @@ from clinifeed.schema import BUSINESS_COLUMNS
 from clinifeed.session import side_by_side
 from clinifeed.sources import landing
 from clinifeed.sources.cleaned_files import cleaned_folder, overwrite_cleaned, read_cleaned
+from clinifeed.sources.landing import Delivery
+from clinifeed.sources.outline import open_deliveries
 from clinifeed.sources.warehouse import Warehouse
-from clinifeed.sources.workspace import materialize, scratch_folder, with_known_size
+from clinifeed.sources.workspace import materialize, scratch_folder
 from clinifeed.tables.country_tables import CountryTables
 from clinifeed.tables.current_country import CurrentCountry
+from clinifeed.tables.delivery_log import DeliveryLog
 from clinifeed.tables.staging import Staging
 
-DELIVERY_REPORT = "delivery_report"
 CLEANED_ROWS = "cleaned_rows"
 CLEANING_REPORT = "cleaning_report"
 FEED_COUNTRIES = "feed_countries"
 
-_REPORT_SCHEMA = (
-    "batch string, file string, status string, data_lines bigint, valid_rows bigint, "
-    "header_status string, first_mismatch int, found_name string, "
+# Up to this many refused files are left out by a filter, and more by a join.
+FEW_REFUSALS = 200
+
+_FILE_SCHEMA = (
+    "folder string, file string, size bigint, modified bigint, skipped boolean, header string, "
+    "valid_header boolean, data_lines bigint, valid_rows bigint, first_undecodable_line bigint, "
     "first_long_line bigint, first_too_wide_line bigint"
 )
 _ROW_COLUMNS = ("file", "line_number", "arrival", *BUSINESS_COLUMNS)
 
-logger = logging.getLogger(__name__)
-
 
 class RefusedDelivery(ValueError):
     """A file was refused, and the rules say that this fails its batch."""
@@ -46,7 +50,7 @@ class RefusedDelivery(ValueError):
 
 def delivery_report(warehouse: Warehouse) -> DataFrame:
     """One row per file and batch: whether it was loaded and, if not, where its first fault is."""
-    return warehouse.read_folders(warehouse.folders(DELIVERY_REPORT), _REPORT_SCHEMA)
+    return DeliveryLog(warehouse).rows()
 
 
 def validate(
@@ -57,48 +61,52 @@ def validate(
     batch: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> None:
-    """Clean the files of a landing folder and append the sound ones to staging.
+    """Report on the new and changed files of a landing folder and append the sound ones to staging.
 
-    ``batch`` names this delivery and defaults to the run date. A batch that is stored already is
-    skipped; the same files under another name are stored again.
+    Under a new ``batch`` name, all of its files are taken, even those that were taken before.
+    Repeating a name changes nothing, and fails if the folder now holds other files.
     """
-    batch = batch or run_date.isoformat()
-    if Staging(warehouse).holds_batch(batch):
-        logger.warning("batch %s is stored already, so %s is not read", batch, landing_folder)
-        return
-    lines = landing.read_lines(warehouse.spark, landing_folder)
-    stage_lines(warehouse, lines, landing_folder, batch, run_date, countries, rules)
+    listed = landing.list_deliveries(warehouse.spark, landing_folder)
+    new = DeliveryLog(warehouse).pending(listed, batch)
+    stage_deliveries(warehouse, new, run_date, countries, batch, rules)
 
 
-def stage_lines(
+def stage_deliveries(
     warehouse: Warehouse,
-    lines: DataFrame,
-    folder: str,
-    batch: str,
+    deliveries: Sequence[Delivery],
     load_date: date | Column,
     countries: Countries,
+    batch: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    lines: DataFrame | None = None,
 ) -> None:
-    """Report on the files of ``lines``, stage their rows and create absent tables, all at once."""
+    """Report on deliveries, stage their rows and create absent tables, all at once.
+
+    A stream that has read them already passes their ``lines``.
+    """
+    staging, log = Staging(warehouse), DeliveryLog(warehouse)
+    batch = batch or f"run-{log.last_number + 1}"
     lineage = {
         "load_date": F.lit(load_date),
         "source_file": F.col("file"),
         "source_row": F.col("line_number"),
     }
-
-    def store_report(verdicts: DataFrame) -> DataFrame:
-        return warehouse.append(DELIVERY_REPORT, verdicts.withColumn("batch", F.lit(batch)))
-
-    with warehouse.transaction(), _sound_rows(lines, folder, rules, store_report) as sound:
-        rows = cleaning.fit_to_widths(sound).withColumns(lineage)
-        Staging(warehouse).create()
+    cleared = countries.allow_listed()
+    with warehouse.transaction():
+        staging.create()
         CurrentCountry(warehouse).create()
-        side_by_side(
-            warehouse.spark,
-            lambda: Staging(warehouse).append(batch, rows),
-            lambda: CountryTables(warehouse).create_for(sound, countries),
-            lambda: overwrite_cleaned(warehouse, sound),
-        )
+        if not deliveries:
+            return
+        lines = lines or landing.read_lines(warehouse.spark, deliveries)
+        with _screened(lines, deliveries, rules, cleared.codes) as (sound, verdicts, codes):
+            rows = cleaning.fit_to_widths(sound).withColumns(lineage)
+            CountryTables(warehouse).create(each.table for each in cleared if each.code in codes)
+            side_by_side(
+                warehouse.spark,
+                lambda: staging.append(batch, rows, enforce=rules.check_widths),
+                lambda: log.append(batch, verdicts),
+                lambda: overwrite_cleaned(warehouse, sound),
+            )
 
 
 @dataclass(frozen=True)
@@ -113,57 +121,110 @@ class Preprocessed:
 
 def preprocess(warehouse: Warehouse, landing_folder: str) -> Preprocessed:
     """Clean the deliveries without staging them, replacing the outputs of the previous call."""
-    lines, rules = landing.read_lines(warehouse.spark, landing_folder), Rules(check_widths=False)
-    store_report = partial(warehouse.replace, CLEANING_REPORT)
-    with warehouse.transaction(), _sound_rows(lines, landing_folder, rules, store_report) as sound:
-        side_by_side(
+    deliveries = landing.list_deliveries(warehouse.spark, landing_folder)
+    lines, rules = landing.read_lines(warehouse.spark, deliveries), Rules(check_widths=False)
+    with warehouse.transaction(), _screened(lines, deliveries, rules) as (sound, verdicts, _):
+        rows, countries, report, _ = side_by_side(
             warehouse.spark,
             lambda: warehouse.replace(CLEANED_ROWS, sound.drop("arrival")),
             lambda: warehouse.replace(FEED_COUNTRIES, sound.select("country").distinct()),
+            lambda: warehouse.replace(CLEANING_REPORT, verdicts),
             lambda: overwrite_cleaned(warehouse, sound),
         )
-    rows, countries = warehouse.read(CLEANED_ROWS), warehouse.read(FEED_COUNTRIES)
-    return Preprocessed(rows, cleaned_folder(warehouse), countries, warehouse.read(CLEANING_REPORT))
+    return Preprocessed(rows, cleaned_folder(warehouse), countries, report)
+
+
+class _Screened(NamedTuple):
+    sound_rows: DataFrame
+    verdicts: DataFrame
+    codes_seen: set[str]
 
 
 @contextmanager
-def _sound_rows(
-    lines: DataFrame, folder: str, rules: Rules, store_report: Callable[[DataFrame], DataFrame]
-) -> Iterator[DataFrame]:
-    """The cleaned rows of all sound files, for the length of the block.
+def _screened(
+    lines: DataFrame, deliveries: Sequence[Delivery], rules: Rules, codes: Sequence[str] = ()
+) -> Iterator[_Screened]:
+    """The cleaned rows of all sound files for one block, and which of ``codes`` occur in them.
 
     A fault in its last line refuses a whole file. So each line is parsed once into a scratch table,
-    the verdicts are taken from that and stored, and the rows of refused files are then left out.
+    one aggregate over that gives all verdicts, and the rows of refused files are then left out.
     """
-    with scratch_folder(lines.sparkSession) as scratch:
-        with landing.open_deliveries(lines, folder) as deliveries:
-            checked = screening.check_rows(deliveries.records.select(*_ROW_COLUMNS, "shape"), rules)
-            rows = materialize(checked, scratch)
-            report = store_report(screening.verdicts(deliveries.headers, rows))
-        refused = report.where(F.col("status") != screening.LOADED)
-        if rules.fail_on_refusal and (first := refused.orderBy("file").first()):
-            raise RefusedDelivery(f"{first.file} was refused: {first.status}")
-        valid = rows.where("valid").select(*_ROW_COLUMNS)
-        names = with_known_size(refused.select("file"), scratch)
-        yield skew_safe_join(valid, names, "file", "left_anti", spread_by="arrival")
-
-
-def stage_records(warehouse: Warehouse, records: DataFrame, batch: str) -> None:
-    """Stage the valid rows of a feed that is split already, with gapless ids by ``record_id``."""
-    staging = Staging(warehouse)
-    if not staging.holds_batch(batch):
-        rows = number_by_id(cleaning.trim_codes(cleaning.clean(records)), "arrival", "record_id")
-        lineage = {"source_file": F.lit(None), "source_row": F.col("record_id")}
-        staging.append(batch, rows.withColumns(lineage))
-
-
-def bulk_load(warehouse: Warehouse, folder: str, run_date: date, batch: str) -> None:
-    """Append cleaned files to staging as they are, without any check. The ids have gaps."""
-    lineage = {
-        "arrival": F.monotonically_increasing_id() + 1,
-        "load_date": F.lit(run_date),
-        "source_file": F.col("_metadata.file_name"),
-        "source_row": F.lit(None),
-    }
-    rows = read_cleaned(warehouse.spark, folder)
-    Staging(warehouse).append(batch, rows.withColumns(lineage))
+    spark = lines.sparkSession
+    with scratch_folder(spark) as scratch:
+        with open_deliveries(lines, deliveries) as (records, outlined):
+            records = records.selectExpr(*_ROW_COLUMNS, "shape", "bad_header AS header")
+            rows = materialize(screening.check_rows(records, rules), scratch)
+        landing.require_unchanged(spark, deliveries)
+        seen = (F.when(F.some(F.col("valid") & (F.col("country") == code)), code) for code in codes)
+        by_file = rows.groupBy("file", "header")
+        found = by_file.agg(*screening.faults(), F.array(*seen).alias("codes"))
+        faults = {row.file: row.asDict() for row in found.collect()}
+        files = [_facts(d) | outlined[d.name] | faults.get(d.name, {}) for d in deliveries]
+        verdicts = _verdicts(local_rows(spark, files, _FILE_SCHEMA))
+        statuses = dict(verdicts.select("file", "status").collect())
+        refused = [name for name, status in statuses.items() if status not in screening.NO_FAULT]
+        if rules.fail_on_refusal and refused:
+            raise RefusedDelivery(f"{refused[0]} was refused: {statuses[refused[0]]}")
+        loaded = (each for name, each in faults.items() if statuses[name] == screening.LOADED)
+        yield _Screened(
+            _without_files(rows.where("valid").select(*_ROW_COLUMNS), refused),
+            verdicts.coalesce(1),
+            {code for each in loaded for code in each["codes"] if code is not None},
+        )
+
+
+def _facts(delivery: Delivery) -> dict[str, object]:
+    size, modified = delivery.version
+    place = {"folder": delivery.folder, "file": delivery.name}
+    return dict(place, size=size, modified=modified, skipped=delivery.skipped, valid_rows=0)
+
+
+def _verdicts(files: DataFrame) -> DataFrame:
+    status = (
+        F.when(F.col("skipped"), screening.SKIPPED)
+        .when(F.col("first_undecodable_line").isNotNull(), "bad_encoding")
+        .otherwise(screening.status())
+    )
+    return (
+        layout.check_headers(files)
+        .withColumn("header_status", F.expr("if(valid_header, 'valid', header_status)"))
+        .withColumn("status", status)
+        .drop("skipped", "header", "valid_header", *layout.HEADER_LAYOUT)
+    )
+
+
+def _without_files(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    if len(names) <= FEW_REFUSALS:
+        return rows.where(~F.col("file").isin(*names))
+    refused = local_rows(rows.sparkSession, [{"file": name} for name in names], "file string")
+    return skew_safe_join(rows, refused, "file", "left_anti", spread_by="arrival")
+
+
+def stage_records(
+    warehouse: Warehouse, records: DataFrame, batch: str, enforce: bool = True
+) -> Tally:
+    """Stage the valid rows of a feed that is split into text fields already."""
+    return stage_typed(warehouse, cleaning.clean(records), batch, enforce)
+
+
+def stage_typed(warehouse: Warehouse, typed: DataFrame, batch: str, enforce: bool = True) -> Tally:
+    """Stage typed rows once under a batch name, with gapless ids by ``record_id``.
+
+    Unless ``enforce`` is off, one missing mandatory value or too wide value fails the batch.
+    """
+    fitted = cleaning.fit_to_widths(typed) if enforce else cleaning.trim_codes(typed)
+    lineage = {"source_file": F.lit(None), "source_row": F.col("record_id")}
+    rows = number_by_id(fitted, "arrival", "record_id").withColumns(lineage)
+    return Staging(warehouse).append_once(batch, rows, enforce)
+
+
+def bulk_load(
+    warehouse: Warehouse, folder: str, run_date: date, batch: str, enforce: bool = True
+) -> Tally:
+    """Stage cleaned files as they are, once under a batch name, in the order of their names.
+
+    Unless ``enforce`` is off, one missing mandatory value or too wide value fails the batch.
+    """
+    lineage = {"load_date": F.lit(run_date), "source_row": F.lit(None)}
+    rows = read_cleaned(warehouse.spark, folder).withColumns(lineage)
+    return Staging(warehouse).append_once(batch, rows, enforce)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinifeed.operators import constraints
 from clinifeed.operators.routing import unroutable
-from clinifeed.quality import constraints, deliveries, records, repairs, staged
+from clinifeed.quality import deliveries, records, repairs, staged
 from clinifeed.schema import BUSINESS_COLUMNS
 from clinifeed.sources import inputs
 from clinifeed.sources.warehouse import Warehouse
@@ -21,7 +22,7 @@ def check_trailer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescue_bad_header_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the refused files whose header is merely reordered, padded or in another case."""
+    """Judge each line of the files whose header is merely reordered, padded or in another case."""
     return repairs.rows_by_column_name(inputs.feed_lines(spark, data_dir))
 
 

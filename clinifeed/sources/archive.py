@@ -4,22 +4,26 @@ Checks read it as it is. To replay history through the jobs that take a landing
 restored to the files that it was made from.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from clinifeed.functions.fields import BYTE_ORDER_MARK
 from clinifeed.operators import layout
 from clinifeed.operators.joins import skew_safe_join
-from clinifeed.operators.numbering import id_blocks, number_in_blocks
-from clinifeed.session import overridden
 from clinifeed.sources.files import Location
 from clinifeed.sources.landing import PARTS_FOLDER
-from clinifeed.sources.text_folders import write_text_folders
-from clinifeed.sources.workspace import new_folder, scratch_folder, with_known_size
+from clinifeed.sources.workspace import (
+    cached,
+    materialize,
+    new_folder,
+    scratch_folder,
+    with_known_size,
+)
 
 # With a bare line feed, a line that itself ends in a carriage return would lose it on reading.
 _LINE_END = "\r\n"
@@ -31,12 +35,14 @@ def file_headers(lines: DataFrame) -> DataFrame:
         lines.withColumnRenamed("line_id", "position")
         .groupBy("file_id")
         .agg(
-            layout.opening()["line_text"].alias("header"),
-            layout.opening()["position"].alias("header_position"),
+            layout.opening().alias("header_position"),
             F.greatest(layout.text_lines() - 1, F.lit(0)).alias("data_lines"),
         )
     )
-    return layout.check_headers(files)
+    files = with_known_size(files, new_folder(lines.sparkSession, "header-positions"))
+    texts = lines.selectExpr("line_id AS header_position", "line_text AS header")
+    blank = files.where("header_position IS NULL")
+    return layout.check_headers(texts.join(files, "header_position").unionByName(blank, True))
 
 
 def text_records(lines: DataFrame) -> DataFrame:
@@ -53,55 +59,78 @@ def sender() -> Column:
     return F.regexp_extract("file_name", "(?s)^(.*)/", 1).alias("sender")
 
 
-@contextmanager
-def restored(lines: DataFrame, files: DataFrame | None = None) -> Iterator[str]:
-    """A landing folder with the archived deliveries, for the length of one block."""
-    spark = lines.sparkSession
-    # Each delivery becomes a folder, and by default Spark would list each in a task of its own.
-    cores = spark.sparkContext.defaultParallelism
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    with scratch_folder(spark) as scratch, overridden(spark, listing):
-        restore(lines, f"{scratch}/landing", files)
-        yield f"{scratch}/landing"
+@dataclass(frozen=True)
+class Restored:
+    """A landing folder of archived deliveries, and where each archived line was written."""
+
+    folder: str
+    index: DataFrame
+
+    def days(self) -> dict[date, str]:
+        """The landing folder of each load date, oldest first."""
+        return {
+            date.fromisoformat(name.removeprefix("load_date=")): f"{self.folder}/{name}"
+            for name in Location(self.index.sparkSession, self.folder).names()
+        }
+
+    def with_archive_ids(self, rows: DataFrame) -> DataFrame:
+        """Trace rows back from ``file, line_number`` to their ``file_id`` and ``line_id``."""
+        parts = self.index.groupBy("file_id", "task").agg(
+            F.count("*").alias("lines"), F.max("position").alias("last")
+        )
+        so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("task"))
+        shifts = parts.select("file_id", "task", (so_far - F.col("last")).alias("shift"))
+        numbered = self.index.join(shifts, ["file_id", "task"]).selectExpr(
+            "file_id", "line_id", "position + shift AS line_number"
+        )
+        traced = rows.withColumn("file_id", archived_file_id(F.col("file")))
+        return traced.join(numbered, ["file_id", "line_number"])
 
 
-def restore(lines: DataFrame, folder: str, files: DataFrame | None = None) -> None:
-    """Write the archived deliveries into a new landing folder, large ones in several parts.
+@contextmanager
+def restored(lines: DataFrame, places: DataFrame | None = None) -> Iterator[Restored]:
+    """The archived deliveries as files, for the length of one block. The index outlasts it.
 
-    With ``files``, only listed deliveries are restored, each below ``load_date=<its day>``.
+    With ``places``, only its ``file_id`` are restored, below a folder for each further column.
+    """
+    spark, folders = lines.sparkSession, [PARTS_FOLDER]
+    if places is not None:
+        lines = skew_safe_join(lines, places, "file_id", "inner", spread_by="line_id")
+        folders = [*places.drop("file_id").columns, PARTS_FOLDER]
+    named = lines.withColumn(PARTS_FOLDER, _restored_name(F.col("file_id")))
+    with scratch_folder(spark) as scratch:
+        with cached(in_file_order(named)) as ordered:
+            index = ordered.select("file_id", "line_id", "task", "position")
+            index = materialize(index, new_folder(spark, "line-index"))
+            delivery_writer(ordered, folders).save(f"{scratch}/landing")
+        yield Restored(f"{scratch}/landing", index)
+
+
+def in_file_order(lines: DataFrame) -> DataFrame:
+    """The lines to write, with their ``task`` and ``position``. A large file spans several tasks.
+
+    Spark drops a byte order mark that opens a file, so an empty line is put before one.
     """
-    folders = [PARTS_FOLDER]
-    if files is not None:
-        days = files.select("file_id", "load_date")
-        lines = skew_safe_join(lines, days, "file_id", "inner", spread_by="line_id")
-        folders.insert(0, "load_date")
     text = F.col("line_text")
     broken = F.raise_error(F.format_string("archived line %d holds a line feed", "line_id"))
     written = (
         F.when(text.contains("\n"), broken)
-        .when(_needs_spacer(), F.concat(F.lit(_LINE_END), text))
-        .otherwise(text)
+        .when(text.startswith(BYTE_ORDER_MARK), F.array(F.lit(""), text))
+        .otherwise(F.array(text))
     )
-    in_order = (
+    return (
         lines.repartitionByRange("file_id", "line_id")
-        .withColumn(PARTS_FOLDER, _restored_name(F.col("file_id")))
-        .sortWithinPartitions(*folders, "line_id")
-        .select(*folders, written.alias("value"))
+        .sortWithinPartitions("file_id", "line_id")
+        .withColumn("line_text", F.explode(written))
+        .withColumns({"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
     )
-    write_text_folders(in_order, folder, folders, _LINE_END)
-
 
-def _needs_spacer() -> Column:
-    """Spark drops a byte order mark that opens a file, so an empty line is written before one."""
-    return F.col("line_text").startswith(BYTE_ORDER_MARK)
 
-
-def restored_days(spark: SparkSession, folder: str) -> dict[date, str]:
-    """The landing folder of each load date that was restored into ``folder``, oldest first."""
-    return {
-        date.fromisoformat(name.removeprefix("load_date=")): f"{folder}/{name}"
-        for name in Location(spark, folder).names()
-    }
+def delivery_writer(ordered: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
+    """A writer of lines ``in_file_order`` into the folders that these columns name."""
+    texts = ordered.sortWithinPartitions(*folders, "position").select(*folders, "line_text")
+    options = {"lineSep": _LINE_END, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    return texts.write.format("text").partitionBy(*folders).options(**options)
 
 
 def archived_file_id(file: Column) -> Column:
@@ -113,14 +142,3 @@ def _restored_name(file_id: Column) -> Column:
     """The id, behind a prefix that makes the names sort as the ids do, negative ids included."""
     unsigned = F.lpad(F.hex(file_id.bitwiseXOR(F.lit(-(2**63)))), 16, "0")
     return F.concat_ws("_", unsigned, file_id.cast("string"))
-
-
-def with_archive_ids(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Trace rows back from ``file, line_number`` to the archive's ``file_id`` and ``line_id``."""
-    spacers = F.when(_needs_spacer(), F.lit([True, False])).otherwise(F.lit([False]))
-    written = lines.select("file_id", "line_id", F.explode(spacers).alias("spacer"))
-    order = ["line_id", F.desc("spacer")]
-    numbered = number_in_blocks(written, "line_number", id_blocks("line_id"), order, ["file_id"])
-    index = numbered.where(~F.col("spacer")).drop("spacer")
-    traced = rows.withColumn("file_id", archived_file_id(F.col("file")))
-    return traced.join(index, ["file_id", "line_number"])

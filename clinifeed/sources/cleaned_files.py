@@ -1,8 +1,11 @@
 """Cleaned files: pipe-delimited, with a header, ISO dates and nulls as empty fields."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clinifeed.functions.lookups import local_rows
 from clinifeed.schema import BUSINESS_COLUMNS, FEED_HEADER, TYPED_SCHEMA
+from clinifeed.sources.files import SCHEME_AND_HOST, bare_path, scanned_path
 from clinifeed.sources.warehouse import Warehouse
 
 EXPORT = "cleaned_files"
@@ -10,6 +13,9 @@ EXPORT = "cleaned_files"
 # A quoted value may span lines, so a file is read by one task and has to stay moderate.
 MAX_ROWS_PER_FILE = 1_000_000
 
+# Spark counts the rows of a task in this many bits.
+_ROW_BITS = 33
+
 # Spark's defaults would trim values and escape quotes with a backslash.
 _FORMAT = {
     "sep": "|",
@@ -35,6 +41,22 @@ def cleaned_folder(warehouse: Warehouse) -> str:
 
 
 def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    """Read cleaned files by position. Words such as ``NA`` are values; a damaged line fails."""
+    """Read cleaned files by position. Words such as ``NA`` are values; a damaged line fails.
+
+    Each row gets its ``source_file`` and an ``arrival`` that ascends, with gaps, by file and row.
+    """
     reader = spark.read.schema(TYPED_SCHEMA).options(**_FORMAT, multiLine=True, mode="FAILFAST")
-    return reader.csv(str(folder))
+    rows = reader.csv(str(folder))
+    files = [
+        {"path": bare_path(uri), "source_file": scanned_path(uri).rpartition("/")[2], "rank": rank}
+        for rank, uri in enumerate(sorted(rows.inputFiles(), key=scanned_path))
+    ]
+    placed = rows.withColumns(
+        {
+            "path": F.regexp_replace("_metadata.file_path", SCHEME_AND_HOST, ""),
+            "row": F.monotonically_increasing_id() % 2**_ROW_BITS,
+        }
+    )
+    ranks = local_rows(spark, files, "path string, source_file string, rank bigint")
+    arrival = F.shiftleft("rank", _ROW_BITS) + F.col("row") + 1
+    return placed.join(ranks, "path").withColumn("arrival", arrival).drop("path", "rank", "row")

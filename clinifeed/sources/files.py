@@ -1,11 +1,37 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject, get_java_class
 from pyspark.sql import SparkSession
 
+SCHEME_AND_HOST = "^[^:]+:(//[^/]*)?"
+
+_STATUS_GETTERS = ("isDirectory", "getPath", "getLen", "getModificationTime")
+
+
+class FileInfo(NamedTuple):
+    """A file's absolute path, its bytes and its time of last change in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+
+def bare_path(path: str) -> str:
+    """An absolute path without its scheme and host, which can be spelled in several ways."""
+    return re.sub(SCHEME_AND_HOST, "", path)
+
+
+def scanned_path(uri: str) -> str:
+    """The ``bare_path`` of a file as a scan's metadata names it."""
+    return unquote(bare_path(uri))
+
 
 class Location:
     """A file or folder, addressed like the paths that Spark reads and writes."""
@@ -23,10 +49,6 @@ class Location:
         """The absolute path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
-    def encoded_path(self) -> str:
-        """The absolute path without its scheme, escaped as in Spark's file metadata."""
-        return self._fs.makeQualified(self._path).toUri().getRawPath()
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -37,6 +59,31 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files(self) -> list[FileInfo]:
+        """Every file at or below this location, also those that Spark's readers pass over.
+
+        Each level of folders is listed and fetched as a whole, since a call into the JVM for every
+        file would take far longer than the listing.
+        """
+        apache = self._spark._jvm.org.apache
+        strings, each = apache.commons.lang3.StringUtils, apache.commons.collections4.IteratorUtils
+        to_paths, getters = apache.hadoop.util.StringUtils.stringToPath, self._status_getters()
+
+        def column(listing: JavaObject, getter: JavaObject) -> list[str]:
+            text = strings.join(each.transformedIterator(each.arrayIterator(listing), getter), "\0")
+            return text.split("\0") if text else []
+
+        found, folders = [], [self.path]
+        while folders:
+            listing = self._fs.listStatus(to_paths(strings.split("\0".join(folders), "\0")))
+            folders = []
+            for is_folder, path, size, modified in zip(*(column(listing, g) for g in getters)):
+                if is_folder == "true":
+                    folders.append(path)
+                else:
+                    found.append(FileInfo(path, int(size), int(modified)))
+        return found
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in a folder that fits a glob pattern, without fetching the others."""
         in_order = self._fs.globStatus(self._path.suffix(f"/{pattern}"))
@@ -82,3 +129,12 @@ class Location:
             yield child
         finally:
             self._fs.delete(child._path, True)
+
+    def _status_getters(self) -> list[JavaObject]:
+        """The getters of Hadoop's ``FileStatus`` as functions that Java can map over a list."""
+        invoke, apache = self._spark._jvm.java.lang.invoke, self._spark._jvm.org.apache
+        status = get_java_class(apache.hadoop.fs.FileStatus)
+        function = get_java_class(apache.commons.collections4.Transformer)
+        lookup, proxies = invoke.MethodHandles.publicLookup(), invoke.MethodHandleProxies
+        handles = (lookup.unreflect(status.getMethod(name, None)) for name in _STATUS_GETTERS)
+        return [proxies.asInterfaceInstance(function, handle) for handle in handles]

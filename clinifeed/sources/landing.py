@@ -2,145 +2,108 @@
 
 Every file below the folder is one delivery, named by its relative path. A very large delivery may
 instead come as a folder ``delivery=<name>`` whose files, its parts, continue one another in name
-order. Names that start with a dot or an underscore are uploads in progress and are left alone, as
-are files of no bytes. The path of a single file can stand in for the folder.
-
-Spark reads a part in chunks. What a line must know about its delivery is worked out per chunk and
-joined on the chunk, so one huge delivery spreads over the cluster like many small ones.
+order. The path of a single file can stand in for the folder.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from itertools import accumulate
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from clinifeed.operators import layout
 from clinifeed.session import overridden
-from clinifeed.sources.files import Location
-from clinifeed.sources.workspace import cached
+from clinifeed.sources.files import FileInfo, Location, bare_path, scanned_path
 
 PARTS_FOLDER = "delivery"
 
-# Most deliveries are a few kilobytes. Spark would count each as 4 MB and spread them far too thin.
-SMALL_FILES = {"spark.sql.files.openCostInBytes": "16k"}
+# Most deliveries are a few kilobytes. Spark would count each as 4 MB and spread them far too thin,
+# and start a task just to look each one up.
+SMALL_FILES = {
+    "spark.sql.files.openCostInBytes": "16k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": 500,
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": 64,
+}
+
+# The names that uploads in progress and job markers go by, and that Spark will not open.
+_UNFINISHED = re.compile(r"(?:^|/)[_.]|\._COPYING_$")
+_PART_NAME = re.compile(f"((?:^|/){PARTS_FOLDER}=[^/]+)/[^/]+$")
+_LINE_SCHEMA = "value string"
+_READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
-# A scan task then reads some 8,000 files at most, and one task can order those of this many.
-SCAN_TASKS_PER_NAME_RANGE = 100
 
-# About 50 MB of paths and counts. With more chunks, the lines are shuffled to meet theirs.
-MAX_BROADCAST_CHUNKS = 150_000
+class DeliveryChanged(RuntimeError):
+    """A file was written to while it was being read. Running again takes its new content."""
 
-_LINE_SCHEMA = "value string"
-_READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-_CHUNK = ["part", "chunk"]
 
+class Delivery(NamedTuple):
+    """What lay under one name in a landing folder when that was listed."""
 
-@dataclass(frozen=True)
-class Deliveries:
-    """``headers`` has one row per ``file``; ``records`` one per data line under a valid header.
+    folder: str
+    name: str
+    parts: tuple[FileInfo, ...]
 
-    A record's ``line_number`` is its line in its file. Its ``arrival`` counts the lines of all
-    files, taken in name order.
-    """
+    @property
+    def version(self) -> tuple[int, int]:
+        """Its size and time of last change, which tell it from others under the same name."""
+        return sum(part.size for part in self.parts), max(part.modified for part in self.parts)
+
+    @property
+    def skipped(self) -> bool:
+        """Whether its name marks it as unfinished, so that it is reported but not read."""
+        return bool(_UNFINISHED.search(self.name))
+
+    @property
+    def readable_parts(self) -> list[FileInfo]:
+        return [] if self.skipped else [part for part in self.parts if part.size]
+
+
+def list_deliveries(spark: SparkSession, folder: str) -> list[Delivery]:
+    """Everything in a landing folder, whatever its name or size, in name order."""
+    location = Location(spark, folder)
+    root, parts = location.qualified().rstrip("/"), defaultdict(list)
+    # Shorter names go first, so that part 10 follows part 9.
+    for file in sorted(location.files(), key=lambda file: (len(file.path), file.path)):
+        name = bare_path(file.path)[len(bare_path(root)) + 1 :] or root.rpartition("/")[2]
+        parts[name if _UNFINISHED.search(name) else _PART_NAME.sub(r"\1", name)].append(file)
+    return [Delivery(root, name, tuple(parts[name])) for name in sorted(parts)]
 
-    headers: DataFrame
-    records: DataFrame
 
+def require_unchanged(spark: SparkSession, deliveries: Sequence[Delivery]) -> None:
+    """Fail unless these deliveries are still as they were listed."""
+    folders = {delivery.folder for delivery in deliveries}
+    present = {delivery for folder in folders for delivery in list_deliveries(spark, folder)}
+    if changed := set(deliveries) - present:
+        raise DeliveryChanged(f"{min(changed).name} changed while it was being read")
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files that are in a landing folder now."""
-    return _chunked(spark.read.schema(_LINE_SCHEMA).options(**_READ_OPTIONS).text(str(folder)))
+
+def read_lines(spark: SparkSession, deliveries: Iterable[Delivery]) -> DataFrame:
+    """The lines of these deliveries, each with the ``part`` and ``chunk`` that it is read in."""
+    parts = (part for delivery in deliveries for part in delivery.readable_parts)
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", part.path) for part in parts]
+    with overridden(spark, SMALL_FILES):
+        return _chunked(spark.read.schema(_LINE_SCHEMA).options(**_READ_OPTIONS).text(paths))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of files as they arrive. A delivery must be moved into the folder whole."""
+    """The lines of files as they arrive under new names. Move a delivery into the folder whole."""
     # A moved file keeps its time stamp, and by default Spark passes over one that is a week old.
     reader = spark.readStream.schema(_LINE_SCHEMA).options(**_READ_OPTIONS, maxFileAge="36500d")
     return _chunked(reader.text(str(folder)))
 
 
+def are_lines_of(lines: DataFrame, deliveries: Iterable[Delivery]) -> bool:
+    """Whether a stream's batch holds exactly these deliveries, at the size that was listed."""
+    read = lines.select("part", "part_size").distinct().collect()
+    listed = {(bare_path(p.path), p.size) for each in deliveries for p in each.readable_parts}
+    return {(scanned_path(part), size) for part, size in read} == listed
+
+
 def _chunked(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS part",
+        "_metadata.file_size AS part_size",
         "_metadata.file_block_start AS chunk",
+        "is_valid_utf8(value) AS is_utf8",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
-
-
-@contextmanager
-def open_deliveries(lines: DataFrame, folder: str) -> Iterator[Deliveries]:
-    """Split lines that were read from ``folder`` by the header of their own file.
-
-    Line numbers rest on the positions of one cached scan, so store the result inside the block.
-    A task that is run again reads the same bytes and so gives the same positions.
-    """
-    file_name = _delivery_name(Location(lines.sparkSession, folder))
-    with (
-        overridden(lines.sparkSession, SMALL_FILES),
-        cached(lines.withColumn("position", F.monotonically_increasing_id())) as placed,
-        cached(_outline(placed, file_name)) as chunks,
-    ):
-        headers = chunks.where("lines_before = 0")
-        records = layout.text_records(placed.join(_chunk_layouts(chunks), _CHUNK)).selectExpr(
-            "*", "position + line_shift AS line_number", "position + arrival_shift AS arrival"
-        )
-        yield Deliveries(headers.select("file", *layout.HEADER_VERDICT, "data_lines"), records)
-
-
-def _delivery_name(folder: Location) -> Column:
-    path = F.regexp_replace("part", "^[^:]+:(//[^/]*)?", "")
-    below = F.substr(path, F.lit(len(folder.encoded_path().rstrip("/")) + 2))
-    relative = F.when(below != "", below).otherwise(F.substring_index("part", "/", -1))
-    decoded = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, f"((?:^|/){PARTS_FOLDER}=[^/]+)/[^/]+$", "$1")
-
-
-def _outline(lines: DataFrame, file_name: Column) -> DataFrame:
-    """Per chunk: its file's header, and the lines before it in that file and its range of names."""
-    chunks = lines.groupBy(*_CHUNK).agg(
-        file_name.alias("file"),
-        F.count("*").alias("lines"),
-        F.min("position").alias("first_position"),
-        layout.text_lines().alias("text_lines"),
-        layout.opening().alias("opening"),
-        F.length("part").alias("name_length"),
-    )
-    ranges = lines.rdd.getNumPartitions() // SCAN_TASKS_PER_NAME_RANGE + 1
-    by_name = chunks.repartitionByRange(ranges, "file")
-    # Shorter names go first, so that part 10 follows part 9.
-    order = ("name_length", *_CHUNK)
-    in_range = Window.partitionBy("name_range").orderBy("file", *order)
-    in_file = Window.partitionBy("name_range", "file").orderBy(*order)
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opens_file = F.sum("text_lines").over(in_file) == F.col("text_lines")
-    placed = by_name.withColumn("name_range", F.spark_partition_id()).withColumns(
-        {
-            "lines_before": F.sum("lines").over(in_file) - F.col("lines"),
-            "lines_before_in_range": F.sum("lines").over(in_range) - F.col("lines"),
-            "data_lines": F.greatest(F.sum("text_lines").over(whole_file) - 1, F.lit(0)),
-            "header": F.first("opening.line_text", ignorenulls=True).over(whole_file),
-            "header_position": F.when(opens_file, F.col("opening.position")),
-        }
-    )
-    return layout.check_headers(placed).drop("opening", "header")
-
-
-def _chunk_layouts(chunks: DataFrame) -> DataFrame:
-    """What the lines of each readable chunk need. One total per range of names is collected."""
-    ranges = chunks.groupBy("name_range").agg(F.sum("lines"), F.count("*")).collect()
-    lines_in = {name_range: lines for name_range, lines, _ in ranges}
-    sizes = (lines_in.get(name_range, 0) for name_range in range(max(lines_in, default=0)))
-    before_range = F.get(F.lit(list(accumulate(sizes, initial=0))), F.col("name_range"))
-    shift = 1 - F.col("first_position")
-    layouts = chunks.where("header_status = 'valid'").select(
-        *_CHUNK,
-        "file",
-        *layout.HEADER_LAYOUT,
-        (shift + F.col("lines_before")).alias("line_shift"),
-        (shift + F.col("lines_before_in_range") + before_range).alias("arrival_shift"),
-    )
-    few = sum(count for _, _, count in ranges) <= MAX_BROADCAST_CHUNKS
-    return F.broadcast(layouts) if few else layouts

@@ -5,19 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from clinifeed.functions.text import null_if_missing
 from clinifeed.schema import BUSINESS_COLUMNS
 from clinifeed.sources import archive, inputs, landing
+from clinifeed.sources.outline import open_deliveries
 from clinifeed.sources.workspace import materialize, new_folder
 
 
 def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the deliveries into text columns, keeping short and over-long lines and marking them."""
-    lines = inputs.feed_lines(spark, data_dir)
     text_columns = ("record_type", *BUSINESS_COLUMNS)
-    with (
-        archive.restored(lines) as folder,
-        landing.open_deliveries(landing.read_lines(spark, folder), folder) as deliveries,
-    ):
-        values = (null_if_missing(name).alias(name) for name in text_columns)
-        read = deliveries.records.select("file", "line_number", "field_count", "shape", *values)
-        stored = materialize(read, new_folder(spark, "feed-text"))
-    traced = archive.with_archive_ids(stored, lines)
+    values = [null_if_missing(name).alias(name) for name in text_columns]
+    with archive.restored(inputs.feed_lines(spark, data_dir)) as files:
+        deliveries = landing.list_deliveries(spark, files.folder)
+        with open_deliveries(landing.read_lines(spark, deliveries), deliveries) as opened:
+            records = opened.records.where("bad_header IS NULL")
+            read = records.select("file", "line_number", "field_count", "shape", *values)
+            traced = files.with_archive_ids(materialize(read, new_folder(spark, "feed-text")))
     return traced.select("line_id", "file_id", "field_count", "shape", *text_columns)

@@ -7,9 +7,10 @@ Nothing is ever deleted here; ``superseded_folders`` tells what an administrator
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote, urlparse
 from uuid import uuid4
@@ -19,9 +20,15 @@ from pyspark.sql import functions as F
 
 from clinifeed.functions.lookups import literal_rows
 from clinifeed.schema import ddl
-from clinifeed.sources.files import Location
+from clinifeed.sources.buckets import Buckets
+from clinifeed.sources.files import Location, bare_path, scanned_path
 from clinifeed.sources.workspace import PARQUET_OPTIONS, new_folder
 
+# Compaction leaves a folder of this size alone, so its cost follows what was added since the last.
+SETTLED_BYTES = 2**33
+
+Transformation = Callable[[DataFrame], DataFrame]
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the warehouse after this one had opened it."""
@@ -128,16 +135,59 @@ class Warehouse:
         self._add_folder(table, ddl(rows.schema), folder)
         return self.read_folders([f"{self.root}/{folder}"], ddl(rows.schema))
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Make ``rows``, which may be derived from the table itself, its whole content."""
+        folder = _new_data_folder(table)
+        entry = {"schema": ddl(rows.schema), "folders": [folder]}
+        if buckets:
+            buckets.write(rows, f"{self.root}/{folder}")
+            entry["buckets"] = list(buckets)
+        else:
+            self._write(rows, folder)
         with self.transaction():
-            self._state["tables"].pop(table, None)
-            return self.append(table, rows)
+            self._state["tables"][table] = entry
+        return self.read(table)
+
+    def buckets(self, table: str) -> Buckets | None:
+        """The buckets in which ``replace`` wrote a table, unless it has changed since."""
+        entry = self._state["tables"].get(table, {})
+        return Buckets(*entry["buckets"]) if "buckets" in entry else None
+
+    def clear(self, table: str, only: Collection[str] | None = None) -> None:
+        """Drop all or some of a table's folders. The files stay, for readers that opened them."""
+        entry = self._state["tables"][table]
+        listed = zip(entry["folders"], self.folders(table))
+        with self.transaction():
+            entry["folders"] = [name for name, at in listed if only is not None and at not in only]
 
-    def clear(self, table: str) -> None:
-        """Empty a table. Its files stay, for the readers that opened it earlier."""
+    def rewrite(self, table: str, folders: Sequence[str], change: Transformation) -> None:
+        """Put the changed rows of some folders into one new folder, in the place of the first."""
+        entry, place = self._state["tables"][table], self.folders(table).index(folders[0])
         with self.transaction():
-            self._state["tables"][table]["folders"] = []
+            self.append(table, change(self.read_folders(folders, entry["schema"])))
+            entry["folders"].insert(place, entry["folders"].pop())
+            self.clear(table, only=set(folders))
+
+    def small_folders(self, folders: Sequence[str]) -> list[str]:
+        """Those of the folders that are worth merging with others."""
+        return [each for each in folders if Location(self.spark, each).size() < SETTLED_BYTES]
+
+    def compact(self, table: str, folders: Sequence[str]) -> int:
+        """Merge the small ones among these folders of a table, and return how many are left."""
+        if len(small := self.small_folders(folders)) < 2:
+            return len(folders)
+        self.rewrite(table, small, lambda rows: rows.hint("rebalance"))
+        return len(folders) - len(small) + 1
+
+    def folders_with(self, folders: Sequence[str], schema: str, pick: Transformation) -> list[str]:
+        """Those of the folders from which ``pick`` keeps any row."""
+        if not folders:
+            return []
+        rows = self.read_folders(folders, schema).withColumn("_file", F.col("_metadata.file_path"))
+        uris = pick(rows).select("_file").distinct().collect()
+        files = [PurePosixPath(scanned_path(uri)) for (uri,) in uris]
+        places = {str(place) for file in files for place in (file, *file.parents)}
+        return [f for f in folders if bare_path(Location(self.spark, f).qualified()) in places]
 
     def append_each(self, rows: DataFrame, table_column: str) -> list[str]:
         """Add each row to the table that it names, in one write, and return those tables."""
@@ -181,6 +231,7 @@ class Warehouse:
         with self.transaction():
             self.create(table, schema)
             self._state["tables"][table]["folders"].append(folder)
+            self._state["tables"][table].pop("buckets", None)
 
     def _publish(self) -> None:
         self._state["version"] += 1

@@ -15,6 +15,9 @@ from clinifeed.sources.files import Location
 # of 128 MB would put many millions of them into one.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": 250_000, "maxRecordsPerFile": 20_000_000}
 
+# What is needed more than once from an input above this size is stored rather than read again.
+COSTLY_SCAN_BYTES = 2**30
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a fresh folder below the one that ``spark.checkpoint.dir`` names."""

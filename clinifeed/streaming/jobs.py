@@ -14,13 +14,14 @@ from clinifeed.operators.joins import skew_safe_join
 from clinifeed.operators.latest import CURRENT_VALUES, MergePolicy, latest_per_customer
 from clinifeed.operators.routing import routable
 from clinifeed.plans.load import place_customers, route_increment
-from clinifeed.plans.validate import stage_lines
+from clinifeed.plans.validate import stage_deliveries
 from clinifeed.schema import BUSINESS_COLUMNS
 from clinifeed.sources import landing
 from clinifeed.sources.warehouse import Warehouse
 from clinifeed.sources.workspace import materialize, scratch_folder
 from clinifeed.streaming.sink import WarehouseSink
 from clinifeed.tables.country_tables import CountryTables
+from clinifeed.tables.delivery_log import DeliveryLog
 from clinifeed.tables.keyed import KeyedTable
 
 CONSULTATIONS = "distinct_consultations"
@@ -61,22 +62,40 @@ def watch_landing(
     A file below a folder ``load_date=yyyy-MM-dd`` has that run date, any other the day on which it
     is taken. Batches fall by chance here, so by default the latest date places a customer.
     For many small files, keep ``landing.SMALL_FILES`` set in the session while the stream runs.
+
+    The delivery report, not the checkpoint, tells what is new. Spark's file source offers each path
+    once and never an empty or hidden file, so every batch also compares the folder with the report.
     """
     named_day = F.regexp_extract("file", r"(?:^|/)load_date=([^/]+)/", 1).try_cast("date")
 
-    def handle(warehouse: Warehouse, lines: DataFrame, number: int) -> None:
+    def take(warehouse: Warehouse, new: list[landing.Delivery], lines: DataFrame | None) -> None:
         load_date = F.coalesce(named_day, F.lit(date.today()))
-        stage_lines(warehouse, lines, folder, f"landing-{number}", load_date, countries)
-        place_customers(warehouse, policy)
-        route_increment(warehouse, F.col("load_date"), countries)
-
-    return sink.start("landing", landing.stream_lines(spark, folder), handle)
+        with warehouse.transaction():
+            stage_deliveries(warehouse, new, load_date, countries, lines=lines)
+            place_customers(warehouse, policy)
+            route_increment(warehouse, F.col("load_date"), countries)
+
+    def handle(warehouse: Warehouse, lines: DataFrame) -> None:
+        if new := DeliveryLog(warehouse).pending(landing.list_deliveries(warehouse.spark, folder)):
+            take(warehouse, new, lines if landing.are_lines_of(lines, new) else None)
+
+    arriving = landing.stream_lines(spark, folder)
+    if sink.interval:
+        # A clock that adds no rows starts a batch in every interval, even if no path is new.
+        clock = spark.readStream.format("rate").option("numPartitions", 1).load().where("value < 0")
+        ticking = arriving.unionByName(clock.select(), allowMissingColumns=True)
+        return sink.start_repeatable("landing-with-clock", ticking, handle)
+    stored, listed = Warehouse(spark, sink.root), landing.list_deliveries(spark, folder)
+    taken = DeliveryLog(stored).versions_taken(listed)
+    never_offered = (each for each in listed if each.name in taken or not each.readable_parts)
+    take(stored, [each for each in never_offered if taken.get(each.name) != each.version], None)
+    return sink.start_repeatable("landing", arriving, handle)
 
 
 def route_staged(staged: DataFrame, sink: WarehouseSink, countries: Countries) -> StreamingQuery:
     """Append arriving staging rows to their country tables, measured as of their load date."""
 
-    def handle(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
+    def handle(warehouse: Warehouse, batch: DataFrame) -> None:
         CountryTables(warehouse).append(batch, countries, F.col("load_date"))
 
     return sink.start("country_tables", staged, handle)
@@ -89,7 +108,7 @@ def track_latest_country(records: DataFrame, sink: WarehouseSink) -> StreamingQu
         "customer_id", *CURRENT_VALUES, F.col("id").alias("record_id")
     )
 
-    def handle(warehouse: Warehouse, changed: DataFrame, _: int) -> None:
+    def handle(warehouse: Warehouse, changed: DataFrame) -> None:
         latest_countries(warehouse).upsert(changed)
 
     return sink.start("latest_country", latest, handle, stateful=True)
@@ -108,7 +127,7 @@ def drop_repeats(records: DataFrame, sink: WarehouseSink) -> StreamingQuery:
         .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
     )
 
-    def handle(warehouse: Warehouse, seen: DataFrame, _: int) -> None:
+    def handle(warehouse: Warehouse, seen: DataFrame) -> None:
         new = seen.where(F.col("first_seen") == F.col("last_seen"))
         warehouse.append(CONSULTATIONS, new.select(*BUSINESS_COLUMNS))
 
@@ -133,7 +152,7 @@ def alert_on_new_country(
     later = F.col("last_consulted_date") > F.col("stored_date")
     elsewhere = F.col("seen_country") != F.col("stored_country")
 
-    def handle(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
+    def handle(warehouse: Warehouse, batch: DataFrame) -> None:
         compared = skew_safe_join(batch, known, "customer_id", "inner", spread_by="record_id")
         warehouse.append(ALERTS, compared.where(later & elsewhere).select(*ALERT_COLUMNS))
 
@@ -149,7 +168,7 @@ def count_weekly(staged: DataFrame, sink: WarehouseSink, countries: Countries) -
         .agg(F.count("*").alias("consultations"), F.max("load_date").alias("last_load_date"))
     )
 
-    def handle(warehouse: Warehouse, changed: DataFrame, _: int) -> None:
+    def handle(warehouse: Warehouse, changed: DataFrame) -> None:
         weekly_counts(warehouse).upsert(changed)
 
     return sink.start("weekly_consultations", counts, handle, stateful=True)
@@ -164,7 +183,7 @@ def track_episodes(
     stored table is the state, and only the customers of a batch are merged and written again.
     """
 
-    def handle(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
+    def handle(warehouse: Warehouse, batch: DataFrame) -> None:
         table = care_episodes(warehouse)
         table.create(episodes.SCHEMA)
         with scratch_folder(warehouse.spark) as scratch:

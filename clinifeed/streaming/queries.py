@@ -23,15 +23,18 @@ def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     sink, countries = WarehouseSink(warehouse.root), inputs.countries(spark, data_dir)
     lines, files = inputs.feed_lines(spark, data_dir), inputs.feed_files(spark, data_dir)
+    delivered = files.join(lines.select("file_id").distinct(), "file_id")
+    middle = delivered.agg(F.approx_percentile("file_id", 0.5)).first()[0]
+    wave = (F.col("file_id") > F.lit(middle)).cast("int").alias("wave")
     with (
-        archive.restored(lines, files) as held,
+        archive.restored(lines, files.select("file_id", wave, "load_date")) as held,
         scratch_folder(spark) as landing,
         overridden(spark, SMALL_FILES),
     ):
         watch = partial(jobs.watch_landing, spark, landing, sink, countries)
-        deliver_with_restart(spark, held, landing, watch)
+        deliver_with_restart(spark, held.folder, landing, watch)
     file_id = archive.archived_file_id(F.col("file")).alias("file_id")
-    outcomes = file_outcomes(warehouse.reopened())
+    outcomes = file_outcomes(warehouse.reopened()).replace("empty", "bad_header", "status")
     return outcomes.select(file_id, "status", "staged_rows", "routed_rows")
 
 

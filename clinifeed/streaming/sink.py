@@ -1,14 +1,20 @@
 """Applying each micro-batch to a warehouse exactly once."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from clinifeed.sources.files import Location
 from clinifeed.sources.warehouse import Warehouse
 
-BatchHandler = Callable[[Warehouse, DataFrame, int], None]
+BatchHandler = Callable[[Warehouse, DataFrame], None]
+
+
+class CheckpointMismatch(RuntimeError):
+    """The stream's checkpoint is not the one with which the warehouse was filled."""
 
 
 @dataclass(frozen=True)
@@ -27,26 +33,51 @@ class WarehouseSink:
     ) -> StreamingQuery:
         """Start, or resume, the stream of this name.
 
-        A batch's changes and its number are published together. Spark offers a batch again if it
-        stopped before noting it in the checkpoint, and the stored number then tells us to skip it.
+        A batch's changes are published together with its number and the stream's id. Spark offers a
+        batch again if it stopped before noting it in the checkpoint, and that one is skipped. After
+        a checkpoint is lost or set back, numbers no longer tell what is new, so the stream fails.
         """
-        last_batch = f"streams.{name}.last_batch"
+        id_key, number_key = f"streams.{name}.id", f"streams.{name}.last_batch"
 
         def apply(batch: DataFrame, number: int) -> None:
             warehouse = Warehouse(batch.sparkSession, self.root)
-            if number > warehouse.progress(last_batch, -1):
+            metadata = Location(batch.sparkSession, f"{self._checkpoint(name)}/metadata")
+            stream_id = json.loads(metadata.read_text())["id"]
+            last = warehouse.progress(number_key, -1)
+            if number < last or warehouse.progress(id_key, stream_id) != stream_id:
+                raise CheckpointMismatch(f"{self._checkpoint(name)} does not match the tables")
+            if number > last:
                 with warehouse.transaction():
-                    handle(warehouse, batch, number)
-                    warehouse.record(last_batch, number)
+                    handle(warehouse, batch)
+                    warehouse.record(id_key, stream_id)
+                    warehouse.record(number_key, number)
             elif stateful:
                 # Spark's own state only advances when the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
+        return self._run(name, stream, apply, "update" if stateful else "append")
+
+    def start_repeatable(
+        self, name: str, stream: DataFrame, handle: BatchHandler
+    ) -> StreamingQuery:
+        """Start a stream whose handler itself knows from the warehouse what is new."""
+
+        def apply(batch: DataFrame, _: int) -> None:
+            handle(Warehouse(batch.sparkSession, self.root), batch)
+
+        return self._run(name, stream, apply, "append")
+
+    def _checkpoint(self, name: str) -> str:
+        return f"{self.root}/checkpoints/{name}"
+
+    def _run(
+        self, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str
+    ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(apply)
-            .outputMode("update" if stateful else "append")
-            .option("checkpointLocation", f"{self.root}/checkpoints/{name}")
+            .outputMode(mode)
+            .option("checkpointLocation", self._checkpoint(name))
             .trigger(**trigger)
             .start()
         )

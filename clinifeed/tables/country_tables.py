@@ -102,11 +102,27 @@ class CountryTables:
 
     def compact(self) -> None:
         """Merge the small files that many loads leave. A large table is split over many tasks."""
-        self._rewrite(self.rows().hint("rebalance", "table_name"))
+        small = self._warehouse.small_folders(self._folders(self.names()))
+        rows = self._warehouse.read_folders(small, SCHEMA)
+        self._rewrite(rows.hint("rebalance", "table_name"), set(small))
+
+    def remove(self, ids: DataFrame) -> None:
+        """Take out the rows of these staging ids. Folders without any stay as they are."""
+        gone = ids.toDF("staging_id")
+        in_range = F.col("staging_id").between(*ids.agg(F.min("id"), F.max("id")).first())
+        holding = self._warehouse.folders_with(
+            self._folders(self.names()),
+            SCHEMA,
+            lambda rows: rows.where(in_range).join(gone, "staging_id", "left_semi"),
+        )
+        rows = self._warehouse.read_folders(holding, SCHEMA)
+        self._rewrite(rows.join(gone, "staging_id", "left_anti"), set(holding))
+
+    def _folders(self, tables: Iterable[str]) -> list[str]:
+        return [folder for table in tables for folder in self._warehouse.folders(table)]
 
     def _read(self, tables: Iterable[str]) -> DataFrame:
-        folders = [folder for table in tables for folder in self._warehouse.folders(table)]
-        return self._warehouse.read_folders(folders, SCHEMA)
+        return self._warehouse.read_folders(self._folders(tables), SCHEMA)
 
     def _route(self, staged: DataFrame, countries: Countries, as_of: date | Column) -> None:
         not_refreshed = dict.fromkeys(("old_age", "old_days"), F.lit(None).cast("int"))
@@ -116,10 +132,10 @@ class CountryTables:
         else:
             self._store_numbered(rows, last_ids)
 
-    def _rewrite(self, rows: DataFrame) -> None:
+    def _rewrite(self, rows: DataFrame, only: set[str] | None = None) -> None:
         with self._warehouse.transaction():
             for table in self.names():
-                self._warehouse.clear(table)
+                self._warehouse.clear(table, only)
             self._store(rows)
 
     def _store(self, rows: DataFrame) -> list[str]:

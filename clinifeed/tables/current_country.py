@@ -4,9 +4,22 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clinifeed.operators.latest import MergePolicy, merge_latest
+from clinifeed.operators.joins import split_by_keys
+from clinifeed.operators.latest import (
+    CURRENT_VALUES,
+    RECENCY,
+    MergePolicy,
+    candidates,
+    greatest_per,
+    latest_per_customer,
+    merge_winners,
+)
+from clinifeed.session import estimated_bytes, shuffle_partitions
+from clinifeed.sources.buckets import Buckets
 from clinifeed.sources.warehouse import Warehouse
+from clinifeed.sources.workspace import materialize, scratch_folder
 
 TABLE = "current_country"
 SCHEMA = (
@@ -14,6 +27,12 @@ SCHEMA = (
     "written_on date"
 )
 
+# Buckets start at this size at most, and are dealt anew once the table has grown fourfold.
+BUCKET_BYTES = 2**26
+
+_KEY = "customer_id"
+_VALUES = (*CURRENT_VALUES, "written_on")
+
 
 class CurrentCountry:
     """``written_on`` is the load date of the row that last placed the customer."""
@@ -30,16 +49,61 @@ class CurrentCountry:
         self._warehouse.adopt(TABLE, SCHEMA, path)
 
     def rows(self) -> DataFrame:
-        return self._warehouse.read(TABLE)
+        return self._warehouse.read_folders(self._warehouse.folders(TABLE), SCHEMA)
 
     def upsert(self, increment: DataFrame, policy: MergePolicy = MergePolicy.LAST_BATCH) -> None:
-        """Merge staging rows in. Readers keep the old table until the new one is complete."""
-        new_rows = increment.withColumnRenamed("load_date", "written_on")
-        with self._warehouse.transaction():
-            self.create()
-            self._warehouse.replace(TABLE, merge_latest(self.rows(), new_rows, policy))
+        """Merge staging rows in. Readers keep the old table until the new one is complete.
+
+        Only the increment is shuffled. Its winners are stored first, to learn their size. If their
+        keys are too many to broadcast, the table is dealt into buckets once and stays in them.
+        """
+        dated = increment.withColumnRenamed("load_date", "written_on")
+        latest = latest_per_customer(dated, _VALUES)
+        winners = latest.select(_KEY, *_VALUES)
+        if not self._warehouse.folders(TABLE):
+            self._warehouse.replace(TABLE, winners)
+            return
+        with scratch_folder(self._warehouse.spark) as scratch:
+            winners = materialize(winners, scratch)
+            parts = split_by_keys(self.rows(), winners.select(_KEY))
+            if parts is None or self._warehouse.buckets(TABLE):
+                self._merge_in_buckets(winners, policy)
+                return
+            touched, untouched = parts
+            if policy != MergePolicy.LAST_BATCH:
+                winners = materialize(merge_winners(touched, winners, policy), scratch)
+            self._warehouse.replace(TABLE, untouched.unionByName(winners))
 
     def catch_up(self, batches: Mapping[date, DataFrame]) -> None:
         """Upsert daily batches, oldest first, storing the table after each; skip finished days."""
         for day in sorted(batches):
             self._warehouse.once(f"{TABLE}.days", day.isoformat(), self.upsert, batches[day])
+
+    def rebuild(self, history: DataFrame, policy: MergePolicy = MergePolicy.LAST_BATCH) -> None:
+        """Replace the table by what one load for each load date of the history would leave."""
+        self._warehouse.replace(TABLE, _replayed(history, policy))
+
+    def restore(self, load_date: date, history: DataFrame, policy: MergePolicy) -> None:
+        """Place from ``history`` the customers that one load placed; those it lacks are deleted."""
+        from_load = F.col("written_on").eqNullSafe(load_date)
+        with scratch_folder(self._warehouse.spark) as scratch:
+            affected = materialize(self.rows().where(from_load).select(_KEY), scratch)
+            restored = _replayed(history, policy).join(affected, _KEY, "left_semi")
+            self._warehouse.replace(TABLE, self.rows().where(~from_load).unionByName(restored))
+
+    def _merge_in_buckets(self, winners: DataFrame, policy: MergePolicy) -> None:
+        spark, buckets = self._warehouse.spark, self._warehouse.buckets(TABLE)
+        needed = (estimated_bytes(self.rows()) + estimated_bytes(winners)) // BUCKET_BYTES + 1
+        if buckets and needed <= 4 * buckets.number:
+            stored = buckets.read(spark, *self._warehouse.folders(TABLE), SCHEMA)
+        else:
+            buckets = Buckets(_KEY, max(needed, shuffle_partitions(spark)))
+            stored = buckets.deal(self.rows())
+        merged = merge_winners(stored, buckets.deal(winners), policy)
+        self._warehouse.replace(TABLE, merged, buckets)
+
+
+def _replayed(history: DataFrame, policy: MergePolicy) -> DataFrame:
+    order = ("written_on", *RECENCY) if policy == MergePolicy.LAST_BATCH else RECENCY
+    rows = candidates(history).withColumnRenamed("load_date", "written_on")
+    return greatest_per(rows, [_KEY], order, _VALUES).select(_KEY, *_VALUES)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinifeed.countries import Countries
-from clinifeed.operators.latest import RECENCY, candidates
+from clinifeed.operators.joins import split_by_keys
+from clinifeed.operators.latest import RECENCY, latest_per_customer
 from clinifeed.operators.routing import country_code, with_measures
 from clinifeed.schema import BUSINESS_COLUMNS, TYPED_SCHEMA, ddl
 from clinifeed.sources.warehouse import Warehouse
+from clinifeed.sources.workspace import materialize, scratch_folder
 
 UNPLACED = "unplaced_customers"
 SCHEMA = (
@@ -18,6 +20,7 @@ SCHEMA = (
 )
 
 _TABLES = "latest_tables.tables"
+_CARRIED = [name for name in BUSINESS_COLUMNS if name not in (*RECENCY, "customer_id")]
 
 
 class LatestTables:
@@ -39,33 +42,23 @@ class LatestTables:
         foreign = set(self._warehouse.tables()) - set(self._tables())
         if clashes := foreign & {country.table for country in countries}:
             raise ValueError(f"the warehouse holds other tables named {sorted(clashes)}")
-        merged = self._merged(staged, countries, as_of)
-        with self._warehouse.transaction():
+        with self._warehouse.transaction(), scratch_folder(self._warehouse.spark) as scratch:
+            merged = _placed(self._merged(staged, scratch), countries, as_of)
             for table in self._tables():
                 self._warehouse.clear(table)
             written = self._warehouse.append_each(merged, "table_name")
             self._warehouse.record(_TABLES, sorted({*self._tables(), *written}))
 
-    def _merged(self, staged: DataFrame, countries: Countries, as_of: date) -> DataFrame:
+    def _merged(self, staged: DataFrame, folder: str) -> DataFrame:
+        """While the new rows' customers can be broadcast, the other customers are not shuffled."""
         former_table = F.nullif("table_name", F.lit(UNPLACED)).alias("previous_table_name")
-        old = self._read(self._tables()).withColumnRenamed("staging_id", "id")
-        contenders = old.select("id", *BUSINESS_COLUMNS, former_table).unionByName(
-            candidates(staged).select("id", *BUSINESS_COLUMNS), allowMissingColumns=True
-        )
-        others = [name for name in BUSINESS_COLUMNS if name not in (*RECENCY, "customer_id")]
-        latest = contenders.groupBy("customer_id").agg(
-            F.max(F.struct(*RECENCY, *others)).alias("latest"),
-            F.max("previous_table_name").alias("previous_table_name"),
-        )
-        table = F.coalesce(countries.table_of(country_code(countries)), F.lit(UNPLACED))
-        return with_measures(latest.select("*", "latest.*"), as_of).select(
-            F.col("id").alias("staging_id"),
-            *BUSINESS_COLUMNS,
-            "age",
-            "days_since_last_consulted",
-            table.alias("table_name"),
-            "previous_table_name",
-        )
+        stored = self._read(self._tables()).withColumnRenamed("staging_id", "id")
+        old = stored.select("id", *BUSINESS_COLUMNS, former_table)
+        winners = materialize(latest_per_customer(staged, _CARRIED), folder)
+        if (parts := split_by_keys(old, winners.select("customer_id"))) is None:
+            return _compete(old, winners)
+        touched, untouched = parts
+        return untouched.unionByName(materialize(_compete(touched, winners), folder))
 
     def _tables(self) -> list[str]:
         return self._warehouse.progress(_TABLES, [])
@@ -73,3 +66,23 @@ class LatestTables:
     def _read(self, tables: list[str]) -> DataFrame:
         folders = [folder for table in tables for folder in self._warehouse.folders(table)]
         return self._warehouse.read_folders(folders, SCHEMA)
+
+
+def _compete(old: DataFrame, new: DataFrame) -> DataFrame:
+    latest = old.unionByName(new, allowMissingColumns=True).groupBy("customer_id").agg(
+        F.max(F.struct(*RECENCY, *_CARRIED)).alias("latest"),
+        F.max("previous_table_name").alias("previous_table_name"),
+    )
+    return latest.select("customer_id", "latest.*", "previous_table_name")
+
+
+def _placed(latest: DataFrame, countries: Countries, as_of: date) -> DataFrame:
+    table = F.coalesce(countries.table_of(country_code(countries)), F.lit(UNPLACED))
+    return with_measures(latest, as_of).select(
+        F.col("id").alias("staging_id"),
+        *BUSINESS_COLUMNS,
+        "age",
+        "days_since_last_consulted",
+        table.alias("table_name"),
+        "previous_table_name",
+    )

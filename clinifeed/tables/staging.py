@@ -1,25 +1,33 @@
 """The staging history: every valid row ever loaded, in the order of arrival.
 
-Rows are never rewritten. Loads take them in id order, so flagging an increment as processed only
+A load rewrites no rows. It takes them in id order, so flagging an increment as processed only
 moves a high-water mark, and the flag is derived from that mark on reading.
 """
 
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from clinifeed.functions.lookups import local_rows
+from clinifeed.operators.constraints import STAGING, ConstraintViolation, Tally
 from clinifeed.schema import BUSINESS_COLUMNS, TYPED_SCHEMA, ddl
 from clinifeed.sources.warehouse import Warehouse
 
 TABLE = "staging"
 STORED_TABLE = "staging_as_received"
+BATCH_NAMES = "staged_batches"
 SCHEMA = (
     f"id bigint, {ddl(TYPED_SCHEMA)}, processed boolean, load_date date, "
     "batch string, source_file string, source_row bigint"
 )
 
 
+class BatchConflict(ValueError):
+    """Other data came under the name of a batch that is stored already."""
+
+
 def high_water_mark() -> Column:
     """Aggregate: the highest processed id, or 0 if no row is processed."""
     return F.coalesce(F.max(F.when(F.col("processed"), F.col("id"))), F.lit(0))
@@ -67,18 +75,14 @@ class Staging:
                 progress.has_stranded_rows = first_open <= mark
             self._save(progress)
 
-    def holds_batch(self, batch: str) -> bool:
-        return batch in self._progress().batches
-
-    def append(self, batch: str, rows: DataFrame) -> None:
-        """Store a batch as unprocessed rows, unless a batch of that name is stored already.
+    def append(self, batch: str, rows: DataFrame, enforce: bool = True) -> Tally:
+        """Store a batch as unprocessed rows. With ``enforce``, one faulty row fails it whole.
 
         Besides the business columns, ``rows`` has ``load_date``, ``source_file``, ``source_row``
-        and ``arrival``: unique positive numbers, which are added to the last stored id.
+        and ``arrival``: unique positive numbers, which are added to the last stored id. The rows
+        are checked while they are written, and published only afterwards.
         """
-        progress = self._progress()
-        if batch in progress.batches:
-            return
+        progress, seen = self._progress(), Observation()
         staged = rows.select(
             (F.col("arrival") + progress.last_id).alias("id"),
             *BUSINESS_COLUMNS,
@@ -88,13 +92,52 @@ class Staging:
             F.col("source_file").cast("string"),
             F.col("source_row").cast("bigint"),
         )
+        watched = staged.observe(seen, F.max("id").alias("last_id"), STAGING.tally().alias("tally"))
         with self._warehouse.transaction():
-            stored = self._warehouse.append(STORED_TABLE, staged)
-            highest = stored.select("id").orderBy(F.desc("id")).first()
-            if highest:
-                progress.last_id = highest.id
-            progress.batches.append(batch)
-            self._save(progress)
+            self._warehouse.append(STORED_TABLE, watched)
+            tally = Tally(*seen.get["tally"])
+            if enforce and tally.broken:
+                raise ConstraintViolation(batch, tally)
+            if tally.rows:
+                self._save(replace(progress, last_id=seen.get["last_id"]))
+        return tally
+
+    def append_once(self, batch: str, rows: DataFrame, enforce: bool = True) -> Tally:
+        """Like ``append``, but a retry stores nothing, and other rows under a used name fail."""
+        if self._is_used(batch):
+            stored = _checksum(self.rows().where(F.col("batch") == batch))
+            if stored == _checksum(rows):
+                return Tally()
+            if stored.rows:
+                raise BatchConflict(f"batch {batch} is stored already, with other rows")
+        with self._warehouse.transaction():
+            tally, progress = self.append(batch, rows, enforce), self._progress()
+            self._save(replace(progress, batches=[*progress.batches, batch]))
+        return tally
+
+    def remove_load(self, load_date: date) -> None:
+        """Take out the rows of one load date. Their ids are not given out again."""
+        in_load = F.col("load_date").eqNullSafe(load_date)
+        holding = self._warehouse.folders_with(self._folders(), SCHEMA, lambda r: r.where(in_load))
+        with self._warehouse.transaction():
+            for folder in holding:
+                self._warehouse.rewrite(STORED_TABLE, [folder], lambda rows: rows.where(~in_load))
+
+    def compact(self) -> None:
+        """Merge the loaded folders, and the pending ones, and move the batch names into a table."""
+        progress, folders = self._progress(), self._folders()
+        stranded = int(progress.has_stranded_rows)
+        loaded = max(progress.loaded_folders, stranded)
+        with self._warehouse.transaction():
+            left = self._warehouse.compact(STORED_TABLE, folders[stranded:loaded])
+            self._warehouse.compact(STORED_TABLE, folders[loaded:])
+            if progress.loaded_folders:
+                progress.loaded_folders = stranded + left
+            if names := [{"batch": name} for name in progress.batches]:
+                listed = local_rows(self._warehouse.spark, names, "batch string")
+                all_names = self._earlier_names().union(listed)
+                self._warehouse.replace(BATCH_NAMES, all_names.coalesce(1))
+            self._save(replace(progress, batches=[]))
 
     def rows(self) -> DataFrame:
         """The whole history."""
@@ -145,6 +188,14 @@ class Staging:
         progress.loaded_folders = len(self._folders())
         self._save(progress)
 
+    def _is_used(self, batch: str) -> bool:
+        if batch in self._progress().batches:
+            return True
+        return not self._earlier_names().where(F.col("batch") == batch).isEmpty()
+
+    def _earlier_names(self) -> DataFrame:
+        return self._warehouse.read_folders(self._warehouse.folders(BATCH_NAMES), "batch string")
+
     def _folders(self) -> list[str]:
         return self._warehouse.folders(STORED_TABLE)
 
@@ -163,3 +214,8 @@ class Staging:
 
     def _save(self, progress: _Progress) -> None:
         self._warehouse.record(TABLE, asdict(progress))
+
+
+def _checksum(rows: DataFrame) -> Row:
+    hashed = F.xxhash64(F.to_json(F.struct(*BUSINESS_COLUMNS))).cast("decimal(28)")
+    return rows.agg(F.count("*").alias("rows"), F.sum(hashed)).first()

@@ -1,7 +1,7 @@
 """Builders for test rows and files. All people and values in them are made up."""
 
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from io import StringIO
 from pathlib import Path
@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clinifeed import DEFAULT_COUNTRIES
@@ -151,6 +152,20 @@ def physical_plan(rows):
     return printed.getvalue()
 
 
+@contextmanager
+def written_plans():
+    """The physical plans of everything that is written inside the block."""
+    plans, construct = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        construct(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", recording)
+        yield plans
+
+
 def assert_matches_sql(result, sql, data_dir):
     with duck(data_dir) as connection:
         expected = connection.sql(sql)

@@ -39,6 +39,15 @@ def test_a_run_reports_its_files_and_its_tables_can_be_queried(warehouse, landin
     assert "|0001|same|NZ|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_repeated_run_says_so_and_a_load_can_be_taken_back(warehouse, landing, capsys):
+    for _ in range(2):
+        main(["run", landing, warehouse.root, "--run-date", "2024-01-01", "--own-ids"])
+    assert capsys.readouterr().out.endswith("No new files.\n")
+    assert values(warehouse.reopened().read("table_australia"), "id") == [1]
+    main(["retract", warehouse.root, "2024-01-01"])
+    assert Staging(warehouse.reopened()).rows().isEmpty()
+
+
 def test_stored_tables_are_backfilled_and_refreshed(warehouse, landing, countries):
     main(["run", landing, warehouse.root])
     main(["backfill", warehouse.root, "--countries", countries])

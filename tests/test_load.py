@@ -1,6 +1,7 @@
 """Whole runs and the load stage: what they store, and what a failure leaves behind."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -15,7 +16,8 @@ from clinifeed import (
     run_records,
 )
 from clinifeed.plans.load import Step, route_stranded
-from clinifeed.plans.recovery import RunStopped, stop_after
+from clinifeed.plans.queries import preview_routing
+from clinifeed.plans.recovery import RunStopped, run_with_stops, stop_after
 from clinifeed.plans.validate import stage_records
 from clinifeed.sources import inputs
 from tests.support import (
@@ -99,6 +101,20 @@ def test_a_stopped_run_shows_no_country_rows_and_its_restart_finishes_it(spark,
     assert CurrentCountry(finished).rows().count() == 1
 
 
+def test_the_recovery_drill_fails_if_a_stop_is_missed(spark, warehouse):
+    start = partial(run_records, record_frame(spark, [record()]), warehouse.root)
+    assert run_with_stops(partial(start, RUN_DATE), warehouse) == list(Step)
+    with pytest.raises(RuntimeError, match="stopped only after"):
+        run_with_stops(lambda **_: start(NEXT_RUN), warehouse)
+
+
+def test_the_pending_rows_of_a_warehouse_can_be_previewed(spark, warehouse):
+    loaded = run_records(record_frame(spark, [record()]), warehouse.root, RUN_DATE)
+    stage_records(loaded, record_frame(spark, [record(country="IND")]), "pending")
+    preview = preview_routing(spark, warehouse.root)
+    assert values(preview, "id", "table_name") == [(2, "table_india")]
+
+
 def test_a_finished_run_and_an_empty_increment_write_nothing(spark, warehouse):
     records = record_frame(spark, [record()])
     run_records(records, warehouse.root, RUN_DATE)

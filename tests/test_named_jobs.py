@@ -5,7 +5,7 @@ import re
 import pytest
 
 from clinifeed.catalog import expected_sql, named_jobs
-from tests.support import assert_matches_sql, on_data, physical_plan
+from tests.support import assert_matches_sql, on_data, physical_plan, written_plans
 
 JOBS = named_jobs()
 WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
@@ -15,9 +15,11 @@ WITHOUT_SQL = [name for name in JOBS if name not in WITH_SQL]
 @on_data("typical", "awkward", "empty")
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_job_returns_what_its_sql_states(spark, name, data_dir):
-    result = JOBS[name](spark, data_dir)
+    with written_plans() as plans:
+        result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, expected_sql(JOBS[name]), data_dir)
-    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+    slow = "Cartesian|NestedLoop|EvalPython|InArrow|InPandas"
+    assert not re.search(slow, "".join([*plans, physical_plan(result)]))
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

@@ -1,5 +1,6 @@
 """What matters on a cluster: large groups are split, and scans read only what they need."""
 
+import re
 from datetime import date, timedelta
 from random import Random
 
@@ -7,14 +8,27 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from clinifeed import CurrentCountry, run
 from clinifeed.catalog import expected_sql, named_jobs
+from clinifeed.operators import batches
 from clinifeed.operators.groups import in_shared_groups
 from clinifeed.operators.joins import skew_safe_join
-from clinifeed.operators.latest import MergePolicy, merge_latest, rank_by_recency
+from clinifeed.operators.latest import MergePolicy, rank_by_recency
 from clinifeed.operators.numbering import number_by_id
 from clinifeed.session import overridden
 from clinifeed.sources import inputs
-from tests.support import assert_matches_sql, bag, frame, physical_plan, staged, staged_frame
+from tests.support import (
+    RUN_DATE,
+    assert_matches_sql,
+    bag,
+    deliver,
+    frame,
+    line,
+    physical_plan,
+    staged,
+    staged_frame,
+    written_plans,
+)
 
 # Without these, Spark would merge the small partitions of a test and hide how rows are spread.
 AS_ON_A_CLUSTER = {
@@ -84,17 +98,51 @@ def test_hot_keys_are_looked_up_in_many_tasks_and_as_by_a_plain_join(spark, how)
         assert largest_task_share(joined, joined.columns[-1]) < 0.15
 
 
+@pytest.mark.parametrize(
+    "name", ["upsert_current_country", "upsert_newest_wins", "route_latest_only"]
+)
+def test_few_rows_of_a_large_history_are_merged_without_a_shuffle(spark, large_data, name):
+    job = named_jobs()[name]
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "150k"}):
+        with written_plans() as plans:
+            result = job(spark, large_data)
+    assert "LeftAnti" in plans[-1] and not re.search(r"\bExchange|Sort(Merge|Aggregate)", plans[-1])
+    assert_matches_sql(result, expected_sql(job), large_data)
+
+
 @pytest.mark.parametrize("policy", MergePolicy)
-def test_a_small_increment_is_merged_without_shuffling_the_stored_table(spark, large_data, policy):
-    stored = inputs.stored_current_country(spark, large_data)
-    late, recent = (row.customer_id for row in stored.dropna().take(2))
-    days = {late: date.min, recent: date.max, "new": date.min}
-    rows = [staged(1, customer_id=name, last_consulted_date=day) for name, day in days.items()]
-    expected = merge_latest(stored, staged_frame(spark, rows), policy)
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        merged = merge_latest(stored, staged_frame(spark, rows), policy)
-        assert "BroadcastHashJoin LeftAnti" in physical_plan(merged)
-        assert bag(merged.collect()) == bag(expected.collect())
+def test_a_large_increment_is_shuffled_to_the_buckets_of_the_table(spark, warehouse, policy):
+    current = CurrentCountry(warehouse)
+    with overridden(spark, AS_ON_A_CLUSTER), written_plans() as plans:
+        for first in (0, 50, 100):
+            numbers = range(first, first + 99)
+            rows = [staged(n, customer_id=str(n), country=str(first)) for n in numbers]
+            current.upsert(staged_frame(spark, rows), policy)
+    assert "Bucketed: true" in plans[-1] and plans[-1].count("Exchange") == 1
+    placed = dict(current.rows().groupBy("country").count().collect())
+    assert placed == {"0": 50, "50": 50, "100": 99}
+    assert len(current.rows().inputFiles()) <= 16
+    assert spark.sql("SHOW TABLES LIKE 'clinifeed*'").isEmpty()
+
+
+def test_a_run_takes_few_jobs_and_shuffles_only_for_the_upsert(spark, warehouse, tmp_path):
+    run(spark, deliver(tmp_path / "landing", "a.txt", line()), warehouse.root, RUN_DATE)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "counted")
+    with written_plans() as plans:
+        run(spark, deliver(tmp_path / "landing", "b.txt", line()), warehouse.root, RUN_DATE)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("counted")) <= 17
+    assert sum("FileScan text" in plan for plan in plans) == 1
+    assert sum(bool(re.search(r"\bExchange", plan)) for plan in plans) == 1
+    assert not re.search("InMemoryTableScan", "".join(plans))
+
+
+def test_each_day_of_a_large_feed_reads_only_its_own_files(spark, small_data, monkeypatch):
+    monkeypatch.setattr(batches, "COSTLY_SCAN_BYTES", 0)
+    records = inputs.feed_records(spark, small_data)
+    for day, batch in batches.daily_batches(records).items():
+        assert re.search(rf"PartitionFilters: .*{day}", physical_plan(batch))
+        assert bag(batch.collect()) == bag(records.where(F.col("load_date") == day).collect())
 
 
 @pytest.mark.parametrize(
@@ -102,6 +150,10 @@ def test_a_small_increment_is_merged_without_shuffling_the_stored_table(spark, l
     [
         "run_etl",
         "load_increment",
+        "maintain_current_country",
+        "upsert_newest_wins",
+        "route_latest_only",
+        "retract_load",
         "screen_deliveries",
         "similar_customers",
         "link_customer_ids",

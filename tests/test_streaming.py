@@ -1,6 +1,8 @@
 """Streams keep their tables current after every batch, and exactly once across restarts."""
 
 import os
+import shutil
+import time
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -8,12 +10,30 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from clinifeed import DEFAULT_COUNTRIES, CountryTables, CurrentCountry, Warehouse, register_views
+from clinifeed import (
+    DEFAULT_COUNTRIES,
+    CountryTables,
+    CurrentCountry,
+    Staging,
+    Warehouse,
+    register_views,
+)
 from clinifeed.plans.accounting import file_outcomes
 from clinifeed.sources import inputs
-from clinifeed.streaming import jobs
-from clinifeed.streaming.sink import WarehouseSink
-from tests.support import arrow_table, deliver, line, record, staged, staged_frame, values
+from clinifeed.streaming import jobs, queries
+from clinifeed.streaming.sink import CheckpointMismatch, WarehouseSink
+from tests.support import (
+    HEADER,
+    RUN_DATE,
+    arrow_table,
+    deliver,
+    line,
+    record,
+    staged,
+    staged_frame,
+    values,
+    write_tables,
+)
 
 
 class Feed:
@@ -99,6 +119,64 @@ def test_a_watched_folder_takes_only_new_files_and_passes_over_bad_ones(spark, w
     assert values(CurrentCountry(stored).rows(), "country") == ["AU"]
 
 
+def copy_without_checkpoints(warehouse):
+    copy = f"{warehouse.root}-copy"
+    shutil.copytree(warehouse.root, copy, ignore=shutil.ignore_patterns("checkpoints"))
+    return Warehouse(warehouse.spark, copy)
+
+
+def test_new_content_under_an_old_name_is_taken_even_without_a_checkpoint(warehouse, tmp_path):
+    def watch(stored, name, customer):
+        folder = deliver(tmp_path / "landing", name, line(customer_id=customer))
+        jobs.watch_landing(stored.spark, folder, WarehouseSink(stored.root)).awaitTermination()
+        return values(CountryTables(stored.reopened()).rows(), "customer_id")
+
+    assert watch(warehouse, "north/feed.txt", "1") == ["1"]
+    assert watch(warehouse, "north/feed.txt", "2") == ["1", "2"]
+    assert watch(warehouse, "_south/feed.txt", "9") == ["1", "2"]
+    assert values(file_outcomes(warehouse.reopened()), "status") == ["loaded", "loaded", "skipped"]
+    assert watch(copy_without_checkpoints(warehouse), "new.txt", "3") == ["1", "2", "3"]
+
+
+def test_a_running_watch_notices_an_overwritten_file(spark, warehouse, tmp_path):
+    def wait_for_rows(count):
+        deadline = time.monotonic() + 120
+        while Staging(warehouse.reopened()).rows().count() < count:
+            assert not query.awaitTermination(1) and time.monotonic() < deadline
+
+    folder = deliver(tmp_path / "landing", "feed.txt", line())
+    query = jobs.watch_landing(spark, folder, WarehouseSink(warehouse.root, "1 second"))
+    try:
+        wait_for_rows(1)
+        deliver(tmp_path, "upload.txt", line(), line())
+        os.replace(tmp_path / "upload.txt", f"{folder}/feed.txt")
+        wait_for_rows(3)
+    finally:
+        query.stop()
+
+
+def test_a_stream_of_rows_fails_rather_than_guess_after_its_checkpoint_is_lost(warehouse):
+    feed = Feed(warehouse, "staging_rows", partial(jobs.route_staged, countries=DEFAULT_COUNTRIES))
+    feed.send(staged(1))
+    feed._warehouse = copy_without_checkpoints(warehouse)
+    with pytest.raises(Exception, match=CheckpointMismatch.__name__):
+        feed.send(staged(2))
+
+
+def test_the_files_of_one_load_date_arrive_before_and_after_a_restart(spark, tmp_path, monkeypatch):
+    files = [{"file_id": n, "file_name": "feed.txt", "load_date": RUN_DATE} for n in range(4)]
+    lines = [{"line_id": n, "file_id": n, "line_text": HEADER} for n in range(4)]
+    stage, streamed = jobs.stage_deliveries, []
+
+    def counting(warehouse, deliveries, *settings, lines):
+        streamed.extend([len(deliveries)] if lines else [])
+        stage(warehouse, deliveries, *settings, lines=lines)
+
+    monkeypatch.setattr(jobs, "stage_deliveries", counting)
+    queries.stream_feed_files(spark, write_tables(tmp_path, feed_files=files, feed_lines=lines))
+    assert streamed == [2, 2]
+
+
 def test_an_older_consultation_never_replaces_a_newer_one(spark, warehouse):
     feed = Feed(warehouse, "feed_records", jobs.track_latest_country)
     for row, country in [

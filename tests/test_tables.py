@@ -6,7 +6,8 @@ import pytest
 
 from clinifeed import DEFAULT_COUNTRIES, CountryTables, CurrentCountry, MergePolicy
 from clinifeed.history.upserts import CHANGE_TABLE, publish_changes
-from clinifeed.quality import constraints, records
+from clinifeed.operators import constraints
+from clinifeed.quality import records
 from clinifeed.quality.staged import fold_copies
 from clinifeed.tables import country_tables
 from clinifeed.tables.keyed import KeyedTable

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from clinifeed import (
+    BatchConflict,
     CountryTables,
     CurrentCountry,
     RefusedDelivery,
@@ -21,13 +22,14 @@ from clinifeed.plans.queries import validate_and_stage
 from clinifeed.plans.validate import bulk_load
 from clinifeed.schema import FEED_HEADER
 from clinifeed.session import overridden
-from clinifeed.sources import landing
+from clinifeed.sources import landing, outline
 from tests.support import (
     HEADER,
     RUN_DATE,
     assert_matches_sql,
     deliver,
     exact,
+    files_below,
     line,
     on_data,
     values,
@@ -46,7 +48,9 @@ def cleaned_lines(cleaned_folder):
     return {text for file in files for text in file.read_text().splitlines()}
 
 
-def test_each_faulty_file_is_refused_whole_and_stops_no_other(warehouse, folder):
+@pytest.mark.parametrize("few", [0, 10], ids=["joined", "filtered"])
+def test_each_faulty_file_is_refused_whole_and_stops_no_other(warehouse, folder, monkeypatch, few):
+    monkeypatch.setattr("clinifeed.plans.validate.FEW_REFUSALS", few)
     deliver(folder, "north/sound + ü.txt", line(), line(customer_id=""), "|T|2")
     deliver(folder, "header only.txt")
     deliver(folder, "blank.txt", header="")
@@ -57,7 +61,7 @@ def test_each_faulty_file_is_refused_whole_and_stops_no_other(warehouse, folder)
     validate(warehouse, folder, RUN_DATE)
     faults = ("found_name", "first_long_line", "first_too_wide_line")
     assert values(delivery_report(warehouse.reopened()), "file", "status", *faults) == [
-        ("blank.txt", "bad_header", None, None, None),
+        ("blank.txt", "empty", None, None, None),
         ("header only.txt", "loaded", None, None, None),
         ("long.txt", "long_line", None, 4, None),
         ("misnamed.txt", "bad_header", "Doctor", None, None),
@@ -93,17 +97,15 @@ def test_a_single_file_can_stand_in_for_the_folder(warehouse, folder):
 
 
 @pytest.mark.parametrize("broadcast", [0, 1_000])
-def test_lines_keep_their_order_across_splits_and_losses(spark, folder, monkeypatch, broadcast):
-    monkeypatch.setattr(landing, "SCAN_TASKS_PER_NAME_RANGE", 4)
-    monkeypatch.setattr(landing, "MAX_BROADCAST_CHUNKS", broadcast)
+def test_lines_keep_their_order_across_splits(spark, folder, monkeypatch, broadcast):
+    monkeypatch.setattr(outline, "MAX_BROADCAST_CHUNKS", broadcast)
     sizes = {"a": 3, "b": 300, "c": 1, "d": 40, "e": 2}
     for name, size in sizes.items():
         deliver(folder, name, *(line(customer_id=str(n + 2)) for n in range(size)))
-    lines = landing.read_lines(spark, folder)
-    with overridden(spark, TINY_SPLITS), landing.open_deliveries(lines, folder) as deliveries:
-        for cache in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cache.unpersist(True)
-        read = values(deliveries.records, "arrival", "file", "line_number", "customer_id")
+    listed = landing.list_deliveries(spark, folder)
+    lines = landing.read_lines(spark, listed)
+    with overridden(spark, TINY_SPLITS), outline.open_deliveries(lines, listed) as opened:
+        read = values(opened.records, "arrival", "file", "line_number", "customer_id")
     expected = [(name, n + 2, str(n + 2)) for name, size in sizes.items() for n in range(size)]
     assert [row[1:] for row in read] == expected
     assert len({row[0] for row in read}) == len(expected)
@@ -118,6 +120,76 @@ def test_a_batch_is_stored_once_per_name_and_ids_continue(warehouse, folder):
     assert [row[1:] for row in stored] == expected
 
 
+def test_every_new_delivery_of_one_day_is_taken_exactly_once(warehouse, folder, tmp_path):
+    def staged_after_run(place):
+        validate(warehouse.reopened(), place, RUN_DATE)
+        return values(Staging(warehouse.reopened()).rows(), "customer_id")
+
+    Path(folder).mkdir()
+    assert staged_after_run(folder) == []
+    assert staged_after_run(deliver(folder, "feed.txt", line(customer_id="1"))) == ["1"]
+    before = files_below(warehouse.root)
+    assert staged_after_run(folder) == ["1"] and files_below(warehouse.root) == before
+    elsewhere = deliver(tmp_path / "other", "feed.txt", line(customer_id="2"))
+    assert staged_after_run(elsewhere) == ["1", "2"]
+    assert staged_after_run(deliver(folder, "[new] *.txt", line(customer_id="3"))) == [*"123"]
+    assert staged_after_run(deliver(folder, "feed.txt", line(customer_id="1"))) == [*"1123"]
+
+
+def test_other_files_under_a_used_batch_name_fail_the_run(warehouse, folder):
+    validate(warehouse, deliver(folder, "a.txt", line()), RUN_DATE, batch="monday")
+    with pytest.raises(BatchConflict, match="b.txt"):
+        validate(warehouse, deliver(folder, "b.txt", line()), RUN_DATE, batch="monday")
+
+
+def test_hidden_empty_and_undecodable_files_are_reported(warehouse, folder):
+    for name in ("_north/feed.txt", ".uploading.txt", "sound.txt"):
+        deliver(folder, name, line())
+    Path(folder, "nothing.txt").touch()
+    latin = f"{HEADER}\r\n{line()}\r\n{line(is_active='é')}\r\n".encode("latin-1")
+    Path(folder, "latin.txt").write_bytes(latin)
+    validate(warehouse, folder, RUN_DATE)
+    assert values(delivery_report(warehouse), "file", "status", "first_undecodable_line") == [
+        (".uploading.txt", "skipped", None),
+        ("_north/feed.txt", "skipped", None),
+        ("latin.txt", "bad_encoding", 3),
+        ("nothing.txt", "empty", None),
+        ("sound.txt", "loaded", None),
+    ]
+    assert values(Staging(warehouse).rows(), "source_file") == ["sound.txt"]
+
+
+def test_a_file_that_grows_while_being_read_waits_for_the_next_run(warehouse, folder, monkeypatch):
+    read_lines = landing.read_lines
+
+    def read_while_growing(spark, deliveries):
+        lines = read_lines(spark, deliveries)
+        deliver(folder, "feed.txt", line(), line())
+        return lines
+
+    with monkeypatch.context() as patch, pytest.raises(landing.DeliveryChanged):
+        patch.setattr(landing, "read_lines", read_while_growing)
+        validate(warehouse, deliver(folder, "feed.txt", line()), RUN_DATE)
+    validate(warehouse, folder, RUN_DATE)
+    assert Staging(warehouse).rows().count() == 2
+
+
+def test_a_landing_folder_may_lie_in_any_file_system(spark, warehouse, tmp_path):
+    deliver(tmp_path / "landing", "north/feed.txt", line())
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./in", tmp_path.as_uri())
+    validate(warehouse, "viewfs://store/in/landing", RUN_DATE)
+    assert values(Staging(warehouse).rows(), "source_file") == ["north/feed.txt"]
+
+
+def test_bulk_ids_follow_file_names_and_rows_and_not_sizes(warehouse, folder):
+    for name, size in {"a b+.csv": 1, "b.csv": 300, "c.csv": 20}.items():
+        rows = (f"Ada|{name[0]}{n:03d}|2020-01-01|||||||" for n in range(size))
+        deliver(folder, name, *rows, header="|".join(FEED_HEADER))
+    bulk_load(warehouse, folder, RUN_DATE, "files")
+    by_id = [customer for _, customer in values(Staging(warehouse).rows(), "id", "customer_id")]
+    assert by_id == sorted(by_id) and len(by_id) == 321
+
+
 def test_tables_are_created_for_the_allow_listed_countries_that_occur(warehouse, folder):
     deliver(folder, "feed.txt", *(line(country=code) for code in ("AU", "DEU", "ind", "ZZZ", "")))
     deliver(folder, "refused.txt", line(country="CAN") + "|")

@@ -5,10 +5,9 @@ from pathlib import Path
 import pytest
 
 from clinifeed.session import overridden, side_by_side
-from clinifeed.sources.text_folders import write_text_folders
 from clinifeed.sources.warehouse import ConcurrentChange
 from clinifeed.sources.workspace import new_folder, scratch_folder
-from tests.support import failing, files_below, frame, values
+from tests.support import failing, files_below, values
 
 
 def test_the_changes_of_a_transaction_appear_together(spark, warehouse):
@@ -68,16 +67,3 @@ def test_working_space_lies_in_the_shared_folder_and_only_scratch_is_removed(spa
             assert Path(folder).parent == Path(new_folder(spark, "test")).parent == tmp_path
             spark.range(1).write.parquet(f"{folder}/rows")
     assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
-
-
-@pytest.mark.parametrize("mounted", [True, False])
-def test_text_folders_are_alike_on_every_file_system(spark, tmp_path, mounted):
-    link = f"fs.viewfs.mounttable.{tmp_path.name.replace('_', '')}.link./shared"
-    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
-    root = tmp_path if mounted else f"viewfs://{tmp_path.name.replace('_', '')}/shared"
-    lines = frame(spark, [(1, "é"), (1, ""), (2, "b")], "key bigint, value string").coalesce(1)
-    write_text_folders(lines, f"{root}/out", ["key"], "\r\n")
-    written = {file.parent.name: file.read_bytes() for file in tmp_path.glob("out/*/part-*")}
-    assert written == {"key=1": "é\r\n\r\n".encode(), "key=2": b"b\r\n"}
-    with pytest.raises(FileExistsError):
-        write_text_folders(lines, f"{root}/out", ["key"], "\r\n")
