@@ -1,5 +1,6 @@
 """The streams. Each takes a streaming DataFrame and a sink, and returns the started query."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ ALERT_COLUMNS = (
     "last_consulted_date",
 )
 
+logger = logging.getLogger(__name__)
+
 
 def latest_countries(warehouse: Warehouse) -> KeyedTable:
     """The table that ``track_latest_country`` keeps."""
@@ -77,7 +80,12 @@ def watch_landing(
 
     def handle(warehouse: Warehouse, lines: DataFrame) -> None:
         if new := DeliveryLog(warehouse).pending(landing.list_deliveries(warehouse.spark, folder)):
-            take(warehouse, new, lines if landing.are_lines_of(lines, new) else None)
+            try:
+                take(warehouse, new, lines if landing.are_lines_of(lines, new) else None)
+            except landing.DeliveryChanged as change:
+                if not sink.interval:
+                    raise
+                logger.warning("%s; trying again in the next interval", change)
 
     arriving = landing.stream_lines(spark, folder)
     if sink.interval:
