@@ -31,6 +31,9 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 # common start, without which they would drift too far apart for their mean to be any good.
 AVERAGE_AFTER = (4, 100)
 
+# A huge word overflows the tokenizer's stack, so it is encoded in stretches of this length.
+_STRETCH = 1024
+
 
 class Model(NamedTuple):
     """A network's state, and each token's class and training count. The last token ends a text."""
@@ -80,7 +83,7 @@ def _encoded(texts: DataFrame, spellings: list[bytes]) -> DataFrame:
         tokenizer = tiktoken.Encoding(
             "subwords", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
-        encoder = PieceEncoder(lambda pieces: map(id_bytes, map(tokenizer.encode_ordinary, pieces)))
+        encoder = PieceEncoder(lambda pieces: (_piece_ids(tokenizer, each) for each in pieces))
         for chunk in chunks(batches):
             data, bounds = flat_bytes(encoder.encode(pc.ascii_lower(chunk["text"])))
             narrow = data.view(ID_TYPE).astype(_narrow_type(len(ranks)))
@@ -90,6 +93,13 @@ def _encoded(texts: DataFrame, spellings: list[bytes]) -> DataFrame:
     return texts.mapInArrow(encode, "doc_id bigint, key string, training boolean, ids binary")
 
 
+def _piece_ids(tokenizer: tiktoken.Encoding, piece: str) -> bytes:
+    if len(piece) <= _STRETCH:
+        return id_bytes(tokenizer.encode_ordinary(piece))
+    starts = range(0, len(piece), _STRETCH)
+    return b"".join(_piece_ids(tokenizer, piece[start : start + _STRETCH]) for start in starts)
+
+
 def _ids_of(chunk: pa.RecordBatch, boundary: int) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flat_bytes(chunk["ids"])
     kind = _narrow_type(boundary)

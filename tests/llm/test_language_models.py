@@ -84,6 +84,12 @@ def test_averaged_copies_learn_and_held_out_texts_teach_nothing(spark, typical_d
     assert sum(mirrored[n].score < trained[n].score for n in range(950, 1000)) >= 48
 
 
+def test_a_word_of_millions_of_letters_is_scored_whole(spark):
+    docs = docs_frame(spark, [(1, "a" * 2_000_000)])
+    scored = attention_scores(docs, F.lit(True), tokenizer_path(SCORING_TOKENIZER)).first()
+    assert scored.n_subwords == 500_001 and -math.inf < scored.score < 0
+
+
 def test_windows_count_each_token_and_each_end_once():
     texts = [[token % 5 for token in range(size)] for size in (0, 1, 3, 4, 5, 8, 2_000)]
     scored = [[] for _ in texts]
