@@ -6,6 +6,8 @@ Ids travel as binary values of little-endian unsigned 32-bit integers.
 import os
 import struct
 from collections.abc import Callable, Iterable, Sequence
+from functools import cache, partial
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
 
@@ -19,6 +21,8 @@ ID_TYPE = np.dtype("<u4")
 MAX_CACHE_BYTES = 80 * 2**20
 
 _ENTRY_BYTES = 150
+_PIECES_PER_CALL = 128
+_SEPARATOR = "\uffff"
 _LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 # The bytes that come last but one in the UTF-8 form of any white space beyond ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
@@ -34,10 +38,7 @@ def read_definition(path: str) -> str:
     """The JSON of a ``tokenizers`` file, refused if it is seen not to work piece by piece."""
     definition = Path(path).read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(definition)
-
-    def encode(pieces: Sequence[str]) -> list[bytes]:
-        return [id_bytes(tokenizer.encode(each, add_special_tokens=False).ids) for each in pieces]
-
+    encode = partial(_one_by_one, tokenizer)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     probe = [" ".join([_PROBE, *added, _PROBE])]
     if PieceEncoder(encode).encode(pa.array(probe)).to_pylist() != encode(probe):
@@ -79,12 +80,22 @@ def library_encoder(definition: str) -> PieceEncoder:
     # Spark gives a task one core, which the library's own threads would only fight over.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
+    tokenizer.add_special_tokens([_SEPARATOR])
+    separator = tokenizer.token_to_id(_SEPARATOR)
+    plain = cache(lambda: Tokenizer.from_str(definition))
 
     def encode(pieces: Sequence[str]) -> Iterable[bytes]:
-        for first in range(0, len(pieces), 256):
-            some = pieces[first : first + 256]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield id_bytes(encoding.ids)
+        """A call costs more than a short piece, so many go in at once with a separator between."""
+        for first in range(0, len(pieces), _PIECES_PER_CALL):
+            some = pieces[first : first + _PIECES_PER_CALL]
+            joined = _SEPARATOR.join(some)
+            [encoding] = tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+            ids = np.array(encoding.ids, ID_TYPE)
+            cuts, data = [-1, *np.flatnonzero(ids == separator).tolist(), len(ids)], ids.tobytes()
+            if len(cuts) == len(some) + 1:
+                yield from [data[4 * before + 4 : 4 * after] for before, after in pairwise(cuts)]
+            else:
+                yield from _one_by_one(plain(), some)
 
     return PieceEncoder(encode)
 
@@ -104,3 +115,7 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), np.searchsorted(cuts, text_bounds)
+
+
+def _one_by_one(tokenizer: Tokenizer, pieces: Sequence[str]) -> list[bytes]:
+    return [id_bytes(tokenizer.encode(each, add_special_tokens=False).ids) for each in pieces]
