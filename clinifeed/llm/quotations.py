@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinifeed.llm.columns import let, neighbours, stretch, whole_text
+from clinifeed.llm.lookups import having_key, look_up
 from clinifeed.operators.joins import is_hot, skew_safe_join
 from clinifeed.operators.numbering import id_blocks, number_in_blocks
 from clinifeed.sources.workspace import materialize, new_folder
@@ -32,36 +33,38 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     whatever its case, punctuation and wrapping. Of the earlier messages quoted at the shallowest
     level, the one quoted most is replied to, and of equals the latest. ``reply_to`` is its turn and
     ``quote_level`` that level; both are null if no quote is traced. ``thread`` is the turn that
-    began the chain of replies and ``depth`` the distance from it. ``position`` counts from 1, thread
-    by thread and then by turn, so that every reply follows what it answers.
+    began the chain of replies and ``depth`` the distance from it. ``position`` counts from 1,
+    thread by thread and then by turn, so that every reply follows what it answers.
     """
     folder = new_folder(messages.sparkSession, "quotations")
     parsed = materialize(_parsed(messages), folder)
     replies = materialize(_replies(parsed, folder), folder)
-    threads = replies.join(_roots(replies, folder), "id")
-    placed = parsed.drop("passages").join(threads, "id", "left").select(
+    threads = replies.join(_roots(replies, folder), "id").selectExpr(
+        "id", "parent.turn AS reply_to", "quote_level", "root.turn AS thread", "depth"
+    )
+    placed = look_up(parsed, materialize(threads, folder), "id", "left").select(
         "conv_id",
         "turn",
         "role",
         "text",
-        F.nullif("parent.turn", F.lit(_LAST_TURN)).alias("reply_to"),
+        F.nullif("reply_to", F.lit(_LAST_TURN)).alias("reply_to"),
         "quote_level",
         F.coalesce("depth", F.lit(0)).alias("depth"),
-        F.coalesce("root", "message").alias("root"),
+        F.coalesce("thread", "message.turn").alias("thread"),
         "message",
         "conversation",
     )
-    blocks = [*id_blocks("root.turn"), F.col("root.turn"), id_blocks("message.turn")[-1]]
+    blocks = [*id_blocks("thread"), F.col("thread"), id_blocks("message.turn")[-1]]
     numbered = number_in_blocks(
-        materialize(placed, folder),
+        placed,
         "position",
         blocks,
-        ["root.turn", "message"],
+        ["thread", "message"],
         within=["conversation"],
         only_split=is_hot(parsed, "conversation"),
     )
-    thread = F.nullif("root.turn", F.lit(_LAST_TURN))
-    return numbered.withColumn("thread", thread).drop("root", "message", "conversation")
+    thread = F.nullif("thread", F.lit(_LAST_TURN))
+    return numbered.withColumn("thread", thread).drop("message", "conversation")
 
 
 def format_conversations(linked: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
@@ -130,50 +133,44 @@ def quote_blocks(text: Column) -> Column:
 
 
 def _digest(*values: Column | str) -> Column:
-    return F.unhex(F.md5(F.to_json(F.struct(*values))))
+    return F.md5(F.to_json(F.struct(*values)))
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """Each message with its own text and the hashed passages of all its levels."""
-
-    def passages(block: Column) -> Column:
-        def hashed(passage: Column) -> Column:
-            return F.struct(
-                F.unhex(F.md5(F.concat("conversation", passage.cast("binary")))).alias("passage"),
-                block["level"].alias("level"),
-                F.length(passage).alias("chars"),
-            )
-
-        cuts = F.concat(F.split(block["text"], "\n"), F.split(block["text"], SENTENCE_END))
-        plain = F.transform(cuts, lambda cut: F.regexp_replace(F.lower(cut), r"[^\p{L}\p{N}]+", ""))
-        telling = F.filter(F.array_distinct(plain), lambda p: F.length(p) >= MIN_PASSAGE_CHARS)
-        return F.transform(telling, hashed)
-
+    """Each message once, with its keys, its own ``text`` and the blocks that it ``quotes``."""
     turn = F.col("turn").cast("bigint").alias("turn")
     once = messages.select("conv_id", turn, "role", whole_text().alias("text")).distinct()
-    keyed = once.withColumns(
-        {
-            "id": _digest(*once.columns),
-            "conversation": _digest("conv_id"),
-            "blocks": quote_blocks(F.col("text")),
-        }
-    )
+    keyed = once.withColumns({"id": _digest(*once.columns), "blocks": quote_blocks(F.col("text"))})
     own = F.array_join(F.filter("blocks", lambda block: block["level"] == 0)["text"], "\n")
     return keyed.withColumns(
         {
+            "conversation": _digest("conv_id"),
             "message": F.struct(F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"), "id"),
             "text": F.btrim(own, F.lit("\n")),
-            "passages": F.flatten(F.transform("blocks", passages)),
+            "quotes": F.filter("blocks", lambda block: block["level"] > 0),
         }
     ).drop("blocks")
 
 
+def _passages(blocks: DataFrame) -> DataFrame:
+    """A row for each line and sentence of a ``text``, as a hash within its ``conversation``."""
+    cuts = F.concat(F.split("text", "\n"), F.split("text", SENTENCE_END))
+    plain = F.transform(cuts, lambda cut: F.regexp_replace(F.lower(cut), r"[^\p{L}\p{N}]+", ""))
+    passage = F.unhex(F.md5(F.concat("conversation", "plain")))
+    return (
+        blocks.withColumn("plain", F.explode(F.array_distinct(plain)))
+        .withColumns({"chars": F.length("plain"), "passage": passage})
+        .where(F.col("chars") >= MIN_PASSAGE_CHARS)
+    )
+
+
 def _replies(parsed: DataFrame, folder: str) -> DataFrame:
     """``id``, ``parent`` and ``quote_level``. Each passage has one source, so no pairs multiply."""
-    passages = parsed.select("id", "message", F.inline("passages"))
-    sources = passages.where("level = 0").groupBy("passage").agg(F.min("message").alias("parent"))
-    quoted = passages.where("level > 0")
-    traced = skew_safe_join(quoted, materialize(sources, folder), "passage", "inner", "id")
+    quotes = parsed.select("id", "message", "conversation", F.inline("quotes"))
+    quoting = materialize(quotes.select("conversation").distinct(), folder)
+    written = _passages(having_key(parsed, F.col("conversation"), quoting))
+    sources = written.groupBy("passage").agg(F.min("message").alias("parent"))
+    traced = skew_safe_join(_passages(quotes), sources, "passage", "inner", spread_by="id")
     earlier = traced.where(F.col("parent") < F.col("message"))
     votes = earlier.groupBy("id", "level", "parent").agg(F.sum("chars").alias("chars"))
     best = F.max(F.struct(-F.col("level"), "chars", "parent"))["parent"]
@@ -182,12 +179,12 @@ def _replies(parsed: DataFrame, folder: str) -> DataFrame:
 
 def _roots(replies: DataFrame, folder: str) -> DataFrame:
     """``id``, ``root`` and ``depth`` of each reply. Every pass doubles the distance covered."""
-    reached = replies.select("id", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth"))
+    reached = replies.selectExpr("id", "parent AS root", "1L AS depth")
     moving = reached
     while not moving.isEmpty():
+        behind = reached.withColumn("via", F.col("root.id"))
         ahead = reached.toDF("via", "further", "more")
-        joined = skew_safe_join(reached.withColumn("via", F.col("root.id")), ahead, "via", "left", "id")
-        jumped = joined.selectExpr(
+        jumped = skew_safe_join(behind, ahead, "via", "left", spread_by="id").selectExpr(
             "id", "coalesce(further, root) AS root", "depth + coalesce(more, 0) AS depth", "more"
         )
         jumped = materialize(jumped, folder)

@@ -65,7 +65,8 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     linked = link_quotations(frame(spark, rows, SCHEMA).withColumns(clashing))
     nameless, tied = format_conversations(linked).orderBy("conv_id").collect()
     assert nameless.text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>unknown\n<|im_end|>"
-    assert {(m.text, m.reply_to) for m in tied.messages} == {(long, None), ("", None), ("I agree.", 0)}
+    replies = {(message.text, message.reply_to) for message in tied.messages}
+    assert replies == {(long, None), ("", None), ("I agree.", 0)}
 
 
 def test_no_messages_give_no_conversations(spark):
@@ -76,3 +77,10 @@ def test_conversations_without_quotes_keep_their_texts_and_order(spark, typical_
     messages = chat_formatting(spark, typical_data).select("conv_id", F.inline("messages"))
     kept = messages.selectExpr("conv_id", "position - 1", "role", "text")
     assert bag(kept.collect()) == bag(conversations(spark, typical_data).collect())
+
+
+def test_a_huge_conversation_in_which_half_quote_one_message_is_numbered_in_blocks(spark):
+    text = "CASE WHEN id = 0 THEN 'the question' WHEN id % 2 = 0 THEN '> the question' END AS text"
+    messages = spark.range(24_000).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", text)
+    turns = [*range(0, 24_000, 2), *range(1, 24_000, 2)]
+    assert values(link_quotations(messages), "position", "turn") == list(enumerate(turns, 1))
