@@ -22,6 +22,11 @@ def find_all(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def count_chars(text: Column, pattern: Column) -> Column:
+    """How many characters of an ASCII class a text holds. ``regexp_count`` would list them all."""
+    return F.octet_length(text) - F.octet_length(F.regexp_replace(text, pattern, F.lit("")))
+
+
 def document_key() -> Column:
     """Never null, and the same only for rows that repeat both ``doc_id`` and ``text``."""
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clinifeed.llm.columns import unused_name
 from clinifeed.operators.joins import skew_safe_join
 
-# A row of keys is a few ids or digests, under 50 bytes, so a broadcast holds at most 25 MB of them.
+# A row of keys is a few ids or digests, under 80 bytes, so a broadcast holds at most 40 MB of them.
 MAX_BROADCAST_KEYS = 500_000
 
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinifeed.llm.columns import WORD, let, neighbours, total, whole_text
+from clinifeed.llm.columns import WORD, count_chars, let, neighbours, total, whole_text
 from clinifeed.llm.lookups import flag_listed
 
 BUCKETS = 2**14
@@ -65,7 +65,7 @@ def assess_quality(
         "doc_id",
         F.size(words).cast("bigint").alias("n_words"),
         total(words, F.length).alias("word_chars"),
-        F.regexp_count(text, F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
+        count_chars(text, F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
         _repeated_lines(text).cast("bigint").alias("n_dup_lines"),
         let(words, _repeated_words).alias("n_repeat_words"),
         _score(text, log_ratios).alias("score"),

@@ -6,7 +6,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clinifeed.llm.columns import let, neighbours, total
+from clinifeed.llm.columns import count_chars, let, total
 
 _BASE62 = digits + ascii_uppercase + ascii_lowercase
 
@@ -38,19 +38,18 @@ def alphabet_of(value: Column) -> Column:
 
 def p_value(value: Column, alphabet: Column) -> Column:
     """The chance that uniform draws from the alphabet look as orderly to any test (Bonferroni)."""
-    middle = (F.length(alphabet) + 1) / 2
-    centred = F.transform(F.split(value, ""), lambda symbol: F.instr(alphabet, symbol) - middle)
-
-    def combined(ranks: Column) -> Column:
-        tests = (
-            _symbol_uniformity(value, alphabet),
-            _class_uniformity(value, alphabet),
-            _runs(ranks),
-            _serial_correlation(ranks, F.length(alphabet)),
-        )
+
+    def combined(sums: Column) -> Column:
+        spread = F.sqrt(F.octet_length(value) - 1)
+        rank_variance = (F.pow(F.length(alphabet), 2) - 1) / 12
+        # Each step ends a run within one half of the alphabet with a chance of a half.
+        runs = 2 * _normal_tail(F.abs(sums["signs"]) / spread)
+        correlation = 2 * _normal_tail(F.abs(sums["products"]) / rank_variance / spread)
+        uniformity = (test(value, alphabet) for test in (_symbol_uniformity, _class_uniformity))
+        tests = (*uniformity, runs, correlation)
         return F.least(F.least(*tests) * len(tests), F.lit(1.0))
 
-    return let(centred, combined)
+    return let(_neighbour_sums(value, alphabet), combined)
 
 
 def unrefuted(tested: Column, false_discovery_rate: float) -> Column:
@@ -93,8 +92,8 @@ def _class_uniformity(value: Column, alphabet: Column) -> Column:
     """The same test on digits, capitals, small letters and signs, which short strings can fail."""
 
     def deviation(members: Column) -> Column:
-        expected = F.regexp_count(alphabet, members) / F.length(alphabet) * F.octet_length(value)
-        return F.pow(F.regexp_count(value, members) - expected, 2) / expected
+        expected = count_chars(alphabet, members) / F.length(alphabet) * F.octet_length(value)
+        return F.pow(count_chars(value, members) - expected, 2) / expected
 
     def tail(classes: Column) -> Column:
         chance = _chi_squared_tail(total(classes, deviation, "double"), F.size(classes) - 1)
@@ -104,17 +103,25 @@ def _class_uniformity(value: Column, alphabet: Column) -> Column:
     return let(F.filter(every_class, lambda members: F.rlike(alphabet, members)), tail)
 
 
-def _runs(ranks: Column) -> Column:
-    """Runs within either half of the alphabet. Each step ends one with a chance of a half."""
-    steps = neighbours(ranks, lambda a, b: F.signum(a * b))
-    surplus = total(steps, lambda step: step, "double")
-    return 2 * _normal_tail(F.abs(surplus) / F.sqrt(F.size(ranks) - 1))
+def _neighbour_sums(value: Column, alphabet: Column) -> Column:
+    """The summed ``products`` of adjacent symbols' centred ranks, and their summed ``signs``.
+
+    Bytes are read in place, so a very long string is never taken apart into an array.
+    """
+
+    def sums(rank: Column, signs: Column, products: Column) -> Column:
+        return F.struct(rank.alias("rank"), signs.alias("signs"), products.alias("products"))
+
+    def over(data: Column) -> Column:
+        def step(so_far: Column, place: Column) -> Column:
+            symbol = F.substring(data, place, 1).cast("string")
+            rank = F.instr(alphabet, symbol) - (F.octet_length(alphabet) + 1) / 2
+            product = so_far["rank"] * rank
+            return sums(rank, so_far["signs"] + F.signum(product), so_far["products"] + product)
 
+        return F.aggregate(F.sequence(F.lit(1), F.length(data)), sums(*[F.lit(0.0)] * 3), step)
 
-def _serial_correlation(ranks: Column, size: Column) -> Column:
-    products = total(neighbours(ranks, lambda a, b: a * b), lambda product: product, "double")
-    variance = (size * size - 1) / 12
-    return 2 * _normal_tail(F.abs(products) / variance / F.sqrt(F.size(ranks) - 1))
+    return let(value.cast("binary"), over)
 
 
 def _chi_squared_tail(statistic: Column, freedom: Column) -> Column:
