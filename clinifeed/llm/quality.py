@@ -2,7 +2,7 @@
 
 Words, runs of signs and pairs of them are hashed into buckets (Xie et al., NeurIPS 2023). One scan
 counts the buckets of the trusted documents and of all documents, and a second scores each document
-by its mean log ratio. Only bucket counts are shuffled.
+by its mean log ratio. Only counts and hashes are shuffled, never texts.
 """
 
 import math
@@ -20,6 +20,9 @@ SIGNS = r"\p{Punct}+"
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 8
 
+# Copies that are under one in this many rows cannot sway a bucket, so only more are listed.
+MAX_COMMON_TEXTS = 200_000
+
 # Log ratios are whole thousandths, so a score does not depend on the order of summing.
 _SCALE = 1000
 
@@ -36,10 +39,17 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     """Per bucket, the log of its share in the ``trusted`` ids' texts over its share in all texts.
 
     The trusted multinomial has the raw one as its prior. With nothing trusted, all ratios are 0.
+    The copies of a text share one vote, or a good text would be condemned by being copied often.
     """
-    each_bucket = F.explode(_ngram_buckets(whole_text(), buckets)).alias("bucket")
-    grams = flag_listed(docs, trusted, "trusted").select("trusted", each_bucket)
-    counts = grams.groupBy("bucket").agg(F.count("*"), F.count_if("trusted")).collect()
+    text_hash = F.xxhash64("text").alias("text_hash")
+    common = F.col("copies") > max(docs.count() / MAX_COMMON_TEXTS, 1)
+    copies = docs.groupBy(text_hash).agg(F.count("*").alias("copies")).where(common)
+    flagged = flag_listed(docs, trusted, "trusted").select("*", text_hash)
+    vote = F.coalesce(1 / F.col("copies"), F.lit(1.0))
+    voting = flagged.join(F.broadcast(copies), "text_hash", "left").withColumn("vote", vote)
+    grams = voting.withColumn("bucket", F.explode(_ngram_buckets(whole_text(), buckets)))
+    votes = (F.sum("vote"), F.expr("sum(if(trusted, vote, 0))"))
+    counts = grams.groupBy("bucket").agg(*votes).collect()
     raw_total, trusted_total = (sum(row[place] for row in counts) for place in (1, 2))
     ratios = [0] * buckets
     for bucket, raw_count, trusted_count in counts:

@@ -60,6 +60,12 @@ def test_the_ratios_are_the_same_if_the_trusted_ids_are_too_many_to_broadcast(sp
     assert fit_log_ratios(docs, docs.where("doc_id < 9"), buckets=64) == expected != [0] * 64
 
 
+def test_a_good_text_is_kept_although_its_unlabelled_copies_are_a_third_of_the_corpus(spark):
+    docs = docs_frame(spark, [(n, prose(min(n, 200), 300)) for n in range(300)])
+    ratios = fit_log_ratios(docs, docs.where("doc_id < 150"))
+    assert keep_good_documents(docs, ratios).count() == 300
+
+
 def test_with_nothing_trusted_only_the_rules_reject(spark):
     docs = docs_frame(spark, odd_rows())
     kept = keep_good_documents(docs, fit_log_ratios(docs, docs.limit(0)))
