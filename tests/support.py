@@ -121,8 +121,8 @@ def write_tables(folder, **tables):
 def duck(data_dir):
     """A DuckDB connection that sees a data folder's tables."""
     connection = duckdb.connect()
-    for table in inputs.SCHEMAS:
-        connection.read_parquet(inputs.path(data_dir, table)).create_view(table)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
