@@ -30,7 +30,7 @@ from clinifeed.sources.workspace import materialize, new_folder, scratch_folder
 PERCENT = 80
 
 # A tile is one or two blocks, each with about this many nodes or shingles at most.
-BLOCK_NODES = 256
+BLOCK_NODES = 128
 BLOCK_SHINGLES = 500_000
 
 _LINKS_PER_BATCH = 10_000
