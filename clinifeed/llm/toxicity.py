@@ -76,9 +76,12 @@ def fit_toxicity(
         sizes = np.full(len(fitted), counts.sum())
         return pa.table({"place": np.arange(len(fitted)), "weight": fitted, "size": sizes})
 
-    shard = F.pmod("draw", F.lit(math.ceil(texts.count() / SHARD_DOCUMENTS))).alias("shard")
+    shards = math.ceil(texts.count() / SHARD_DOCUMENTS)
+    shard = F.pmod("draw", F.lit(shards)).alias("shard")
     patterns = _reduced(texts, features).groupBy(shard, "present").count()
-    fits = patterns.groupBy("shard").applyInArrow(fit, "place bigint, weight double, size bigint")
+    # A shard is few bytes but much work, and left to itself Spark would put them all in one task.
+    dealt = patterns.repartition(shards, "shard").groupBy("shard")
+    fits = dealt.applyInArrow(fit, "place bigint, weight double, size bigint")
     means = fits.groupBy("place").agg(F.expr("sum(weight * size) / sum(size)")).collect()
     *weights, bias = (mean for _, mean in sorted(means))
     return Classifier(features, np.array(weights), bias)
