@@ -4,6 +4,7 @@ Equal sets become one node. Bands of their sketches put likely partners into a c
 every link is confirmed on the full sets, in tiles of bounded size that return only a spanning
 forest. A first sweep sends each node to one or two tiles, which joins up large groups at linear
 cost. A second settles every bucket that still spans several components, so no candidate is lost.
+Where a template crowds a bucket with unlinked texts, an exact bound first rules out all it can.
 
 Words lie between ASCII white space and A to Z count as lower case. A null or wordless text has an
 empty set and is linked with nothing. Of a group, the smallest ``doc_id`` stays; a null id comes
@@ -24,6 +25,7 @@ from clinifeed.llm.batches import binary_array, bounds_of, chunks
 from clinifeed.llm.columns import document_key, whole_text
 from clinifeed.llm.linking import connected
 from clinifeed.llm.lookups import broadcast_if_few, having_key, look_up
+from clinifeed.llm.overlap_bound import linkable
 from clinifeed.llm.sketching import band_count, band_keys, shingle_sets, similar_groups
 from clinifeed.sources.workspace import materialize, new_folder, scratch_folder
 
@@ -32,6 +34,8 @@ PERCENT = 80
 # A tile is one or two blocks, each with about this many nodes or shingles at most.
 BLOCK_NODES = 128
 BLOCK_SHINGLES = 500_000
+# A pool's sets are shuffled once for each block of its guests. With more blocks it is crowded.
+GUEST_BLOCKS = 4
 
 _LINKS_PER_BATCH = 10_000
 
@@ -114,9 +118,18 @@ def _components(nodes: DataFrame, texts: DataFrame, percent: int, folder: str) -
     keys = having_key(nodes, F.col("node"), involved.select("node")).select("best.key", "node")
     sets = materialize(_shingled(texts.join(broadcast_if_few(keys), "key")), folder)
     links = materialize(_confirmed(_sweep_tiles(involved, folder), sets, percent), folder)
-    unsettled = materialize(_unsettled(members, connected(links, folder), folder), folder)
-    more_links = materialize(_confirmed(_covering_tiles(unsettled, folder), sets, percent), folder)
-    return connected(links.union(more_links), folder)
+
+    def settled(pools: DataFrame) -> DataFrame:
+        return materialize(_confirmed(_covering_tiles(pools), sets, percent), folder)
+
+    pools = _sized(_unsettled(members, connected(links, folder), folder), folder)
+    is_crowded = F.col("guests") > GUEST_BLOCKS
+    links = links.union(settled(pools.where(~is_crowded)))
+    labels, crowded = connected(links, folder), pools.where(is_crowded)
+    if crowded.isEmpty():
+        return labels
+    hopeful = linkable(_relabelled(crowded, labels, folder), sets, percent, folder)
+    return connected(links.union(settled(_sized(hopeful, folder))), folder)
 
 
 def _bucket_members(nodes: DataFrame, folder: str) -> DataFrame:
@@ -173,20 +186,33 @@ def _unsettled(members: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     return hosted.select("host", "node", "component", "n_shingles").distinct()
 
 
-def _covering_tiles(hosted: DataFrame, folder: str) -> DataFrame:
+def _relabelled(hosted: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
+    """The same pools, with each ``host`` and ``component`` named by what it has joined since."""
+    for name in ("host", "component"):
+        joined = look_up(hosted, labels.toDF(name, "label"), name, "left", spread_by="node")
+        hosted = joined.withColumn(name, F.coalesce("label", name)).drop("label")
+    return materialize(hosted.select("host", "node", "component", "n_shingles").distinct(), folder)
+
+
+def _sized(hosted: DataFrame, folder: str) -> DataFrame:
+    """Add how many blocks each pool needs for its ``guests`` and for the host's ``own`` nodes."""
+    hosted, is_guest = materialize(hosted, folder), F.col("component") != F.col("host")
+    hosts = hosted.groupBy("host").agg(
+        _block_count(is_guest).alias("guests"), _block_count(~is_guest).alias("own")
+    )
+    return look_up(hosted, materialize(hosts, folder), "host", spread_by="node")
+
+
+def _covering_tiles(pools: DataFrame) -> DataFrame:
     """Tiles in which each guest of a host meets all its other nodes. The host's own need not meet.
 
     The guests' blocks are numbered first, and each is paired with every later block.
     """
     is_guest = F.col("component") != F.col("host")
-    hosts = hosted.groupBy("host").agg(
-        _block_count(is_guest).alias("guests"), _block_count(~is_guest).alias("own")
-    )
     guests, own, draw = F.col("guests"), F.col("own"), F.xxhash64("node")
     block = F.when(is_guest, F.pmod(draw, guests)).otherwise(guests + F.pmod(draw, own))
     partners = F.sequence(F.lit(0), F.when(is_guest, guests + own).otherwise(guests) - 1)
-    sized = look_up(hosted, materialize(hosts, folder), "host", spread_by="node")
-    paired = sized.withColumn("partner", F.explode(F.array_remove(partners, block)))
+    paired = pools.withColumn("partner", F.explode(F.array_remove(partners, block)))
     tile = F.xxhash64("host", F.least(block, "partner"), F.greatest(block, "partner"))
     return paired.select(tile.alias("tile"), "node", "component")
 

@@ -57,6 +57,25 @@ def test_no_link_is_lost_when_a_large_family_is_split_and_nothing_is_small(spark
     assert bag(found.collect()) == bag(by_all_pairs(rows, 85))
 
 
+def test_pages_of_one_template_are_not_compared_each_with_each(spark, monkeypatch):
+    def counting(tiles, sets, percent):
+        compared.append(tiles.count())
+        return confirmed(tiles, sets, percent)
+
+    compared, confirmed = [], near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 8)
+    template = prose(0, 200)
+    texts = [f"{template} {prose(number, 30)}" for number in range(1, 600)]
+    texts += [f"{text} seen again" for text in texts[:100]]
+    # These are linked through the template alone, so no small bucket holds them together.
+    texts += [f"{template} {prose(number, 12)}" for number in range(600, 604)]
+    rows = list(enumerate(texts))
+    found = near_duplicate_groups(docs_frame(spark, rows), 85)
+    assert bag(found.collect()) == bag(by_all_pairs(rows, 85))
+    assert sum(compared) < 3 * len(rows)
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_is_exact(spark):
     def text(prefix, size):
         return " ".join(f"{prefix}{number}" for number in range(size + 4))
