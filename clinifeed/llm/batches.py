@@ -34,6 +34,8 @@ def chunks(
             cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), batch.num_rows]
             for first, end in pairwise(cuts):
                 yield batch.slice(first, end - first)
+        # A worker serves many stages, and Arrow would keep the peak of the hungriest for itself.
+        pa.default_memory_pool().release_unused()
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
