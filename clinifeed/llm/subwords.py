@@ -4,10 +4,9 @@ Ids travel as binary values of little-endian unsigned 32-bit integers.
 """
 
 import os
+import re
 import struct
 from collections.abc import Callable, Iterable, Sequence
-from functools import cache, partial
-from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
 
@@ -18,11 +17,9 @@ from tokenizers import Tokenizer
 from clinifeed.llm.batches import binary_array, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHE_BYTES = 80 * 2**20
+MAX_CACHE_BYTES = 32 * 2**20
 
-_ENTRY_BYTES = 150
-_PIECES_PER_CALL = 128
-_SEPARATOR = "\uffff"
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 _LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 # The bytes that come last but one in the UTF-8 form of any white space beyond ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
@@ -38,10 +35,10 @@ def read_definition(path: str) -> str:
     """The JSON of a ``tokenizers`` file, refused if it is seen not to work piece by piece."""
     definition = Path(path).read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(definition)
-    encode = partial(_one_by_one, tokenizer)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    probe = [" ".join([_PROBE, *added, _PROBE])]
-    if PieceEncoder(encode).encode(pa.array(probe)).to_pylist() != encode(probe):
+    probe = " ".join([_PROBE, *added, _PROBE])
+    by_pieces = library_encoder(definition).encode(pa.array([probe]))
+    if by_pieces.to_pylist() != [_whole_ids(tokenizer, probe)]:
         raise ValueError(f"{path} does not split texts at white space and after words")
     return definition
 
@@ -56,48 +53,78 @@ class PieceEncoder:
 
     def __init__(self, encode_pieces: Callable[[Sequence[str]], Iterable[bytes]]):
         self._encode_pieces = encode_pieces
-        self._known: dict[str, bytes] = {}
-        self._held_bytes = 0
+        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        if self._held_bytes > MAX_CACHE_BYTES:
-            self._known, self._held_bytes = {}, 0
+        self._trim()
         pieces, piece_bounds = split_pieces(texts)
-        coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        known = self._known
-        new = [piece for piece in distinct if piece not in known]
-        known.update(zip(new, self._encode_pieces(new), strict=True))
-        self._held_bytes += _ENTRY_BYTES * len(new) + ID_TYPE.itemsize * sum(map(len, new))
-        table = pa.array([known[piece] for piece in distinct], pa.large_binary())
-        ids, id_bounds = flat_bytes(table.take(coded.indices))
+        # Codes are given in order of appearance, so the known pieces keep theirs.
+        coded, known = pa.concat_arrays([self._pieces, pieces]).dictionary_encode(), len(self._ids)
+        new = coded.dictionary[known:].cast(pa.string()).to_numpy(zero_copy_only=False)
+        new_ids = pa.array(self._encode_pieces(new), pa.large_binary())
+        self._pieces, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
+        ids, id_bounds = flat_bytes(self._ids.take(coded.indices[known:]))
         return binary_array(ids, id_bounds[piece_bounds])
 
+    def _trim(self) -> None:
+        """Keep the pieces that came first, among which are the common ones."""
+        while len(self._ids) and self._pieces.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
+            half = len(self._ids) // 2
+            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
+
+
+class WordSplitter:
+    """Turns text into the words that a tokenizer's model is given.
+
+    That costs more than merging a short word, and most pieces are a space and a run of letters.
+    So each Latin letter is probed once, and a run of those that stay together is only respelled.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._normalize = str if normalizer is None else normalizer.normalize_str
+        self._splitter = splitter
+        self._spellings = self._probed_spellings()
+        letters = "".join(map(chr, self._spellings.keys() - {ord(" ")}))
+        plain = re.compile(f" ?[{letters}]+" if letters else "(?!)")
+        added = tokenizer.get_added_tokens_decoder().values()
+        hides_token = any(plain.fullmatch(token.content + "a") for token in added)
+        self._is_plain = (re.compile("(?!)") if hides_token else plain).fullmatch
+
+    def words(self, text: str) -> list[str]:
+        """The words of a text that holds no special token."""
+        text = self._normalize(text)
+        if self._splitter is None:
+            return [text]
+        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
+
+    def plain_word(self, piece: str) -> str | None:
+        """The one word of a piece that is only a run of letters, or None for any other piece."""
+        return piece.translate(self._spellings) if self._is_plain(piece) else None
+
+    def _probed_spellings(self) -> dict[int, str]:
+        space, spellings = "".join(self.words(" a"))[:-1], {}
+        for letter in _LATIN_LETTERS:
+            alone = "".join(self.words(letter))
+            if self.words(f" {letter}a{letter}{letter}") == [f"{space}{alone}a{alone}{alone}"]:
+                spellings[ord(letter)] = alone
+        run = "".join(map(chr, spellings))
+        stays_whole = self.words(run) == [run.translate(spellings)]
+        return spellings | {ord(" "): space} if stays_whole else {}
+
 
 def library_encoder(definition: str) -> PieceEncoder:
     """An encoder that gives the ids of the ``tokenizers`` library and adds no special tokens."""
-    # Spark gives a task one core, which the library's own threads would only fight over.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.add_special_tokens([_SEPARATOR])
-    separator = tokenizer.token_to_id(_SEPARATOR)
-    plain = cache(lambda: Tokenizer.from_str(definition))
-
-    def encode(pieces: Sequence[str]) -> Iterable[bytes]:
-        """A call costs more than a short piece, so many go in at once with a separator between."""
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[first : first + _PIECES_PER_CALL]
-            joined = _SEPARATOR.join(some)
-            [encoding] = tokenizer.encode_batch_fast([joined], add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE)
-            cuts, data = [-1, *np.flatnonzero(ids == separator).tolist(), len(ids)], ids.tobytes()
-            if len(cuts) == len(some) + 1:
-                yield from [data[4 * before + 4 : 4 * after] for before, after in pairwise(cuts)]
-            else:
-                yield from _one_by_one(plain(), some)
-
-    return PieceEncoder(encode)
+    plain_word, tokenize = WordSplitter(tokenizer).plain_word, tokenizer.model.tokenize
+
+    def encode(piece: str) -> bytes:
+        if word := plain_word(piece):
+            return id_bytes([token.id for token in tokenize(word)])
+        return _whole_ids(tokenizer, piece)
+
+    return PieceEncoder(lambda pieces: map(encode, pieces))
 
 
 def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -117,5 +144,5 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, cuts), np.searchsorted(cuts, text_bounds)
 
 
-def _one_by_one(tokenizer: Tokenizer, pieces: Sequence[str]) -> list[bytes]:
-    return [id_bytes(tokenizer.encode(each, add_special_tokens=False).ids) for each in pieces]
+def _whole_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
