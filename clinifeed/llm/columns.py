@@ -59,8 +59,8 @@ def neighbours(values: Column, combine: Callable[[Column, Column], Column], gap:
     """Combine each element with the one ``gap`` places after it."""
 
     def paired(bound: Column) -> Column:
-        count = F.greatest(F.size(bound) - gap, F.lit(0))
-        return F.zip_with(F.slice(bound, 1, count), F.slice(bound, 1 + gap, count), combine)
+        later = F.slice(bound, 1 + gap, F.greatest(F.size(bound) - gap, F.lit(0)))
+        return F.transform(later, lambda each, i: combine(bound[i], each))
 
     return let(values, paired)
 

@@ -7,6 +7,7 @@ by its mean log ratio. Only counts and hashes are shuffled, never texts.
 
 import math
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -47,9 +48,13 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     flagged = flag_listed(docs, trusted, "trusted").select("*", text_hash)
     vote = F.coalesce(1 / F.col("copies"), F.lit(1.0))
     voting = flagged.join(F.broadcast(copies), "text_hash", "left").withColumn("vote", vote)
-    grams = voting.withColumn("bucket", F.explode(_ngram_buckets(whole_text(), buckets)))
+    # Exploding a plain column compiles into one loop with the sums. An inner explode would add a
+    # filter that builds each array a second time.
+    listed = voting.select("vote", "trusted", _ngram_hashes(whole_text()).alias("hashes"))
+    grams = listed.withColumn("hash", F.explode_outer("hashes"))
     votes = (F.sum("vote"), F.expr("sum(if(trusted, vote, 0))"))
-    counts = grams.groupBy("bucket").agg(*votes).collect()
+    summed = grams.groupBy(F.pmod("hash", F.lit(buckets)).alias("bucket")).agg(*votes)
+    counts = [row for row in summed.collect() if row.bucket is not None]
     raw_total, trusted_total = (sum(row[place] for row in counts) for place in (1, 2))
     ratios = [0] * buckets
     for bucket, raw_count, trusted_count in counts:
@@ -70,14 +75,17 @@ def assess_quality(
     all counts and the score 0, and fails as too short. Other columns are ignored.
     """
     text, words = F.col("text"), F.col("words")
+    n_spaces = (F.size("fields") - 1).alias("n_spaces")
     texts = docs.select("doc_id", whole_text().alias("text"))
-    measured = texts.withColumn("words", _words(text)).select(
+    split = texts.withColumn("fields", _fields(text))
+    worded = split.select("doc_id", text, F.array_remove("fields", "").alias("words"), n_spaces)
+    measured = worded.withColumn("windows", _window_hashes(words)).select(
         "doc_id",
         F.size(words).cast("bigint").alias("n_words"),
-        total(words, F.length).alias("word_chars"),
+        (F.length(text) - F.col("n_spaces")).cast("bigint").alias("word_chars"),
         count_chars(text, F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
         _repeated_lines(text).cast("bigint").alias("n_dup_lines"),
-        let(words, _repeated_words).alias("n_repeat_words"),
+        _repeated_words(words, F.col("windows")).alias("n_repeat_words"),
         _score(text, log_ratios).alias("score"),
     )
     failed = _breaks_rules(F.col("n_words"), F.col("n_repeat_words"), thresholds)
@@ -92,7 +100,8 @@ def keep_good_documents(
     """The rows that ``assess_quality`` keeps, with all their columns. Repeats are judged alike."""
 
     def breaks_rules(words: Column) -> Column:
-        return _breaks_rules(F.size(words).cast("bigint"), _repeated_words(words), thresholds)
+        repeated = let(_window_hashes(words), lambda windows: _repeated_words(words, windows))
+        return _breaks_rules(F.size(words).cast("bigint"), repeated, thresholds)
 
     failed = let(_words(whole_text()), breaks_rules)
     return docs.where(~failed & (_score(whole_text(), log_ratios) >= thresholds.min_score))
@@ -103,16 +112,18 @@ def _breaks_rules(n_words: Column, n_repeated: Column, thresholds: Thresholds) -
     return (n_words < thresholds.min_words) | too_repetitive
 
 
-def _words(text: Column) -> Column:
+def _fields(text: Column) -> Column:
     """Splitting at one plain character spares Java a pattern search for every word."""
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(_fields(text), "")
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
+def _ngram_hashes(text: Column) -> Column:
     def with_pairs(hashes: Column) -> Column:
-        singles = F.transform(hashes, lambda each: F.pmod(each, F.lit(buckets)))
-        pairs = neighbours(hashes, lambda a, b: F.pmod(_chained(a, b, 21), F.lit(buckets)))
-        return F.concat(singles, pairs)
+        return F.concat(hashes, neighbours(hashes, lambda a, b: _chained(a, b, 21)))
 
     tokens = _words(F.regexp_replace(text, SIGNS, " $0 "))
     return let(F.transform(tokens, lambda token: F.xxhash64(token)), with_pairs)
@@ -127,10 +138,10 @@ def _score(text: Column, log_ratios: list[int]) -> Column:
     table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<bigint>")
 
     def mean(grams: Column) -> Column:
-        summed = total(grams, lambda bucket: table[bucket])
+        summed = total(grams, lambda each: table[F.pmod(each, F.lit(len(log_ratios)))])
         return summed / _SCALE / F.greatest(F.size(grams), F.lit(1))
 
-    return let(_ngram_buckets(text, len(log_ratios)), mean)
+    return let(_ngram_hashes(text), mean)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -138,12 +149,16 @@ def _repeated_lines(text: Column) -> Column:
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Hashes of the windows find the suspects, and only their words are compared."""
-
+def _window_hashes(words: Column) -> Column:
     def doubled(hashes: Column, width: int) -> Column:
         return neighbours(hashes, lambda a, b: _chained(a, b, width), width)
 
+    return reduce(doubled, (1, 2, 4), F.transform(words, lambda word: F.xxhash64(word)))
+
+
+def _repeated_words(words: Column, hashes: Column) -> Column:
+    """The windows' ``hashes`` find the suspects, and only their words are compared."""
+
     def window_at(start: Column) -> Column:
         joined = F.concat_ws(" ", *(words[start + step] for step in range(WINDOW_WORDS)))
         return F.struct(joined.alias("words"), start.alias("start"))
@@ -152,18 +167,13 @@ def _repeated_words(words: Column) -> Column:
         steps = neighbours(starts, lambda a, b: F.least(b - a, F.lit(WINDOW_WORDS)))
         return total(steps, lambda step: step) + F.when(F.size(starts) > 0, WINDOW_WORDS)
 
-    def count(hashes: Column) -> Column:
-        # Numbers sort much faster than structs, so each holds a hash above a position.
-        placed = F.transform(hashes, lambda each, start: F.shiftleft(each, 32) + start)
-        suspects = _twins(placed, lambda each: F.shiftright(each, 32))
-        windows = F.transform(suspects, lambda each: window_at(each.bitwiseAND(2**32 - 1)))
-        starts = F.sort_array(_twins(windows, lambda window: window["words"])["start"])
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(starts, covered))
-
-    window_hashes = F.transform(words, lambda word: F.xxhash64(word))
-    for width in (1, 2, 4):
-        window_hashes = doubled(window_hashes, width)
-    return F.coalesce(let(window_hashes, count), F.lit(0))
+    # Numbers sort much faster than structs, so each holds a hash above a position.
+    placed = F.transform(hashes, lambda each, start: F.shiftleft(each, 32) + start)
+    suspects = _twins(placed, lambda each: F.shiftright(each, 32))
+    windows = F.transform(suspects, lambda each: window_at(each.bitwiseAND(2**32 - 1)))
+    starts = F.sort_array(_twins(windows, lambda window: window["words"])["start"])
+    any_twice = F.size(F.array_distinct(hashes)) < F.size(hashes)
+    return F.coalesce(F.when(any_twice, let(starts, covered)), F.lit(0))
 
 
 def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
