@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from clinifeed.llm.batches import chunks, flat_bytes
 from clinifeed.llm.columns import whole_text
-from clinifeed.llm.subwords import ID_TYPE, PieceEncoder, id_bytes, read_definition
+from clinifeed.llm.subwords import ID_TYPE, PieceEncoder, WordSplitter, id_bytes, read_definition
 
 CACHED_WORDS = 2**16
 
@@ -105,23 +105,21 @@ class Codec:
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        no_model = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
-        splitter = Tokenizer.from_str(json.dumps(settings | no_model))
-        self._normalize = splitter.normalizer.normalize_str if settings["normalizer"] else str
-        self._split = splitter.pre_tokenizer.pre_tokenize_str
+        self._splitter = WordSplitter(Tokenizer.from_str(definition))
         self._encode_word = lru_cache(CACHED_WORDS)(self._merged)
         self._separator = pa.scalar(b"" if decoder else b" ", pa.large_binary())
         self._spellings = _spellings(ids | self._special, byte_level=bool(decoder))
 
     def encode(self, text: str) -> bytes:
         """The ids of one text, in which a special token's string stands for that token."""
+        if word := self._splitter.plain_word(text):
+            return self._encode_word(word)
         encoded = []
         for part in self._special_pattern.split(text):
             if part in self._special:
                 encoded.append(id_bytes([self._special[part]]))
             else:
-                words = self._split(self._normalize(part))
-                encoded += [self._encode_word(word) for word, _ in words]
+                encoded += map(self._encode_word, self._splitter.words(part))
         return b"".join(encoded)
 
     def decode(self, ids: pa.Array) -> pa.Array:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from clinifeed.llm import bpe
+from clinifeed.llm import bpe, subwords
 from clinifeed.llm.queries import PACKING_TOKENIZER, ROUND_TRIP_TOKENIZER, bpe_round_trip
 from clinifeed.llm.subwords import (
     PieceEncoder,
@@ -75,3 +75,25 @@ def test_a_tokenizer_that_depends_on_where_a_text_starts_is_refused(tmp_path):
     (tmp_path / "prefixed.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="does not split"):
         read_definition(tmp_path / "prefixed.json")
+
+
+def assert_both_encoders_equal_the_library(definition, texts):
+    codec, library = bpe.Codec(definition), Tokenizer.from_str(definition)
+    expected = [id_bytes(library.encode(text, add_special_tokens=False).ids) for text in texts]
+    own = PieceEncoder(lambda pieces: map(codec.encode, pieces))
+    for encoder in (own, library_encoder(definition)):
+        assert [encoder.encode(pa.array([text]))[0].as_py() for text in texts] == expected
+
+
+@pytest.mark.parametrize("name", [ROUND_TRIP_TOKENIZER, PACKING_TOKENIZER])
+@pytest.mark.parametrize("cache_bytes", [0, 2_000])
+def test_any_latin_letter_is_encoded_rightly_as_the_cache_overflows(name, cache_bytes, monkeypatch):
+    monkeypatch.setattr(subwords, "MAX_CACHE_BYTES", cache_bytes)
+    texts = [f"{c} the {c}{c} t{c}e\n{c}S A{c}" for c in map(chr, range(0x260))]
+    assert_both_encoders_equal_the_library(read_definition(tokenizer_path(name)), texts)
+
+
+def test_a_special_token_of_letters_is_found_inside_a_word():
+    tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+    tokenizer.add_special_tokens(["MASKED"])
+    assert_both_encoders_equal_the_library(tokenizer.to_str(), ["an unMASKEDly plain word"])
