@@ -206,13 +206,15 @@ def _sized(hosted: DataFrame, folder: str) -> DataFrame:
 def _covering_tiles(pools: DataFrame) -> DataFrame:
     """Tiles in which each guest of a host meets all its other nodes. The host's own need not meet.
 
-    The guests' blocks are numbered first, and each is paired with every later block.
+    The guests' blocks are numbered first, and each is paired with every later block. A block that
+    is a whole pool, as when the bound has ruled out the host's own nodes, is paired with itself.
     """
     is_guest = F.col("component") != F.col("host")
     guests, own, draw = F.col("guests"), F.col("own"), F.xxhash64("node")
     block = F.when(is_guest, F.pmod(draw, guests)).otherwise(guests + F.pmod(draw, own))
     partners = F.sequence(F.lit(0), F.when(is_guest, guests + own).otherwise(guests) - 1)
-    paired = pools.withColumn("partner", F.explode(F.array_remove(partners, block)))
+    partners = F.when(guests + own == 1, partners).otherwise(F.array_remove(partners, block))
+    paired = pools.where(guests > 0).withColumn("partner", F.explode(partners))
     tile = F.xxhash64("host", F.least(block, "partner"), F.greatest(block, "partner"))
     return paired.select(tile.alias("tile"), "node", "component")
 

@@ -76,6 +76,17 @@ def test_pages_of_one_template_are_not_compared_each_with_each(spark, monkeypatc
     assert sum(compared) < 3 * len(rows)
 
 
+def test_two_guests_are_linked_although_the_bound_rules_out_their_host(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 8)
+    template = prose(0, 200)
+    # Only the two short pages are similar enough, and they share nothing but the template.
+    rows = [(n, f"{template} {prose(n, 12 if n in (100, 200) else 30)}") for n in range(1, 600)]
+    expected = by_all_pairs(rows, 85)
+    assert [(doc_id, leader) for doc_id, _, leader, kept in expected if not kept] == [(200, 100)]
+    found = near_duplicate_groups(docs_frame(spark, rows), 85)
+    assert bag(found.collect()) == bag(expected)
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_is_exact(spark):
     def text(prefix, size):
         return " ".join(f"{prefix}{number}" for number in range(size + 4))
