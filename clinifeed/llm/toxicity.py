@@ -24,8 +24,6 @@ from clinifeed.sources.workspace import materialize, scratch_folder
 
 MAX_POSITIVES = 20_000
 SHARD_DOCUMENTS = 20_000
-CANDIDATE_FEATURES = 100_000
-MODEL_FEATURES = 1024
 # Before seeing any counts, about this many candidates are taken to be truly telling.
 EXPECTED_FEATURES = 8
 STEM_CHARS = (3, 4, 5, 6, 7)
@@ -63,7 +61,7 @@ def fit_toxicity(
         examples = confirmed.groupBy("doc_id").agg(F.min("text").alias("text"))
         different = examples.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
         positives = materialize(different, folder)
-        features, doubts = _telling_features(positives, texts, prior)
+        features, doubts = _telling_features(positives, texts, prior, folder)
         if not len(features):
             return Classifier(features, np.zeros(0), math.log(prior / (1 - prior)))
         known = _reduced(positives, features).toArrow().sort_by("draw")["present"].combine_chunks()
@@ -182,9 +180,8 @@ def _reduced(texts: DataFrame, features: np.ndarray) -> DataFrame:
     return drawn.mapInArrow(reduce, "draw bigint, present array<int>")
 
 
-def _uses(texts: DataFrame, among: np.ndarray | None = None) -> DataFrame:
+def _uses(texts: DataFrame) -> DataFrame:
     """How often each ``feature`` is used, counting a word once in a text."""
-    shared = texts.sparkSession.sparkContext.broadcast(among)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -192,9 +189,8 @@ def _uses(texts: DataFrame, among: np.ndarray | None = None) -> DataFrame:
             pairs = np.sort(words.owners() << 32 | words.codes)
             holders = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] & 0xFFFFFFFF)
             hashes = _feature_hashes(words.vocabulary)
-            wanted = ... if shared.value is None else _places(hashes, shared.value) >= 0
-            used, codes = np.unique(hashes[wanted].ravel(), return_inverse=True)
-            uses = np.bincount(codes, np.broadcast_to(holders, hashes.shape)[wanted].ravel())
+            used, codes = np.unique(hashes.ravel(), return_inverse=True)
+            uses = np.bincount(codes, np.broadcast_to(holders, hashes.shape).ravel())
             yield pa.record_batch({"feature": used.view(np.int64), "uses": uses.astype(np.int64)})
 
     partial = texts.select("text").mapInArrow(count, "feature bigint, uses bigint")
@@ -202,24 +198,29 @@ def _uses(texts: DataFrame, among: np.ndarray | None = None) -> DataFrame:
 
 
 def _telling_features(
-    positives: DataFrame, texts: DataFrame, prior: float
+    positives: DataFrame, texts: DataFrame, prior: float, folder: str
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features whose surplus in the positives is least likely chance, and how likely it is.
+    """All features whose surplus in the positives can earn a weight, and how likely it is chance.
 
     A feature that only toxic texts hold is ``1 / prior`` times as common among the positives as
     overall, and a neutral one equally common. The line is drawn at the geometric mean of the two.
     """
-    commonest = _uses(positives).where("uses > 1").orderBy(F.desc("uses"), "feature")
-    candidates = commonest.limit(CANDIDATE_FEATURES).toArrow().sort_by("feature")
-    features = candidates["feature"].to_numpy().view(np.uint64)
-    if not len(features):
-        return features, np.zeros(0)
-    observed = candidates["uses"].to_numpy()
-    overall = _uses(texts, features).toArrow().sort_by("feature")["uses"].to_numpy()
-    expected = overall * (observed.sum() / overall.sum())
-    elsewhere = np.maximum(overall - observed, 1e-9)
-    evidence = observed * np.log(observed / expected)
-    evidence += elsewhere * np.log(elsewhere / np.maximum(overall - expected, 1e-9))
-    enriched = np.flatnonzero(observed * math.sqrt(prior) > expected)
-    best = enriched[np.argsort(-evidence[enriched], kind="stable")[:MODEL_FEATURES]]
-    return features[best], _sigmoid(math.log(len(features) / EXPECTED_FEATURES) - evidence[best])
+    observed, overall = F.col("observed"), F.col("overall")
+    candidates = _uses(positives).where("uses > 1").toDF("feature", "observed")
+    everywhere = _uses(texts).toDF("feature", "overall")
+    counts = materialize(candidates.join(everywhere, "feature"), folder)
+    tested, share = counts.agg(F.count("*"), F.sum(observed) / F.sum(overall)).first()
+    if not tested:
+        return np.zeros(0, np.uint64), np.zeros(0)
+    expected, tiny = overall * share, F.lit(1e-9)
+    elsewhere = F.greatest(overall - observed, tiny)
+    evidence = observed * F.log(observed / expected)
+    evidence += elsewhere * F.log(elsewhere / F.greatest(overall - expected, tiny))
+    doubt = 1 / (1 + F.exp(evidence - math.log(tested / EXPECTED_FEATURES)))
+    # In the fit, a positive pulls by at most twice its share of the prior times the sigmoid's
+    # steepest slope, a quarter. A weight whose penalty outweighs all that pull never leaves zero.
+    can_gain = observed * (prior / positives.count() / 2) > SPARSITY * doubt
+    telling = counts.where((observed * math.sqrt(prior) > expected) & can_gain)
+    found = telling.select("feature", evidence.alias("evidence"), doubt.alias("doubt")).toArrow()
+    found = found.sort_by([("evidence", "descending"), ("feature", "ascending")])
+    return found["feature"].to_numpy().view(np.uint64), found["doubt"].to_numpy()

@@ -1,7 +1,9 @@
 """The insults that these tests plant are made-up words."""
 
 import zlib
+from collections import Counter
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +54,33 @@ def test_shards_find_the_toxic_texts_hidden_among_the_unlabelled(spark, monkeypa
     assert {row.doc_id for row in flagged} == set(range(0, 2_000, 10))
 
 
+def rare_words(count):
+    random = Random(count)
+    return ["".join(random.choices(ascii_lowercase, k=9)) for _ in range(count)]
+
+
+def flagged_when_every_fifth_text_insults(spark, texts, insults):
+    rows = [
+        (number, text if number % 5 else f"{text} {insults[number // 5 % len(insults)]}")
+        for number, text in enumerate(texts)
+    ]
+    docs = docs_frame(spark, rows)
+    classifier = toxicity.fit_toxicity(docs, docs.where("doc_id % 5 = 0"), 0.2)
+    flagged = toxicity.score_toxicity(docs, classifier).where("score >= 0.7").collect()
+    return Counter("harmless" if row.doc_id % 5 else "toxic" for row in flagged)
+
+
+def test_every_insult_of_a_long_tail_is_learned(spark):
+    texts = [prose(number, 10) for number in range(20_000)]
+    assert flagged_when_every_fifth_text_insults(spark, texts, rare_words(400)) == {"toxic": 4_000}
+
+
+def test_an_insult_is_learned_however_many_harmless_words_are_commoner(spark):
+    harmless = " ".join(rare_words(30_000))
+    texts = [harmless + " " * number for number in range(20)]
+    assert flagged_when_every_fifth_text_insults(spark, texts, rare_words(2)) == {"toxic": 4}
+
+
 def test_the_prior_decides_whether_a_feature_of_the_positives_marks_toxic_text():
     def score(prior):
         positives, unlabelled, counts = pa.array([[0]] * 9), pa.array([[0], []]), np.array([30, 70])
