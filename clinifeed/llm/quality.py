@@ -2,7 +2,8 @@
 
 Words, runs of signs and pairs of them are hashed into buckets (Xie et al., NeurIPS 2023). One scan
 counts the buckets of the trusted documents and of all documents, and a second scores each document
-by its mean log ratio. Only counts and hashes are shuffled, never texts.
+by its mean log ratio. Only counts and hashes are shuffled, unless the trusted ids or the texts with
+copies are too many to broadcast.
 """
 
 import math
@@ -14,16 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinifeed.llm.columns import WORD, count_chars, let, neighbours, total, whole_text
-from clinifeed.llm.lookups import flag_listed
+from clinifeed.llm.lookups import flag_listed, look_up
+from clinifeed.sources.workspace import materialize, scratch_folder
 
 BUCKETS = 2**14
 SIGNS = r"\p{Punct}+"
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 8
 
-# Copies that are under one in this many rows cannot sway a bucket, so only more are listed.
-MAX_COMMON_TEXTS = 200_000
-
 # Log ratios are whole thousandths, so a score does not depend on the order of summing.
 _SCALE = 1000
 
@@ -43,18 +42,19 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     The copies of a text share one vote, or a good text would be condemned by being copied often.
     """
     text_hash = F.xxhash64("text").alias("text_hash")
-    common = F.col("copies") > max(docs.count() / MAX_COMMON_TEXTS, 1)
-    copies = docs.groupBy(text_hash).agg(F.count("*").alias("copies")).where(common)
+    copies = docs.groupBy(text_hash).agg(F.count("*").alias("copies")).where("copies > 1")
     flagged = flag_listed(docs, trusted, "trusted").select("*", text_hash)
-    vote = F.coalesce(1 / F.col("copies"), F.lit(1.0))
-    voting = flagged.join(F.broadcast(copies), "text_hash", "left").withColumn("vote", vote)
-    # Exploding a plain column compiles into one loop with the sums. An inner explode would add a
-    # filter that builds each array a second time.
-    listed = voting.select("vote", "trusted", _ngram_hashes(whole_text()).alias("hashes"))
-    grams = listed.withColumn("hash", F.explode_outer("hashes"))
-    votes = (F.sum("vote"), F.expr("sum(if(trusted, vote, 0))"))
-    summed = grams.groupBy(F.pmod("hash", F.lit(buckets)).alias("bucket")).agg(*votes)
-    counts = [row for row in summed.collect() if row.bucket is not None]
+    vote = F.coalesce(1 / F.col("copies"), F.lit(1.0)).alias("vote")
+    with scratch_folder(docs.sparkSession) as folder:
+        copies = materialize(copies, folder)
+        voting = look_up(flagged, copies, "text_hash", "left", spread_by="doc_id")
+        # Exploding a plain column compiles into one loop with the sums. An inner explode would add
+        # a filter that builds each array a second time.
+        listed = voting.select(vote, "trusted", _ngram_hashes(whole_text()).alias("hashes"))
+        grams = listed.withColumn("hash", F.explode_outer("hashes"))
+        votes = (F.sum("vote"), F.expr("sum(if(trusted, vote, 0))"))
+        summed = grams.groupBy(F.pmod("hash", F.lit(buckets)).alias("bucket")).agg(*votes)
+        counts = [row for row in summed.collect() if row.bucket is not None]
     raw_total, trusted_total = (sum(row[place] for row in counts) for place in (1, 2))
     ratios = [0] * buckets
     for bucket, raw_count, trusted_count in counts:

@@ -8,6 +8,7 @@ from clinifeed.llm import lookups
 from clinifeed.llm.quality import assess_quality, fit_log_ratios, keep_good_documents
 from clinifeed.llm.queries import quality_rules
 from clinifeed.llm.tables import documents, labels, trusted_ids
+from clinifeed.session import overridden
 from tests.llm.corpus import docs_frame, odd_rows, prose, read_rows, words, write_corpus
 from tests.support import bag, on_data, physical_plan, values
 
@@ -66,6 +67,19 @@ def test_a_good_text_is_kept_although_its_unlabelled_copies_are_a_third_of_the_c
     assert keep_good_documents(docs, ratios).count() == 300
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_two_copies_share_a_vote_however_many_rows_there_are(spark, monkeypatch, broadcast):
+    docs = docs_frame(spark, [(n, prose(n, 50)) for n in range(20)]).select("doc_id", "text")
+    trusted = docs.where("doc_id < 9")
+    expected = fit_log_ratios(docs, trusted, buckets=64)
+    copies = docs.where("doc_id >= 15").selectExpr("doc_id + 20", "text")
+    blanks = spark.range(100, 400_100).selectExpr("id", "''")
+    if not broadcast:
+        monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", 0)
+    with overridden(spark, {} if broadcast else {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert fit_log_ratios(docs.union(copies).union(blanks), trusted, buckets=64) == expected
+
+
 def test_with_nothing_trusted_only_the_rules_reject(spark):
     docs = docs_frame(spark, odd_rows())
     kept = keep_good_documents(docs, fit_log_ratios(docs, docs.limit(0)))
