@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame
 from clinifeed.operators.components import components
 from clinifeed.sources.workspace import materialize
 
-# A task joins this many links in about a second and 100 MB, which one distributed pass exceeds.
+# A task joins this many links at a time, which takes about a second and 100 MB.
 TASK_LINKS = 250_000
 
 
 def connected(links: DataFrame, folder: str) -> DataFrame:
-    """Give each ``node`` of the stored links ``a, b`` a ``component``, which is some node of it."""
-    if links.count() > TASK_LINKS:
-        return materialize(components(links, folder), folder)
-    joined = links.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint")
-    return materialize(joined, folder)
+    """Give each ``node`` of the stored links ``a, b`` a ``component``, which is some node of it.
+
+    Each partition reduces its own links to stars, and distributed contraction joins those up.
+    """
+    stars = links.mapInArrow(_union_find, "a bigint, b bigint")
+    return materialize(components(stars, folder), folder)
 
 
 def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the same nodes: from each to the lowest that it was found to reach."""
     parents: dict[int, int] = {}
 
     def root(node: int) -> int:
@@ -29,9 +31,17 @@ def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             node = parents[node]
         return node
 
+    def stars() -> pa.RecordBatch:
+        columns = ([root(node) for node in parents], list(parents))
+        return pa.record_batch([pa.array(each, pa.int64()) for each in columns], ["a", "b"])
+
+    held = 0
     for batch in batches:
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
             lower, higher = sorted((root(a), root(b)))
             parents[higher] = lower
-    columns = (list(parents), [root(node) for node in parents])
-    yield pa.record_batch([pa.array(each, pa.int64()) for each in columns], ["node", "component"])
+        held += batch.num_rows
+        if held >= TASK_LINKS:
+            yield stars()
+            parents, held = {}, 0
+    yield stars()
