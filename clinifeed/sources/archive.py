@@ -26,7 +26,24 @@ from clinifeed.sources.workspace import (
 )
 
 # With a bare line feed, a line that itself ends in a carriage return would lose it on reading.
-_LINE_END = "\r\n"
+LINE_END = "\r\n"
+
+# A delivery up to this size is restored as one file, and a larger one as a folder of parts.
+MAX_WHOLE_BYTES = 2**18
+
+# Making, committing and listing a folder costs more than a small file does. So small deliveries
+# with neighbouring ids share one, their shelf. Spark's file names sort rightly up to 1,000.
+FILES_PER_SHELF = 64
+
+_SHELF_FOLDER = "first_file"
+_INDEX_COLUMNS = ("shelf", "slot", "line_number", "file_id", "line_id")
+_WRITE_OPTIONS = {
+    "lineSep": LINE_END,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    # On a local or mounted disk, Hadoop would write a checksum file beside every delivery.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -61,9 +78,10 @@ def sender() -> Column:
 
 @dataclass(frozen=True)
 class Restored:
-    """A landing folder of archived deliveries, and where each archived line was written."""
+    """A landing folder of archived deliveries, and where each of them and each line was written."""
 
     folder: str
+    files: DataFrame
     index: DataFrame
 
     def days(self) -> dict[date, str]:
@@ -73,18 +91,13 @@ class Restored:
             for name in Location(self.index.sparkSession, self.folder).names()
         }
 
+    def with_file_ids(self, reports: DataFrame) -> DataFrame:
+        """Trace the reports on deliveries back from their ``file`` to its ``file_id``."""
+        return _traced(reports, self.files.select("shelf", "slot", "file_id"))
+
     def with_archive_ids(self, rows: DataFrame) -> DataFrame:
         """Trace rows back from ``file, line_number`` to their ``file_id`` and ``line_id``."""
-        parts = self.index.groupBy("file_id", "task").agg(
-            F.count("*").alias("lines"), F.max("position").alias("last")
-        )
-        so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("task"))
-        shifts = parts.select("file_id", "task", (so_far - F.col("last")).alias("shift"))
-        numbered = self.index.join(shifts, ["file_id", "task"]).selectExpr(
-            "file_id", "line_id", "position + shift AS line_number"
-        )
-        traced = rows.withColumn("file_id", archived_file_id(F.col("file")))
-        return traced.join(numbered, ["file_id", "line_number"])
+        return _traced(rows, self.index, "line_number")
 
 
 @contextmanager
@@ -92,53 +105,116 @@ def restored(lines: DataFrame, places: DataFrame | None = None) -> Iterator[Rest
     """The archived deliveries as files, for the length of one block. The index outlasts it.
 
     With ``places``, only its ``file_id`` are restored, below a folder for each further column.
+    The names in one place sort as the ids do.
     """
-    spark, folders = lines.sparkSession, [PARTS_FOLDER]
+    spark, folders = lines.sparkSession, []
+    size = F.sum(F.zeroifnull(F.octet_length("line_text")) + len(LINE_END))
+    files = lines.groupBy("file_id").agg((size > MAX_WHOLE_BYTES).alias("large"))
     if places is not None:
-        lines = skew_safe_join(lines, places, "file_id", "inner", spread_by="line_id")
-        folders = [*places.drop("file_id").columns, PARTS_FOLDER]
-    named = lines.withColumn(PARTS_FOLDER, _restored_name(F.col("file_id")))
+        files, folders = files.join(places, "file_id"), places.drop("file_id").columns
+    files = materialize(_shelved(files, folders), new_folder(spark, "file-index"))
+    small, large = (
+        skew_safe_join(lines, files.where(kind), "file_id", "inner", spread_by="line_id")
+        for kind in ("NOT large", "large")
+    )
     with scratch_folder(spark) as scratch:
-        with cached(in_file_order(named)) as ordered:
-            index = ordered.select("file_id", "line_id", "task", "position")
-            index = materialize(index, new_folder(spark, "line-index"))
-            delivery_writer(ordered, folders).save(f"{scratch}/landing")
-        yield Restored(f"{scratch}/landing", index)
+        landing = f"{scratch}/landing"
+        index = _write_whole(small, folders, landing)
+        if not files.where("large").isEmpty():
+            index = index.union(_write_in_parts(large, folders, landing))
+        yield Restored(landing, files, index)
 
 
 def in_file_order(lines: DataFrame) -> DataFrame:
-    """The lines to write, with their ``task`` and ``position``. A large file spans several tasks.
+    """The lines to write, with their ``task`` and ``position``. A file may span several tasks."""
+    return (
+        lines.repartitionByRange("file_id", "line_id")
+        .sortWithinPartitions("file_id", "line_id")
+        .withColumn("line_text", F.explode(written_lines()))
+        .withColumns({"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
+    )
+
+
+def written_lines() -> Column:
+    """The lines that stand in a file for one ``line_text``.
 
     Spark drops a byte order mark that opens a file, so an empty line is put before one.
     """
     text = F.col("line_text")
     broken = F.raise_error(F.format_string("archived line %d holds a line feed", "line_id"))
-    written = (
+    return (
         F.when(text.contains("\n"), broken)
         .when(text.startswith(BYTE_ORDER_MARK), F.array(F.lit(""), text))
         .otherwise(F.array(text))
     )
-    return (
-        lines.repartitionByRange("file_id", "line_id")
-        .sortWithinPartitions("file_id", "line_id")
-        .withColumn("line_text", F.explode(written))
-        .withColumns({"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
-    )
 
 
 def delivery_writer(ordered: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
-    """A writer of lines ``in_file_order`` into the folders that these columns name."""
+    """A writer of each ``line_text``, by ``position``, into the folders that these columns name."""
     texts = ordered.sortWithinPartitions(*folders, "position").select(*folders, "line_text")
-    options = {"lineSep": _LINE_END, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    return texts.write.format("text").partitionBy(*folders).options(**options)
+    return texts.write.format("text").partitionBy(*folders).options(**_WRITE_OPTIONS)
 
 
-def archived_file_id(file: Column) -> Column:
-    """The ``file_id`` of a restored delivery, from its name in the landing folder."""
-    return F.substring_index(file, "_", -1).cast("bigint")
+def _shelved(files: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Add each file's ``shelf``, which is the first id on it, and its ``slot`` there from 0.
 
+    A large file has a shelf to itself, between those of its neighbours.
+    """
+    ordered = files.where("file_id IS NOT NULL").repartitionByRange(*folders, "file_id")
+    numbered = ordered.sortWithinPartitions(*folders, "file_id").selectExpr(
+        "*", f"monotonically_increasing_id() div {FILES_PER_SHELF} AS block"
+    )
+    block = Window.partitionBy(*folders, "block").orderBy("file_id")
+    shelf = Window.partitionBy(*folders, "block", "large_so_far", "large").orderBy("file_id")
+    place = {"shelf": F.min("file_id").over(shelf), "slot": F.row_number().over(shelf) - 1}
+    return (
+        numbered.withColumn("large_so_far", F.count_if("large").over(block))
+        .withColumns(place)
+        .drop("block", "large_so_far")
+    )
 
-def _restored_name(file_id: Column) -> Column:
+
+def _write_whole(lines: DataFrame, folders: Sequence[str], landing: str) -> DataFrame:
+    """Write each delivery as one file, which Spark numbers by its slot, and return their index."""
+    written = lines.withColumn("written", written_lines())
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "written")))["written"]
+    texts = (
+        written.repartition("shelf")
+        .groupBy(*folders, "shelf", "slot")
+        .agg(F.array_join(F.flatten(in_order), LINE_END, "").alias("line_text"))
+        .withColumns({_SHELF_FOLDER: _shelf_name(), "position": F.col("slot")})
+    )
+    delivery_writer(texts, [*folders, _SHELF_FOLDER]).save(landing, maxRecordsPerFile=1)
+    file = Window.partitionBy(*folders, "shelf", "slot").orderBy("line_id")
+    so_far = F.sum(F.size("written")).over(file.rowsBetween(Window.unboundedPreceding, 0))
+    return written.withColumn("line_number", so_far).select(*_INDEX_COLUMNS)
+
+
+def _write_in_parts(lines: DataFrame, folders: Sequence[str], landing: str) -> DataFrame:
+    """Write each delivery as a folder with a part from each of its tasks; return their index."""
+    names = {_SHELF_FOLDER: _shelf_name(), PARTS_FOLDER: F.col("file_id")}
+    with cached(in_file_order(lines)) as ordered:
+        index = ordered.select("shelf", "slot", "file_id", "line_id", "task", "position")
+        index = materialize(index, new_folder(lines.sparkSession, "line-index"))
+        delivery_writer(ordered.withColumns(names), [*folders, *names]).save(landing, mode="append")
+    parts = index.groupBy("file_id", "task").agg(
+        F.count("*").alias("lines"), F.max("position").alias("last")
+    )
+    so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("task"))
+    shifts = parts.select("file_id", "task", (so_far - F.col("last")).alias("shift"))
+    shifted = index.join(shifts, ["file_id", "task"])
+    return shifted.withColumn("line_number", F.expr("position + shift")).select(*_INDEX_COLUMNS)
+
+
+def _shelf_name() -> Column:
     """The id, behind a prefix that makes the names sort as the ids do, negative ids included."""
-    unsigned = F.lpad(F.hex(file_id.bitwiseXOR(F.lit(-(2**63)))), 16, "0")
-    return F.concat_ws("_", unsigned, file_id.cast("string"))
+    unsigned = F.lpad(F.hex(F.col("shelf").bitwiseXOR(F.lit(-(2**63)))), 16, "0")
+    return F.concat_ws("_", unsigned, F.col("shelf").cast("string"))
+
+
+def _traced(rows: DataFrame, index: DataFrame, *keys: str) -> DataFrame:
+    """Join an index by the shelf and slot that the name of a restored ``file`` tells."""
+    shelf = F.regexp_extract("file", f"{_SHELF_FOLDER}=[^_]+_([^/]+)", 1).cast("bigint")
+    slot = F.concat(F.lit("0"), F.regexp_extract("file", r"\.c([0-9]+)\.txt", 1)).cast("int")
+    placed = rows.withColumns({"shelf": shelf, "slot": slot})
+    return placed.join(index, ["shelf", "slot", *keys]).drop("shelf", "slot")

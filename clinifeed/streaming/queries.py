@@ -33,9 +33,8 @@ def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     ):
         watch = partial(jobs.watch_landing, spark, landing, sink, countries)
         deliver_with_restart(spark, held.folder, landing, watch)
-    file_id = archive.archived_file_id(F.col("file")).alias("file_id")
     outcomes = file_outcomes(warehouse.reopened()).replace("empty", "bad_header", "status")
-    return outcomes.select(file_id, "status", "staged_rows", "routed_rows")
+    return held.with_file_ids(outcomes).select("file_id", "status", "staged_rows", "routed_rows")
 
 
 def stream_country_tables(spark: SparkSession, data_dir: str) -> DataFrame:
