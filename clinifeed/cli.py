@@ -20,7 +20,7 @@ from clinifeed.plans.load import load
 from clinifeed.plans.maintenance import compact, retract
 from clinifeed.plans.validate import validate
 from clinifeed.session import build_session, overridden
-from clinifeed.sources.landing import SMALL_FILES
+from clinifeed.sources.landing import scan_settings
 from clinifeed.sources.warehouse import Warehouse
 from clinifeed.streaming.jobs import watch_landing
 from clinifeed.streaming.sink import WarehouseSink
@@ -92,7 +92,7 @@ def load_command(given: Namespace) -> None:
 def watch_command(given: Namespace) -> None:
     """Validate and load each file that arrives in a landing folder, exactly once."""
     spark, sink = build_session(), WarehouseSink(given.warehouse, given.interval)
-    with overridden(spark, SMALL_FILES):
+    with overridden(spark, scan_settings(spark)):
         watch_landing(spark, given.landing, sink, _countries(given)).awaitTermination()
 
 

@@ -82,7 +82,7 @@ def stage_deliveries(
 ) -> None:
     """Report on deliveries, stage their rows and create absent tables, all at once.
 
-    A stream that has read them already passes their ``lines``.
+    A stream passes the ``lines`` of its batch, which are used if they are these deliveries.
     """
     staging, log = Staging(warehouse), DeliveryLog(warehouse)
     batch = batch or f"run-{log.last_number + 1}"
@@ -97,8 +97,10 @@ def stage_deliveries(
         CurrentCountry(warehouse).create()
         if not deliveries:
             return
+        streamed = lines is not None
         lines = lines or landing.read_lines(warehouse.spark, deliveries)
-        with _screened(lines, deliveries, rules, cleared.codes) as (sound, verdicts, codes):
+        screened = _screened(lines, deliveries, rules, cleared.codes, streamed)
+        with screened as (sound, verdicts, codes):
             rows = cleaning.fit_to_widths(sound).withColumns(lineage)
             CountryTables(warehouse).create(each.table for each in cleared if each.code in codes)
             side_by_side(
@@ -142,7 +144,11 @@ class _Screened(NamedTuple):
 
 @contextmanager
 def _screened(
-    lines: DataFrame, deliveries: Sequence[Delivery], rules: Rules, codes: Sequence[str] = ()
+    lines: DataFrame,
+    deliveries: Sequence[Delivery],
+    rules: Rules,
+    codes: Sequence[str] = (),
+    streamed: bool = False,
 ) -> Iterator[_Screened]:
     """The cleaned rows of all sound files for one block, and which of ``codes`` occur in them.
 
@@ -151,7 +157,7 @@ def _screened(
     """
     spark = lines.sparkSession
     with scratch_folder(spark) as scratch:
-        with open_deliveries(lines, deliveries) as (records, outlined):
+        with open_deliveries(lines, deliveries, streamed) as (records, outlined):
             records = records.selectExpr(*_ROW_COLUMNS, "shape", "bad_header AS header")
             rows = materialize(screening.check_rows(records, rules), scratch)
         landing.require_unchanged(spark, deliveries)

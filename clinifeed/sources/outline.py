@@ -18,7 +18,7 @@ from clinifeed.operators import layout
 from clinifeed.schema import FEED_HEADER
 from clinifeed.session import overridden
 from clinifeed.sources.files import bare_path, scanned_path
-from clinifeed.sources.landing import SMALL_FILES, Delivery
+from clinifeed.sources.landing import Delivery, read_lines, scan_settings
 
 # About 50 MB of paths and counts. With more chunks, the lines are shuffled to meet theirs.
 MAX_BROADCAST_CHUNKS = 150_000
@@ -45,6 +45,7 @@ class _Chunk(NamedTuple):
     """Positions count a task's lines. ``opening`` is that of the first line that is not empty."""
 
     part: str
+    part_size: int
     chunk: int
     lines: int
     text_lines: int
@@ -55,17 +56,25 @@ class _Chunk(NamedTuple):
 
 
 @contextmanager
-def open_deliveries(lines: DataFrame, deliveries: Sequence[Delivery]) -> Iterator[Opened]:
+def open_deliveries(
+    lines: DataFrame, deliveries: Sequence[Delivery], streamed: bool = False
+) -> Iterator[Opened]:
     """Split the lines of these deliveries, each by the header of its own file.
 
     Both scans must cut the files alike, so store the result inside the block, where that does not
     follow the size of the cluster. A task that is run again gives the same positions.
+
+    ``streamed`` lines are used if the first scan shows them to be exactly these deliveries, at the
+    size that was listed. Otherwise the deliveries are read afresh.
     """
     spark = lines.sparkSession
     fixed_cuts = {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}
-    with overridden(spark, SMALL_FILES | fixed_cuts):
-        placed = lines.withColumn("position", F.monotonically_increasing_id())
+    with overridden(spark, scan_settings(spark) | fixed_cuts):
+        placed = _placed(lines)
         chunks_of = _chunks(placed)
+        if streamed and not _are_chunks_of(chunks_of, deliveries):
+            placed = _placed(read_lines(spark, deliveries))
+            chunks_of = _chunks(placed)
         layouts, files, arrived = [], {}, 0
         for delivery in deliveries:
             paths = (bare_path(part.path) for part in delivery.readable_parts)
@@ -83,6 +92,15 @@ def open_deliveries(lines: DataFrame, deliveries: Sequence[Delivery]) -> Iterato
         yield Opened(_records(placed, layouts), files)
 
 
+def _placed(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("position", F.monotonically_increasing_id())
+
+
+def _are_chunks_of(chunks_of: dict[str, list[_Chunk]], deliveries: Sequence[Delivery]) -> bool:
+    read = {(path, chunk.part_size) for path, chunks in chunks_of.items() for chunk in chunks}
+    return read == {(bare_path(p.path), p.size) for each in deliveries for p in each.readable_parts}
+
+
 def _chunks(placed: DataFrame) -> dict[str, list[_Chunk]]:
     """The chunks of each part, in order, with the ``envelope`` of a valid header that opens one.
 
@@ -92,7 +110,7 @@ def _chunks(placed: DataFrame) -> dict[str, list[_Chunk]]:
     likely_header = F.when(text.contains(FEED_HEADER[0]), text)
     checked = layout.check_headers(placed.withColumn("header", likely_header))
     envelope = F.expr("if(header_status = 'valid', (header_fields, blanks, type_index), NULL)")
-    groups = checked.groupBy("part", "chunk", envelope.alias("envelope")).agg(
+    groups = checked.groupBy("part", "part_size", "chunk", envelope.alias("envelope")).agg(
         F.count("*").alias("lines"),
         layout.text_lines().alias("text_lines"),
         F.min(position).alias("first"),
@@ -101,15 +119,15 @@ def _chunks(placed: DataFrame) -> dict[str, list[_Chunk]]:
     )
     by_chunk, by_part = defaultdict(list), defaultdict(list)
     for group in groups.collect():
-        by_chunk[group.part, group.chunk].append(group)
-    for (part, start), rows in sorted(by_chunk.items()):
+        by_chunk[group.part, group.part_size, group.chunk].append(group)
+    for (part, size, start), rows in sorted(by_chunk.items()):
         totals = (sum(row[name] for row in rows) for name in ("lines", "text_lines"))
         first, opening, undecodable = (
             min((row[name] for row in rows if row[name] is not None), default=None)
             for name in ("first", "opening", "undecodable")
         )
         opened_by = next(row.envelope for row in rows if row.opening == opening)
-        chunk = _Chunk(part, start, *totals, first, opening, undecodable, opened_by)
+        chunk = _Chunk(part, size, start, *totals, first, opening, undecodable, opened_by)
         by_part[scanned_path(part)].append(chunk)
     return by_part
 

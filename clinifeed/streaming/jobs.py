@@ -64,7 +64,7 @@ def watch_landing(
 
     A file below a folder ``load_date=yyyy-MM-dd`` has that run date, any other the day on which it
     is taken. Batches fall by chance here, so by default the latest date places a customer.
-    For many small files, keep ``landing.SMALL_FILES`` set in the session while the stream runs.
+    For many files, keep ``landing.scan_settings`` set in the session while the stream runs.
 
     The delivery report, not the checkpoint, tells what is new. Spark's file source offers each path
     once and never an empty or hidden file, so every batch also compares the folder with the report.
@@ -81,7 +81,7 @@ def watch_landing(
     def handle(warehouse: Warehouse, lines: DataFrame) -> None:
         if new := DeliveryLog(warehouse).pending(landing.list_deliveries(warehouse.spark, folder)):
             try:
-                take(warehouse, new, lines if landing.are_lines_of(lines, new) else None)
+                take(warehouse, new, lines)
             except landing.DeliveryChanged as change:
                 if not sink.interval:
                     raise

@@ -9,7 +9,7 @@ from clinifeed.plans.accounting import file_outcomes
 from clinifeed.schema import BUSINESS_COLUMNS
 from clinifeed.session import overridden
 from clinifeed.sources import archive, inputs
-from clinifeed.sources.landing import SMALL_FILES
+from clinifeed.sources.landing import scan_settings
 from clinifeed.sources.warehouse import Warehouse
 from clinifeed.sources.workspace import scratch_folder
 from clinifeed.streaming import jobs
@@ -29,7 +29,7 @@ def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     with (
         archive.restored(lines, files.select("file_id", wave, "load_date")) as held,
         scratch_folder(spark) as landing,
-        overridden(spark, SMALL_FILES),
+        overridden(spark, scan_settings(spark)),
     ):
         watch = partial(jobs.watch_landing, spark, landing, sink, countries)
         deliver_with_restart(spark, held.folder, landing, watch)

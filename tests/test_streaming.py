@@ -119,6 +119,14 @@ def test_a_watched_folder_takes_only_new_files_and_passes_over_bad_ones(spark, w
     assert values(CurrentCountry(stored).rows(), "country") == ["AU"]
 
 
+def test_a_batch_of_files_is_read_only_to_outline_and_to_parse_it(spark, warehouse, tmp_path):
+    folder = deliver(tmp_path / "landing", "feed.txt", *[line()] * 9)
+    query = jobs.watch_landing(spark, folder, WarehouseSink(warehouse.root))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * 10
+    assert Staging(warehouse.reopened()).rows().count() == 9
+
+
 def copy_without_checkpoints(warehouse):
     copy = f"{warehouse.root}-copy"
     shutil.copytree(warehouse.root, copy, ignore=shutil.ignore_patterns("checkpoints"))

@@ -111,6 +111,14 @@ def test_lines_keep_their_order_across_splits(spark, folder, monkeypatch, broadc
     assert len({row[0] for row in read}) == len(expected)
 
 
+def test_no_task_parses_more_than_its_share_of_a_large_file(spark, folder, monkeypatch):
+    monkeypatch.setattr(landing, "MAX_TASK_BYTES", 20 * len(line()))
+    listed = landing.list_deliveries(spark, deliver(folder, "feed.txt", *[line()] * 200))
+    with outline.open_deliveries(landing.read_lines(spark, listed), listed) as opened:
+        tasks = values(opened.records.selectExpr("spark_partition_id() AS task"), "task")
+    assert len(tasks) == 200 and max(map(tasks.count, tasks)) <= 20
+
+
 def test_a_batch_is_stored_once_per_name_and_ids_continue(warehouse, folder):
     deliver(folder, "feed.txt", line(customer_id="1"), line(customer_id="2"))
     for batch in ("first", "first", "again"):
