@@ -33,6 +33,15 @@ def scanned_path(uri: str) -> str:
     return unquote(bare_path(uri))
 
 
+def compressed_suffixes(spark: SparkSession) -> tuple[str, ...]:
+    """The endings, in lower case, of the files that Spark's text reader unpacks."""
+    factory = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    names = [codec.getName() for codec in factory.getCodecClasses(settings).toArray()]
+    codecs = map(factory(settings).getCodecByClassName, names)
+    return (".gzip", ".zstd", *(codec.getDefaultExtension().lower() for codec in codecs))
+
+
 class Location:
     """A file or folder, addressed like the paths that Spark reads and writes."""
 

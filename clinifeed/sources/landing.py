@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from clinifeed.session import overridden
-from clinifeed.sources.files import FileInfo, Location, bare_path, scanned_path
+from clinifeed.sources.files import FileInfo, Location, bare_path, compressed_suffixes
 
 PARTS_FOLDER = "delivery"
 
@@ -29,11 +29,17 @@ SMALL_FILES = {
 # parsing long after the tasks with the small files have ended.
 MAX_TASK_BYTES = 2**24
 
+# Spark's text reader takes longer to open a small file than to read it, and its binary reader does
+# not. So plain files up to this size are read whole, once there are enough for a scan of their own.
+MAX_WHOLE_BYTES = 2**20
+MANY_FILES = 32
+
 # The names that uploads in progress and job markers go by, and that Spark will not open.
 _UNFINISHED = re.compile(r"(?:^|/)[_.]|\._COPYING_$")
 _PART_NAME = re.compile(f"((?:^|/){PARTS_FOLDER}=[^/]+)/[^/]+$")
 _LINE_SCHEMA = "value string"
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+_BYTE_ORDER_MARK = "X'EFBBBF'"
 
 
 class DeliveryChanged(RuntimeError):
@@ -89,10 +95,16 @@ def scan_settings(spark: SparkSession) -> dict[str, object]:
 
 def read_lines(spark: SparkSession, deliveries: Iterable[Delivery]) -> DataFrame:
     """The lines of these deliveries, each with the ``part`` and ``chunk`` that it is read in."""
-    parts = (part for delivery in deliveries for part in delivery.readable_parts)
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", part.path) for part in parts]
+    compressed, small, others = compressed_suffixes(spark), [], []
+    for part in (part for delivery in deliveries for part in delivery.readable_parts):
+        is_small = part.size <= MAX_WHOLE_BYTES and not part.path.lower().endswith(compressed)
+        (small if is_small else others).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", part.path))
+    by_line = spark.read.schema(_LINE_SCHEMA).options(**_READ_OPTIONS)
     with overridden(spark, SMALL_FILES):
-        return _chunked(spark.read.schema(_LINE_SCHEMA).options(**_READ_OPTIONS).text(paths))
+        if len(small) < MANY_FILES:
+            return _chunked(by_line.text(others + small))
+        whole = _chunked(_lines_of(spark.read.load(small, "binaryFile", recursiveFileLookup=True)))
+        return _chunked(by_line.text(others)).union(whole) if others else whole
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,6 +114,22 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _chunked(reader.text(str(folder)))
 
 
+def _lines_of(files: DataFrame) -> DataFrame:
+    """The very lines that the text reader would give, from the ``content`` of whole files.
+
+    Splitting would replace bytes that are not UTF-8, so such a file is split as Latin-1.
+    """
+    mark = f"if(startswith(content, {_BYTE_ORDER_MARK}), 3, 0)"
+    body = f"substr(content, {mark} + 1, length(content) - {mark} - int(endswith(content, X'0A')))"
+    text = f"if(is_utf8, string({body}), decode({body}, 'ISO-8859-1'))"
+    return (
+        files.where(f"content != {_BYTE_ORDER_MARK}")
+        .selectExpr("_metadata", "content", "is_valid_utf8(string(content)) AS is_utf8")
+        .selectExpr("_metadata", "is_utf8", rf"explode(split({text}, '\n')) AS line")
+        .selectExpr("_metadata", "if(is_utf8, line, string(encode(line, 'ISO-8859-1'))) AS value")
+    )
+
+
 def _chunked(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS part",

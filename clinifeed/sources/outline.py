@@ -118,20 +118,25 @@ def _chunks(placed: DataFrame) -> dict[str, list[_Chunk]]:
         F.min(F.when(~F.col("is_utf8"), position)).alias("undecodable"),
     )
     by_chunk, by_part = defaultdict(list), defaultdict(list)
-    for group in groups.collect():
+    for group in map(_Chunk._make, groups.select(*_Chunk._fields).collect()):
         by_chunk[group.part, group.part_size, group.chunk].append(group)
-    for (part, size, start), rows in sorted(by_chunk.items()):
-        totals = (sum(row[name] for row in rows) for name in ("lines", "text_lines"))
-        first, opening, undecodable = (
-            min((row[name] for row in rows if row[name] is not None), default=None)
-            for name in ("first", "opening", "undecodable")
-        )
-        opened_by = next(row.envelope for row in rows if row.opening == opening)
-        chunk = _Chunk(part, size, start, *totals, first, opening, undecodable, opened_by)
-        by_part[scanned_path(part)].append(chunk)
+    for (part, _, _), own in sorted(by_chunk.items()):
+        by_part[scanned_path(part)].append(_merged(own))
     return by_part
 
 
+def _merged(groups: Sequence[_Chunk]) -> _Chunk:
+    """A chunk from the groups of its lines. It has the ``envelope`` of the group that opens it."""
+    opener = min(groups, key=lambda group: (group.opening is None, group.opening))
+    faults = [group.undecodable for group in groups if group.undecodable is not None]
+    return opener._replace(
+        lines=sum(group.lines for group in groups),
+        text_lines=sum(group.text_lines for group in groups),
+        first=min(group.first for group in groups),
+        undecodable=min(faults, default=None),
+    )
+
+
 def _layouts(file: str, chunks: Sequence[_Chunk], arrived: int) -> Iterator[dict]:
     head = next((chunk for chunk in chunks if chunk.text_lines), None)
     envelope = head.envelope.asDict() if head and head.envelope else {}

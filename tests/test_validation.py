@@ -1,7 +1,9 @@
 """The validation stage on real files. The deliveries are made up, and some damaged on purpose."""
 
 import gzip
+import re
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -32,6 +34,7 @@ from tests.support import (
     files_below,
     line,
     on_data,
+    physical_plan,
     values,
 )
 
@@ -119,6 +122,41 @@ def test_no_task_parses_more_than_its_share_of_a_large_file(spark, folder, monke
     assert len(tasks) == 200 and max(map(tasks.count, tasks)) <= 20
 
 
+def test_many_small_files_are_read_whole_and_staged_in_order(warehouse, folder, monkeypatch):
+    monkeypatch.setattr(landing, "MAX_WHOLE_BYTES", 2_000)
+    sizes = {f"{n:02d}.txt": 100 if n == 7 else n % 3 for n in range(40)}
+    for name, size in sizes.items():
+        deliver(folder, name, *[line()] * size)
+    Path(folder, "latin.txt").write_bytes(f"{HEADER}\n\n{line(state='é')}".encode("latin-1"))
+    lines = landing.read_lines(warehouse.spark, landing.list_deliveries(warehouse.spark, folder))
+    assert re.findall(r"\) Scan (\w+)", physical_plan(lines)) == ["text", "binaryFile"]
+    with overridden(warehouse.spark, TINY_SPLITS):
+        validate(warehouse, folder, RUN_DATE)
+    arrived = [(name, n + 1) for name, size in sizes.items() for n in range(size + 1)]
+    expected = [(at, name, n) for at, (name, n) in enumerate(arrived, 1) if n > 1]
+    assert values(Staging(warehouse).rows(), "id", "source_file", "source_row") == expected
+    refused = delivery_report(warehouse).where("status != 'loaded'")
+    assert values(refused, "status", "first_undecodable_line") == [("bad_encoding", 3)]
+
+
+def test_a_file_read_whole_has_the_lines_of_the_text_reader(spark, folder, monkeypatch):
+    pieces = [b"", b"a", b"\n", b"\r", b"\0", b"\xe9", b"\xef\xbb\xbf", "\x85\ufffd😀".encode()]
+    Path(folder).mkdir()
+    for number, content in enumerate(product(pieces, repeat=3)):
+        Path(folder, f"[{number}] *.txt").write_bytes(b"".join(content))
+    for name in ("packed.gz", "packed.GZIP"):
+        Path(folder, name).write_bytes(gzip.compress(b"a\nb\n"))
+    listed = landing.list_deliveries(spark, folder)
+
+    def lines_by_file(many):
+        monkeypatch.setattr(landing, "MANY_FILES", many)
+        lines = landing.read_lines(spark, listed)
+        as_bytes = lines.selectExpr("* EXCEPT (line_text)", "hex(line_text)")
+        return sorted(as_bytes.collect(), key=lambda row: row.part)
+
+    assert lines_by_file(many=1) == lines_by_file(many=len(listed) + 1)
+
+
 def test_a_batch_is_stored_once_per_name_and_ids_continue(warehouse, folder):
     deliver(folder, "feed.txt", line(customer_id="1"), line(customer_id="2"))
     for batch in ("first", "first", "again"):
