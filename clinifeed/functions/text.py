@@ -62,6 +62,11 @@ def stored_length(text: Column | str) -> Column:
     return F.length(F.rtrim(text))
 
 
+def wider_than(column: str, width: int) -> str:
+    """SQL for a ``stored_length`` above ``width``. A value of few bytes needs no counting."""
+    return f"(octet_length({column}) > {width} AND length(rtrim({column})) > {width})"
+
+
 def comparable_name(name: Column | str) -> Column:
     """A name without outer white space or case. Accents and Unicode form still count."""
     return F.lower(strip(name))

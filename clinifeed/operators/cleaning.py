@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinifeed.functions.dates import parse_birth_date, parse_date
-from clinifeed.functions.text import is_missing, null_if_missing, stored_length, strip
+from clinifeed.functions.text import is_missing, null_if_missing, stored_length, strip, wider_than
 from clinifeed.schema import (
     BUSINESS_COLUMNS,
     CODE_WIDTHS,
@@ -61,7 +61,7 @@ def strip_values(records: DataFrame) -> DataFrame:
 
 def is_too_wide() -> Column:
     """Whether any value of a cleaned row exceeds the width of its stored column."""
-    overflows = (stored_length(name) > width for name, width in COLUMN_WIDTHS.items())
+    overflows = (F.expr(wider_than(name, width)) for name, width in COLUMN_WIDTHS.items())
     return F.coalesce(reduce(operator.or_, overflows), F.lit(False))
 
 
@@ -72,8 +72,10 @@ def trim_codes(rows: DataFrame) -> DataFrame:
 
 def fit_to_widths(rows: DataFrame) -> DataFrame:
     """Rows as staging holds them: codes unpadded, names without spaces beyond their width."""
-    names = {
-        name: F.substring(name, 1, F.greatest(stored_length(name), F.lit(width)))
-        for name, width in NAME_WIDTHS.items()
-    }
+    names = {name: _without_excess_spaces(name, width) for name, width in NAME_WIDTHS.items()}
     return trim_codes(rows).withColumns(names)
+
+
+def _without_excess_spaces(column: str, width: int) -> Column:
+    cut = F.substring(column, 1, F.greatest(stored_length(column), F.lit(width)))
+    return F.when(F.octet_length(column) > width, cut).otherwise(F.col(column))

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinifeed.functions.text import wider_than
 from clinifeed.schema import COLUMN_WIDTHS, CUSTOMER_ID_WIDTH
 
 
@@ -22,7 +23,7 @@ class Constraints:
     def breaches(self) -> dict[tuple[str, str], str]:
         """For each column and rule, the SQL condition under which a row breaks it."""
         missing = {(name, "not_null"): f"{name} IS NULL" for name in self.mandatory}
-        wide = {(name, "width"): f"length(rtrim({name})) > {n}" for name, n in self.widths.items()}
+        wide = {(name, "width"): wider_than(name, n) for name, n in self.widths.items()}
         return missing | wide
 
     def tally(self) -> Column:

@@ -160,11 +160,14 @@ def _screened(
         with open_deliveries(lines, deliveries, streamed) as (records, outlined):
             records = records.selectExpr(*_ROW_COLUMNS, "shape", "bad_header AS header")
             rows = materialize(screening.check_rows(records, rules), scratch)
-        landing.require_unchanged(spark, deliveries)
         seen = (F.when(F.some(F.col("valid") & (F.col("country") == code)), code) for code in codes)
         by_file = rows.groupBy("file", "header")
         found = by_file.agg(*screening.faults(), F.array(*seen).alias("codes"))
-        faults = {row.file: row.asDict() for row in found.collect()}
+        _, faults = side_by_side(
+            spark,
+            lambda: landing.require_unchanged(spark, deliveries),
+            lambda: {row.file: row.asDict() for row in found.collect()},
+        )
         files = [_facts(d) | outlined[d.name] | faults.get(d.name, {}) for d in deliveries]
         verdicts = _verdicts(local_rows(spark, files, _FILE_SCHEMA))
         statuses = dict(verdicts.select("file", "status").collect())

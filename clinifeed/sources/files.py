@@ -1,14 +1,14 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject, get_java_class
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 SCHEME_AND_HOST = "^[^:]+:(//[^/]*)?"
 
@@ -42,6 +42,15 @@ def compressed_suffixes(spark: SparkSession) -> tuple[str, ...]:
     return (".gzip", ".zstd", *(codec.getDefaultExtension().lower() for codec in codecs))
 
 
+def load_files(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """Like ``reader.load(paths)``, which would call into the JVM once for every path."""
+    return DataFrame(reader._jreader.load(_java_array(reader._spark, paths)), reader._spark)
+
+
+def _java_array(spark: SparkSession, paths: Sequence[str]) -> JavaObject:
+    return spark._jvm.org.apache.commons.lang3.StringUtils.split("\0".join(paths), "\0")
+
+
 class Location:
     """A file or folder, addressed like the paths that Spark reads and writes."""
 
@@ -84,7 +93,7 @@ class Location:
 
         found, folders = [], [self.path]
         while folders:
-            listing = self._fs.listStatus(to_paths(strings.split("\0".join(folders), "\0")))
+            listing = self._fs.listStatus(to_paths(_java_array(self._spark, folders)))
             folders = []
             for is_folder, path, size, modified in zip(*(column(listing, g) for g in getters)):
                 if is_folder == "true":

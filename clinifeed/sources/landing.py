@@ -13,16 +13,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from clinifeed.session import overridden
-from clinifeed.sources.files import FileInfo, Location, bare_path, compressed_suffixes
+from clinifeed.sources.files import FileInfo, Location, bare_path, compressed_suffixes, load_files
 
 PARTS_FOLDER = "delivery"
 
 # Most deliveries are a few kilobytes. Spark would count each as 4 MB and spread them far too thin,
-# and start a task just to look each one up.
+# start a task just to look each one up, and weigh each for a cache that is never asked again.
 SMALL_FILES = {
     "spark.sql.files.openCostInBytes": "16k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": 500,
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": 64,
+    "spark.sql.hive.filesourcePartitionFileCacheSize": 0,
 }
 
 # Spark gives the largest files to the same few tasks. At its usual size, these would still be
@@ -37,6 +38,7 @@ MANY_FILES = 32
 # The names that uploads in progress and job markers go by, and that Spark will not open.
 _UNFINISHED = re.compile(r"(?:^|/)[_.]|\._COPYING_$")
 _PART_NAME = re.compile(f"((?:^|/){PARTS_FOLDER}=[^/]+)/[^/]+$")
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _LINE_SCHEMA = "value string"
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 _BYTE_ORDER_MARK = "X'EFBBBF'"
@@ -72,9 +74,10 @@ def list_deliveries(spark: SparkSession, folder: str) -> list[Delivery]:
     """Everything in a landing folder, whatever its name or size, in name order."""
     location = Location(spark, folder)
     root, parts = location.qualified().rstrip("/"), defaultdict(list)
+    name_start = len(bare_path(root)) + 1
     # Shorter names go first, so that part 10 follows part 9.
     for file in sorted(location.files(), key=lambda file: (len(file.path), file.path)):
-        name = bare_path(file.path)[len(bare_path(root)) + 1 :] or root.rpartition("/")[2]
+        name = bare_path(file.path)[name_start:] or root.rpartition("/")[2]
         parts[name if _UNFINISHED.search(name) else _PART_NAME.sub(r"\1", name)].append(file)
     return [Delivery(root, name, tuple(parts[name])) for name in sorted(parts)]
 
@@ -98,13 +101,14 @@ def read_lines(spark: SparkSession, deliveries: Iterable[Delivery]) -> DataFrame
     compressed, small, others = compressed_suffixes(spark), [], []
     for part in (part for delivery in deliveries for part in delivery.readable_parts):
         is_small = part.size <= MAX_WHOLE_BYTES and not part.path.lower().endswith(compressed)
-        (small if is_small else others).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", part.path))
-    by_line = spark.read.schema(_LINE_SCHEMA).options(**_READ_OPTIONS)
+        (small if is_small else others).append(_GLOB_CHARACTER.sub(r"\\\g<0>", part.path))
+    by_line = spark.read.format("text").schema(_LINE_SCHEMA).options(**_READ_OPTIONS)
+    by_file = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     with overridden(spark, SMALL_FILES):
         if len(small) < MANY_FILES:
-            return _chunked(by_line.text(others + small))
-        whole = _chunked(_lines_of(spark.read.load(small, "binaryFile", recursiveFileLookup=True)))
-        return _chunked(by_line.text(others)).union(whole) if others else whole
+            return _chunked(load_files(by_line, others + small))
+        whole = _chunked(_lines_of(load_files(by_file, small)))
+        return _chunked(load_files(by_line, others)).union(whole) if others else whole
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,10 +135,11 @@ def _lines_of(files: DataFrame) -> DataFrame:
 
 
 def _chunked(text: DataFrame) -> DataFrame:
+    without_last_byte = "string(substr(binary(value), 1, octet_length(value) - 1))"
     return text.selectExpr(
         "_metadata.file_path AS part",
         "_metadata.file_size AS part_size",
         "_metadata.file_block_start AS chunk",
         "is_valid_utf8(value) AS is_utf8",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        rf"if(endswith(value, '\r'), {without_last_byte}, value) AS line_text",
     )

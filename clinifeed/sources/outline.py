@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinifeed.functions.lookups import local_rows
@@ -52,7 +52,7 @@ class _Chunk(NamedTuple):
     first: int
     opening: int | None
     undecodable: int | None
-    envelope: Row | None
+    envelope: dict[str, int | None] | None
 
 
 @contextmanager
@@ -117,8 +117,9 @@ def _chunks(placed: DataFrame) -> dict[str, list[_Chunk]]:
         layout.opening().alias("opening"),
         F.min(F.when(~F.col("is_utf8"), position)).alias("undecodable"),
     )
+    columns = groups.select(*_Chunk._fields).toArrow().to_pydict().values()
     by_chunk, by_part = defaultdict(list), defaultdict(list)
-    for group in map(_Chunk._make, groups.select(*_Chunk._fields).collect()):
+    for group in map(_Chunk, *columns):
         by_chunk[group.part, group.part_size, group.chunk].append(group)
     for (part, _, _), own in sorted(by_chunk.items()):
         by_part[scanned_path(part)].append(_merged(own))
@@ -139,7 +140,7 @@ def _merged(groups: Sequence[_Chunk]) -> _Chunk:
 
 def _layouts(file: str, chunks: Sequence[_Chunk], arrived: int) -> Iterator[dict]:
     head = next((chunk for chunk in chunks if chunk.text_lines), None)
-    envelope = head.envelope.asDict() if head and head.envelope else {}
+    envelope = head.envelope if head and head.envelope else {}
     before = 0
     for chunk in chunks:
         shift, opening = before + 1 - chunk.first, chunk.opening if chunk is head else None

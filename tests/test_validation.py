@@ -157,6 +157,26 @@ def test_a_file_read_whole_has_the_lines_of_the_text_reader(spark, folder, monke
     assert lines_by_file(many=1) == lines_by_file(many=len(listed) + 1)
 
 
+def test_opening_more_files_takes_no_more_calls_into_the_jvm(spark, folder, monkeypatch):
+    for number in range(600):
+        deliver(folder, f"{number}.txt", line())
+    listed = landing.list_deliveries(spark, folder)
+    client, commands = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def recording(command, *arguments, **settings):
+        commands.append(command)
+        return send(command, *arguments, **settings)
+
+    def calls_with_paths(deliveries):
+        commands.clear()
+        assert landing.read_lines(spark, deliveries).count() == 2 * len(deliveries)
+        return sum(folder in command for command in commands)
+
+    monkeypatch.setattr(client, "send_command", recording)
+    assert calls_with_paths(listed[:3]) == calls_with_paths(listed) == 1
+
+
 def test_a_batch_is_stored_once_per_name_and_ids_continue(warehouse, folder):
     deliver(folder, "feed.txt", line(customer_id="1"), line(customer_id="2"))
     for batch in ("first", "first", "again"):
